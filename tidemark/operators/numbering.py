@@ -1,0 +1,44 @@
+"""Turn counted, ordered groups of equal rows back into numbered rows."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tidemark.functions.numbers import floor_div
+
+ROWS_PER_PAGE = 8_192
+
+
+def number_copies(
+    groups: DataFrame,
+    keys: Sequence[str],
+    *,
+    look_back: int = 0,
+    moving: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
+) -> DataFrame:
+    """Expand each group to ``copies`` rows whose ``row_no`` continues from ``rows_before``.
+
+    Row numbers are dealt out in pages, so a group of a billion equal rows is expanded by many
+    tasks. ``moving`` may add columns over the frame of a row and the ``look_back`` rows before it;
+    a page then also generates that many rows of its predecessor.
+    """
+    first = F.zeroifnull("rows_before") + 1
+    last = F.zeroifnull("rows_before") + F.col("copies")
+    pages = F.sequence(floor_div(first, ROWS_PER_PAGE), floor_div(last + look_back, ROWS_PER_PAGE))
+    page_start = F.col("_page") * ROWS_PER_PAGE
+    numbers = F.sequence(
+        F.greatest(first, page_start - look_back), F.least(last, page_start + (ROWS_PER_PAGE - 1))
+    )
+
+    # A page is small until it is expanded, so adaptive execution must not coalesce by size here.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        groups.withColumn("_page", F.explode(pages))
+        .repartition(tasks, *keys, "_page")
+        .withColumn("row_no", F.explode(numbers))
+    )
+    if moving:
+        frame = Window.partitionBy(*keys, "_page").orderBy("row_no").rowsBetween(-look_back, 0)
+        rows = rows.withColumns(dict(moving(frame)))
+    return rows.where(F.col("row_no") >= page_start).drop("_page", "rows_before", "copies")

@@ -1,0 +1,45 @@
+"""Play stored rows back as a stream, to try a streaming job on history or to rebuild its state."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import clock
+from tidemark.operators.layout import use_all_cores
+from tidemark.sources import scratch
+from tidemark.sources.files import Folder
+from tidemark.sources.topics import follow_parquet
+
+
+def part_by_time(rows: DataFrame, time: str, parts: int) -> Column:
+    """Numbers rows from 0 so that they form consecutive stretches of time of similar size."""
+    position = clock.to_micros(time)
+    shares = [part / parts for part in range(1, parts + 1)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    return sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+
+
+class Replay:
+    """All of ``rows``, cut by ``time`` into parts of similar size that are delivered in order."""
+
+    def __init__(self, rows: DataFrame, time: str, parts: int = 3):
+        spark = rows.sparkSession
+        root = Folder(spark, scratch.new_path(spark, "replay"))
+        self._waiting, self._delivered = root / "waiting", root / "delivered"
+        self._schema = rows.schema
+
+        part = F.lpad(part_by_time(rows, time, parts).cast("string"), 6, "0")
+        numbered = use_all_cores(rows).withColumn("part", part)
+        numbered.write.partitionBy("part").parquet(self._waiting.path)
+        self._parts = self._waiting.names()
+        self._delivered.create()
+
+    def stream(self) -> DataFrame:
+        """The delivered rows. Whatever has been delivered since the last batch forms the next."""
+        return follow_parquet(self._delivered.spark, self._delivered.path, self._schema)
+
+    def deliver(self, parts: int | None = 1) -> bool:
+        """Deliver the next parts, or all that are left. Returns whether there were any."""
+        names = self._parts[:parts]
+        self._waiting.move_into(self._delivered, {name: name.replace("=", "-") for name in names})
+        self._parts = self._parts[len(names) :]
+        return bool(names)
