@@ -1,0 +1,13 @@
+-- Which European supplier offers each standard part of size 15 at the lowest price?
+WITH ranked AS (
+    SELECT
+        p_partkey, s_name, n_name, ps_unit_price,
+        rank() OVER (PARTITION BY p_partkey ORDER BY ps_unit_price) AS place
+    FROM offers
+    JOIN part ON p_partkey = ps_partkey
+    JOIN supplier ON s_suppkey = ps_suppkey
+    JOIN nation ON n_nationkey = s_nationkey
+    JOIN region ON r_regionkey = n_regionkey
+    WHERE p_size = 15 AND p_type = 'STANDARD' AND r_name = 'EUROPE' AND ps_unit_price IS NOT NULL
+)
+SELECT p_partkey, s_name, n_name, ps_unit_price AS unit_price FROM ranked WHERE place = 1

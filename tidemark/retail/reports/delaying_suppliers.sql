@@ -1,0 +1,23 @@
+-- Which of a nation's suppliers were most often the only slow one in a finished, shared order?
+WITH shares AS (
+    SELECT
+        o_orderkey, l_suppkey,
+        bool_or(CAST(l_shipdate AS DATE) > CAST(o_orderdate AS DATE) + 90) AS was_slow
+    FROM orders JOIN lineitem ON l_orderkey = o_orderkey
+    WHERE o_orderstatus = 'F'
+    GROUP BY o_orderkey, l_suppkey
+),
+delayed AS (
+    SELECT max(l_suppkey) FILTER (WHERE was_slow) AS slow_supplier
+    FROM shares
+    GROUP BY o_orderkey
+    HAVING count(*) > 1 AND count(*) FILTER (WHERE was_slow) = 1
+)
+SELECT s_suppkey, s_name, count(*) AS order_count
+FROM delayed
+JOIN supplier ON s_suppkey = slow_supplier
+JOIN nation ON n_nationkey = s_nationkey
+WHERE n_name = 'NATION_20'
+GROUP BY s_suppkey, s_name
+ORDER BY order_count DESC, s_suppkey
+LIMIT 100

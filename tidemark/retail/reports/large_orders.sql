@@ -1,0 +1,13 @@
+-- Which are the hundred dearest orders of more than 250 units?
+WITH large AS (
+    SELECT l_orderkey, sum(l_quantity) AS quantity
+    FROM lineitem
+    GROUP BY l_orderkey
+    HAVING sum(l_quantity) > 250
+)
+SELECT c_name, o_orderkey, o_totalprice AS total_price, quantity
+FROM large
+JOIN orders ON o_orderkey = l_orderkey
+JOIN customer ON c_custkey = o_custkey
+ORDER BY total_price DESC NULLS LAST, o_orderkey
+LIMIT 100

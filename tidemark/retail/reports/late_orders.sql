@@ -1,0 +1,8 @@
+-- How many of a quarter's orders had a line that shipped over 90 days later, by priority?
+SELECT o_orderpriority, count(*) AS order_count
+FROM orders
+WHERE CAST(o_orderdate AS DATE) BETWEEN DATE '1997-07-01' AND DATE '1997-09-30'
+    AND CAST(o_orderdate AS DATE) + 90 < (
+        SELECT CAST(max(l_shipdate) AS DATE) FROM lineitem WHERE l_orderkey = o_orderkey
+    )
+GROUP BY o_orderpriority

@@ -1,0 +1,21 @@
+-- What share of America's yearly spending on economy parts went to one nation's suppliers?
+WITH sales AS (
+    SELECT
+        CAST(year(o_orderdate) AS INT) AS order_year, seller.n_name,
+        l_extendedprice * (1 - l_discount) AS net
+    FROM part
+    JOIN lineitem ON l_partkey = p_partkey
+    JOIN orders ON o_orderkey = l_orderkey
+    JOIN customer ON c_custkey = o_custkey
+    JOIN nation AS buyer ON buyer.n_nationkey = c_nationkey
+    JOIN region ON r_regionkey = buyer.n_regionkey
+    JOIN supplier ON s_suppkey = l_suppkey
+    JOIN nation AS seller ON seller.n_nationkey = s_nationkey
+    WHERE r_name = 'AMERICA' AND p_type = 'ECONOMY'
+        AND CAST(o_orderdate AS DATE) BETWEEN DATE '1998-01-01' AND DATE '1999-12-31'
+)
+SELECT
+    order_year,
+    sum(CASE WHEN n_name = 'NATION_3' THEN net ELSE 0 END) / nullif(sum(net), 0) AS market_share
+FROM sales
+GROUP BY order_year

@@ -1,0 +1,10 @@
+-- How many customers have placed no order with a stated priority, how many one, and so on?
+WITH placed AS (
+    SELECT o_custkey, count(*) AS orders_placed
+    FROM orders
+    WHERE o_orderpriority NOT LIKE '%NOT SPECIFIED'
+    GROUP BY o_custkey
+)
+SELECT coalesce(orders_placed, 0) AS orders_placed, count(*) AS customer_count
+FROM customer LEFT JOIN placed ON o_custkey = c_custkey
+GROUP BY 1

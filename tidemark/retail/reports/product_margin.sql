@@ -1,0 +1,11 @@
+-- How far above their list price did red parts sell, per supplier nation and year?
+SELECT
+    n_name, CAST(year(o_orderdate) AS INT) AS order_year,
+    sum(l_extendedprice * (1 - l_discount) - p_retailprice * l_quantity) AS margin
+FROM part
+JOIN lineitem ON l_partkey = p_partkey
+JOIN supplier ON s_suppkey = l_suppkey
+JOIN orders ON o_orderkey = l_orderkey
+JOIN nation ON n_nationkey = s_nationkey
+WHERE p_name LIKE 'red %'
+GROUP BY 1, 2

@@ -1,0 +1,11 @@
+-- Which twenty customers returned the most revenue from a quarter's orders?
+SELECT c_custkey, c_name, n_name, sum(l_extendedprice * (1 - l_discount)) AS lost_revenue
+FROM orders
+JOIN lineitem ON l_orderkey = o_orderkey
+JOIN customer ON c_custkey = o_custkey
+JOIN nation ON n_nationkey = c_nationkey
+WHERE l_returnflag = 'R'
+    AND CAST(o_orderdate AS DATE) BETWEEN DATE '1997-10-01' AND DATE '1997-12-31'
+GROUP BY c_custkey, c_name, n_name
+ORDER BY lost_revenue DESC NULLS LAST, c_custkey
+LIMIT 20

@@ -1,0 +1,13 @@
+-- How much business was billed, shipped and returned up to a given day?
+SELECT
+    l_returnflag,
+    l_linestatus,
+    count(*) AS line_count,
+    sum(l_quantity) AS quantity,
+    sum(l_extendedprice) AS base_price,
+    sum(l_extendedprice * (1 - l_discount)) AS net_price,
+    sum(l_extendedprice * (1 - l_discount) * (1 + l_tax)) AS charge,
+    avg(l_discount) AS avg_discount
+FROM lineitem
+WHERE CAST(l_shipdate AS DATE) <= DATE '2001-08-01'
+GROUP BY l_returnflag, l_linestatus

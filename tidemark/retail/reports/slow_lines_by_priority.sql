@@ -1,0 +1,9 @@
+-- Do a year's slowly shipped lines belong to urgent orders less often than to others?
+SELECT
+    l_linestatus,
+    count(*) FILTER (WHERE o_orderpriority IN ('1-URGENT', '2-HIGH')) AS urgent_count,
+    count(*) FILTER (WHERE o_orderpriority NOT IN ('1-URGENT', '2-HIGH')) AS other_count
+FROM orders JOIN lineitem ON l_orderkey = o_orderkey
+WHERE CAST(l_shipdate AS DATE) BETWEEN DATE '1997-01-01' AND DATE '1997-12-31'
+    AND CAST(l_shipdate AS DATE) > CAST(o_orderdate AS DATE) + 90
+GROUP BY l_linestatus

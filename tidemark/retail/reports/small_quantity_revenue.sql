@@ -1,0 +1,9 @@
+-- How much revenue comes from lines of under a fifth of their part's usual quantity, for a brand?
+WITH branded AS (
+    SELECT l_partkey, l_quantity, l_extendedprice
+    FROM lineitem JOIN part ON p_partkey = l_partkey
+    WHERE p_brand = 'Brand#23'
+)
+SELECT sum(l_extendedprice) AS revenue
+FROM branded AS line
+WHERE l_quantity * 5 < (SELECT avg(l_quantity) FROM branded WHERE l_partkey = line.l_partkey)

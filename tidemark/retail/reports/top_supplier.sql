@@ -1,0 +1,10 @@
+-- Which supplier earned most in a quarter? Sums are rounded so that equal earners tie.
+WITH earned AS (
+    SELECT l_suppkey, round(sum(l_extendedprice * (1 - l_discount)), 4) AS revenue
+    FROM lineitem
+    WHERE CAST(l_shipdate AS DATE) BETWEEN DATE '1999-01-01' AND DATE '1999-03-31'
+        AND l_suppkey IS NOT NULL
+    GROUP BY l_suppkey
+),
+ranked AS (SELECT *, rank() OVER (ORDER BY revenue DESC NULLS LAST) AS place FROM earned)
+SELECT s_suppkey, s_name, revenue FROM ranked JOIN supplier ON s_suppkey = l_suppkey WHERE place = 1

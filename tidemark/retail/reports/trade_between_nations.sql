@@ -1,0 +1,15 @@
+-- How much was shipped between two nations, in each direction and year?
+SELECT
+    seller.n_name AS supplier_nation, buyer.n_name AS customer_nation,
+    CAST(year(l_shipdate) AS INT) AS ship_year, sum(l_extendedprice * (1 - l_discount)) AS revenue
+FROM nation AS seller
+JOIN supplier ON s_nationkey = seller.n_nationkey
+JOIN lineitem ON l_suppkey = s_suppkey
+JOIN orders ON o_orderkey = l_orderkey
+JOIN customer ON c_custkey = o_custkey
+JOIN nation AS buyer ON buyer.n_nationkey = c_nationkey
+WHERE seller.n_name IN ('NATION_3', 'NATION_8')
+    AND buyer.n_name IN ('NATION_3', 'NATION_8')
+    AND seller.n_name <> buyer.n_name
+    AND CAST(l_shipdate AS DATE) BETWEEN DATE '1998-01-01' AND DATE '1999-12-31'
+GROUP BY 1, 2, 3
