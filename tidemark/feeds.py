@@ -4,6 +4,7 @@ A feed is data, not code. Its tag routes messages, and its fields determine both
 read and which columns its table has, so adding a feed takes one more declaration.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
@@ -50,10 +51,6 @@ class Feed:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    @property
-    def payload_columns(self) -> list[str]:
-        return [field.column for field in self.fields]
-
     def with_field(self, field: Field) -> "Feed":
         """The same feed with one more payload column."""
         return replace(self, fields=(*self.fields, field))
@@ -86,4 +83,9 @@ BACKLOG = Feed(
     (Field("tx_count", "count", IntegerType()), Field("total_vsize", "vsize", LongType())),
 )
 
-FEE_TIERS = tuple(FEES.payload_columns)
+FEE_TIERS = tuple(field.column for field in FEES.fields)
+
+
+def columns_of(feeds: Iterable[Feed]) -> list[str]:
+    """The columns of several feeds' tables together, each once."""
+    return list(dict.fromkeys(name for feed in feeds for name in feed.columns))

@@ -64,6 +64,12 @@ def added_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(load_topic(spark, data_dir), BACKLOG, Warehouse.for_trial(spark))
 
 
+def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's tag, verdict and unwrapped payload, to trace why it did or did not land."""
+    messages = classify(load_topic(spark, data_dir))
+    return messages.select("record_id", "source", "verdict", "reason", "timestamp_ms", "data")
+
+
 def ingest_missing_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of all feeds with nulls for missing values, where zeros would distort means."""
     return typed_rows(load_topic(spark, data_dir), keep=["record_id"], missing="null")

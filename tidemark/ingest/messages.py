@@ -5,14 +5,14 @@ inside a string. Each one gets exactly one verdict:
 
 * **routed**: it belongs to a declared feed and yields one typed row;
 * **unrouted**: it is well formed but its tag is not declared, and its payload is never looked at;
-* **bad**: it cannot be stored, for the ``reason`` given by :func:`classify`.
+* **bad**: it cannot be stored, and a ``reason`` says why.
 
 Everything here is a narrow transformation, so batch and streaming jobs share it.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import Literal
 
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType
 
-from tidemark.feeds import FEEDS, Feed, Field
+from tidemark.feeds import FEEDS, Feed, Field, columns_of
 from tidemark.functions import clock, json_values
 from tidemark.functions.numbers import ColumnOrName, column
+from tidemark.ingest.plain_form import plain_payload, plain_values
 
 ROUTED, UNROUTED, BAD = "routed", "unrouted", "bad"
 
@@ -40,10 +41,14 @@ def wrap(tag: ColumnOrName, timestamp_ms: ColumnOrName, payload: ColumnOrName) -
     return F.to_json(F.struct(*(column(value).alias(name) for name, value in fields.items())))
 
 
-def classify(
-    records: DataFrame, feeds: Sequence[Feed] = FEEDS, missing: Missing = "zero"
+def parse(
+    records: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    missing: Missing = "zero",
+    *,
+    text: str = "msg_value",
 ) -> DataFrame:
-    """Parse each ``msg_value`` and add what it says.
+    """Parse each message and add what it says, with its values still in their JSON types.
 
     The added columns are ``source`` (the tag, if it is a string), ``verdict``, ``reason`` (for bad
     messages), ``timestamp`` (as sent, a variant), ``timestamp_ms`` (for routed messages), ``data``
@@ -56,7 +61,7 @@ def classify(
     millis = json_values.whole_number("_timestamp", "bigint")
 
     parsed = (
-        records.withColumn("_message", F.try_parse_json("msg_value"))
+        records.withColumn("_message", F.try_parse_json(text))
         .withColumns(
             {
                 "_tag": json_values.member("_message", "source"),
@@ -72,29 +77,69 @@ def classify(
             }
         )
         .withColumn("_payload", F.when(is_declared, F.try_parse_json("_data")))
-        .withColumn("_reason", _reason(is_declared))
+        .withColumn("_reason", _reason(text, is_declared))
     )
     is_bad = F.isnotnull("_reason")
-    findings = F.struct(
-        F.col("_source").alias("source"),
-        F.when(is_bad, BAD).when(is_declared, ROUTED).otherwise(UNROUTED).alias("verdict"),
-        F.col("_reason").alias("reason"),
-        F.col("_timestamp").alias("timestamp"),
-        F.when(is_declared & ~is_bad, F.col("_millis")).alias("timestamp_ms"),
-        F.col("_data").alias("data"),
-        F.col("_payload").alias("payload"),
+    findings = _evaluated_once(
+        source=F.col("_source"),
+        verdict=F.when(is_bad, BAD).when(is_declared, ROUTED).otherwise(UNROUTED),
+        reason=F.col("_reason"),
+        timestamp=F.col("_timestamp"),
+        timestamp_ms=F.when(is_declared & ~is_bad, F.col("_millis")),
+        data=F.col("_data"),
+        payload=F.col("_payload"),
+    )
+    return parsed.select(*records.columns, findings)
+
+
+def classify(
+    records: DataFrame, feeds: Sequence[Feed] = FEEDS, missing: Missing = "zero"
+) -> DataFrame:
+    """Add ``verdict``, ``reason``, ``timestamp_ms``, ``data`` and the table columns of the feeds.
+
+    Apart from ``source``, a message fills only the columns of the feed that it is routed to.
+    """
+    plain, is_plain = F.col("_plain"), F.isnotnull("_plain")
+    sorted_out = (
+        records.select("*", _evaluated_once(_plain=plain_values("msg_value", feeds)))
+        .withColumn("_plain", F.when(plain[0] != "", plain))
+        .withColumn("_other", F.when(~is_plain, F.col("msg_value")))
+    )
+    judged = parse(sorted_out, feeds, missing, text="_other").withColumns(
+        {
+            "source": F.coalesce(plain[0], "source"),
+            "verdict": F.when(is_plain, ROUTED).otherwise(F.col("verdict")),
+            "reason": F.when(~is_plain, F.col("reason")),
+            "timestamp_ms": F.coalesce(plain[1].cast("bigint"), "timestamp_ms"),
+            "data": F.when(is_plain, plain_payload("msg_value")).otherwise(F.col("data")),
+        }
+    )
+
+    by_column: dict[str, list[Column]] = {}
+    for feed in feeds:
+        is_own = (F.col("source") == feed.tag) & F.isnotnull("timestamp_ms")
+        for index, field in enumerate(feed.fields, start=2):
+            shortcut = plain[index].try_cast(field.data_type.simpleString())
+            value = F.when(is_plain, shortcut).otherwise(_read_field(field, missing))
+            if missing == "zero":
+                value = F.coalesce(value, F.lit(_DEFAULTS.get(type(field.data_type), 0)))
+            by_column.setdefault(field.column, []).append(F.when(is_own, value))
+    time = clock.from_millis("timestamp_ms")
+    return judged.select(
+        *records.columns,
+        *("verdict", "reason", "timestamp_ms", "data", "source"),
+        time.alias("event_time"),
+        clock.hour_key(time).alias("event_hour"),
+        *(F.coalesce(*values).alias(name) for name, values in by_column.items()),
     )
-    # Catalyst pushes a filter through a projection by copying the projected expressions into it,
-    # which would parse every message many times. It does not look inside a generator.
-    return parsed.select(*records.columns, F.inline(F.array(findings)))
 
 
 def routed(
     records: DataFrame, feeds: Sequence[Feed] = FEEDS, missing: Missing = "zero"
 ) -> DataFrame:
     """The records that are routed to one of ``feeds``, with the columns of :func:`classify`."""
-    messages = classify(records.where(_may_carry_tag(feeds)), feeds, missing)
-    return messages.where(F.col("verdict") == ROUTED)
+    candidates = records.where(_may_carry_tag(feeds)) if len(feeds) < len(FEEDS) else records
+    return classify(candidates, feeds, missing).where(F.col("verdict") == ROUTED)
 
 
 def typed_rows(
@@ -105,45 +150,31 @@ def typed_rows(
     missing: Missing = "zero",
 ) -> DataFrame:
     """One table row per routed message, after the record columns named in ``keep``."""
-    return routed(records, feeds, missing).select(*keep, *typed_columns(feeds, missing))
-
-
-def typed_columns(feeds: Sequence[Feed] = FEEDS, missing: Missing = "zero") -> list[Column]:
-    """The table columns of a classified message. Columns of other feeds than its own are null."""
-    by_column: dict[str, list[Column]] = {}
-    for feed in feeds:
-        is_own = F.col("source") == feed.tag
-        for field in feed.fields:
-            by_column.setdefault(field.column, []).append(F.when(is_own, read_field(field, missing)))
-    payload = [F.coalesce(*values).alias(name) for name, values in by_column.items()]
-    return [*common_columns(), *payload]
+    return routed(records, feeds, missing).select(*keep, *columns_of(feeds))
 
 
-def common_columns() -> list[Column]:
-    """``source``, ``event_time`` and ``event_hour`` of a classified message."""
-    time = clock.from_millis("timestamp_ms")
-    return [F.col("source"), time.alias("event_time"), clock.hour_key(time).alias("event_hour")]
+# Whole numbers default to 0. A double has no default, because it is there to be exact.
+_DEFAULTS = {StringType: "", DoubleType: None}
 
 
-def read_field(field: Field, missing: Missing = "zero") -> Column:
-    """A declared field's value in the ``payload`` of a classified message."""
-    value = json_values.member("payload", field.path)
+def _read_field(field: Field, missing: Missing) -> Column:
+    """A declared field's value in the parsed ``payload``, or null if it is unreadable."""
     if isinstance(field.data_type, StringType):
-        if missing == "null":
-            return json_values.string(value)
-        return F.coalesce(json_values.scalar_text(value), F.lit(""))
-    if isinstance(field.data_type, IntegralType):
-        number = json_values.whole_number(value, field.data_type.simpleString())
+        read = json_values.scalar_text if missing == "zero" else json_values.string
+    elif isinstance(field.data_type, IntegralType):
+        read = partial(json_values.whole_number, sql_type=field.data_type.simpleString())
     elif isinstance(field.data_type, DoubleType):
-        number = json_values.real_number(value)
+        read = json_values.real_number
     else:
         raise TypeError(f"{field.column} must be a whole number, a double or a string")
-    return F.zeroifnull(number) if missing == "zero" else number
+    # As a lambda's argument the member is looked up once. The lambda also keeps these rarely taken
+    # branches out of the stage's generated method, which would grow too large for the JIT compiler.
+    return F.transform(F.array(json_values.member("payload", field.path)), lambda v: read(v))[0]
 
 
-def _reason(is_declared: Column) -> Column:
+def _reason(text: str, is_declared: Column) -> Column:
     """Why a parsed message is bad, by the first rule that applies; null if it is not."""
-    is_object = F.isnotnull("_message") & F.col("msg_value").rlike(r"\A\s*\{")
+    is_object = F.isnotnull("_message") & F.col(text).rlike(r"\A\s*\{")
     without_tag = F.when(is_object, "missing_source").otherwise("malformed_message")
     of_declared_feed = (
         F.when(F.isnull("_timestamp"), "missing_timestamp")
@@ -155,6 +186,15 @@ def _reason(is_declared: Column) -> Column:
     return F.when(F.isnull("_tag"), without_tag).when(is_declared, of_declared_feed)
 
 
+def _evaluated_once(**columns: Column) -> Column:
+    """Columns that later filters will not compute again.
+
+    Catalyst pushes a filter through a projection by copying the projected expressions into it,
+    which would parse every message many times. It does not look inside a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def _may_carry_tag(feeds: Sequence[Feed]) -> Column:
     """A text search that spares the parser most messages of other feeds and loses none.
 

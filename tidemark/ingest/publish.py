@@ -22,6 +22,9 @@ MAX_ATTEMPTS = 6
 FIRST_PAUSE_MS = 1_000
 LONGEST_PAUSE_MS = 16_000
 
+# The request that completes each tag's message and gives it its time.
+COMPLETING_ENDPOINTS = {PRICE.tag: "price", BLOCKTIP.tag: "tip_hash", FEES.tag: "fees"}
+
 
 def judge_requests(responses: DataFrame) -> DataFrame:
     """One row per cycle and endpoint: the attempt that settled the request, and how it ended.
@@ -55,7 +58,8 @@ def build_messages(responses: DataFrame) -> DataFrame:
     for endpoint in ENDPOINTS:
         unbroken = reached[endpoint] = unbroken & (F.col(f"{endpoint}.status") == STATUS_OK)
 
-    def message(tag: str, last_request: str, payload: Column) -> Column:
+    def message(tag: str, payload: Column) -> Column:
+        last_request = COMPLETING_ENDPOINTS[tag]
         fetched_ms = F.col(f"{last_request}.fetched_ms")
         record = F.struct(
             F.col(f"{last_request}.poller_id").alias("poller_id"),
@@ -67,9 +71,9 @@ def build_messages(responses: DataFrame) -> DataFrame:
 
     tip = F.struct(F.col("tip_height.body").alias("height"), F.col("tip_hash.body").alias("hash"))
     candidates = F.array(
-        message(PRICE.tag, "price", F.col("price.body")),
-        message(BLOCKTIP.tag, "tip_hash", F.to_json(tip)),
-        message(FEES.tag, "fees", F.col("fees.body")),
+        message(PRICE.tag, F.col("price.body")),
+        message(BLOCKTIP.tag, F.to_json(tip)),
+        message(FEES.tag, F.col("fees.body")),
     )
     return cycles.select("cycle_id", F.inline(candidates)).where(F.isnotnull("msg_key"))
 

@@ -3,25 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from tidemark.feeds import PRICE, Field
-from tidemark.ingest.messages import read_field, routed
+from tidemark.feeds import PRICE, Feed, Field
+from tidemark.ingest.messages import routed
 from tidemark.sources.catalog import quote_name, quote_text
 from tidemark.sources.datasets import SCHEMAS, load_topic
 from tidemark.sources.warehouse import Warehouse
 
 RAW_NAMESPACE = "bitcoin"
-EXACT_PRICE = Field("bitcoin_usd", "bitcoin.usd", DoubleType())
+EXACT_PRICE = Feed(PRICE.tag, PRICE.table, (Field("bitcoin_usd", "bitcoin.usd", DoubleType()),))
 
 
 def raw_prices(records: DataFrame) -> DataFrame:
     """Price messages in the archive layout. A price that is not a number is null."""
-    price = read_field(EXACT_PRICE, missing="null").alias(EXACT_PRICE.column)
-    return routed(records, [PRICE]).select("source", "timestamp_ms", price)
+    return routed(records, [EXACT_PRICE]).select("source", "timestamp_ms", "bitcoin_usd")
 
 
 def load_raw_prices(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Create the table by SQL statement if it is absent, insert the prices and read it by name."""
-    name, location = warehouse.address(PRICE.table)
+    name, location = warehouse.address(EXACT_PRICE.table)
     table = quote_name(name)
     warehouse.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['price_archive']})"

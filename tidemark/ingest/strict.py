@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.feeds import FEEDS, Feed
-from tidemark.ingest.messages import BAD, ROUTED, UNROUTED, classify, typed_columns
+from tidemark.feeds import FEEDS, Feed, columns_of
+from tidemark.ingest.messages import BAD, ROUTED, UNROUTED, classify
 from tidemark.sources.datasets import load_topic
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Table
@@ -49,7 +49,7 @@ def load_strictly(
     progress = warehouse.table("strict_load_progress", PROGRESS_SCHEMA)
     messages = materialize(
         classify(records, feeds).select(
-            "partition_id", "log_offset", "verdict", "reason", *typed_columns(feeds)
+            "partition_id", "log_offset", "verdict", "reason", *columns_of(feeds)
         )
     )
     halts = materialize(_find_halts(messages))

@@ -9,7 +9,7 @@ from tidemark.functions.samples import candle, is_usable, month_of_hour
 from tidemark.ingest.messages import typed_rows
 from tidemark.session import cached
 from tidemark.sources.datasets import load, load_topic
-from tidemark.sources.replay import part_by_time
+from tidemark.sources.replay import parts_by_time
 from tidemark.sources.warehouse import Warehouse
 
 # The times of open and close are kept, because they make two candles of one hour mergeable.
@@ -70,7 +70,7 @@ def hourly_candle_refresh(spark: SparkSession, data_dir: str, *, increments: int
     candles = CandleTable(Warehouse.for_trial(spark))
     candles.rebuild(load(spark, data_dir, "price_samples"))
     records = load_topic(spark, data_dir)
-    increment = part_by_time(load(spark, data_dir, "topic_records"), "append_time", increments)
-    for number in range(increments):
-        candles.absorb(typed_rows(records.where(increment == number), [PRICE]), str(number))
+    parts, part = parts_by_time(load(spark, data_dir, "topic_records"), "append_time", increments)
+    for number in range(parts):
+        candles.absorb(typed_rows(records.where(part == number), [PRICE]), str(number))
     return candles.read()

@@ -29,13 +29,13 @@ def insert_missing(rows: DataFrame, tables: FeedTables, commit: str) -> None:
     append_all_once(parts, commit)
 
 
-def apply_archive(archive: DataFrame, prices: Table, rejects: Table) -> None:
-    """Upsert the archive into the price table by instant, and keep its unusable rows aside.
+def apply_archive(archive: DataFrame, prices: Table, warehouse: Warehouse) -> None:
+    """Upsert the archive into the price table by instant; unusable rows go to a reject table.
 
     Both tables are swapped in one step each, so the job can be interrupted and repeated at will.
     If the price table has an ``outcome`` column, it records what happened to each row.
     """
-    rejects.replace(archive.where(~_is_usable_archive_row()))
+    warehouse.save("price_archive_rejects", archive.where(~_is_usable_archive_row()))
     prices.replace(upsert_prices(prices.read(), archive))
 
 
@@ -95,5 +95,5 @@ def price_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = warehouse.feed_table(PRICE)
     prices.append(load(spark, data_dir, "price_samples"))
     prices.add_column(StructField("outcome", StringType()))
-    apply_archive(archive, prices, warehouse.table("price_archive_rejects", archive.schema))
+    apply_archive(archive, prices, warehouse)
     return prices.read()

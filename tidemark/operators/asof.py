@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clock
+from tidemark.operators.layout import stack
 
 
 def asof_join(
@@ -25,20 +26,13 @@ def asof_join(
     The new columns are ``quoted_at`` and ``value``, both null without a quote. Of several quotes
     at one time the greatest value counts.
 
-    Both sides are reduced to distinct instants and merged minute by minute, and each minute's last
-    quote is handed to the following minutes that it can reach. The rows themselves take part only
-    in a final equi-join, where adaptive execution splits any instant that many of them share.
+    Rows and quotes are merged minute by minute, and each minute's last quote is handed on to the
+    following minutes that it can reach. Quotes are reduced to one per instant here. Rows that may
+    repeat heavily should come from ``count_copies``.
     """
-    quotes = quotes.where(F.isnotnull(value)).select(*keys, time, value)
-    questions = rows.select(*keys, time, F.lit(True).alias("_asked"))
     minute = clock.period(time, clock.MINUTE).alias("_minute")
-    instants = (
-        quotes.unionByName(questions, allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max(value).alias(value), F.max("_asked").alias("_asked"))
-        .select("*", minute)
-    )
-
+    quotes = quotes.where(F.isnotnull(value))
+    instants = quotes.groupBy(*keys, time).agg(F.max(value).alias(value))
     reach = max(1, ceil(tolerance / clock.MINUTE))
     following = F.explode(F.sequence(F.col("_minute") + 1, F.col("_minute") + reach))
     handed_on = (
@@ -47,12 +41,20 @@ def asof_join(
         .select(*keys, "_last.*", following.alias("_minute"))
     )
 
-    quote = F.when(F.isnotnull(value), F.struct(F.col(time).alias(quoted_at), value))
+    # The frame includes all rows of the current instant, so a quote also serves its own time.
     so_far = Window.partitionBy(*keys, "_minute").orderBy(time)
-    answers = (
-        instants.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn("_quote", F.last(quote, ignorenulls=True).over(so_far))
-        .where(F.col("_asked") & (F.col("_quote")[quoted_at] >= F.col(time) - tolerance))
-        .select(*keys, time, "_quote.*")
+    latest = {
+        quoted_at: F.max(F.when(F.isnotnull(value), F.col(time))).over(so_far),
+        "_quote": F.last(value, ignorenulls=True).over(so_far),
+    }
+    is_fresh = F.col(quoted_at) >= F.col(time) - tolerance
+    return (
+        stack([stack([rows, instants]).select("*", minute), handed_on])
+        .withColumns(latest)
+        .where(F.isnull(value))
+        .select(
+            *rows.columns,
+            F.when(is_fresh, F.col(quoted_at)).alias(quoted_at),
+            F.when(is_fresh, F.col("_quote")).alias(value),
+        )
     )
-    return rows.join(answers, [*keys, time], "left").select(*rows.columns, quoted_at, value)

@@ -16,6 +16,7 @@ class Fold:
     value: Column
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_repeats: bool = False
 
 
 def total(value: ColumnOrName) -> Fold:
@@ -24,9 +25,9 @@ def total(value: ColumnOrName) -> Fold:
 
 def highest(value: ColumnOrName) -> Fold:
     """The greatest value. Of structs that start with a position, that is the last row."""
-    return Fold(column(value), F.max, F.greatest)
+    return Fold(column(value), F.max, F.greatest, ignores_repeats=True)
 
 
 def lowest(value: ColumnOrName) -> Fold:
     """The least value. Of structs that start with a position, that is the first row."""
-    return Fold(column(value), F.min, F.least)
+    return Fold(column(value), F.min, F.least, ignores_repeats=True)

@@ -6,19 +6,15 @@ are scanned the same way, one level up.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import clock
 from tidemark.operators.folds import Fold
 
 
-def time_blocks(time: str) -> list[Column]:
-    """Blocks for a series of distinct instants: weeks, and minutes within them."""
-    return [clock.period(time, 7 * clock.DAY), clock.period(time, clock.MINUTE)]
-
-
 def running(
     rows: DataFrame,
     *,
@@ -61,5 +57,7 @@ def running(
         joined = within_block.join(other_blocks, group, "left")
         return joined.withColumns(combined).drop(*carried.values())
 
-    scanned = scan(rows.withColumns({**levels, **values}), [*keys, *levels], order)
+    # Catalyst would infer this filter for the summaries only, and then compute the rows twice.
+    keyed = rows.where(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
+    scanned = scan(keyed.withColumns({**levels, **values}), [*keys, *levels], order)
     return scanned.select(*rows.columns, *folds)

@@ -3,19 +3,18 @@
 Spark re-aggregates a ``rangeBetween`` frame for each row, which is quadratic in a burst of
 samples. Here a window is put together from three running aggregates instead: the end of the minute
 in which it starts, the whole minutes after that, and the start of the minute in which it ends.
-Samples are reduced to distinct instants first, so a task holds a few minutes of instants however
-many rows share them.
 """
 
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.operators.folds import Fold
+from tidemark.operators.layout import stack
 
 _MICROS_PER_MINUTE = clock.MINUTE // clock.MICROSECOND
 
@@ -28,77 +27,77 @@ def sliding(
     ahead: bool = False,
     include_own_time: bool = True,
 ) -> DataFrame:
-    """One row per distinct ``time``, with a column for each ``(fold, width)`` in ``windows``.
+    """Add a column for each ``(fold, width)`` in ``windows``.
 
     A window reaches from the row's time back by its width, or forward if ``ahead`` is set. The
     far end is always included. Widths are whole minutes.
+
+    A task holds one minute of samples. Pass them through ``count_copies`` first, so that a minute
+    has at most one row per instant and value.
     """
     if any(width < clock.MINUTE or width % clock.MINUTE for _, width in windows.values()):
         raise ValueError("window widths must be whole, positive numbers of minutes")
     folds = {name: fold for name, (fold, _) in windows.items()}
     minutes = {name: width // clock.MINUTE for name, (_, width) in windows.items()}
-    sign = -1 if ahead else 1
+    reach = {name: count * _MICROS_PER_MINUTE for name, count in minutes.items()}
 
-    instants = (
-        samples.groupBy(time)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select((clock.to_micros(time) * sign).alias("_position"), *folds)
-    )
-    by_minute = instants.groupBy(floor_div("_position", _MICROS_PER_MINUTE).alias("_position")).agg(
+    position = -clock.to_micros(time) if ahead else clock.to_micros(time)
+    points = samples.withColumns({"_position": position, **{n: f.value for n, f in folds.items()}})
+    minute = floor_div("_position", _MICROS_PER_MINUTE)
+    past = points.select("_position", *folds)
+    if all(fold.ignores_repeats for fold in folds.values()):
+        # Seen from a later minute, only the last occurrence of each value matters.
+        past = past.groupBy(minute, *folds).agg(F.max("_position").alias("_position"))
+    by_minute = past.groupBy(minute.alias("_position")).agg(
         *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
 
-    reach = {name: count * _MICROS_PER_MINUTE for name, count in minutes.items()}
-    result = _window_ends(
-        instants, folds, reach, _MICROS_PER_MINUTE, near_end=include_own_time, far_end=True
-    )
+    result = _window_ends(points, past, folds, reach, _MICROS_PER_MINUTE, include_own_time, True)
     for count in sorted(set(minutes.values())):
         alike = {name: fold for name, fold in folds.items() if minutes[name] == count}
         between = _window_ends(
-            by_minute, alike, dict.fromkeys(alike, count), count, near_end=False, far_end=False
+            by_minute, by_minute, alike, dict.fromkeys(alike, count), count, False, False
         ).select(F.col("_position").alias("_block"), F.struct(*alike).alias("_between"))
         combined = {
             name: fold.combine(F.col(name), F.col("_between")[name]) for name, fold in alike.items()
         }
         result = result.join(between, "_block", "left").withColumns(combined).drop("_between")
-    instant = clock.period_start(F.col("_position") * sign, clock.MICROSECOND)
-    return result.select(instant.alias(time), *folds)
+    return result.select(*samples.columns, *folds)
 
 
 def _window_ends(
     points: DataFrame,
+    past: DataFrame,
     folds: Mapping[str, Fold],
     reach: Mapping[str, int],
     block_size: int,
-    *,
-    near_end: bool,
-    far_end: bool,
+    with_near_end: bool,
+    with_far_end: bool,
 ) -> DataFrame:
     """Fold the parts of each point's window that lie in the window's first and last block.
 
-    A point is echoed at the position where it leaves the window. A reach is a whole number of
-    blocks, so the first block of a window consists of the echoes that follow the point in its own
-    block. ``near_end`` and ``far_end`` say whether the two end positions themselves count.
+    The rows of ``past`` are echoed at the position where they leave the window. A reach is a whole
+    number of blocks, so the first block of a window consists of the echoes that follow the point
+    in its own block.
     """
 
-    def copy(shift: int):
-        values = [
-            (F.col(name) if shift in (0, reach[name]) else F.lit(None)).alias(name) for name in folds
-        ]
-        position = (F.col("_position") + shift).alias("_position")
-        return F.struct(position, F.lit(shift > 0).alias("_is_echo"), *values)
-
-    copies = points.select(F.inline(F.array(*map(copy, sorted({0, *reach.values()})))))
-    block = Window.partitionBy("_block")
-    earlier = block.orderBy("_position").rangeBetween(Window.unboundedPreceding, near_end - 1)
-    later = block.orderBy(F.desc("_position")).rangeBetween(Window.unboundedPreceding, far_end - 1)
-    is_echo = F.col("_is_echo")
+    def echo(shift: int) -> Column:
+        values = [(F.col(n) if reach[n] == shift else F.lit(None)).alias(f"_echo_{n}") for n in folds]
+        return F.struct((F.col("_position") + shift).alias("_position"), *values)
+
+    echoes = past.select(F.inline(F.array(*map(echo, sorted(set(reach.values()))))))
+    block, start = Window.partitionBy("_block"), Window.unboundedPreceding
+    earlier = block.orderBy("_position").rangeBetween(start, 0 if with_near_end else -1)
+    later = block.orderBy(F.desc("_position")).rangeBetween(start, 0 if with_far_end else -1)
     ends = {
         name: fold.combine(
-            fold.aggregate(F.when(is_echo, F.col(name))).over(later),
-            fold.aggregate(F.when(~is_echo, F.col(name))).over(earlier),
+            fold.aggregate(f"_echo_{name}").over(later), fold.aggregate(name).over(earlier)
         )
         for name, fold in folds.items()
     }
-    in_blocks = copies.withColumn("_block", floor_div("_position", block_size))
-    return in_blocks.withColumns(ends).where(~is_echo).drop("_is_echo")
+    return (
+        stack([points.withColumn("_is_point", F.lit(True)), echoes])
+        .withColumn("_block", floor_div("_position", block_size))
+        .withColumns(ends)
+        .where("_is_point")
+    )

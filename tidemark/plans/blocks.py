@@ -1,5 +1,6 @@
 """Blocks, as far as repeated samples of the chain tip reveal them."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_block_hash, is_usable
-from tidemark.operators.folds import highest, total
+from tidemark.operators.folds import highest, lowest
 from tidemark.operators.layout import stack
-from tidemark.operators.running import running, time_blocks
+from tidemark.operators.running import running
+from tidemark.operators.stretches import totals_before
 from tidemark.sources.datasets import load, load_samples
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
-HEIGHTS_PER_BLOCK = 4_096
+HEIGHTS_PER_TASK = 4_096
+
+# The chain adjusts its difficulty after this many blocks, aiming at this time between blocks.
+BLOCKS_PER_EPOCH = 2_016
+TARGET_INTERVAL = 10 * clock.MINUTE
 
 
 def first_sightings(tips: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def intervals_between_blocks(tips: DataFrame) -> DataFrame:
     blocks = first_sightings(tips)
     linked = running(
         blocks,
-        blocks=[floor_div("block_height", HEIGHTS_PER_BLOCK)],
+        blocks=[floor_div("block_height", HEIGHTS_PER_TASK)],
         order=["block_height"],
         before={"previous": highest(F.struct(*blocks.columns))},
     )
@@ -62,6 +68,29 @@ def intervals_between_blocks(tips: DataFrame) -> DataFrame:
     )
 
 
+def pace_per_epoch(tips: DataFrame, max_interval: timedelta = 3 * clock.HOUR) -> DataFrame:
+    """Per difficulty epoch: the mean time per block, and the adjustment that this pace implies.
+
+    An interval also covers the heights skipped in it. One of more than ``max_interval`` per
+    height, in either direction, comes from a wrong clock and is only counted as implausible.
+    """
+    heights, seconds = F.col("skipped") + 1, F.col("interval_seconds")
+    is_plausible = (F.abs(seconds) <= heights * max_interval.total_seconds()) & (
+        heights <= BLOCKS_PER_EPOCH
+    )
+    mean = F.sum(F.when(is_plausible, seconds)) / F.sum(F.when(is_plausible, heights))
+    return (
+        intervals_between_blocks(tips)
+        .groupBy(floor_div("block_height", BLOCKS_PER_EPOCH).alias("epoch"))
+        .agg(
+            F.count("*").alias("blocks_seen"),
+            F.count_if(~is_plausible).alias("implausible_intervals"),
+            mean.alias("seconds_per_block"),
+            F.when(mean > 0, TARGET_INTERVAL.total_seconds() / mean - 1).alias("implied_adjustment"),
+        )
+    )
+
+
 def fees_around_blocks(
     tips: DataFrame, fees: DataFrame, reach: timedelta = 10 * clock.MINUTE
 ) -> DataFrame:
@@ -72,62 +101,40 @@ def fees_around_blocks(
     """
     seen = F.col("first_seen")
     moments = {"start": seen - reach, "seen": seen, "end": seen + (reach + clock.MICROSECOND)}
-    cuts = [F.struct(F.lit(k).alias("cut"), at.alias("event_time")) for k, at in moments.items()]
-    readings = first_sightings(tips).select("block_height", "first_seen", F.inline(F.array(*cuts)))
-    instants = _instant_totals(fees, "fastest_fee", "fee")
-    totals = running(
-        stack([readings, instants]).withColumn("is_fee", F.isnull("cut")),
-        blocks=time_blocks("event_time"),
-        order=["event_time", "is_fee"],
-        before={"count": total("fee_count"), "sum": total("fee_sum")},
+    blocks = materialize(first_sightings(tips).drop("sightings"))
+    usable = fees.where(is_usable("fastest_fee"))
+    totals = totals_before(_cuts(blocks, moments), usable, _count_and_sum("fastest_fee"))
+    return totals.groupBy(blocks.columns).agg(
+        *_count_and_mean("fastest_fee", "start", "seen", "before_count", "before_avg_fee"),
+        *_count_and_mean("fastest_fee", "seen", "end", "after_count", "after_avg_fee"),
     )
 
-    def between(figure: str, first: str, last: str) -> Column:
-        sign = F.when(F.col("cut") == last, 1).when(F.col("cut") == first, -1)
-        return F.sum(sign * F.zeroifnull(figure))
-
-    figures = []
-    for side, period in {"before": ("start", "seen"), "after": ("seen", "end")}.items():
-        count = between("count", *period)
-        figures.append(count.alias(f"{side}_count"))
-        figures.append(F.try_divide(between("sum", *period), count).alias(f"{side}_avg_fee"))
-    return totals.where(~F.col("is_fee")).groupBy("block_height", "first_seen").agg(*figures)
-
 
 def facts_per_block(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> DataFrame:
-    """Each block with its most reported hash, and the price and fees while it was the newest."""
+    """Each block with its most reported hash, and the price and fees while it was the newest.
+
+    A block is the newest from its first sighting until the next one. Of blocks that were first
+    seen together, that leaves any time only to the highest.
+    """
     blocks = materialize(_agreed_blocks(tips))
-    arrivals = blocks.select(F.col("first_seen").alias("event_time"), "block_height")
-    usd = prices.where(is_usable("usd_price")).select("event_time", "usd_price")
-    fee = fees.where(is_usable("fastest_fee")).select("event_time", "fastest_fee")
-    figures = {
-        "price_count": F.count("usd_price"),
-        "price_sum": F.sum("usd_price"),
-        "fee_count": F.count("fastest_fee"),
-        "fee_sum": F.sum("fastest_fee"),
-    }
-    instants = (
-        stack([arrivals, usd, fee])
-        .groupBy("event_time")
-        .agg(F.max("block_height").alias("arrived"), *(f.alias(n) for n, f in figures.items()))
+    reigns = running(
+        blocks.drop("block_hash"),
+        blocks=[clock.period("first_seen", clock.DAY)],
+        order=["first_seen", "block_height"],
+        after={"replaced": lowest("first_seen")},
     )
-    arrival = F.when(F.isnotnull("arrived"), F.struct("event_time", "arrived"))
-    assigned = running(
-        instants,
-        blocks=time_blocks("event_time"),
-        order=["event_time"],
-        before={"newest": highest(arrival)},
-    )
-    per_block = assigned.groupBy(F.coalesce("arrived", "newest.arrived").alias("block_height")).agg(
-        *(F.sum(name).alias(name) for name in figures)
-    )
-    return blocks.join(per_block, "block_height", "left").select(
-        *blocks.columns,
-        F.zeroifnull("price_count").alias("price_count"),
-        F.try_divide("price_sum", "price_count").alias("avg_usd"),
-        F.zeroifnull("fee_count").alias("fee_count"),
-        F.try_divide("fee_sum", "fee_count").alias("avg_fastest_fee"),
+    cuts = _cuts(reigns, {"start": F.col("first_seen"), "end": F.col("replaced")})
+    samples = stack([prices.where(is_usable("usd_price")), fees.where(is_usable("fastest_fee"))])
+    sums = {**_count_and_sum("usd_price"), **_count_and_sum("fastest_fee")}
+    figures = (
+        totals_before(materialize(cuts), samples, sums)
+        .groupBy("block_height")
+        .agg(
+            *_count_and_mean("usd_price", "start", "end", "price_count", "avg_usd"),
+            *_count_and_mean("fastest_fee", "start", "end", "fee_count", "avg_fastest_fee"),
+        )
     )
+    return blocks.join(figures, "block_height")
 
 
 def _agreed_blocks(tips: DataFrame) -> DataFrame:
@@ -143,12 +150,20 @@ def _agreed_blocks(tips: DataFrame) -> DataFrame:
     )
 
 
-def _instant_totals(samples: DataFrame, value: str, prefix: str) -> DataFrame:
-    return (
-        samples.where(is_usable(value))
-        .groupBy("event_time")
-        .agg(F.count("*").alias(f"{prefix}_count"), F.sum(value).alias(f"{prefix}_sum"))
-    )
+def _cuts(blocks: DataFrame, moments: Mapping[str, Column]) -> DataFrame:
+    """One row per block and named moment, as ``cut`` and ``event_time``."""
+    return blocks.withColumns(dict(moments)).unpivot(blocks.columns, list(moments), "cut", "event_time")
+
+
+def _count_and_sum(value: str) -> dict[str, Column]:
+    return {f"{value}_count": F.count(value), f"{value}_sum": F.sum(value)}
+
+
+def _count_and_mean(value: str, start: str, end: str, count_as: str, mean_as: str) -> list[Column]:
+    """Aggregates over a block's cuts: the count and mean of a value from one cut to another."""
+    sign = F.when(F.col("cut") == end, 1).when(F.col("cut") == start, -1)
+    count, total = (F.sum(sign * F.col(name)) for name in _count_and_sum(value))
+    return [count.alias(count_as), F.try_divide(total, count).alias(mean_as)]
 
 
 def blocks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +176,11 @@ def block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals_between_blocks(load(spark, data_dir, "tip_samples"))
 
 
+def difficulty_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast blocks came in each difficulty epoch; slow epochs are when fees build up."""
+    return pace_per_epoch(load(spark, data_dir, "tip_samples"))
+
+
 def fees_near_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees in the ten minutes before and after each new block."""
     tips = load(spark, data_dir, "tip_samples")

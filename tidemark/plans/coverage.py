@@ -12,6 +12,7 @@ from tidemark.feeds import FEES, PRICE, Feed
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_usable
+from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import highest
 from tidemark.operators.layout import stack
 from tidemark.operators.running import running
@@ -83,8 +84,8 @@ def silences(samples: Samples, longer_than: timedelta = 2 * clock.SLOT) -> DataF
         keys=["feed"],
         blocks=[floor_div("period", PERIODS_PER_BLOCK)],
         order=["period"],
-        before={"gap_start": highest("last_time")},
-    )
+        before={"previous": highest(F.struct("gap_end", "last_time"))},
+    ).withColumn("gap_start", F.col("previous.last_time"))
     seconds = clock.seconds_between("gap_start", "gap_end").alias("gap_seconds")
     gaps = linked.where(F.col("gap_end") > F.col("gap_start") + longer_than)
     return gaps.select("feed", "gap_start", "gap_end", seconds)
@@ -109,7 +110,7 @@ def volume_cube(samples: Samples) -> DataFrame:
 def timeline(samples: Samples) -> DataFrame:
     """The distinct rows of all feeds in one layout, each with its number of ``copies``."""
     rows = stack(samples.values())
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return count_copies(rows, *rows.columns)
 
 
 def newest_rows(rows: DataFrame, count: int = 10) -> DataFrame:

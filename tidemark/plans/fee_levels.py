@@ -8,6 +8,7 @@ from tidemark.functions import clock
 from tidemark.functions.numbers import correlation
 from tidemark.functions.samples import is_usable
 from tidemark.operators.clipping import clipped_ranges
+from tidemark.operators.copies import count_copies
 from tidemark.operators.histograms import interpolated_quantile, rank_values
 from tidemark.operators.layout import attach, stack
 from tidemark.sources.datasets import load
@@ -19,8 +20,7 @@ QUANTILES = {"p50_fee": 0.5, "p90_fee": 0.9, "p99_fee": 0.99}
 
 def daily_fee_counts(fees: DataFrame) -> DataFrame:
     """How many ``copies`` of each ``fastest_fee`` every ``event_day`` has."""
-    event_day = clock.day("event_time").alias("event_day")
-    return fees.groupBy(event_day, "fastest_fee").agg(F.count("*").alias("copies"))
+    return count_copies(fees, clock.day("event_time").alias("event_day"), "fastest_fee")
 
 
 def daily_distribution(fees: DataFrame) -> DataFrame:

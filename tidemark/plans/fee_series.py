@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
+from tidemark.operators.copies import count_copies, expand_copies, number_copies
 from tidemark.operators.folds import lowest, total
 from tidemark.operators.histograms import rank_values
-from tidemark.operators.numbering import number_copies
 from tidemark.operators.running import running
 from tidemark.operators.sliding import sliding
+from tidemark.plans.fee_levels import daily_fee_counts
 from tidemark.sources.datasets import load
 
 
@@ -24,7 +25,7 @@ def rank_within_day(fees: DataFrame) -> DataFrame:
     """
     level = ["event_day", "fastest_fee"]
     groups = _distinct_samples(fees).withColumn("event_day", clock.day("event_time"))
-    counts = groups.groupBy(*level).agg(F.sum("copies").alias("copies"))
+    counts = daily_fee_counts(fees.where(is_usable("fastest_fee")))
     highest_first = Window.partitionBy("event_day").orderBy(F.desc("fastest_fee"))
     size, higher = F.col("group_size"), F.col("higher")
     levels = rank_values(counts, ["event_day"], "fastest_fee").select(
@@ -85,22 +86,17 @@ def highest_fees(fees: DataFrame, skip: int = 20, count: int = 100) -> DataFrame
 
 def trailing_means(fees: DataFrame, width: timedelta = clock.HOUR) -> DataFrame:
     """Every sample with the count and mean of the samples from ``width`` ago up to its own time."""
-    samples = fees.where(is_usable("fastest_fee")).select("event_time", "fastest_fee")
-    windows = sliding(
-        samples, {"count": (total(F.lit(1)), width), "sum": (total("fastest_fee"), width)}
-    )
-    return samples.join(windows, "event_time", "left").select(
-        *samples.columns,
-        F.col("count").alias("trailing_count"),
-        (F.col("sum") / F.col("count")).alias("trailing_avg_fee"),
+    fee_sum = total(F.col("copies") * F.col("fastest_fee"))
+    windows = {"trailing_count": (total("copies"), width), "sum": (fee_sum, width)}
+    means = sliding(_distinct_samples(fees), windows).withColumn(
+        "trailing_avg_fee", F.col("sum") / F.col("trailing_count")
     )
+    return expand_copies(means.drop("sum"))
 
 
 def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
     """By wait and hour of day: how far below its own fee a sample's best fee within the wait lay."""
-    samples = _distinct_samples(fees)
     best = {f"best_{hours}": (lowest("fastest_fee"), hours * clock.HOUR) for hours in wait_hours}
-    lookahead = sliding(fees.where(is_usable("fastest_fee")), best, ahead=True)
     waits = [
         F.struct(
             F.lit(hours).alias("wait_hours"),
@@ -110,7 +106,7 @@ def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24))
     ]
     saving, copies = F.col("saving"), F.col("copies")
     return (
-        samples.join(lookahead, "event_time", "left")
+        sliding(_distinct_samples(fees), best, ahead=True)
         .select(F.hour("event_time").alias("hour_of_day"), "copies", F.inline(F.array(*waits)))
         .groupBy("wait_hours", "hour_of_day")
         .agg(
@@ -123,8 +119,7 @@ def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24))
 
 
 def _distinct_samples(fees: DataFrame) -> DataFrame:
-    usable = fees.where(is_usable("fastest_fee"))
-    return usable.groupBy("event_time", "fastest_fee").agg(F.count("*").alias("copies"))
+    return count_copies(fees.where(is_usable("fastest_fee")), "event_time", "fastest_fee")
 
 
 def _tile(row_no: Column, rows: Column, tiles: int) -> Column:

@@ -9,10 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.feeds import FEE_TIERS
 from tidemark.functions import clock
 from tidemark.functions.numbers import correlation, floor_div
-from tidemark.functions.samples import is_usable
+from tidemark.functions.samples import all_usable, is_usable
 from tidemark.operators.asof import asof_join
+from tidemark.operators.copies import count_copies, expand_copies
 from tidemark.operators.layout import stack
 from tidemark.operators.streaks import label_streaks
 from tidemark.plans.blocks import hourly_heights
@@ -56,26 +58,30 @@ def with_latest_price(
     rows: DataFrame, prices: DataFrame, tolerance: timedelta = 10 * clock.MINUTE
 ) -> DataFrame:
     """Add the ``usd_price`` known at each row's time, and its ``price_time``, unless it is stale."""
-    quotes = prices.where(is_usable("usd_price"))
-    return asof_join(rows, quotes, value="usd_price", quoted_at="price_time", tolerance=tolerance)
+    return expand_copies(_priced_groups(rows, prices, tolerance))
 
 
 def transaction_costs(
-    fees: DataFrame, prices: DataFrame, virtual_bytes: int = TYPICAL_VIRTUAL_BYTES
+    fees: DataFrame,
+    prices: DataFrame,
+    virtual_bytes: int = TYPICAL_VIRTUAL_BYTES,
+    tolerance: timedelta = 10 * clock.MINUTE,
 ) -> DataFrame:
     """Per day and tier: what a transaction of the given size cost in dollars and cents."""
-    priced = with_latest_price(fees, prices).where(F.isnotnull("usd_price"))
-    tiers = tiers_long(priced, keep=("event_time", "usd_price")).where(is_usable("fee"))
+    priced = _priced_groups(fees.select("event_time", *FEE_TIERS), prices, tolerance)
+    tiers = tiers_long(priced, keep=("event_time", "usd_price", "copies")).where(
+        all_usable(["fee", "usd_price"])
+    )
     cents = _cents(F.col("fee").cast("bigint") * F.col("usd_price"), virtual_bytes)
 
     def dollars(amount: Column) -> Column:
         return (amount.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
 
     return tiers.groupBy(clock.day("event_time").alias("event_day"), "tier").agg(
-        F.count("*").alias("samples"),
+        F.sum("copies").alias("samples"),
         dollars(F.min(cents)).alias("min_cost_usd"),
         dollars(F.max(cents)).alias("max_cost_usd"),
-        (F.avg(cents) / 100).alias("avg_cost_usd"),
+        (F.sum(cents / 100 * F.col("copies")) / F.sum("copies")).alias("avg_cost_usd"),
     )
 
 
@@ -91,15 +97,13 @@ def on_common_grid(
     Only the last sample before each grid time can matter, so only that one is carried forward.
     """
     values = {"usd_price": prices, "block_height": tips, "fastest_fee": fees}
-    samples = stack(
-        rows.where(is_usable(name)).select(
-            F.lit(name).alias("series"), "event_time", F.col(name).cast("bigint").alias("value")
-        )
-        for name, rows in values.items()
-    )
     next_tick = clock.period(F.col("event_time") - clock.MICROSECOND, step) + 1
-    latest = samples.groupBy("series", next_tick.alias("first_tick")).agg(
-        F.max(F.struct("event_time", "value")).alias("sample")
+    latest = stack(
+        rows.where(is_usable(name))
+        .groupBy(next_tick.alias("first_tick"))
+        .agg(F.max(F.struct("event_time", F.col(name).cast("bigint").alias("value"))).alias("sample"))
+        .withColumn("series", F.lit(name))
+        for name, rows in values.items()
     )
     last_tick = clock.period(F.col("sample.event_time") + max_age, step)
     carried = latest.where(last_tick >= F.col("first_tick")).select(
@@ -177,6 +181,16 @@ def congested_periods(
     return episodes.join(heights, "streak", "left").fillna(0, "heights_seen").drop("streak", "slots")
 
 
+def _priced_groups(rows: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:
+    return asof_join(
+        count_copies(rows, *rows.columns),
+        prices.where(is_usable("usd_price")),
+        value="usd_price",
+        quoted_at="price_time",
+        tolerance=tolerance,
+    )
+
+
 def _cents(fee_times_price: Column, virtual_bytes: int) -> Column:
     """The cost in cents, half up. The product is split so that it stays exact within 64 bits."""
     per_cent = FEE_UNITS_PER_COIN // 100

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, LongType
 
 from tidemark.feeds import FEEDS, Feed
 from tidemark.functions import json_values
-from tidemark.ingest.messages import routed
+from tidemark.ingest.messages import ROUTED, parse
 from tidemark.sources.datasets import load_topic
 
 
@@ -30,7 +30,7 @@ def number_findings(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         return F.when(F.col("source") == feed.tag, F.array(timestamp, *fields))
 
     values = (
-        routed(records, feeds)
+        _parse_routed(records, feeds)
         .select("source", F.inline(F.coalesce(*map(entries, feeds))))
         .withColumn("number", json_values.unquoted("value"))
     )
@@ -53,7 +53,7 @@ def number_findings(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
 def field_inventory(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every payload field down to the second level, by JSON type, with when it was seen."""
     explode = records.sparkSession.tvf.variant_explode_outer
-    objects = routed(records, feeds).where(F.col("data").rlike(r"\A\s*\{"))
+    objects = _parse_routed(records, feeds).where(F.col("data").rlike(r"\A\s*\{"))
     fields = (
         objects.select("source", "append_time", "payload")
         .lateralJoin(explode(F.col("payload").outer()).toDF("_", "name", "value"))
@@ -82,6 +82,10 @@ def field_inventory(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     )
 
 
+def _parse_routed(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return parse(records, feeds).where(F.col("verdict") == ROUTED)
+
+
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lenient parsing hides a missing, mistyped or cut number, per field."""
     return number_findings(load_topic(spark, data_dir))

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import clock
-from tidemark.functions.numbers import floor_div
 from tidemark.ingest.publish import (
+    COMPLETING_ENDPOINTS,
+    ENDPOINTS,
     FIRST_PAUSE_MS,
     LONGEST_PAUSE_MS,
     MAX_ATTEMPTS,
     STATUS_OK,
     STATUS_THROTTLED,
+    judge_requests,
 )
+from tidemark.operators.copies import count_copies
 from tidemark.operators.histograms import nearest_rank_quantile, rank_values
 from tidemark.operators.neighbours import over_neighbours
 from tidemark.sources.datasets import load
@@ -41,7 +44,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         *(F.count_if(condition).alias(name) for name, condition in outcomes.items()),
         F.count_distinct("poller_id").alias("pollers"),
     )
-    latency_counts = attempts.groupBy(*keys, "latency_ms").agg(F.count("*").alias("copies"))
+    latency_counts = count_copies(attempts, *keys, "latency_ms")
     latencies = (
         rank_values(latency_counts, keys, "latency_ms")
         .groupBy(*keys)
@@ -85,6 +88,39 @@ def judge_retries(responses: DataFrame) -> DataFrame:
     )
 
 
+def cycle_endings(responses: DataFrame) -> DataFrame:
+    """Cycles by the request that cut them short and why, with the messages that this cost.
+
+    A failure skips the rest of its cycle, so an early endpoint's trouble shows in later feeds.
+    Complete cycles have no ``stopped_at``.
+    """
+    outcomes = (
+        judge_requests(responses)
+        .groupBy("cycle_id")
+        .agg(*(F.max(F.when(F.col("endpoint") == e, F.col("outcome"))).alias(e) for e in ENDPOINTS))
+        .fillna("missing", subset=ENDPOINTS)
+    )
+
+    def ending(endpoint: str | None, outcome: Column, lost: int) -> Column:
+        stopped_at = F.lit(endpoint).cast("string").alias("stopped_at")
+        return F.struct(stopped_at, outcome.alias("outcome"), F.lit(lost).alias("lost"))
+
+    failures = [
+        F.when(F.col(name) != "admitted", ending(name, F.col(name), _messages_from(step)))
+        for step, name in enumerate(ENDPOINTS)
+    ]
+    first = F.coalesce(*failures, ending(None, F.lit("complete"), 0))
+    return (
+        outcomes.select(first.alias("ending"))
+        .groupBy("ending.stopped_at", "ending.outcome")
+        .agg(F.count("*").alias("cycles"), F.sum("ending.lost").alias("messages_lost"))
+    )
+
+
+def _messages_from(step: int) -> int:
+    return sum(endpoint in COMPLETING_ENDPOINTS.values() for endpoint in ENDPOINTS[step:])
+
+
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upstream endpoint's hourly throttling, failures and latency."""
     return hourly_health(load(spark, data_dir, "poll_responses"))
@@ -93,3 +129,8 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retry checked against the policy: only when throttled, and after a doubling pause."""
     return judge_retries(load(spark, data_dir, "poll_responses"))
+
+
+def cycle_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where polling cycles break off, and how many messages each kind of failure costs."""
+    return cycle_endings(load(spark, data_dir, "poll_responses"))

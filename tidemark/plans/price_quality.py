@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
+from tidemark.operators.copies import count_copies
 from tidemark.operators.histograms import group_median, rank_values
 from tidemark.operators.streaks import label_streaks
 from tidemark.plans.prices import slot_closes
@@ -37,7 +38,7 @@ def stray_prices(prices: DataFrame, deviations: int = 6, min_percent: int = 1) -
     """
     hour = Window.partitionBy("event_hour")
     samples = prices.where(is_usable("usd_price")).select("event_hour", "event_time", "usd_price")
-    counts = samples.groupBy("event_hour", "usd_price").agg(F.count("*").alias("copies"))
+    counts = count_copies(samples, "event_hour", "usd_price")
     centred = (
         rank_values(counts, ["event_hour"], "usd_price")
         .withColumn("median_usd", group_median("usd_price", hour))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import candle, closing, is_usable, month_of_hour
+from tidemark.operators.copies import count_copies, number_copies
 from tidemark.operators.folds import highest, lowest, total
-from tidemark.operators.numbering import number_copies
 from tidemark.operators.running import running
 from tidemark.operators.smoothing import exponential_averages
 from tidemark.sources.datasets import load
@@ -56,14 +56,10 @@ def hourly_returns(prices: DataFrame) -> DataFrame:
 
 def intraday_running(prices: DataFrame, mean_of: int = 12) -> DataFrame:
     """Number each day's samples, with the day's peak so far and the mean of the latest samples."""
-    groups = (
-        prices.where(is_usable("usd_price"))
-        .groupBy("event_time", "usd_price")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("event_day", clock.day("event_time"))
-    )
+    usable = prices.where(is_usable("usd_price"))
+    groups = count_copies(usable, "event_time", "usd_price")
     placed = running(
-        groups,
+        groups.withColumn("event_day", clock.day("event_time")),
         keys=["event_day"],
         blocks=[clock.period("event_time", clock.MINUTE)],
         order=["event_time", "usd_price"],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.functions.samples import is_block_hash, is_usable
 from tidemark.operators.components import connected_components
+from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import highest
 from tidemark.operators.layout import attach
 from tidemark.operators.sliding import sliding
@@ -62,13 +63,13 @@ def conflict_clusters(tips: DataFrame) -> DataFrame:
 
 def regressions(tips: DataFrame, memory: timedelta = clock.HOUR) -> DataFrame:
     """Samples whose height lies below one that was reported at most ``memory`` earlier."""
-    usable = tips.where(is_usable("block_height"))
-    samples = usable.groupBy("event_time", "block_height").agg(F.count("*").alias("samples"))
-    tops = sliding(usable, {"recent_top": (highest("block_height"), memory)}, include_own_time=False)
+    samples = count_copies(tips.where(is_usable("block_height")), "event_time", "block_height")
+    windows = {"recent_top": (highest("block_height"), memory)}
     depth = F.col("recent_top") - F.col("block_height")
     return (
-        samples.join(tops, "event_time")
+        sliding(samples, windows, include_own_time=False)
         .where(depth > 0)
+        .withColumnRenamed("copies", "samples")
         .select("event_time", "block_height", "recent_top", depth.alias("depth"), "samples")
     )
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.feeds import FEEDS, Feed
 from tidemark.functions import clock
-from tidemark.ingest.messages import classify, common_columns, routed, typed_rows
+from tidemark.ingest.messages import classify, routed, typed_rows
+from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import highest
+from tidemark.operators.histograms import nearest_rank_quantile, rank_values
 from tidemark.operators.layout import key_filter, stack
 from tidemark.operators.running import running
 from tidemark.sources.datasets import load, load_samples, load_topic
@@ -90,7 +92,6 @@ def slot_completeness(records: DataFrame) -> DataFrame:
     counts = {f"{feed.tag}_count": F.count_if(F.col("source") == feed.tag) for feed in FEEDS}
     return (
         routed(records)
-        .select("poller_id", *common_columns())
         .groupBy("poller_id", slot.alias("slot_start"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .withColumn("is_complete", reduce(and_, (F.col(name) > 0 for name in counts)))
@@ -99,9 +100,8 @@ def slot_completeness(records: DataFrame) -> DataFrame:
 
 def behind_high_mark(records: DataFrame, limit: timedelta = 10 * clock.MINUTE) -> DataFrame:
     """Messages whose event time trails an earlier offset of their partition by over ``limit``."""
-    time = clock.from_millis("timestamp_ms").alias("event_time")
     marked = running(
-        materialize(routed(records).select("partition_id", "log_offset", time)),
+        materialize(routed(records).select("partition_id", "log_offset", "event_time")),
         keys=["partition_id"],
         blocks=[F.shiftright("log_offset", bits) for bits in OFFSET_BLOCK_BITS],
         order=["log_offset", "event_time"],
@@ -111,6 +111,33 @@ def behind_high_mark(records: DataFrame, limit: timedelta = 10 * clock.MINUTE) -
     return late.withColumn("behind_seconds", clock.seconds_between("event_time", "high_mark"))
 
 
+def clock_offsets(records: DataFrame, tolerance: timedelta = clock.MINUTE) -> DataFrame:
+    """Per poller and day: how many whole seconds its stamps lie ahead of the broker's clock.
+
+    Rows are stored under the sender's time, so a wrong clock files them in the wrong place. Late
+    delivery moves only some messages, while a wrong clock moves the median.
+    """
+    keys = ["poller_id", "append_day"]
+    offsets = routed(records).select(
+        "poller_id",
+        clock.day("append_time").alias("append_day"),
+        clock.seconds_between("append_time", "event_time").cast("bigint").alias("offset"),
+    )
+    offset, limit = F.col("offset"), tolerance // clock.SECOND
+    median = nearest_rank_quantile("offset", 0.5)
+    return (
+        rank_values(count_copies(offsets, *keys, "offset"), keys, "offset")
+        .groupBy(*keys)
+        .agg(
+            F.sum("copies").alias("messages"),
+            F.sum(F.when(offset > limit, F.col("copies")).otherwise(0)).alias("ahead"),
+            F.sum(F.when(offset < -limit, F.col("copies")).otherwise(0)).alias("behind"),
+            median.alias("median_offset_seconds"),
+            (F.abs(median) > limit).alias("clock_is_off"),
+        )
+    )
+
+
 def reconcile(records: DataFrame, samples: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and hour of the topic: messages that landed, are missing, or are stored too often.
 
@@ -160,6 +187,11 @@ def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return behind_high_mark(load_topic(spark, data_dir))
 
 
+def poller_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollers and days on which the sender's clock disagreed with the broker's."""
+    return clock_offsets(load_topic(spark, data_dir))
+
+
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the topic's messages are in the stored tables, per feed and hour."""
     return reconcile(load_topic(spark, data_dir), load_samples(spark, data_dir))

@@ -44,8 +44,13 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, under the schema of the dataset ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return read_as(spark, dataset_path(data_dir, name), name)
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -1,5 +1,8 @@
 """Play stored rows back as a stream, to try a streaming job on history or to rebuild its state."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,37 +12,55 @@ from tidemark.sources import scratch
 from tidemark.sources.files import Folder
 from tidemark.sources.topics import follow_parquet
 
+MAX_ROWS_PER_PART = 2_000_000_000
+
+# Small row groups let every core take a share of a part, however few files it has.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
-def part_by_time(rows: DataFrame, time: str, parts: int) -> Column:
-    """Numbers rows from 0 so that they form consecutive stretches of time of similar size."""
+def parts_by_time(rows: DataFrame, time: str, at_least: int) -> tuple[int, Column]:
+    """Cut rows into consecutive stretches of time of similar, bounded size.
+
+    Returns the number of parts and an expression that numbers each row's part from 0.
+    """
+    parts = max(at_least, ceil(rows.count() / MAX_ROWS_PER_PART))
     position = clock.to_micros(time)
     shares = [part / parts for part in range(1, parts + 1)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    return sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    ends = rows.agg(F.percentile_approx(position, shares, 20 * parts)).first()[0] or [0]
+
+    def search(first: int, candidates: Sequence[int]) -> Column:
+        half = len(candidates) // 2
+        if not half:
+            return F.lit(first)
+        earlier, later = search(first, candidates[:half]), search(first + half, candidates[half:])
+        return F.when(position <= candidates[half - 1], earlier).otherwise(later)
+
+    return parts, search(0, ends)
 
 
 class Replay:
-    """All of ``rows``, cut by ``time`` into parts of similar size that are delivered in order."""
+    """A copy of all ``rows``, cut by ``time`` into parts that are delivered in order."""
 
-    def __init__(self, rows: DataFrame, time: str, parts: int = 3):
+    def __init__(self, rows: DataFrame, time: str, min_parts: int):
         spark = rows.sparkSession
         root = Folder(spark, scratch.new_path(spark, "replay"))
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self._schema = rows.schema
 
-        part = F.lpad(part_by_time(rows, time, parts).cast("string"), 6, "0")
-        numbered = use_all_cores(rows).withColumn("part", part)
-        numbered.write.partitionBy("part").parquet(self._waiting.path)
-        self._parts = self._waiting.names()
+        _, part = parts_by_time(rows, time, min_parts)
+        numbered = use_all_cores(rows).withColumn("part", F.lpad(part.cast("string"), 6, "0"))
+        writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.partitionBy("part").parquet(self._waiting.path)
+        self._parts = iter(self._waiting.names())
         self._delivered.create()
 
     def stream(self) -> DataFrame:
         """The delivered rows. Whatever has been delivered since the last batch forms the next."""
         return follow_parquet(self._delivered.spark, self._delivered.path, self._schema)
 
-    def deliver(self, parts: int | None = 1) -> bool:
-        """Deliver the next parts, or all that are left. Returns whether there were any."""
-        names = self._parts[:parts]
-        self._waiting.move_into(self._delivered, {name: name.replace("=", "-") for name in names})
-        self._parts = self._parts[len(names) :]
-        return bool(names)
+    def deliver(self) -> bool:
+        """Deliver the next part. Returns whether there was one."""
+        name = next(self._parts, None)
+        if name:
+            self._waiting.move_into(self._delivered, {name: name.replace("=", "-")})
+        return name is not None

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemark.operators.layout import key_filter
 from tidemark.sources.catalog import describe_table, quote_name, quote_text
-from tidemark.sources.files import Folder, NewFolder
-from tidemark.sources.versions import Versions, finished_folders, write_folder
+from tidemark.sources.files import Folder
+from tidemark.sources.versions import Versions
 
 # The catalog drops NOT NULL from Parquet tables, so a table property records required columns.
 REQUIRED_PROPERTY = "required.columns"
@@ -80,13 +80,19 @@ class CatalogTable(ABC):
 
     @abstractmethod
     def discard_superseded(self, keep_latest: int) -> None:
-        """Free the space of older versions that this object wrote and the table no longer uses."""
+        """Remove the older versions and receipts that this object wrote and no longer uses.
+
+        Their commit names are forgotten with them, so this suits a stream, which only ever repeats
+        its latest batch.
+        """
 
     def _register(self, folder: Folder, partitioning: str = "") -> Folder:
         """Create the table over ``folder``, or adopt an existing one. Returns where it lies."""
         required = ",".join(field.name for field in self.schema if not field.nullable)
         if self.spark.catalog.tableExists(quote_name(self.name)):
             entry = describe_table(self.spark, self.name)
+            if entry.get("provider", "").lower() != "parquet":
+                raise ValueError(f"{self.name} is not a plain Parquet table; use its own sink")
             names = entry.get("table_properties", {}).get(REQUIRED_PROPERTY, required).split(",")
             self.schema = StructType(
                 [StructField(f.name, f.dataType, f.name not in names) for f in self.read().schema]
@@ -110,12 +116,14 @@ class Table(CatalogTable):
     def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
         """Create the table if it is absent, and finish a replacement that was interrupted."""
         super().__init__(spark, name, location, schema)
+        self._appends = Versions(Folder(spark, f"{self._home.path}.appends"))
         *older, newest = self._home, *self.versions.folders
         self.folder = self._register(newest)
         if self.folder.name in (folder.name for folder in older):
             self._point_at(newest)
 
     def append(self, rows: DataFrame) -> None:
+        self._require_own_folder()
         self.conform(rows).write.insertInto(quote_name(self.name))
 
     def append_once(self, rows: DataFrame, commit: str) -> None:
@@ -124,11 +132,8 @@ class Table(CatalogTable):
         The rows are staged beside the table and their files are then moved in. The emptied stage
         stays behind as a receipt, so a retry only moves what an interrupted attempt left there.
         """
-        attempts = Folder(self.spark, f"{self._home.path}.appends/{commit}")
-        stage = next(iter(finished_folders(attempts)), None)
-        if stage is None:
-            stage = NewFolder(attempts, "attempt")
-            write_folder(self.conform(rows).write, stage)
+        self._require_own_folder()
+        stage = self._appends.find(commit) or self._appends.add(self.conform(rows).write, commit)
         stage.move_into(self.folder, {name: f"{commit}.{name}" for name in stage.names()})
         self.spark.catalog.refreshTable(quote_name(self.name))
 
@@ -142,13 +147,18 @@ class Table(CatalogTable):
         self._point_at(self.versions.add(self.conform(rows).write, _REBUILD))
 
     def merge(self, changes: DataFrame, combine: Combine, commit: str) -> None:
-        if commit not in self.versions:
+        if not self.versions.find(commit):
             merged = self.conform(combine(self.read(), self.conform(changes)))
             self.versions.add(merged.hint("rebalance").write, commit)
         self._point_at(self.versions.folders[-1])
 
     def discard_superseded(self, keep_latest: int) -> None:
         self.versions.discard(in_use=[self.folder], keep_latest=keep_latest)
+        self._appends.discard(in_use=[], keep_latest=keep_latest)
+
+    def _require_own_folder(self) -> None:
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.name} belongs to a file sink, which would hide appended rows")
 
     def _point_at(self, folder: Folder) -> None:
         self._alter(f"SET LOCATION {quote_text(folder.path)}")
@@ -194,7 +204,7 @@ class PartitionedTable(CatalogTable):
 
         The partitions whose values are given in ``clear`` are replaced even if no row falls there.
         """
-        if commit not in self.versions:
+        if not self.versions.find(commit):
             self._write(rows, commit, clear)
         self._publish()
 

@@ -10,6 +10,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions import clock
 from tidemark.sources.datasets import SCHEMAS
@@ -36,7 +37,9 @@ class FolderTopic:
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """Follow the folder, leaving out what lies before the offsets in ``start``."""
-        records = follow_parquet(self.spark, self.path, RECORD_SCHEMA, self.max_bytes_per_batch)
+        records = follow_parquet(
+            self.spark, self.path, RECORD_SCHEMA, maxBytesPerTrigger=self.max_bytes_per_batch
+        )
         return records if start is None else from_offsets(records, start)
 
     def write(self, messages: DataFrame) -> None:
@@ -104,19 +107,15 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(spark, str(address))
 
 
-def follow_parquet(
-    spark: SparkSession, path: str, schema, max_bytes_per_batch: int | None = None
-) -> DataFrame:
+def follow_parquet(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, or a single file."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # By default the source silently skips files a week older than the newest that it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def from_offsets(records: DataFrame, start: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Spark has left its success marker there. An interrupted write is therefore invis
 can see that its work is done.
 """
 
+import re
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrameWriter
@@ -13,19 +14,10 @@ from tidemark.sources.files import Folder, NewFolder
 
 MAX_ROWS_PER_FILE = 20_000_000
 
-
-def write_folder(writer: DataFrameWriter, folder: NewFolder) -> None:
-    options = {
-        "maxRecordsPerFile": MAX_ROWS_PER_FILE,
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    }
-    writer.options(**options).mode("append").parquet(folder.path)
-
-
-def finished_folders(parent: Folder) -> list[Folder]:
-    """The folders in ``parent`` that were written to the end, in name order."""
-    folders = (parent / name for name in parent.names())
-    return [folder for folder in folders if (folder / "_SUCCESS").exists()]
+_WRITE_OPTIONS = {
+    "maxRecordsPerFile": MAX_ROWS_PER_FILE,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class Versions:
@@ -33,25 +25,28 @@ class Versions:
 
     def __init__(self, parent: Folder):
         self._parent = parent
-        self.folders = finished_folders(parent)
+        present = (parent / name for name in parent.names())
+        self.folders = [folder for folder in present if (folder / "_SUCCESS").exists()]
 
     @property
     def latest_number(self) -> int:
-        return int(self.folders[-1].name.partition(".")[0]) if self.folders else 0
+        return int(self.folders[-1].name.split(".")[0]) if self.folders else 0
 
-    def __contains__(self, commit: str) -> bool:
-        return any(self.commit_of(folder) == commit for folder in self.folders)
+    def find(self, commit: str) -> Folder | None:
+        return next((folder for folder in self.folders if self.commit_of(folder) == commit), None)
 
     @staticmethod
     def commit_of(folder: Folder) -> str:
-        return folder.name.partition(".")[2].rpartition(".")[0]
+        return folder.name.split(".")[1]
 
     def add(self, writer: DataFrameWriter, commit: str, subfolders: Iterable[str] = ()) -> Folder:
         """Write the next version. It has the given subfolders even if no rows go there."""
+        if not re.fullmatch(r"[\w-]+", commit, re.ASCII):
+            raise ValueError(f"a commit name has only letters, digits, - and _, not {commit!r}")
         folder = NewFolder(self._parent, f"{self.latest_number + 1:012d}.{commit}")
         for name in subfolders:
             (folder / name).create()
-        write_folder(writer, folder)
+        writer.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
         self.folders.append(folder)
         return folder
 

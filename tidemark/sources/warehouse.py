@@ -10,7 +10,7 @@ from tidemark.feeds import FEEDS, Feed
 from tidemark.operators.layout import stack
 from tidemark.session import concurrently
 from tidemark.sources import scratch
-from tidemark.sources.catalog import ensure_namespace
+from tidemark.sources.catalog import ensure_namespace, quote_name
 from tidemark.sources.files import Folder
 from tidemark.sources.tables import PartitionedTable, Table
 
@@ -74,6 +74,16 @@ class Warehouse:
         """Open the tables of all feeds. This is safe to repeat on tables that hold data."""
         return FeedTables({feed: self.feed_table(feed, lineage) for feed in feeds})
 
+    def samples(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """The stored rows of each feed, for reading only, whatever format their table has."""
+        found = {}
+        for feed in feeds:
+            name, location = self.address(feed.table)
+            if not self.spark.catalog.tableExists(quote_name(name)):
+                Table(self.spark, name, location, feed.schema)
+            found[feed] = self.spark.table(quote_name(name))
+        return found
+
     def address(self, name: str) -> tuple[str, str]:
         """A table's name in the catalog, and its location."""
         return f"{self.namespace}.{name}", (self.folder / name).path

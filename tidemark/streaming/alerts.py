@@ -11,7 +11,8 @@ from tidemark.ingest.messages import typed_rows
 from tidemark.operators.folds import highest
 from tidemark.operators.running import running
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import VERSIONS_KEPT, StreamJob, rehearse_on_topic
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.rehearsal import rehearse
 
 RAISED, CLEARED = "raised", "cleared"
 STATE_COLUMNS = "poller_id bigint not null, state string not null"
@@ -45,9 +46,8 @@ def fee_alerts(
         alerts.append_once(_changes(decisive, states.read()), commit)
         last = decisive.groupBy("poller_id").agg(F.max(_in_log_order())["alert"].alias("state"))
         states.upsert(last, ["poller_id"], commit)
-        states.discard_superseded(VERSIONS_KEPT)
 
-    return StreamJob(signals, store, alerts.read)
+    return StreamJob(signals, store, alerts.read, [alerts, states])
 
 
 def _changes(signals: DataFrame, states: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def _in_log_order() -> Column:
 
 def stream_fee_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a poller's fee alert was raised or cleared."""
-    return rehearse_on_topic(fee_alerts, spark, data_dir)
+    return rehearse(fee_alerts, spark, data_dir, in_order=True)

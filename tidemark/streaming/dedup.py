@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.feeds import FEEDS, Feed
-from tidemark.ingest.messages import routed, typed_columns
+from tidemark.feeds import FEEDS, Feed, columns_of
+from tidemark.ingest.messages import routed
 from tidemark.sources.warehouse import Warehouse, append_all_once
-from tidemark.streaming.job import STATE_ON_DISK, StreamJob, rehearse_on_topic
+from tidemark.streaming.job import STATE_ON_DISK, StreamJob
+from tidemark.streaming.rehearsal import rehearse
 
 
 def first_copies(
@@ -22,7 +23,7 @@ def first_copies(
     """
     tables = warehouse.set_up(feeds)
     digest = F.unhex(F.sha2(F.coalesce("data", F.lit("")), 256)).alias("payload_digest")
-    messages = routed(records, feeds).select(*typed_columns(feeds), digest)
+    messages = routed(records, feeds).select(*columns_of(feeds), digest)
     new = (
         messages.withColumn("batch_time", F.current_timestamp())
         .groupBy(messages.columns)
@@ -34,9 +35,9 @@ def first_copies(
     def store(batch: DataFrame, commit: str) -> None:
         append_all_once(tables.route(batch), commit)
 
-    return StreamJob(new, store, tables.read, "update", STATE_ON_DISK)
+    return StreamJob(new, store, tables.read, tables.values(), "update", STATE_ON_DISK)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed tables after streaming the topic into them without repeated messages."""
-    return rehearse_on_topic(first_copies, spark, data_dir)
+    return rehearse(first_copies, spark, data_dir)

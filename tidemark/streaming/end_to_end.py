@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.feeds import FEEDS
+from tidemark.feeds import FEEDS, columns_of
 from tidemark.ingest.publish import publish
 from tidemark.sources import scratch
 from tidemark.sources.catalog import quote_name
@@ -26,7 +26,7 @@ def ingest_responses(
 
 
 def _all_rows_sql(warehouse: Warehouse) -> str:
-    columns = dict.fromkeys(name for feed in FEEDS for name in feed.columns)
+    columns = columns_of(FEEDS)
     selects = []
     for feed in FEEDS:
         table, _ = warehouse.address(feed.table)

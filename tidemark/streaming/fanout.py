@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tidemark.feeds import FEEDS, Feed
+from tidemark.feeds import FEEDS, Feed, columns_of
 from tidemark.ingest.backfill import quarantine_table
-from tidemark.ingest.messages import BAD, ROUTED, UNROUTED, Missing, classify, typed_columns
+from tidemark.ingest.messages import BAD, ROUTED, UNROUTED, Missing, classify
 from tidemark.ingest.strict import fail_on_bad_messages
 from tidemark.sources import scratch
 from tidemark.sources.datasets import dataset_path
 from tidemark.sources.topics import open_topic
 from tidemark.sources.warehouse import Warehouse, append_all_once
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import CHECKPOINT_INTERVAL, StreamJob, run_to_end
 
 OnBad = Literal["quarantine", "fail"]
 
@@ -44,26 +44,22 @@ def fanout(
     kept = {"record_id", "partition_id", "log_offset", *(field.name for field in lineage)}
     messages = (
         classify(records, feeds, missing)
+        .withColumn("msg_value", F.when(verdict == BAD, F.col("msg_value")))
+        .select(*sorted(kept), "verdict", "reason", "msg_value", *columns_of(feeds))
         .observe("verdicts", *counts)
         .where(verdict != UNROUTED)
-        .select(
-            *sorted(kept),
-            "verdict",
-            "reason",
-            F.when(verdict == BAD, F.col("msg_value")).alias("msg_value"),
-            *typed_columns(feeds, missing),
-        )
     )
 
     def store(batch: DataFrame, commit: str) -> None:
         parts = tables.route(batch.where(verdict == ROUTED))
+        bad = batch.where(verdict == BAD)
         if on_bad == "fail":
-            fail_on_bad_messages(batch)
-        else:
-            parts.append((quarantine, batch.where(verdict == BAD)))
+            fail_on_bad_messages(bad)
+        elif not bad.isEmpty():
+            parts.append((quarantine, bad))
         append_all_once(parts, commit)
 
-    return StreamJob(messages, store, tables.read)
+    return StreamJob(messages, store, tables.read, [*tables.values(), quarantine])
 
 
 def run_fanout(
@@ -75,10 +71,7 @@ def run_fanout(
     ``options`` are those of :func:`fanout`.
     """
     job = fanout(open_topic(warehouse.spark, source).stream(), warehouse, **options)
-    if follow:
-        job.start(checkpoint).awaitTermination()
-    else:
-        job.catch_up(checkpoint)
+    run_to_end(job.start(checkpoint, CHECKPOINT_INTERVAL if follow else None))
     return job.result()
 
 

@@ -1,17 +1,13 @@
 """What all streaming jobs share: checkpointed start-up and exactly-once stores."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.session import cached, temporary_settings
-from tidemark.sources import scratch
-from tidemark.sources.datasets import load
-from tidemark.sources.replay import Replay
 from tidemark.sources.tables import CatalogTable
-from tidemark.sources.warehouse import Warehouse
 
 CHECKPOINT_INTERVAL = "10 seconds"
 
@@ -28,42 +24,45 @@ STATE_ON_DISK = {
 }
 
 
+def checkpointed(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    """A writer that runs a batch per ``interval``, or without one stops once it has caught up."""
+    writer = rows.writeStream.option("checkpointLocation", str(checkpoint))
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a query, and leave nothing running if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``rows``, a way to ``store`` each batch of it, and a way to read the ``result``.
 
     Spark runs a batch again if it was interrupted. ``store`` gets the cached batch with a commit
-    name that is the same on every attempt, and passes it to the tables, which apply it only once.
+    name that is the same on every attempt, and passes it to the ``tables``, which apply it once.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    tables: Collection[CatalogTable]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, checkpoint: str, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
-        """Run continuously, with one batch and one checkpoint per interval."""
-        return self._launch(checkpoint, processingTime=interval)
+    def start(self, checkpoint: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+        """Start or resume the job in the background; see :func:`checkpointed`."""
+        writer = checkpointed(self.rows, checkpoint, interval).outputMode(self.output_mode)
+        with temporary_settings(self.rows.sparkSession, self.settings):
+            return writer.foreachBatch(self._store_batch).start()
 
     def catch_up(self, checkpoint: str) -> StreamingQuery:
         """Process what has arrived since the checkpoint, then stop."""
-        query = self._launch(checkpoint, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        return query
-
-    def _launch(self, checkpoint: str, **trigger) -> StreamingQuery:
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store_batch)
-            .option("checkpointLocation", str(checkpoint))
-            .trigger(**trigger)
-        )
-        with temporary_settings(self.rows.sparkSession, self.settings):
-            return writer.start()
+        return run_to_end(self.start(checkpoint, interval=None))
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint. A new checkpoint counts its batches from 0 again
@@ -75,6 +74,8 @@ class StreamJob:
             # Counting runs the batch exactly once, which commits its state even on a retry.
             if rows.count():
                 self.store(rows, f"{query_id}-{number}")
+        for table in self.tables:
+            table.discard_superseded(VERSIONS_KEPT)
 
 
 def keep_current(
@@ -92,28 +93,8 @@ def keep_current(
 
     def store(changed: DataFrame, commit: str) -> None:
         table.upsert(changed, key, commit)
-        table.discard_superseded(VERSIONS_KEPT)
-
-    return StreamJob(aggregate, store, lambda: table.read().drop(*hide), "update", settings or {})
-
-
-JobBuilder = Callable[[DataFrame, Warehouse], StreamJob]
-
-
-def rehearse(build: JobBuilder, rows: DataFrame, time: str) -> DataFrame:
-    """Play stored rows through a job in several batches, on empty tables, and return its result."""
-    spark = rows.sparkSession
-    replay = Replay(rows, time)
-    job = build(replay.stream(), Warehouse.for_trial(spark))
-    query = job.start(scratch.new_path(spark, "checkpoint"), interval="0 seconds")
-    try:
-        while replay.deliver():
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    return job.result()
 
+    def result() -> DataFrame:
+        return table.read().drop(*hide)
 
-def rehearse_on_topic(build: JobBuilder, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the landed copy of the topic through a job in the order in which it was appended."""
-    return rehearse(build, load(spark, data_dir, "topic_records"), "append_time")
+    return StreamJob(aggregate, store, result, [table], "update", settings or {})

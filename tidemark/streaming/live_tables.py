@@ -20,16 +20,10 @@ from tidemark.functions.samples import (
     month_of_hour,
     opening,
 )
-from tidemark.ingest.messages import common_columns, routed, typed_rows
-from tidemark.sources.datasets import load
+from tidemark.ingest.messages import typed_rows
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import (
-    STATE_ON_DISK,
-    StreamJob,
-    keep_current,
-    rehearse,
-    rehearse_on_topic,
-)
+from tidemark.streaming.job import STATE_ON_DISK, StreamJob, keep_current
+from tidemark.streaming.rehearsal import rehearse
 
 HEIGHTS_PER_PARTITION = 4_096
 
@@ -41,7 +35,7 @@ def hourly_lateness(
     records: DataFrame, warehouse: Warehouse, late_after: timedelta = timedelta(minutes=10)
 ) -> StreamJob:
     """Per feed and event hour: how many messages came, how many came late, and the worst delay."""
-    messages = routed(records).select("append_time", *common_columns())
+    messages = typed_rows(records, keep=["append_time"])
     delay = clock.seconds_between("event_time", "append_time")
     hours = messages.groupBy("source", "event_hour").agg(
         F.count("*").alias("messages"),
@@ -126,24 +120,24 @@ def _serve(
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live message counts per feed and hour, showing how late the messages were."""
-    return rehearse_on_topic(hourly_lateness, spark, data_dir)
+    return rehearse(hourly_lateness, spark, data_dir)
 
 
 def stream_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 15-minute price candles."""
-    return rehearse_on_topic(price_candles, spark, data_dir)
+    return rehearse(price_candles, spark, data_dir)
 
 
 def stream_fee_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour fee statistics every ten minutes, kept current while the fee table grows."""
-    return rehearse(sliding_fees, load(spark, data_dir, "fee_samples"), "event_time")
+    return rehearse(sliding_fees, spark, data_dir, dataset="fee_samples", time="event_time")
 
 
 def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of blocks, with competing hashes flagged."""
-    return rehearse_on_topic(block_sightings, spark, data_dir)
+    return rehearse(block_sightings, spark, data_dir)
 
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of each feed from each poller."""
-    return rehearse_on_topic(latest_values, spark, data_dir)
+    return rehearse(latest_values, spark, data_dir)

@@ -13,7 +13,8 @@ from tidemark.ingest.messages import typed_rows
 from tidemark.operators.asof import asof_join
 from tidemark.operators.layout import key_filter
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import VERSIONS_KEPT, StreamJob, rehearse_on_topic
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.rehearsal import rehearse
 
 PRICE_COLUMNS = "poller_id bigint, event_time timestamp_ntz, usd_price int, segment bigint"
 PAIR_COLUMNS = """
@@ -51,20 +52,22 @@ def priced_fees(
         prices.append_once(batch.where(~is_fee), commit)
         touched = key_filter(batch, "segment")
         earlier_fees = touched(pairs.read()).drop("price_time", "usd_price")
-        paired = asof_join(
-            earlier_fees.unionByName(batch.where(is_fee).select(earlier_fees.columns)),
+        fees = earlier_fees.unionByName(batch.where(is_fee).select(earlier_fees.columns))
+        # Resent messages are separate records at one instant, so instants are priced, not records.
+        instant = ["poller_id", "event_time"]
+        quotes = asof_join(
+            fees.select(instant).distinct(),
             touched(prices.read()),
             keys=["poller_id"],
             value="usd_price",
             quoted_at="price_time",
             tolerance=tolerance,
         )
-        pairs.replace_partitions(paired, commit)
-        pairs.discard_superseded(VERSIONS_KEPT)
+        pairs.replace_partitions(fees.join(quotes, instant, "left"), commit)
 
-    return StreamJob(messages, store, lambda: pairs.read().drop("segment"))
+    return StreamJob(messages, store, lambda: pairs.read().drop("segment"), [prices, pairs])
 
 
 def stream_fee_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fee message with the price that its poller sent within the two minutes before."""
-    return rehearse_on_topic(priced_fees, spark, data_dir)
+    return rehearse(priced_fees, spark, data_dir)

@@ -45,7 +45,7 @@ def stream_resume(spark: SparkSession, data_dir: str, *, group: str = "table_wri
     records = load(spark, data_dir, "topic_records")
     checkpoint = scratch.new_path(spark, "checkpoint")
     start = starting_offsets(records, load(spark, data_dir, "group_offsets"), group, checkpoint)
-    replay = Replay(records, "append_time", parts=2)
+    replay = Replay(records, "append_time", min_parts=2)
     due = from_offsets(replay.stream(), start)
     job = fanout(due, Warehouse.for_trial(spark), lineage=LOG_POSITION)
     while replay.deliver():

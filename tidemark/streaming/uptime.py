@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions import clock
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import VERSIONS_KEPT, StreamJob, rehearse_on_topic
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.rehearsal import rehearse
 
 SESSION_COLUMNS = """
     poller_id bigint not null, session_start timestamp_ntz not null,
@@ -39,10 +40,9 @@ def poller_sessions(
         days = [day for day in table.partition_values() if date.fromisoformat(day) >= first_day]
         dated = sessions.withColumn("end_day", clock.day("session_end"))
         table.replace_partitions(dated, commit, clear=days)
-        table.discard_superseded(VERSIONS_KEPT)
 
     sightings = records.select("poller_id", "append_time")
-    return StreamJob(sightings, store, lambda: table.read().drop("end_day"))
+    return StreamJob(sightings, store, lambda: table.read().drop("end_day"), [table])
 
 
 def merge_spans(spans: DataFrame, max_pause: timedelta) -> DataFrame:
@@ -64,4 +64,4 @@ def merge_spans(spans: DataFrame, max_pause: timedelta) -> DataFrame:
 
 def stream_poller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poller's periods of uptime, open ones included."""
-    return rehearse_on_topic(poller_sessions, spark, data_dir)
+    return rehearse(poller_sessions, spark, data_dir)
