@@ -7,14 +7,15 @@ way and with no regard for scale. The tests hold each Spark job to its definitio
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The SQL in ``NAME.sql``, with each ``{{other}}`` replaced by the SQL of that name."""
-    paths = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
-    if len(paths) != 1:
-        raise KeyError(f"expected one definition of {name}, found {len(paths)}")
-    text = paths[0].read_text(encoding="utf-8").rstrip()
+    text = _FILES[name].read_text(encoding="utf-8").rstrip()
     return _INCLUDE.sub(lambda match: f"\n{definition(match[1])}\n", text)

@@ -54,7 +54,8 @@ def scalar_text(value: ColumnOrName) -> Column:
 
 def whole_number(value: ColumnOrName, sql_type: str) -> Column:
     """A number, a string that holds one, or a boolean, cut toward zero, if it fits the type."""
-    return cast(unquoted(value), sql_type)
+    # Only the cast to 64 bits is exact; narrower ones take a decimal through a double.
+    return cast(unquoted(value), "bigint").try_cast(sql_type)
 
 
 def real_number(value: ColumnOrName) -> Column:

@@ -87,7 +87,7 @@ def _clip_once(
         .agg(
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
-            F.udf(limits, "low bigint, high bigint")(*moments).alias("limits"),
+            F.udf(limits, "low bigint, high bigint", useArrow=True)(*moments).alias("limits"),
         )
     )
     was_cut = (F.col("least") < F.col("limits.low")) | (F.col("greatest") > F.col("limits.high"))

@@ -35,7 +35,7 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary with one row per key, in a form that lets Spark split hot keys.
+    """Join rows to a summary of their keys, in a form that lets Spark split hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     summary that was just grouped by the join key keeps its partitioning and so prevents that.

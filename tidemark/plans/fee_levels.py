@@ -76,6 +76,7 @@ def band_shares(fees: DataFrame, bands: DataFrame) -> DataFrame:
     among the day's fee counts instead, and the band holds the difference of the counts below them.
     """
     counts = materialize(daily_fee_counts(fees.where(F.isnotnull("fastest_fee"))))
+    # The calendar bounds this list, so it can be repeated for any number of bands.
     days = counts.agg(F.collect_set("event_day")).scalar()
 
     def edge(fee: str, unbounded: int, sign: int) -> Column:

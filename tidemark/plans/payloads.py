@@ -34,9 +34,8 @@ def number_findings(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         .select("source", F.inline(F.coalesce(*map(entries, feeds))))
         .withColumn("number", json_values.unquoted("value"))
     )
-    whole = F.when(F.col("is_wide"), json_values.cast("number", "bigint")).otherwise(
-        json_values.cast("number", "int")
-    )
+    wide = json_values.cast("number", "bigint")
+    whole = F.when(F.col("is_wide"), wide).otherwise(wide.try_cast("int"))
     finding = (
         F.when(F.isnull("value"), "absent")
         .when(F.is_variant_null("value"), "json_null")
@@ -54,11 +53,16 @@ def field_inventory(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     """Every payload field down to the second level, by JSON type, with when it was seen."""
     explode = records.sparkSession.tvf.variant_explode_outer
     objects = _parse_routed(records, feeds).where(F.col("data").rlike(r"\A\s*\{"))
+
+    # Only names with a dot, written out or escaped, can give a record the same path twice.
+    may_repeat = F.when(F.col("data").rlike(r'\.[^"]*+"\s*:|\\'), F.col("record_id"))
+    record = ["source", "append_time", "may_repeat"]
     fields = (
-        objects.select("source", "append_time", "payload")
+        objects.withColumn("may_repeat", may_repeat)
+        .select(*record, "payload")
         .lateralJoin(explode(F.col("payload").outer()).toDF("_", "name", "value"))
         .where(F.isnotnull("name"))
-        .select("source", "append_time", "name", "value")
+        .select(*record, "name", "value")
         .lateralJoin(explode(F.col("value").outer()).toDF("index", "inner_name", "inner_value"))
     )
 
@@ -70,15 +74,22 @@ def field_inventory(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         F.when(F.zeroifnull("index") == 0, entry(F.col("name"), "value")),
         entry(F.concat("name", F.lit("."), "inner_name"), "inner_value"),
     )
+    key = ["source", "field_path", "json_type"]
     return (
-        fields.select("source", "append_time", F.inline(entries))
+        fields.select(*record, F.inline(entries))
         .where(F.isnotnull("field_path"))
-        .groupBy("source", "field_path", "json_type")
+        .groupBy(*key, "may_repeat")
         .agg(
-            F.count("*").alias("messages"),
+            F.when(F.isnull("may_repeat"), F.count("*")).otherwise(1).alias("messages"),
             F.min("append_time").alias("first_seen"),
             F.max("append_time").alias("last_seen"),
         )
+        .groupBy(key)
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

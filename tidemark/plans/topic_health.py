@@ -14,7 +14,7 @@ from tidemark.ingest.messages import classify, routed, typed_rows
 from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import highest
 from tidemark.operators.histograms import nearest_rank_quantile, rank_values
-from tidemark.operators.layout import key_filter, stack
+from tidemark.operators.layout import attach, key_filter, stack
 from tidemark.operators.running import running
 from tidemark.sources.datasets import load, load_samples, load_topic
 from tidemark.sources.scratch import materialize
@@ -58,9 +58,9 @@ def lag_per_group(records: DataFrame, group_offsets: DataFrame) -> DataFrame:
     )
     offset = F.col("log_offset")
     size = F.zeroifnull(F.octet_length("msg_value")).alias("size")
+    sized = records.select("partition_id", "log_offset", "append_time", size)
     totals = (
-        records.select("partition_id", "log_offset", "append_time", size)
-        .join(stretches, "partition_id")
+        attach(sized, stretches, ["partition_id"])
         .where((offset >= F.col("start")) & (F.isnull("end") | (offset < F.col("end"))))
         .groupBy("partition_id", "start")
         .agg(

@@ -55,7 +55,7 @@ def _changes(signals: DataFrame, states: DataFrame) -> DataFrame:
     linked = running(
         signals,
         keys=["poller_id"],
-        blocks=[clock.period("append_time", clock.MINUTE)],
+        blocks=[clock.period("append_time", width) for width in (clock.HOUR, clock.SECOND)],
         order=["append_time", "record_id"],
         before={"previous": highest(_in_log_order())},
     )
