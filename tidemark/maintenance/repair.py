@@ -17,14 +17,20 @@ from tidemark.sources.warehouse import FeedTables, Warehouse, append_all_once
 def insert_missing(rows: DataFrame, tables: FeedTables, commit: str) -> None:
     """Append each distinct typed row that its feed's table does not hold yet.
 
-    Only the stored rows of the hours that occur in ``rows`` are compared, and both sides are made
-    distinct first, so a row that was stored a million times meets the join once.
+    Only the stored rows of the hours that occur in ``rows`` are read. Both sides meet in one
+    aggregation, which merges repeated rows before they are shuffled.
     """
     in_same_hours = key_filter(rows, "event_hour")
     parts = []
-    for (table, offered), feed in zip(tables.route(rows), tables):
-        stored = in_same_hours(table.read()).select(feed.columns).distinct()
-        missing = offered.select(feed.columns).distinct().join(stored, feed.columns, "left_anti")
+    for feed, table in tables.items():
+        offered = rows.where(F.col("source") == feed.tag).select(feed.columns)
+        stored = in_same_hours(table.read()).select(*feed.columns, F.lit(True).alias("is_stored"))
+        missing = (
+            stack([offered, stored])
+            .groupBy(feed.columns)
+            .agg(F.max("is_stored").alias("is_stored"))
+            .where(F.isnull("is_stored"))
+        )
         parts.append((table, missing))
     append_all_once(parts, commit)
 

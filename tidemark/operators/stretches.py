@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.operators.folds import total
 from tidemark.operators.layout import attach, stack
-from tidemark.operators.running import running
+from tidemark.operators.running import running, time_blocks
 
 
 def totals_before(
@@ -35,10 +35,9 @@ def totals_before(
         .agg(*(figure.alias(name) for name, figure in sums.items()), F.lit(True).alias("_is_event"))
     )
 
-    end_of_time = F.lit(2**63 - 1)
     totals = running(
         stack([cuts, steps]),
-        blocks=[F.coalesce(clock.period(time, w), end_of_time) for w in (7 * clock.DAY, clock.SLOT)],
+        blocks=time_blocks(time),
         order=[time, "_is_event"],
         before={f"_{name}": total(name) for name in sums},
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.sources.datasets import load_samples
 
 # Each table is reduced to hours before it meets another, so a busy hour cannot skew a join.
+# IN or EXISTS would undo that, because Catalyst moves their semi joins below the aggregates.
 EXPENSIVE_HOURS = """
 WITH price_hours AS (
     SELECT event_hour, sum(usd_price) AS total, count(*) AS samples
@@ -22,6 +23,7 @@ fee_hours AS (
     WHERE fastest_fee >= :min_fee
     GROUP BY event_hour
 ),
+tip_hours AS (SELECT DISTINCT event_hour FROM mempool_blocktip),
 compared AS (
     SELECT
         event_hour,
@@ -30,9 +32,8 @@ compared AS (
     FROM price_hours
 )
 SELECT event_hour, avg_usd, overall_avg_usd, max_fastest_fee
-FROM compared JOIN fee_hours USING (event_hour)
+FROM compared JOIN fee_hours USING (event_hour) JOIN tip_hours USING (event_hour)
 WHERE avg_usd > overall_avg_usd
-    AND event_hour IN (SELECT DISTINCT event_hour FROM mempool_blocktip)
 """
 
 _VIEW_NAMES = RLock()

@@ -11,7 +11,7 @@ from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_block_hash, is_usable
 from tidemark.operators.folds import highest, lowest
 from tidemark.operators.layout import stack
-from tidemark.operators.running import running
+from tidemark.operators.running import running, time_blocks
 from tidemark.operators.stretches import totals_before
 from tidemark.sources.datasets import load, load_samples
 from tidemark.sources.scratch import materialize
@@ -119,7 +119,7 @@ def facts_per_block(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> Data
     blocks = materialize(_agreed_blocks(tips))
     reigns = running(
         blocks.drop("block_hash"),
-        blocks=[clock.period("first_seen", clock.DAY)],
+        blocks=time_blocks("first_seen"),
         order=["first_seen", "block_height"],
         after={"replaced": lowest("first_seen")},
     )

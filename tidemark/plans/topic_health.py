@@ -19,8 +19,8 @@ from tidemark.operators.running import running
 from tidemark.sources.datasets import load, load_samples, load_topic
 from tidemark.sources.scratch import materialize
 
-# Two levels of blocks cut any 64-bit offset range into groups of at most four million.
-OFFSET_BLOCK_BITS = (44, 22)
+# A partition is scanned in blocks of 2**16 offsets, whose summaries are scanned by the million.
+OFFSET_BLOCK_BITS = (36, 16)
 
 
 def profile_by_tag(records: DataFrame) -> DataFrame:

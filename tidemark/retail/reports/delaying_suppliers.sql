@@ -1,15 +1,17 @@
 -- Which of a nation's suppliers were most often the only slow one in a finished, shared order?
-WITH shares AS (
-    SELECT
-        o_orderkey, l_suppkey,
-        bool_or(CAST(l_shipdate AS DATE) > CAST(o_orderdate AS DATE) + 90) AS was_slow
-    FROM orders JOIN lineitem ON l_orderkey = o_orderkey
+WITH deliveries AS (
+    SELECT l_orderkey, l_suppkey, CAST(max(l_shipdate) AS DATE) AS last_shipped
+    FROM lineitem
+    GROUP BY l_orderkey, l_suppkey
+),
+judged AS (
+    SELECT o_orderkey, l_suppkey, last_shipped > CAST(o_orderdate AS DATE) + 90 AS was_slow
+    FROM orders JOIN deliveries ON l_orderkey = o_orderkey
     WHERE o_orderstatus = 'F'
-    GROUP BY o_orderkey, l_suppkey
 ),
 delayed AS (
     SELECT max(l_suppkey) FILTER (WHERE was_slow) AS slow_supplier
-    FROM shares
+    FROM judged
     GROUP BY o_orderkey
     HAVING count(*) > 1 AND count(*) FILTER (WHERE was_slow) = 1
 )

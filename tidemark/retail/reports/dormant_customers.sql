@@ -1,12 +1,9 @@
 -- Per nation: how many customers with an above-average balance have not ordered since 2000?
+WITH active AS (
+    SELECT DISTINCT o_custkey FROM orders WHERE CAST(o_orderdate AS DATE) >= DATE '2000-01-01'
+)
 SELECT c_nationkey, count(*) AS customer_count, sum(c_acctbal) AS balance
 FROM customer
 WHERE c_acctbal > (SELECT avg(c_acctbal) FROM customer WHERE c_acctbal > 0)
-    AND NOT EXISTS (
-        SELECT 1
-        FROM (
-            SELECT DISTINCT o_custkey FROM orders WHERE CAST(o_orderdate AS DATE) >= DATE '2000-01-01'
-        ) AS active
-        WHERE o_custkey = c_custkey
-    )
+    AND NOT EXISTS (SELECT 1 FROM active WHERE o_custkey = c_custkey)
 GROUP BY c_nationkey

@@ -1,10 +1,10 @@
 -- Which parts are worth over four times the average part among one nation's deliveries?
 WITH delivered AS (
-    SELECT l_partkey, sum(l_extendedprice) AS delivered_value
+    SELECT ps_partkey, sum(ps_unit_price * ps_quantity) AS delivered_value
     FROM nation
     JOIN supplier ON s_nationkey = n_nationkey
-    JOIN lineitem ON l_suppkey = s_suppkey
+    JOIN offers ON ps_suppkey = s_suppkey
     WHERE n_name = 'NATION_8'
-    GROUP BY l_partkey
+    GROUP BY ps_partkey
 )
 SELECT * FROM delivered WHERE delivered_value > (SELECT 4 * avg(delivered_value) FROM delivered)

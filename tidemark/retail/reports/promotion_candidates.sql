@@ -1,14 +1,18 @@
 -- Which of a nation's suppliers shipped over half of all their units of a blue part in one year?
-WITH blue AS (
+WITH shipped AS (
     SELECT
+        l_partkey,
         l_suppkey,
         sum(l_quantity) AS all_units,
         sum(l_quantity) FILTER (WHERE year(l_shipdate) = 1997) AS year_units
     FROM lineitem
-    WHERE l_partkey IN (SELECT p_partkey FROM part WHERE p_name LIKE 'blue %')
-    GROUP BY l_suppkey, l_partkey
+    GROUP BY l_partkey, l_suppkey
 )
-SELECT s_name, s_acctbal AS balance
+SELECT s_suppkey, s_name, s_acctbal AS balance
 FROM supplier JOIN nation ON n_nationkey = s_nationkey
 WHERE n_name = 'NATION_3'
-    AND s_suppkey IN (SELECT DISTINCT l_suppkey FROM blue WHERE year_units * 2 > all_units)
+    AND s_suppkey IN (
+        SELECT DISTINCT l_suppkey
+        FROM shipped JOIN part ON p_partkey = l_partkey
+        WHERE p_name LIKE 'blue %' AND year_units * 2 > all_units
+    )

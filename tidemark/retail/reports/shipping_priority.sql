@@ -1,13 +1,14 @@
 -- Which ten orders of the building segment had the most revenue still unshipped on a given day?
-SELECT
-    o_orderkey, CAST(o_orderdate AS DATE) AS order_day,
-    sum(l_extendedprice * (1 - l_discount)) AS revenue
+WITH unshipped AS (
+    SELECT l_orderkey, sum(l_extendedprice * (1 - l_discount)) AS revenue
+    FROM lineitem
+    WHERE CAST(l_shipdate AS DATE) > DATE '1998-03-15'
+    GROUP BY l_orderkey
+)
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_day, revenue
 FROM customer
 JOIN orders ON o_custkey = c_custkey
-JOIN lineitem ON l_orderkey = o_orderkey
-WHERE c_mktsegment = 'BUILDING'
-    AND CAST(o_orderdate AS DATE) < DATE '1998-03-15'
-    AND CAST(l_shipdate AS DATE) > DATE '1998-03-15'
-GROUP BY o_orderkey, o_orderdate
+JOIN unshipped ON l_orderkey = o_orderkey
+WHERE c_mktsegment = 'BUILDING' AND CAST(o_orderdate AS DATE) < DATE '1998-03-15'
 ORDER BY revenue DESC NULLS LAST, o_orderkey
 LIMIT 10

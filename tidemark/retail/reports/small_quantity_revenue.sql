@@ -1,9 +1,13 @@
 -- How much revenue comes from lines of under a fifth of their part's usual quantity, for a brand?
-WITH branded AS (
-    SELECT l_partkey, l_quantity, l_extendedprice
-    FROM lineitem JOIN part ON p_partkey = l_partkey
-    WHERE p_brand = 'Brand#23'
+WITH sizes AS (
+    SELECT l_partkey, l_quantity, count(*) AS line_count, sum(l_extendedprice) AS price
+    FROM lineitem
+    WHERE l_quantity IS NOT NULL
+    GROUP BY l_partkey, l_quantity
 )
-SELECT sum(l_extendedprice) AS revenue
-FROM branded AS line
-WHERE l_quantity * 5 < (SELECT avg(l_quantity) FROM branded WHERE l_partkey = line.l_partkey)
+SELECT sum(price) AS revenue
+FROM sizes JOIN part ON p_partkey = l_partkey
+WHERE p_brand = 'Brand#23'
+    AND l_quantity * 5 < (
+        SELECT sum(l_quantity * line_count) / sum(line_count) FROM sizes WHERE l_partkey = p_partkey
+    )

@@ -1,6 +1,8 @@
 -- How many solvent suppliers can deliver each kind of part in the sizes that a buyer needs?
 SELECT p_brand, p_type, p_size, count(DISTINCT ps_suppkey) AS supplier_count
-FROM offers JOIN part ON p_partkey = ps_partkey
+FROM offers
+JOIN part ON p_partkey = ps_partkey
+JOIN supplier ON s_suppkey = ps_suppkey
 WHERE p_brand <> 'Brand#5' AND p_type <> 'MEDIUM' AND p_size IN (3, 9, 14, 19, 23, 36, 45, 49)
-    AND NOT EXISTS (SELECT 1 FROM supplier WHERE s_suppkey = ps_suppkey AND s_acctbal < 0)
+    AND s_acctbal >= 0
 GROUP BY p_brand, p_type, p_size

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from tidemark.feeds import FEES
 from tidemark.functions import clock
+from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_usable
-from tidemark.ingest.messages import typed_rows
+from tidemark.ingest.messages import routed
 from tidemark.operators.folds import highest
 from tidemark.operators.running import running
 from tidemark.sources.warehouse import Warehouse
@@ -16,6 +17,7 @@ from tidemark.streaming.rehearsal import rehearse
 
 RAISED, CLEARED = "raised", "cleared"
 STATE_COLUMNS = "poller_id bigint not null, state string not null"
+RECORDS_PER_BLOCK = 16_384
 
 
 def fee_alerts(
@@ -30,13 +32,9 @@ def fee_alerts(
     if clear_at >= raise_at:
         raise ValueError("an alert must clear at a lower fee than it is raised at")
     fee = F.col("fastest_fee")
-    signals = (
-        typed_rows(records, [FEES], keep=["record_id", "poller_id", "append_time"])
-        .select("record_id", "poller_id", "append_time", "fastest_fee")
-        .withColumn(
-            "alert", F.when(fee >= raise_at, RAISED).when(is_usable(fee) & (fee <= clear_at), CLEARED)
-        )
-    )
+    signal = F.when(fee >= raise_at, RAISED).when(is_usable(fee) & (fee <= clear_at), CLEARED)
+    record = ["record_id", "poller_id", "append_time"]
+    signals = routed(records, [FEES]).select(*record, fee, signal.alias("alert"))
     alerts = warehouse.table("fee_alerts", signals.schema)
     states = warehouse.table("fee_alert_states", StructType.fromDDL(STATE_COLUMNS))
 
@@ -51,11 +49,13 @@ def fee_alerts(
 
 
 def _changes(signals: DataFrame, states: DataFrame) -> DataFrame:
-    """The signals that differ from their predecessor, or from the stored state if they are first."""
+    """The signals that differ from their predecessor or, lacking one, from the stored state."""
+    # Ranges of record ids split even a flood of records that share one append time.
+    burst = F.struct("append_time", floor_div("record_id", RECORDS_PER_BLOCK))
     linked = running(
         signals,
         keys=["poller_id"],
-        blocks=[clock.period("append_time", width) for width in (clock.HOUR, clock.SECOND)],
+        blocks=[clock.period("append_time", clock.MINUTE), burst],
         order=["append_time", "record_id"],
         before={"previous": highest(_in_log_order())},
     )
