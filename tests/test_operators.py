@@ -50,7 +50,7 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_running_carries_across_two_levels_of_blocks(spark):
+def test_running_carries_across_two_levels_of_chunks(spark):
     dice = Random(1)
     rows = [
         (key, position, dice.choice([None, *range(-9, 9)]))
@@ -60,7 +60,7 @@ def test_running_carries_across_two_levels_of_blocks(spark):
     actual = running(
         spark.createDataFrame(rows, "key string, position bigint, value int"),
         keys=["key"],
-        blocks=[floor_div("position", 100), floor_div("position", 10)],
+        chunks=[floor_div("position", 100), floor_div("position", 10)],
         order=["position"],
         before={"sum": total("value"), "high": highest("value")},
         after={"low": lowest("value")},
@@ -130,7 +130,7 @@ def test_totals_before_counts_strictly_earlier_events(spark):
     assert_same_rows(actual, expected)
 
 
-def test_streaks_run_across_blocks_and_end_at_holes_and_changes(spark):
+def test_streaks_run_across_chunks_and_end_at_holes_and_changes(spark):
     position = F.col("id")
     rows = spark.range(-5_000, 9_000).where(position != 4_096).withColumn("kind", position >= 8_191)
     streaks = label_streaks(rows, "id", same=["kind"]).groupBy("kind", "streak")
@@ -138,7 +138,7 @@ def test_streaks_run_across_blocks_and_end_at_holes_and_changes(spark):
     assert_same_rows(spans, [(-5_000, 4_095), (4_097, 8_190), (8_191, 8_999)])
 
 
-def test_neighbours_are_seen_across_block_edges(spark):
+def test_neighbours_are_seen_across_chunk_edges(spark):
     positions = [p for edge in (0, 4_096) for p in range(edge - 8, edge + 8) if p % 5]
     actual = over_neighbours(
         spark.createDataFrame([(p,) for p in positions], "p int"),
@@ -206,7 +206,7 @@ def smoothed(values: list, alpha: float) -> list[float]:
     return averages
 
 
-def test_exponential_averages_continue_across_blocks_and_gaps(spark):
+def test_exponential_averages_continue_across_chunks_and_gaps(spark):
     dice, alphas = Random(9), {"quick": 0.9, "slow": 0.001}
     positions = [*range(-600, 900), *range(10**9, 10**9 + 50_000, 777)]
     values = [dice.choice([1, 2**31 - 1, 40_000]) for _ in positions]

@@ -58,7 +58,7 @@ def test_the_market_report_pushes_filters_and_columns_to_its_scans(spark, awkwar
         ("stale_price_runs", 1),
     ],
 )
-def test_blockwise_reports_scan_each_table_once(spark, awkward_dir, name, tables):
+def test_chunkwise_reports_scan_each_table_once(spark, awkward_dir, name, tables):
     assert final_plan(REPORTS[name](spark, awkward_dir)).count("FileScan") == tables
 
 

@@ -27,7 +27,7 @@ from tidemark.ingest.plain_form import plain_payload, plain_values
 
 ROUTED, UNROUTED, BAD = "routed", "unrouted", "bad"
 
-# What an absent or unreadable value becomes: 0 (or empty text), or null.
+# What an absent or unreadable value becomes: 0 (or empty text), or null. Doubles are always null.
 Missing = Literal["zero", "null"]
 
 # The years 1 to 2147, the range in which event_hour fits 32 bits.
@@ -119,10 +119,7 @@ def classify(
     for feed in feeds:
         is_own = (F.col("source") == feed.tag) & F.isnotnull("timestamp_ms")
         for index, field in enumerate(feed.fields, start=2):
-            shortcut = plain[index].try_cast(field.data_type.simpleString())
-            value = F.when(is_plain, shortcut).otherwise(_read_field(field, missing))
-            if missing == "zero":
-                value = F.coalesce(value, F.lit(_DEFAULTS.get(type(field.data_type), 0)))
+            value = _field_value(field, index, missing)
             by_column.setdefault(field.column, []).append(F.when(is_own, value))
     time = clock.from_millis("timestamp_ms")
     return judged.select(
@@ -153,23 +150,24 @@ def typed_rows(
     return routed(records, feeds, missing).select(*keep, *columns_of(feeds))
 
 
-# Whole numbers default to 0. A double has no default, because it is there to be exact.
-_DEFAULTS = {StringType: "", DoubleType: None}
-
-
-def _read_field(field: Field, missing: Missing) -> Column:
-    """A declared field's value in the parsed ``payload``, or null if it is unreadable."""
+def _field_value(field: Field, index: int, missing: Missing) -> Column:
+    """A declared field: entry ``index`` of a plain message, or else read from the payload."""
+    sql_type = field.data_type.simpleString()
     if isinstance(field.data_type, StringType):
-        read = json_values.scalar_text if missing == "zero" else json_values.string
+        read, default = json_values.scalar_text if missing == "zero" else json_values.string, ""
     elif isinstance(field.data_type, IntegralType):
-        read = partial(json_values.whole_number, sql_type=field.data_type.simpleString())
+        read, default = partial(json_values.whole_number, sql_type=sql_type), 0
     elif isinstance(field.data_type, DoubleType):
-        read = json_values.real_number
+        read, default = json_values.real_number, None
     else:
         raise TypeError(f"{field.column} must be a whole number, a double or a string")
+
     # As a lambda's argument the member is looked up once. The lambda also keeps these rarely taken
     # branches out of the stage's generated method, which would grow too large for the JIT compiler.
-    return F.transform(F.array(json_values.member("payload", field.path)), lambda v: read(v))[0]
+    member = json_values.member("payload", field.path)
+    parsed = F.transform(F.array(member), lambda value: read(value))[0]
+    value = F.when(F.isnull("_plain"), parsed).otherwise(F.col("_plain")[index].try_cast(sql_type))
+    return F.coalesce(value, F.lit(default)) if missing == "zero" else value
 
 
 def _reason(text: str, is_declared: Column) -> Column:

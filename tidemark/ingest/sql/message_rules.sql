@@ -29,8 +29,9 @@ payload_fields AS (
     SELECT record_id, parent.name || '.' || field.key, field.value, field.type
     FROM outer_fields AS parent, json_each(parent.value) AS field
     WHERE parent.type = 'OBJECT'
-    QUALIFY
-        row_number() OVER (PARTITION BY record_id, parent.name, field.key ORDER BY field.id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id, parent.name, field.key ORDER BY field.id DESC
+    ) = 1
 ),
 readings AS (
     SELECT

@@ -7,6 +7,9 @@ anomalies do not widen the very model that should expose them.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -43,9 +46,9 @@ class Gaussian:
     def fit(cls, hours: DataFrame) -> "Gaussian":
         means = np.array(hours.agg(*(F.zeroifnull(F.avg(name)) for name in FEATURES)).first())
         offsets = hours.select(F.array(*_offsets(means)).alias("x"))
-        size = range(len(FEATURES))
-        products = offsets.selectExpr(*(f"nvl(avg(x[{i}] * x[{j}]), 0)" for i in size for j in size))
-        return cls(means, np.reshape(products.first(), (len(FEATURES), -1)))
+        pairs = product(range(len(FEATURES)), repeat=2)
+        moments = offsets.selectExpr(*(f"zeroifnull(avg(x[{i}] * x[{j}]))" for i, j in pairs))
+        return cls(means, np.reshape(moments.first(), (len(FEATURES), -1)))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "Gaussian":
@@ -63,18 +66,16 @@ class Gaussian:
     def score(self, hours: DataFrame) -> DataFrame:
         """Add the ``anomaly_score``, and the feature that adds most to it as ``main_factor``."""
         precision = np.linalg.pinv(self.covariances + MIN_VARIANCE * np.eye(len(FEATURES)))
+        offsets = _offsets(self.means)
         shares = [
-            f"x[{i}] * ({' + '.join(f'x[{j}] * {weight:.17e}' for j, weight in enumerate(row))})"
-            for i, row in enumerate(precision)
+            offset * reduce(add, (other * weight for other, weight in zip(offsets, row)))
+            for offset, row in zip(offsets, precision.tolist())
         ]
-        return (
-            hours.withColumn("x", F.array(*_offsets(self.means)))
-            .withColumn("shares", F.array(*map(F.expr, shares)))
-            .select(
-                *hours.columns,
-                F.abs(F.aggregate("shares", F.lit(0.0), lambda a, b: a + b)).alias("anomaly_score"),
-                F.array_max(F.arrays_zip("shares", F.lit(list(FEATURES))))["1"].alias("main_factor"),
-            )
+        largest = F.array_position("shares", F.array_max("shares")).cast("int")
+        return hours.withColumn("shares", F.array(*shares)).select(
+            *hours.columns,
+            F.aggregate("shares", F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
+            F.element_at(F.lit(list(FEATURES)), largest).alias("main_factor"),
         )
 
 

@@ -32,11 +32,13 @@ def impute_economy_fee(fees: DataFrame, model_path: str) -> DataFrame:
 
     curves = scratch.materialize(rows.where(is_training).groupBy(*FEE_TIERS).count())
     training = curves.select(features, F.log("economy_fee").alias("label"), "count")
-    estimated = regress(training, rows.where(~is_training).select("*", features), model_path, "count")
+    targets = rows.where(~is_training).select("*", features)
+    estimated = regress(training, targets, model_path, weight="count")
     estimate = F.coalesce(F.exp("prediction"), "minimum_fee").alias("estimated_fee")
     return estimated.select("row_role", "event_time", *FEE_TIERS, estimate)
 
 
 def economy_fee_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economy fee as learnt from the other tiers, for missing and for held-out rows."""
-    return impute_economy_fee(load(spark, data_dir, "fee_samples"), scratch.new_path(spark, "model"))
+    fees = load(spark, data_dir, "fee_samples")
+    return impute_economy_fee(fees, scratch.new_path(spark, "model"))

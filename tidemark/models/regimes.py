@@ -30,9 +30,8 @@ def assign_regimes(fees: DataFrame, warehouse: Warehouse, regimes: int = 4) -> D
         fees.where(all_usable(FEE_TIERS)).groupBy(*FEE_TIERS).agg(F.count("*").alias("samples"))
     )
     clustered = _cluster(curves, regimes)
-    centre = {
-        f"log_{tier}": F.sum(F.log(tier) * F.col("samples")) / F.sum("samples") for tier in FEE_TIERS
-    }
+    weight = F.col("samples")
+    centre = {f"log_{tier}": F.sum(F.log(tier) * weight) / F.sum(weight) for tier in FEE_TIERS}
     centres = (
         clustered.groupBy("cluster")
         .agg(F.sum("samples").alias("samples"), *(mean.alias(n) for n, mean in centre.items()))
@@ -61,7 +60,8 @@ def _cluster(curves: DataFrame, clusters: int) -> DataFrame:
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-    return max(concurrently(curves.sparkSession, fit, range(len(STARTS))), key=merit).transform(points)
+    models = concurrently(curves.sparkSession, fit, range(len(STARTS)))
+    return max(models, key=merit).transform(points)
 
 
 def fee_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

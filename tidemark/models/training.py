@@ -17,7 +17,7 @@ from tidemark.sources.scratch import materialize
 
 # One example in this many, the latest ones, is held out for the back-test.
 TEST_SHARE_DIVISOR = 5
-EXAMPLES_PER_BLOCK = 4_096
+EXAMPLES_PER_CHUNK = 4_096
 
 # Light ridge regularisation, which keeps a fit solvable on few or constant examples.
 REGULARISATION = 1e-3
@@ -27,7 +27,7 @@ def hold_out_latest(examples: DataFrame, position: str) -> DataFrame:
     """Store the examples with ``is_test``, true for the latest fifth of them, rounded up."""
     counted = running(
         examples,
-        blocks=[floor_div(position, EXAMPLES_PER_BLOCK)],
+        chunks=[floor_div(position, EXAMPLES_PER_CHUNK)],
         order=[position],
         before={"earlier": total(F.lit(1))},
         after={"later": total(F.lit(1))},

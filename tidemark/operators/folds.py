@@ -1,4 +1,4 @@
-"""Aggregates that can be computed in pieces, so that an ordered series can be cut into blocks."""
+"""Aggregates that can be computed in pieces, so that an ordered series can be cut into chunks."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

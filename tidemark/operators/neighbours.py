@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import floor_div
 
-POSITIONS_PER_BLOCK = 4_096
+POSITIONS_PER_CHUNK = 4_096
 
 
 def over_neighbours(
@@ -21,17 +21,17 @@ def over_neighbours(
 ) -> DataFrame:
     """Add ``columns`` that look at most ``back`` and ``ahead`` positions from their row.
 
-    Positions are whole numbers that are distinct per ``keys``. The series is cut into blocks, and
-    rows near an edge are also copied into the adjoining block, so no task sees more than a block
+    Positions are whole numbers that are distinct per ``keys``. The series is cut into chunks, and
+    rows near an edge are also copied into the adjoining chunk, so no task sees more than a chunk
     and its margins. ``columns`` gets the window, ordered by position, and chooses its frames.
     """
     place = F.col(position).cast("bigint")
-    blocks = F.sequence(
-        floor_div(place - ahead, POSITIONS_PER_BLOCK), floor_div(place + back, POSITIONS_PER_BLOCK)
+    chunks = F.sequence(
+        floor_div(place - ahead, POSITIONS_PER_CHUNK), floor_div(place + back, POSITIONS_PER_CHUNK)
     )
     return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_block").orderBy(position))))
-        .where(F.col("_block") == floor_div(place, POSITIONS_PER_BLOCK))
-        .drop("_block")
+        rows.withColumn("_chunk", F.explode(chunks))
+        .withColumns(dict(columns(Window.partitionBy(*keys, "_chunk").orderBy(position))))
+        .where(F.col("_chunk") == floor_div(place, POSITIONS_PER_CHUNK))
+        .drop("_chunk")
     )

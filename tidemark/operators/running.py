@@ -1,7 +1,7 @@
 """Running aggregates and neighbour look-ups over a series of any length.
 
-A plain window sorts a whole series in one task. Here the series is cut into blocks, each block is
-scanned on its own, and one summary row per block carries the result across blocks. The summaries
+A plain window sorts a whole series in one task. Here the series is cut into chunks, each chunk is
+scanned on its own, and one summary row per chunk carries the result across chunks. The summaries
 are scanned the same way, one level up.
 """
 
@@ -16,8 +16,8 @@ from tidemark.functions import clock
 from tidemark.operators.folds import Fold
 
 
-def time_blocks(time: str) -> list[Column]:
-    """Blocks for a series in time: weeks, and minutes within them. Null times come last."""
+def time_chunks(time: str) -> list[Column]:
+    """Chunks for a series in time: weeks, and minutes within them. Null times come last."""
     last = F.lit(2**63 - 1)
     return [F.coalesce(clock.period(time, width), last) for width in (7 * clock.DAY, clock.MINUTE)]
 
@@ -25,7 +25,7 @@ def time_blocks(time: str) -> list[Column]:
 def running(
     rows: DataFrame,
     *,
-    blocks: Sequence[Column],
+    chunks: Sequence[Column],
     order: Sequence[str],
     keys: Sequence[str] = (),
     before: Mapping[str, Fold] | None = None,
@@ -33,12 +33,12 @@ def running(
 ) -> DataFrame:
     """Add a column per fold: its result over all rows ``before`` or ``after`` the row itself.
 
-    Each combination of ``keys`` is a series of its own, sorted by ``blocks`` (coarse to fine,
-    such as day and minute) and then by ``order``. Keys and blocks must not be null. A task holds
-    the rows of one finest block, or one summary for each block inside a coarser one.
+    Each combination of ``keys`` is a series of its own, sorted by ``chunks`` (coarse to fine,
+    such as day and minute) and then by ``order``. Keys and chunks must not be null. A task holds
+    the rows of one finest chunk, or one summary for each chunk inside a coarser one.
     """
     folds = {**(before or {}), **(after or {})}
-    levels = {f"_block{depth}": block for depth, block in enumerate(blocks)}
+    levels = {f"_chunk{depth}": chunk for depth, chunk in enumerate(chunks)}
     values = {name: fold.value for name, fold in folds.items()}
 
     def scan(part: DataFrame, group: list[str], by: Sequence[str]) -> DataFrame:
@@ -49,19 +49,19 @@ def running(
             windows[name] = fold.aggregate(name).over(
                 window.rowsBetween(Window.unboundedPreceding, -1)
             )
-        within_block = part.withColumns(windows)
+        within_chunk = part.withColumns(windows)
         if len(group) == len(keys):
-            return within_block
+            return within_chunk
 
         summaries = part.groupBy(*group).agg(
             *(fold.aggregate(name).alias(name) for name, fold in folds.items())
         )
         carried = {name: f"_carried_{name}" for name in folds}
-        other_blocks = scan(summaries, group[:-1], group[-1:]).withColumnsRenamed(carried)
+        other_chunks = scan(summaries, group[:-1], group[-1:]).withColumnsRenamed(carried)
         combined = {
             name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in folds.items()
         }
-        joined = within_block.join(other_blocks, group, "left")
+        joined = within_chunk.join(other_chunks, group, "left")
         return joined.withColumns(combined).drop(*carried.values())
 
     # Catalyst would infer this filter for the summaries only, and then compute the rows twice.

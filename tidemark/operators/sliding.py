@@ -52,16 +52,20 @@ def sliding(
         *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
 
-    result = _window_ends(points, past, folds, reach, _MICROS_PER_MINUTE, include_own_time, True)
+    result = _window_ends(
+        points, past, folds, reach, _MICROS_PER_MINUTE, near_end=include_own_time, far_end=True
+    )
+    # The minutes in between are the same problem one level up, in chunks as wide as the window.
     for count in sorted(set(minutes.values())):
         alike = {name: fold for name, fold in folds.items() if minutes[name] == count}
+        widths = dict.fromkeys(alike, count)
         between = _window_ends(
-            by_minute, by_minute, alike, dict.fromkeys(alike, count), count, False, False
-        ).select(F.col("_position").alias("_block"), F.struct(*alike).alias("_between"))
+            by_minute, by_minute, alike, widths, count, near_end=False, far_end=False
+        ).select(F.col("_position").alias("_chunk"), F.struct(*alike).alias("_between"))
         combined = {
             name: fold.combine(F.col(name), F.col("_between")[name]) for name, fold in alike.items()
         }
-        result = result.join(between, "_block", "left").withColumns(combined).drop("_between")
+        result = result.join(between, "_chunk", "left").withColumns(combined).drop("_between")
     return result.select(*samples.columns, *folds)
 
 
@@ -70,25 +74,29 @@ def _window_ends(
     past: DataFrame,
     folds: Mapping[str, Fold],
     reach: Mapping[str, int],
-    block_size: int,
-    with_near_end: bool,
-    with_far_end: bool,
+    chunk_size: int,
+    *,
+    near_end: bool,
+    far_end: bool,
 ) -> DataFrame:
-    """Fold the parts of each point's window that lie in the window's first and last block.
+    """Fold the parts of each point's window that lie in the window's first and last chunk.
 
     The rows of ``past`` are echoed at the position where they leave the window. A reach is a whole
-    number of blocks, so the first block of a window consists of the echoes that follow the point
-    in its own block.
+    number of chunks, so the first chunk of a window consists of the echoes that follow the point
+    in its own chunk. ``near_end`` and ``far_end`` say whether the end positions themselves count.
     """
 
     def echo(shift: int) -> Column:
-        values = [(F.col(n) if reach[n] == shift else F.lit(None)).alias(f"_echo_{n}") for n in folds]
+        values = [
+            (F.col(name) if reach[name] == shift else F.lit(None)).alias(f"_echo_{name}")
+            for name in folds
+        ]
         return F.struct((F.col("_position") + shift).alias("_position"), *values)
 
     echoes = past.select(F.inline(F.array(*map(echo, sorted(set(reach.values()))))))
-    block, start = Window.partitionBy("_block"), Window.unboundedPreceding
-    earlier = block.orderBy("_position").rangeBetween(start, 0 if with_near_end else -1)
-    later = block.orderBy(F.desc("_position")).rangeBetween(start, 0 if with_far_end else -1)
+    chunk, start = Window.partitionBy("_chunk"), Window.unboundedPreceding
+    earlier = chunk.orderBy("_position").rangeBetween(start, 0 if near_end else -1)
+    later = chunk.orderBy(F.desc("_position")).rangeBetween(start, 0 if far_end else -1)
     ends = {
         name: fold.combine(
             fold.aggregate(f"_echo_{name}").over(later), fold.aggregate(name).over(earlier)
@@ -97,7 +105,7 @@ def _window_ends(
     }
     return (
         stack([points.withColumn("_is_point", F.lit(True)), echoes])
-        .withColumn("_block", floor_div("_position", block_size))
+        .withColumn("_chunk", floor_div("_position", chunk_size))
         .withColumns(ends)
         .where("_is_point")
     )

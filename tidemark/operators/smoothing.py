@@ -1,8 +1,8 @@
-"""Exponential moving averages of a long series, computed block by block.
+"""Exponential moving averages of a long series, computed chunk by chunk.
 
-The recurrence is linear: the average after ``k`` rows of a block is what it would be from a start
-of zero, plus the average before the block times ``decay ** k``. Blocks are therefore smoothed in
-parallel, and only one summary per block is folded in sequence.
+The recurrence is linear: the average after ``k`` rows of a chunk is what it would be from a start
+of zero, plus the average before the chunk times ``decay ** k``. Chunks are therefore smoothed in
+parallel, and only one summary per chunk is folded in sequence.
 """
 
 from collections.abc import Mapping
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import floor_div
 
-MAX_BLOCK_SIZE = 65_536
+MAX_CHUNK_SIZE = 65_536
 
-# Weights inside a block grow to e to this power, which leaves a double room for the values.
+# Weights inside a chunk grow to e to this power, which leaves a double room for the values.
 _MAX_EXPONENT = 600
 
 
@@ -30,37 +30,37 @@ def exponential_averages(
     if not all(0 < alpha < 1 for alpha in alphas.values()):
         raise ValueError("smoothing factors must lie strictly between 0 and 1")
     decays = {name: 1 - alpha for name, alpha in alphas.items()}
-    block_size = min(MAX_BLOCK_SIZE, int(_MAX_EXPONENT / -log(min(decays.values()))))
-    in_block = Window.partitionBy("_block").orderBy(position)
+    chunk_size = min(MAX_CHUNK_SIZE, int(_MAX_EXPONENT / -log(min(decays.values()))))
+    in_chunk = Window.partitionBy("_chunk").orderBy(position)
 
     def from_zero(name: str) -> Column:
         shrink = F.pow(decays[name], F.col("_step"))
-        return F.sum(F.col(value) * alphas[name] / shrink).over(in_block) * shrink
+        return F.sum(F.col(value) * alphas[name] / shrink).over(in_chunk) * shrink
 
     local = (
-        rows.withColumn("_block", floor_div(position, block_size))
-        .withColumn("_step", F.row_number().over(in_block))
+        rows.withColumn("_chunk", floor_div(position, chunk_size))
+        .withColumn("_step", F.row_number().over(in_chunk))
         .withColumns({name: from_zero(name) for name in alphas})
     )
-    summaries = local.groupBy("_block").agg(
+    summaries = local.groupBy("_chunk").agg(
         F.max(F.struct("_step", *alphas)).alias("end"), F.min_by(value, "_step").alias("first")
     )
 
-    in_order = Window.orderBy("_block")
+    in_order = Window.orderBy("_chunk")
     earlier = F.collect_list("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     seed = F.first("first").over(in_order).cast("double")
 
-    def before_block(name: str) -> Column:
+    def before_chunk(name: str) -> Column:
         def advance(average: Column, end: Column) -> Column:
             return average * F.pow(decays[name], end["_step"]) + end[name]
 
         return F.aggregate("earlier", "seed", advance).alias(name)
 
-    starts = summaries.select("_block", earlier.alias("earlier"), seed.alias("seed")).select(
-        "_block", F.struct(*map(before_block, alphas)).alias("_start")
+    starts = summaries.select("_chunk", earlier.alias("earlier"), seed.alias("seed")).select(
+        "_chunk", F.struct(*map(before_chunk, alphas)).alias("_start")
     )
     averages = [
         (F.col(name) + F.col("_start")[name] * F.pow(decay, F.col("_step"))).alias(name)
         for name, decay in decays.items()
     ]
-    return local.join(starts, "_block", "left").select(*rows.columns, *averages)
+    return local.join(starts, "_chunk", "left").select(*rows.columns, *averages)

@@ -9,7 +9,7 @@ from tidemark.functions.numbers import floor_div
 from tidemark.operators.folds import total
 from tidemark.operators.running import running
 
-POSITIONS_PER_BLOCK = 4_096
+POSITIONS_PER_CHUNK = 4_096
 
 
 def label_streaks(rows: DataFrame, position: str, same: Sequence[str] = ()) -> DataFrame:
@@ -21,7 +21,7 @@ def label_streaks(rows: DataFrame, position: str, same: Sequence[str] = ()) -> D
     counted = running(
         rows,
         keys=same,
-        blocks=[floor_div(position, POSITIONS_PER_BLOCK)],
+        chunks=[floor_div(position, POSITIONS_PER_CHUNK)],
         order=[position],
         before={"_earlier": total(F.lit(1))},
     )

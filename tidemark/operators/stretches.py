@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.operators.folds import total
 from tidemark.operators.layout import attach, stack
-from tidemark.operators.running import running, time_blocks
+from tidemark.operators.running import running, time_chunks
 
 
 def totals_before(
@@ -37,7 +37,7 @@ def totals_before(
 
     totals = running(
         stack([cuts, steps]),
-        blocks=time_blocks(time),
+        chunks=time_chunks(time),
         order=[time, "_is_event"],
         before={f"_{name}": total(name) for name in sums},
     )

@@ -11,13 +11,13 @@ from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_block_hash, is_usable
 from tidemark.operators.folds import highest, lowest
 from tidemark.operators.layout import stack
-from tidemark.operators.running import running, time_blocks
+from tidemark.operators.running import running, time_chunks
 from tidemark.operators.stretches import totals_before
 from tidemark.sources.datasets import load, load_samples
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
-HEIGHTS_PER_TASK = 4_096
+HEIGHTS_PER_CHUNK = 4_096
 
 # The chain adjusts its difficulty after this many blocks, aiming at this time between blocks.
 BLOCKS_PER_EPOCH = 2_016
@@ -56,7 +56,7 @@ def intervals_between_blocks(tips: DataFrame) -> DataFrame:
     blocks = first_sightings(tips)
     linked = running(
         blocks,
-        blocks=[floor_div("block_height", HEIGHTS_PER_TASK)],
+        chunks=[floor_div("block_height", HEIGHTS_PER_CHUNK)],
         order=["block_height"],
         before={"previous": highest(F.struct(*blocks.columns))},
     )
@@ -71,14 +71,14 @@ def intervals_between_blocks(tips: DataFrame) -> DataFrame:
 def pace_per_epoch(tips: DataFrame, max_interval: timedelta = 3 * clock.HOUR) -> DataFrame:
     """Per difficulty epoch: the mean time per block, and the adjustment that this pace implies.
 
-    An interval also covers the heights skipped in it. One of more than ``max_interval`` per
-    height, in either direction, comes from a wrong clock and is only counted as implausible.
+    An interval also covers the heights skipped in it. It is left out as implausible if it skips a
+    whole epoch, or if it takes more than ``max_interval`` per height in either direction.
     """
     heights, seconds = F.col("skipped") + 1, F.col("interval_seconds")
-    is_plausible = (F.abs(seconds) <= heights * max_interval.total_seconds()) & (
-        heights <= BLOCKS_PER_EPOCH
-    )
+    in_good_time = F.abs(seconds) <= heights * max_interval.total_seconds()
+    is_plausible = in_good_time & (heights <= BLOCKS_PER_EPOCH)
     mean = F.sum(F.when(is_plausible, seconds)) / F.sum(F.when(is_plausible, heights))
+    adjustment = F.when(mean > 0, TARGET_INTERVAL.total_seconds() / mean - 1)
     return (
         intervals_between_blocks(tips)
         .groupBy(floor_div("block_height", BLOCKS_PER_EPOCH).alias("epoch"))
@@ -86,7 +86,7 @@ def pace_per_epoch(tips: DataFrame, max_interval: timedelta = 3 * clock.HOUR) ->
             F.count("*").alias("blocks_seen"),
             F.count_if(~is_plausible).alias("implausible_intervals"),
             mean.alias("seconds_per_block"),
-            F.when(mean > 0, TARGET_INTERVAL.total_seconds() / mean - 1).alias("implied_adjustment"),
+            adjustment.alias("implied_adjustment"),
         )
     )
 
@@ -119,7 +119,7 @@ def facts_per_block(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> Data
     blocks = materialize(_agreed_blocks(tips))
     reigns = running(
         blocks.drop("block_hash"),
-        blocks=time_blocks("first_seen"),
+        chunks=time_chunks("first_seen"),
         order=["first_seen", "block_height"],
         after={"replaced": lowest("first_seen")},
     )
@@ -152,7 +152,8 @@ def _agreed_blocks(tips: DataFrame) -> DataFrame:
 
 def _cuts(blocks: DataFrame, moments: Mapping[str, Column]) -> DataFrame:
     """One row per block and named moment, as ``cut`` and ``event_time``."""
-    return blocks.withColumns(dict(moments)).unpivot(blocks.columns, list(moments), "cut", "event_time")
+    timed = blocks.withColumns(dict(moments))
+    return timed.unpivot(blocks.columns, list(moments), "cut", "event_time")
 
 
 def _count_and_sum(value: str) -> dict[str, Column]:

@@ -20,7 +20,7 @@ from tidemark.sources.datasets import load, load_samples
 
 Samples = Mapping[Feed, DataFrame]
 
-PERIODS_PER_BLOCK = 4_096
+PERIODS_PER_CHUNK = 4_096
 
 
 def rows_per_hour(samples: Samples) -> DataFrame:
@@ -82,7 +82,7 @@ def silences(samples: Samples, longer_than: timedelta = 2 * clock.SLOT) -> DataF
     linked = running(
         periods,
         keys=["feed"],
-        blocks=[floor_div("period", PERIODS_PER_BLOCK)],
+        chunks=[floor_div("period", PERIODS_PER_CHUNK)],
         order=["period"],
         before={"previous": highest(F.struct("gap_end", "last_time"))},
     ).withColumn("gap_start", F.col("previous.last_time"))

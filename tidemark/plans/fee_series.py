@@ -38,7 +38,7 @@ def rank_within_day(fees: DataFrame) -> DataFrame:
     placed = running(
         groups,
         keys=level,
-        blocks=[clock.period("event_time", clock.MINUTE)],
+        chunks=[clock.period("event_time", clock.MINUTE)],
         order=["event_time"],
         before={"earlier": total("copies")},
     )
@@ -95,7 +95,7 @@ def trailing_means(fees: DataFrame, width: timedelta = clock.HOUR) -> DataFrame:
 
 
 def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
-    """By wait and hour of day: how far below its own fee a sample's best fee within the wait lay."""
+    """By wait and hour of day: what samples would have saved at the lowest fee within the wait."""
     best = {f"best_{hours}": (lowest("fastest_fee"), hours * clock.HOUR) for hours in wait_hours}
     waits = [
         F.struct(

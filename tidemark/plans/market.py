@@ -57,7 +57,7 @@ def market_by_hour(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> DataF
 def with_latest_price(
     rows: DataFrame, prices: DataFrame, tolerance: timedelta = 10 * clock.MINUTE
 ) -> DataFrame:
-    """Add the ``usd_price`` known at each row's time, and its ``price_time``, unless it is stale."""
+    """Add ``price_time`` and ``usd_price`` as known at each row's time, unless they are stale."""
     return expand_copies(_priced_groups(rows, prices, tolerance))
 
 
@@ -100,8 +100,9 @@ def on_common_grid(
     next_tick = clock.period(F.col("event_time") - clock.MICROSECOND, step) + 1
     latest = stack(
         rows.where(is_usable(name))
+        .withColumn("value", F.col(name).cast("bigint"))
         .groupBy(next_tick.alias("first_tick"))
-        .agg(F.max(F.struct("event_time", F.col(name).cast("bigint").alias("value"))).alias("sample"))
+        .agg(F.max(F.struct("event_time", "value")).alias("sample"))
         .withColumn("series", F.lit(name))
         for name, rows in values.items()
     )
@@ -126,7 +127,8 @@ def swing_fee_correlation(prices: DataFrame, fees: DataFrame, max_lag: int = 24)
     hour = clock.period("event_time", clock.HOUR).alias("hour")
     swing = (F.max("usd_price") - F.min("usd_price")) / F.avg("usd_price")
     swings = prices.where(is_usable("usd_price")).groupBy(hour).agg(swing.alias("swing"))
-    levels = fees.where(is_usable("fastest_fee")).groupBy(hour).agg(F.avg("fastest_fee").alias("fee"))
+    level = F.avg("fastest_fee")
+    levels = fees.where(is_usable("fastest_fee")).groupBy(hour).agg(level.alias("fee"))
     lag = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag_hours")
     measured = (
         swings.select("*", lag)
@@ -178,7 +180,8 @@ def congested_periods(
         .groupBy("streak")
         .agg(F.count_distinct("block_height").alias("heights_seen"))
     )
-    return episodes.join(heights, "streak", "left").fillna(0, "heights_seen").drop("streak", "slots")
+    described = episodes.join(heights, "streak", "left").fillna(0, "heights_seen")
+    return described.drop("streak", "slots")
 
 
 def _priced_groups(rows: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:

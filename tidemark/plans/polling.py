@@ -19,8 +19,6 @@ from tidemark.operators.histograms import nearest_rank_quantile, rank_values
 from tidemark.operators.neighbours import over_neighbours
 from tidemark.sources.datasets import load
 
-LATENCY_QUANTILES = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95}
-
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
     """Each attempt once, without its body. An attempt that was landed twice is an exact copy."""
@@ -44,11 +42,10 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         *(F.count_if(condition).alias(name) for name, condition in outcomes.items()),
         F.count_distinct("poller_id").alias("pollers"),
     )
-    latency_counts = count_copies(attempts, *keys, "latency_ms")
-    latencies = (
-        rank_values(latency_counts, keys, "latency_ms")
-        .groupBy(*keys)
-        .agg(*(nearest_rank_quantile("latency_ms", p).alias(n) for n, p in LATENCY_QUANTILES.items()))
+    ranked = rank_values(count_copies(attempts, *keys, "latency_ms"), keys, "latency_ms")
+    latencies = ranked.groupBy(*keys).agg(
+        nearest_rank_quantile("latency_ms", 0.5).alias("p50_latency_ms"),
+        nearest_rank_quantile("latency_ms", 0.95).alias("p95_latency_ms"),
     )
     return counts.join(latencies, keys)
 

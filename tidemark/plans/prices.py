@@ -14,7 +14,7 @@ from tidemark.operators.running import running
 from tidemark.operators.smoothing import exponential_averages
 from tidemark.sources.datasets import load
 
-SLOTS_PER_BLOCK = 4_096
+SLOTS_PER_CHUNK = 4_096
 
 
 def slot_closes(prices: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def hourly_returns(prices: DataFrame) -> DataFrame:
     close = F.struct("event_hour", "close_usd")
     linked = running(
         closes,
-        blocks=[month_of_hour("event_hour")],
+        chunks=[month_of_hour("event_hour")],
         order=["event_hour"],
         before={"previous": highest(close), "first": lowest(close)},
         after={"next": lowest(close)},
@@ -61,7 +61,7 @@ def intraday_running(prices: DataFrame, mean_of: int = 12) -> DataFrame:
     placed = running(
         groups.withColumn("event_day", clock.day("event_time")),
         keys=["event_day"],
-        blocks=[clock.period("event_time", clock.MINUTE)],
+        chunks=[clock.period("event_time", clock.MINUTE)],
         order=["event_time", "usd_price"],
         before={"rows_before": total("copies"), "earlier_peak": highest("usd_price")},
     )
@@ -82,7 +82,8 @@ def time_weighted_prices(prices: DataFrame, max_hold: timedelta = 10 * clock.MIN
     Holding times are settled minute by minute, except that of a minute's last price. Only those
     last prices are then lined up per hour, also in the following hours that they can reach.
     """
-    hold, minute, hour = (span // clock.MICROSECOND for span in (max_hold, clock.MINUTE, clock.HOUR))
+    hold = max_hold // clock.MICROSECOND
+    minute, hour = clock.MINUTE // clock.MICROSECOND, clock.HOUR // clock.MICROSECOND
     instants = (
         prices.where(is_usable("usd_price"))
         .groupBy(clock.to_micros("event_time").alias("at"))
@@ -129,7 +130,7 @@ def daily_risk(prices: DataFrame) -> DataFrame:
     """Each day's realised volatility of slot closes, and its worst fall from the all-time high."""
     linked = running(
         slot_closes(prices),
-        blocks=[floor_div("slot", SLOTS_PER_BLOCK)],
+        chunks=[floor_div("slot", SLOTS_PER_CHUNK)],
         order=["slot"],
         before={"previous": highest(F.struct("slot", "close_usd")), "high": highest("close_usd")},
     )

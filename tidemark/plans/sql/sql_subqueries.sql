@@ -9,7 +9,8 @@ WITH hours AS (
 )
 SELECT
     *,
-    (SELECT max(fastest_fee) FROM fee_samples WHERE event_hour = hours.event_hour) AS max_fastest_fee
+    (SELECT max(fastest_fee) FROM fee_samples WHERE event_hour = hours.event_hour)
+        AS max_fastest_fee
 FROM hours
 WHERE avg_usd > overall_avg_usd
     AND event_hour IN (SELECT event_hour FROM tip_samples)

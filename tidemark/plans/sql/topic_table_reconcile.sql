@@ -5,7 +5,9 @@ sent AS (
     GROUP BY ALL
 ),
 stored AS (
-    SELECT row(feed, {{typed_columns}}) AS content, count(*) AS s FROM ({{stored_rows}}) GROUP BY ALL
+    SELECT row(feed, {{typed_columns}}) AS content, count(*) AS s
+    FROM ({{stored_rows}})
+    GROUP BY ALL
 )
 SELECT
     source,

@@ -22,11 +22,11 @@ from tidemark.sources.scratch import materialize
 
 def conflicts(tips: DataFrame) -> DataFrame:
     """Heights that were seen with several hashes, and hashes that were seen at several heights."""
-    subjects = _valid_pairs(tips).select(
-        "*", F.col("block_height").cast("string").alias("height"), F.col("block_hash").alias("hash")
-    )
+    subjects = {"height": F.col("block_height").cast("string"), "hash": F.col("block_hash")}
     return (
-        subjects.unpivot(["samples", "first_seen", "last_seen"], ["height", "hash"], "kind", "subject")
+        _valid_pairs(tips)
+        .withColumns(subjects)
+        .unpivot(["samples", "first_seen", "last_seen"], list(subjects), "kind", "subject")
         .groupBy("kind", "subject")
         .agg(
             F.count("*").alias("partners"),

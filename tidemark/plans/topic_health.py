@@ -19,8 +19,8 @@ from tidemark.operators.running import running
 from tidemark.sources.datasets import load, load_samples, load_topic
 from tidemark.sources.scratch import materialize
 
-# A partition is scanned in blocks of 2**16 offsets, whose summaries are scanned by the million.
-OFFSET_BLOCK_BITS = (36, 16)
+# A partition is scanned in chunks of 2**16 offsets, whose summaries are scanned by the million.
+OFFSET_CHUNK_BITS = (36, 16)
 
 
 def profile_by_tag(records: DataFrame) -> DataFrame:
@@ -47,12 +47,10 @@ def lag_per_group(records: DataFrame, group_offsets: DataFrame) -> DataFrame:
     stretches, and a record is counted in its one stretch rather than once for every group. A
     group's lag is the sum of the stretches from its offset on.
     """
-    lowest = F.lit(-(2**63))
+    starts = F.array_compact(F.array(F.lit(-(2**63)), "next_offset"))
     by_start = Window.partitionBy("partition_id").orderBy("start")
     stretches = (
-        group_offsets.select(
-            "partition_id", F.explode(F.array_compact(F.array(lowest, "next_offset"))).alias("start")
-        )
+        group_offsets.select("partition_id", F.explode(starts).alias("start"))
         .distinct()
         .withColumn("end", F.lead("start").over(by_start))
     )
@@ -103,7 +101,7 @@ def behind_high_mark(records: DataFrame, limit: timedelta = 10 * clock.MINUTE) -
     marked = running(
         materialize(routed(records).select("partition_id", "log_offset", "event_time")),
         keys=["partition_id"],
-        blocks=[F.shiftright("log_offset", bits) for bits in OFFSET_BLOCK_BITS],
+        chunks=[F.shiftright("log_offset", bits) for bits in OFFSET_CHUNK_BITS],
         order=["log_offset", "event_time"],
         before={"high_mark": highest("event_time")},
     )

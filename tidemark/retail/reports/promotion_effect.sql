@@ -4,5 +4,6 @@ WITH sales AS (
     FROM lineitem JOIN part ON p_partkey = l_partkey
     WHERE CAST(l_shipdate AS DATE) BETWEEN DATE '1998-09-01' AND DATE '1998-09-30'
 )
-SELECT 100 * sum(CASE WHEN p_type = 'PROMO' THEN net ELSE 0 END) / nullif(sum(net), 0) AS promo_share
+SELECT
+    100 * sum(CASE WHEN p_type = 'PROMO' THEN net ELSE 0 END) / nullif(sum(net), 0) AS promo_share
 FROM sales

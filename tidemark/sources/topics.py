@@ -107,7 +107,9 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(spark, str(address))
 
 
-def follow_parquet(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+def follow_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, **options: int
+) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, or a single file."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.

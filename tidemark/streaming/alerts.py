@@ -17,7 +17,7 @@ from tidemark.streaming.rehearsal import rehearse
 
 RAISED, CLEARED = "raised", "cleared"
 STATE_COLUMNS = "poller_id bigint not null, state string not null"
-RECORDS_PER_BLOCK = 16_384
+RECORDS_PER_CHUNK = 16_384
 
 
 def fee_alerts(
@@ -51,11 +51,11 @@ def fee_alerts(
 def _changes(signals: DataFrame, states: DataFrame) -> DataFrame:
     """The signals that differ from their predecessor or, lacking one, from the stored state."""
     # Ranges of record ids split even a flood of records that share one append time.
-    burst = F.struct("append_time", floor_div("record_id", RECORDS_PER_BLOCK))
+    burst = F.struct("append_time", floor_div("record_id", RECORDS_PER_CHUNK))
     linked = running(
         signals,
         keys=["poller_id"],
-        blocks=[clock.period("append_time", clock.MINUTE), burst],
+        chunks=[clock.period("append_time", clock.MINUTE), burst],
         order=["append_time", "record_id"],
         before={"previous": highest(_in_log_order())},
     )

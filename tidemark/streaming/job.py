@@ -26,8 +26,8 @@ STATE_ON_DISK = {
 
 def checkpointed(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch per ``interval``, or without one stops once it has caught up."""
-    writer = rows.writeStream.option("checkpointLocation", str(checkpoint))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**trigger)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

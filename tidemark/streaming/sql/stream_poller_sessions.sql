@@ -7,7 +7,9 @@ WITH breaks AS (
     FROM topic_records
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY poller_id ORDER BY append_time) AS number
+    SELECT
+        *,
+        count(*) FILTER (is_break) OVER (PARTITION BY poller_id ORDER BY append_time) AS number
     FROM breaks
 )
 SELECT
