@@ -30,7 +30,24 @@ ODD_JSON = [
 ]
 ODD_HASHES = [None, "", "null", block_hash(255).upper(), f" {block_hash(7)} ", block_hash(9) + "\n"]
 ODD_HASHES += ["0" * 64, "abc", "<html>é🜚</html>"]
-BAD_MESSAGES = [None, "", "{bad", "[1]", "{}", '{"source":"fees"}', '{"source":"fees","timestamp":1}']
+BAD_MESSAGES = [
+    *(None, "", "{bad", "[1]", "{}"),
+    *('{"source":"fees"}', '{"source":"fees","timestamp":1}'),
+]
+ODD_ENVELOPE_FIELDS = {
+    "source": [None, 5, "PRICE", "fee", "", ["price"]],
+    "timestamp": [None, "soon", "1710037800000", -1, 1.5, True, 10**15, 10**20],
+    "data": [
+        *(None, {"bitcoin": {"usd": 1}}, "", " ", "[1]", "null", "<html>", "{", "{}"),
+        *('{"bitcoin":{"usd":1,"usd":2}}', '{"bitcoin":{},"bitcoin":5}'),
+    ],
+}
+ODD_LINES = [
+    *("id,name,price", "1,plain,2.5", "1,plain,2.5", "", "  \t", ",,", "7", "8,short"),
+    *("+5,signed,-.5", " 6,padded , 1.5 ", "2147483648,big,1e3", "\\N,\\N,\\N", "٣,digits,٣"),
+    *('3,"quoted, name",1', "4,back\\,5.", "5,nan,NaN", "6,suffix,1.5f", "7,hex,0x1p3"),
+    *("#8,hash,8", "9,a,1,extra", "9,li\r\nne,2", "10, ,Infinity", "11,霧石,1E-2"),
+]
 
 
 def write_datasets(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -57,19 +74,11 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
             *((1, "any", None, None), (2, "low", None, 20), (3, "top", INT_MAX, None)),
             *((4, "mid", 20, 50), (5, "mid", 49, 51), (6, "none", 30, 30), (7, "reversed", 60, 10)),
         ],
-        "delimited_lines": list(enumerate(_LINES)),
+        "delimited_lines": list(enumerate(ODD_LINES)),
         **_retail(dice),
     }
 
 
-_LINES = [
-    *("id,name,price", "1,plain,2.5", "1,plain,2.5", "", "  \t", ",,", "7", "8,short", "9,a,1,extra"),
-    *("+5,signed,-.5", " 6,padded , 1.5 ", "2147483648,big,1e3", "\\N,\\N,\\N", "٣,digits,٣"),
-    *('3,"quoted, name",1', "4,back\\,5.", "5,nan,NaN", "6,suffix,1.5f", "7,hex,0x1p3", "#8,hash,8"),
-    *("9,li\r\nne,2", "10, ,Infinity", "11,霧石,1E-2"),
-]
-
-
 def _time(dice: Random) -> datetime:
     """Mostly on a five-minute mark around midnight and a daylight-saving gap, or just beside it."""
     base = dice.choices([at(0), EPOCH, at(days=-20), at(days=3)], [12, 1, 1, 1])[0]
@@ -89,12 +98,18 @@ def _with_repeats(dice: Random, rows: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _slots(first: int, last: int, holes: tuple[int, ...]) -> list[datetime]:
+    """Slots around a midnight that :func:`_time` stays away from."""
+    return [at(5 * slot, days=-2) for slot in range(first, last + 1) if slot not in holes]
+
+
 def _prices(dice: Random) -> list[tuple]:
     usual = (_sometimes(dice, ODD_NUMBERS, dice.randrange(40_000, 40_050)) for _ in range(220))
-    frozen = [sample("price", at(5 * n, days=-2), 41_000) for n in range(-9, 14) if n not in (-3, 8)]
-    around_epoch = [sample("price", EPOCH + timedelta(minutes=5 * n + 4), 7) for n in range(-4, 4)]
     scattered = [sample("price", _time(dice), usd) for usd in usual]
-    return _with_repeats(dice, [*scattered, *frozen, *around_epoch, sample("price", at(30), 40_001)])
+    frozen = [sample("price", time, 41_000) for time in _slots(-9, 13, holes=(-3, 8))]
+    around_epoch = [sample("price", EPOCH + timedelta(minutes=5 * n + 4), 7) for n in range(-4, 4)]
+    hot = sample("price", at(30), 40_001)
+    return _with_repeats(dice, [*scattered, *frozen, *around_epoch, hot])
 
 
 def _tips(dice: Random) -> list[tuple]:
@@ -106,8 +121,8 @@ def _tips(dice: Random) -> list[tuple]:
         odd_heights = [None, 0, -1, 2**53 + 1, LONG_MAX]
         rows.append(sample("blocktip", time, _sometimes(dice, odd_heights, height), digest))
     chain = dice.sample(range(9_000, 9_100), 12)
-    for link, pair in enumerate(zip(chain, chain[1:])):
-        rows += [sample("blocktip", at(days=-2), height, block_hash(10**6 + link)) for height in pair]
+    for link, pair in enumerate(zip(chain, chain[1:]), start=10**6):
+        rows += [sample("blocktip", at(days=-2), height, block_hash(link)) for height in pair]
     return _with_repeats(dice, rows)
 
 
@@ -117,34 +132,31 @@ def _fees(dice: Random) -> list[tuple]:
         return [_sometimes(dice, ODD_NUMBERS, top * share // 5) for share in (5, 4, 3, 2, 1)]
 
     scattered = [sample("fees", _time(dice), *curve()) for _ in range(300)]
-    congested = [fee_sample(at(5 * n, days=-2), 50 + n % 2) for n in range(-5, 9) if n not in (2, 5)]
+    congested = [fee_sample(time, 50 + time.minute % 2) for time in _slots(-5, 8, holes=(2, 5))]
     return _with_repeats(dice, [*scattered, *congested, fee_sample(at(40), 33)])
 
 
 def _message(dice: Random) -> str | None:
     time = _time(dice)
     height = dice.randrange(4_090, 4_100)
+    digest = block_hash(height + dice.randrange(2))
     tip = {
         "height": _sometimes(dice, ODD_JSON, str(height)),
-        "hash": _sometimes(dice, [*ODD_HASHES, 5, True, []], block_hash(height + dice.randrange(2))),
+        "hash": _sometimes(dice, [*ODD_HASHES, 5, True, []], digest),
     }
+    fee = _sometimes(dice, ODD_JSON, dice.choice([1, 35, 36, 49, 50, 80]))
     coin = {"usd": 9.5, "eur": _sometimes(dice, ODD_JSON, 8), "cache": {"hit": True}}
     same_path_twice = {"bitcoin": coin, "bitcoin.cache": {}}
     fields = {"source": "price", "timestamp": epoch_millis(time), "data": '{"bitcoin":{"usd":5}}'}
-    odd_fields = [
-        ("source", dice.choice([None, 5, "PRICE", "fee", "", ["price"]])),
-        ("timestamp", dice.choice([None, "soon", "1710037800000", -1, 1.5, True, 10**15, 10**20])),
-        ("data", dice.choice([None, {"bitcoin": {"usd": 1}}, "", " ", "[1]", "null", "<html>", "{"])),
-        ("data", dice.choice(['{"bitcoin":{"usd":1,"usd":2}}', '{"bitcoin":{},"bitcoin":5}', "{}"])),
-    ]
+    spoilt = dice.choice(list(fields))
     return dice.choice(
         [
             *[price_message(time, _sometimes(dice, ODD_JSON, dice.randrange(90, 95)))] * 3,
-            *[fee_message(time, _sometimes(dice, ODD_JSON, dice.choice([1, 35, 36, 49, 50, 80])))] * 3,
+            *[fee_message(time, fee)] * 3,
             *[message("blocktip", time, tip)] * 2,
+            *[compact(fields | {spoilt: dice.choice(ODD_ENVELOPE_FIELDS[spoilt])})] * 2,
             message("price", time, dice.choice([{"bitcoin": coin}, same_path_twice])),
             message("backlog", time, {"count": dice.choice(ODD_JSON), "vsize": 2**40}),
-            compact(dict([*fields.items(), dice.choice(odd_fields)])),
             _sometimes(dice, BAD_MESSAGES, fee_message(time, dice.choice(ODD_JSON))),
         ]
     )
@@ -159,8 +171,8 @@ def _topic(dice: Random, prices: list[tuple]) -> list[tuple]:
     for number, text in enumerate(texts):
         nudge = dice.choice([0, 0, 0, 1, -1])
         time = at(15 * dice.randrange(-20, 20), days=dice.choice([0, 2, 4, 5]), microseconds=nudge)
-        key = dice.choice([None, "price", "fees"])
-        rows.append((number, dice.randrange(4), number << 21, time, dice.choice([1, 1, 2, 3]), key, text))
+        poller, key = dice.choice([1, 1, 2, 3]), dice.choice([None, "price", "fees"])
+        rows.append((number, dice.randrange(4), number << 21, time, poller, key, text))
     return [*rows, (len(rows), 4, 0, at(0), 4, "price", price_message(at(0), 1))]
 
 
@@ -210,13 +222,18 @@ def _retail(dice: Random) -> dict[str, list[tuple]]:
         amounts = float(dice.randrange(50)), dice.uniform(1, 900), 0.06, 0.02
         return patchy(*keys, *amounts, dice.choice("ANR"), dice.choice("FO"), some_day())
 
-    nations = [3, 8, 20, 99]
+    def nation() -> int:
+        return dice.choice([3, 8, 20, 99])
+
+    def order(key: int) -> tuple:
+        return patchy(key, dice.randrange(10), "F", 1.0 + key, some_day(), "2-HIGH")
+
     return {
         "region": [(0, "AMERICA"), (1, "ASIA")],
         "nation": [(3, "NATION_3", 0), (8, "NATION_8", 1), (20, "NATION_20", 7)],
-        "customer": [patchy(k, f"c{k}", dice.choice(nations), 9.0 * k, "BUILDING") for k in range(9)],
-        "supplier": [patchy(k, f"s{k}", dice.choice(nations), k - 1.0) for k in range(5)],
-        "part": [patchy(k, "red bolt", "Brand#23", "ECONOMY", 3, 9.5) for k in range(5)],
-        "orders": [patchy(k, dice.randrange(10), "F", 1.0 + k, some_day(), "2-HIGH") for k in range(30)],
+        "customer": [patchy(key, f"c{key}", nation(), 9.0 * key, "BUILDING") for key in range(9)],
+        "supplier": [patchy(key, f"s{key}", nation(), key - 1.0) for key in range(5)],
+        "part": [patchy(key, "red bolt", "Brand#23", "ECONOMY", 3, 9.5) for key in range(5)],
+        "orders": [order(key) for key in range(30)],
         "lineitem": [line() for _ in range(150)] * 2,
     }

@@ -1,4 +1,4 @@
-"""The message rules once more, in plain Python, as an independent check on the Spark expressions."""
+"""The message rules in plain Python, as an independent check on the Spark expressions."""
 
 import json
 import re
@@ -8,10 +8,13 @@ from decimal import Decimal
 from tests.builders import hour_of
 
 ABSENT = object()
+FEE_NAMES = ("fastestFee", "halfHourFee", "hourFee", "economyFee", "minimumFee")
+
+# Per tag: each field's path, and its width in bits if it is a number.
 PATHS = {
     "price": [(("bitcoin", "usd"), 32)],
     "blocktip": [(("height",), 64), (("hash",), None)],
-    "fees": [((f"{tier}Fee",), 32) for tier in ("fastest", "halfHour", "hour", "economy", "minimum")],
+    "fees": [((name,), 32) for name in FEE_NAMES],
 }
 NUMBER = re.compile(r"\s*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\s*", re.ASCII)
 

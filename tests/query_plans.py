@@ -1,14 +1,21 @@
-"""Access to the plan that Spark really ran."""
+"""Physical plans as text."""
 
 from contextlib import redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame
 
+# Under this setting small test tables are joined the way that huge ones would be.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-def final_plan(rows: DataFrame) -> str:
-    """Run the query and return its physical plan as adaptive execution left it."""
-    rows.collect()
+
+def plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return its physical plan as adaptive execution left it."""
+    rows.collect()
+    return plan(rows)

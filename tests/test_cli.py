@@ -35,7 +35,8 @@ def test_publish_stream_maintain_and_query(spark, tmp_path, awkward_dir, tables)
         ["sql", question, "--param", "fee=30", "--output", str(tmp_path / "answer"), *tables],
     ]:
         assert main(command) == 0
-    kept = count(awkward_dir, "responses_to_tables", "fastest_fee >= 30 AND event_hour >= 2024031000")
+    recent_and_high = "fastest_fee >= 30 AND event_hour >= 2024031000"
+    kept = count(awkward_dir, "responses_to_tables", recent_and_high)
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(kept,)] and kept > 0
 
 
@@ -49,10 +50,12 @@ def test_land_take_over_and_live_tables(spark, tmp_path, awkward_dir, tables):
     ]
     for number, command in enumerate(commands):
         assert main([*command, *topic, "--checkpoint", str(tmp_path / f"checkpoint{number}")]) == 0
-    assert load(spark, tmp_path / "landed", "topic_records").count() == count(awkward_dir, "source_topic")
-    stored = {name: spark.table(f"{tmp_path.name}.{name}") for name in ("mempool_fee", "price_candles")}
-    assert stored["mempool_fee"].count() == count(awkward_dir, "stream_resume", "source = 'fees'")
-    assert stored["price_candles"].count() == count(awkward_dir, "stream_price_candles")
+    landed = load(spark, tmp_path / "landed", "topic_records")
+    assert landed.count() == count(awkward_dir, "source_topic")
+    fees = spark.table(f"{tmp_path.name}.mempool_fee")
+    assert fees.count() == count(awkward_dir, "stream_resume", "source = 'fees'")
+    candles = spark.table(f"{tmp_path.name}.price_candles")
+    assert candles.count() == count(awkward_dir, "stream_price_candles")
 
 
 def test_a_halted_load_names_its_cause_and_fails(awkward_dir, tables, capsys):

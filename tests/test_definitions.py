@@ -1,22 +1,34 @@
 """Every named query that has a SQL definition returns exactly what that definition gives."""
 
+import re
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.query_plans import NOTHING_IS_SMALL, plan
 from tidemark.definitions import definition, has_definition
 from tidemark.queries import named_queries
+from tidemark.session import temporary_settings
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
 def test_query_matches_its_definition(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_handles_awkward_data_without_broadcasts_or_pairing(spark, awkward_dir, name):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        result = QUERIES[name](spark, awkward_dir)
+        assert_matches_sql(result, definition(name), awkward_dir)
+        assert not re.search("Broadcast|Cartesian|Python", plan(result))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 def test_other_queries_run_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()

@@ -108,7 +108,8 @@ def test_a_kafka_address_yields_the_connector_options(spark):
     assert topic.write_options()["kafka.acks"] == "all"
     assert topic.stream_options()["startingOffsets"] == "latest"
     start = frame(spark, "group_offsets", [("group", 0, 5), ("group", 2, 7)])
-    assert json.loads(topic.stream_options(start)["startingOffsets"]) == {"mempool": {"0": 5, "2": 7}}
+    offsets = json.loads(topic.stream_options(start)["startingOffsets"])
+    assert offsets == {"mempool": {"0": 5, "2": 7}}
 
 
 def test_messages_survive_the_kafka_row_layout(spark):

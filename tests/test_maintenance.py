@@ -33,7 +33,8 @@ def test_an_interrupted_replay_is_completed_by_the_next(spark, warehouse, awkwar
 
 
 def test_the_archive_can_be_applied_again_and_after_a_crash(spark, warehouse, awkward_dir):
-    stored, archive = (load(spark, awkward_dir, name) for name in ("price_samples", "price_archive"))
+    stored = load(spark, awkward_dir, "price_samples")
+    archive = load(spark, awkward_dir, "price_archive")
     warehouse.feed_table(PRICE).append(stored)
     with crash_in(CatalogTable, "_alter", on_call=2):
         apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
@@ -60,8 +61,9 @@ def test_history_commits_are_atomic_repeatable_and_stable(spark, warehouse):
 
     history = FeedHistory(warehouse, FEES)
     history.commit_days(log)
-    assert_same_rows(history.as_of(date(2024, 3, 12)).select("fastest_fee"), [(1,), (2,)])
-    assert_same_rows(history.changes(date(2024, 3, 12), date.max).select("fastest_fee"), [(2,), (3,)])
+    second_day = date(2024, 3, 12)
+    assert_same_rows(history.as_of(second_day).select("fastest_fee"), [(1,), (2,)])
+    assert_same_rows(history.changes(second_day, date.max).select("fastest_fee"), [(2,), (3,)])
 
 
 def test_compaction_replaces_its_copy_with_few_prunable_files(spark, warehouse, awkward_dir):

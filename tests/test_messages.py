@@ -42,8 +42,10 @@ def assert_agrees_with_model(spark, texts, missing="zero"):
 def test_numbers_are_cut_toward_zero_and_unreadable_ones_are_missing(spark):
     readable = {"12.9": 12, "-12.9": -12, '"12.9"': 12, "1e3": 1000, '" 7 "': 7, "0.4": 0}
     readable |= {"true": 1, "false": 0, "2147483647.9": 2**31 - 1, "0.99999999999999999999": 0}
-    unreadable = ["null", '"abc"', '"true"', '"+5"', '"007"', '""', "[1]", "{}", "2147483648", "1e400"]
-    texts = [envelope("price", f'{{"bitcoin":{{"usd":{usd}}}}}') for usd in [*readable, *unreadable]]
+    unreadable = ["null", '"abc"', '"true"', '"+5"', '"007"', '""', "[1]", "{}"]
+    unreadable += ["2147483648", "1e400"]
+    payloads = [f'{{"bitcoin":{{"usd":{usd}}}}}' for usd in [*readable, *unreadable]]
+    texts = [envelope("price", payload) for payload in payloads]
     for missing, filler in {"zero": 0, "null": None}.items():
         expected = [*readable.values(), *[filler] * len(unreadable)]
         assert read(spark, texts, "usd_price", missing=missing) == expected
@@ -127,7 +129,7 @@ def test_shortcut_and_parser_agree_on_every_one_character_edit(spark):
 
 @pytest.mark.parametrize("missing", ["zero", "null"])
 def test_the_sample_topic_agrees_with_the_model(spark, sample_dir, missing):
-    texts = [text for (text,) in rows_of(load(spark, sample_dir, "topic_records").select("msg_value"))]
+    texts = [row[-1] for row in rows_of(load(spark, sample_dir, "topic_records"))]
     assert_agrees_with_model(spark, texts, missing)
 
 
@@ -137,7 +139,8 @@ def objects(names: list[str], values) -> st.SearchStrategy[str]:
 
 
 DIGITS = st.from_regex(r"-?[0-9]{1,20}(\.[0-9]{1,9})?|[0-9]\.[0-9]{1,4}[eE]-?[0-9]", fullmatch=True)
-OTHERS = st.sampled_from(["null", "true", "[]", "{}"]) | st.text("ab 1é\\\"", max_size=4).map(compact)
+STRINGS = st.text('ab 1é\\"', max_size=4).map(compact)
+OTHERS = st.sampled_from(["null", "true", "[]", "{}"]) | STRINGS
 VALUES = DIGITS | DIGITS.map(compact) | OTHERS
 PAYLOADS = st.one_of(
     objects(["bitcoin"], objects(["usd", "eur"], VALUES) | OTHERS),
@@ -148,9 +151,7 @@ TIMES = st.just("1710028800000") | VALUES
 MESSAGES = st.builds(envelope, st.sampled_from(["price", "blocktip", "fees", "x"]), PAYLOADS, TIMES)
 
 
-@settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
-)
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
 @given(st.lists(MESSAGES, min_size=30, max_size=30), st.sampled_from(["zero", "null"]))
 def test_generated_messages_agree_with_the_model(spark, texts, missing):
     assert_agrees_with_model(spark, texts, missing)
@@ -158,7 +159,8 @@ def test_generated_messages_agree_with_the_model(spark, texts, missing):
 
 def test_parsing_inverts_wrapping(spark, sample_dir):
     for feed, stored in load_samples(spark, sample_dir).items():
-        assert_same_rows(typed_rows(as_messages(stored, feed), [feed], missing="null"), rows_of(stored))
+        read_back = typed_rows(as_messages(stored, feed), [feed], missing="null")
+        assert_same_rows(read_back, rows_of(stored))
 
 
 def test_a_declaration_is_all_that_a_new_feed_needs(spark):
@@ -171,8 +173,8 @@ def test_a_declaration_is_all_that_a_new_feed_needs(spark):
     feeds = [PRICE, BLOCKTIP, Feed("pool/v2", "pool", fields)]
     payload = {"usd": 8, "pool": {"ratio": "0.5", "depth": 2**40}, "the label": "é"}
     texts = [message("pool/v2", at(0), payload), price_message(at(0), 9)]
-    columns = [field.column for field in fields]
-    assert read(spark, texts, *columns, feeds=feeds) == [(2**40, "é", 0.5, 8), (None, None, None, 9)]
+    rows = read(spark, texts, *(field.column for field in fields), feeds=feeds)
+    assert rows == [(2**40, "é", 0.5, 8), (None, None, None, 9)]
 
 
 def test_unsupported_options_are_refused(spark):

@@ -29,7 +29,8 @@ SLOT_FEES = """
 def latest_examples(data_dir: str, sql: str, partner) -> list[tuple]:
     """The latest fifth of ``(time, value, value at time + partner)``."""
     series = dict(duck(data_dir).execute(sql).fetchall())
-    examples = [(t, v, series[t + partner]) for t, v in sorted(series.items()) if t + partner in series]
+    times = sorted(time for time in series if time + partner in series)
+    examples = [(time, series[time], series[time + partner]) for time in times]
     return examples[-ceil(len(examples) / 5) :]
 
 
@@ -46,7 +47,7 @@ def log_error(estimates, actual) -> float:
     ],
     ids=["fee", "volatility"],
 )
-def test_forecasts_cover_the_latest_hours_and_beat_no_change(spark, request, folder, query, sql, bar):
+def test_forecasts_of_the_latest_hours_beat_no_change(spark, request, folder, query, sql, bar):
     data_dir = request.getfixturevalue(folder)
     rows = rows_of(query(spark, data_dir))
     assert_same_rows([row[:3] for row in rows], latest_examples(data_dir, sql, -clock.HOUR))
@@ -119,7 +120,8 @@ def test_economy_fees_are_estimated_from_training_rows_only(spark, request, tmp_
     assert_same_rows(result.drop("estimated_fee"), expected)
 
     hidden = F.expr("if(event_hour % 4 = 0 AND economy_fee > 0, 999, economy_fee)")
-    blind = imputation.impute_economy_fee(fees.withColumn("economy_fee", hidden), str(tmp_path / "b"))
+    altered = fees.withColumn("economy_fee", hidden)
+    blind = imputation.impute_economy_fee(altered, str(tmp_path / "other"))
     estimates = [sorted(row[-1] for row in rows_of(rows)) for rows in (result, blind)]
     assert estimates[0] == pytest.approx(estimates[1], rel=1e-6) and estimates[0][0] > 0
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tests.comparison import assert_same_rows, duck, rows_of
+from tests.comparison import assert_same_rows, duck
 from tidemark.definitions import definition
 from tidemark.functions.clock import EPOCH, MINUTE
 from tidemark.functions.numbers import floor_div
@@ -45,6 +45,10 @@ def timed_values(count: int, seed: int) -> list[tuple]:
     return [(time(), dice.randrange(50)) for _ in range(count)]
 
 
+def value_counts(groups: dict) -> list[tuple]:
+    return [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
+
+
 def largest_task_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -70,7 +74,8 @@ def test_running_carries_across_two_levels_of_chunks(spark):
         known = [(p, v) for k, p, v in rows if k == key and v is not None]
         earlier = [v for p, v in known if p < position]
         later = min((v for p, v in known if p > position), default=None)
-        return key, position, value, sum(earlier) if earlier else None, max(earlier or [None]), later
+        before = (sum(earlier), max(earlier)) if earlier else (None, None)
+        return key, position, value, *before, later
 
     assert_same_rows(actual, [expected(*row) for row in rows])
 
@@ -102,9 +107,10 @@ def test_asof_join_takes_the_latest_quote_within_the_tolerance(spark, seconds):
     tolerance = timedelta(seconds=seconds)
     rows = [(time, value % 2) for time, value in timed_values(200, seed=3)]
     quotes = [(time, value % 2, value) for time, value in timed_values(60, seed=4)]
+    columns = "event_time timestamp_ntz, key int"
     actual = asof_join(
-        spark.createDataFrame(rows, "event_time timestamp_ntz, key int"),
-        spark.createDataFrame([*quotes, (EPOCH, 0, None)], "event_time timestamp_ntz, key int, v int"),
+        spark.createDataFrame(rows, columns),
+        spark.createDataFrame([*quotes, (EPOCH, 0, None)], f"{columns}, v int"),
         keys=["key"],
         value="v",
         quoted_at="quoted",
@@ -147,7 +153,8 @@ def test_neighbours_are_seen_across_chunk_edges(spark):
         back=3,
         ahead=2,
     )
-    assert_same_rows(actual, [(p, sum(q for q in positions if -3 <= q - p <= 2)) for p in positions])
+    expected = [(p, sum(q for q in positions if -3 <= q - p <= 2)) for p in positions]
+    assert_same_rows(actual, expected)
 
 
 def test_a_huge_group_of_copies_is_expanded_by_many_tasks(spark):
@@ -174,9 +181,10 @@ def test_numbered_copies_see_their_predecessors_across_pages(spark):
 def test_quantiles_from_counts_are_exact(spark):
     dice, shares = Random(7), (0.07, 0.5, 0.99)
     groups = {size: sorted(dice.choices(range(300), k=size)) for size in (1, 2, 3, 100, 101, 1_000)}
-    counts = [(size, *entry) for size, values in groups.items() for entry in Counter(values).items()]
-    with_nulls = spark.createDataFrame([*counts, (3, None, 9)], "size int, value int, copies bigint")
-    quantiles = [q("value", p) for q in (interpolated_quantile, nearest_rank_quantile) for p in shares]
+    counts = [*value_counts(groups), (3, None, 9)]
+    with_nulls = spark.createDataFrame(counts, "size int, value int, copies bigint")
+    kinds = (interpolated_quantile, nearest_rank_quantile)
+    quantiles = [quantile("value", share) for quantile in kinds for share in shares]
     actual = rank_values(with_nulls, ["size"], "value").groupBy("size").agg(*quantiles)
 
     def expected(size, values):
@@ -189,7 +197,8 @@ def test_quantiles_from_counts_are_exact(spark):
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     dice = Random(8)
     chain = dice.sample(range(1_000), 200)
-    links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(2_000, 2_300)), (7_000, 7_000)]
+    links = [*zip(chain, chain[1:]), (7_000, 7_000)]
+    links += [(5_000, leaf) for leaf in range(2_000, 2_300)]
     links += [(dice.randrange(8_000, 8_200), dice.randrange(8_000, 8_200)) for _ in range(120)]
     groups = {node: {node} for link in links for node in link}
     for left, right in links:
@@ -242,18 +251,19 @@ def test_clipping_is_the_same_inside_tasks_and_across_them(spark, max_values_per
         "just_beyond": [1] * 10 + [2],
         "both_tails": [*range(-20, 20), -900, 300, 5_000, 2**31 - 1],
     }
-    counts = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
-    frame = spark.createDataFrame(counts, "name string, value int, copies bigint")
-    actual = clipped_ranges(frame, "name", "value", max_values_per_task=max_values_per_task)
+    counts = spark.createDataFrame(value_counts(groups), "name string, value int, copies bigint")
+    actual = clipped_ranges(counts, "name", "value", max_values_per_task=max_values_per_task)
     results = {name: clip(values) for name, values in groups.items()}
-    assert_same_rows(actual, [(name, min(kept), max(kept), n) for name, (kept, n) in results.items()])
+    expected = [(name, min(kept), max(kept), passes) for name, (kept, passes) in results.items()]
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_normal_fee_ranges_match_clipping_the_samples(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     days = duck(data_dir).execute(
-        "SELECT event_time::DATE, list(fastest_fee) FROM fee_samples WHERE fastest_fee > 0 GROUP BY 1"
+        "SELECT event_time::DATE, list(fastest_fee)"
+        " FROM fee_samples WHERE fastest_fee > 0 GROUP BY 1"
     )
     expected = []
     for day, fees in days.fetchall():

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.query_plans import final_plan
+from tests.query_plans import NOTHING_IS_SMALL, final_plan
 from tidemark.feeds import FEEDS
 from tidemark.ingest.messages import typed_rows
 from tidemark.operators.layout import attach
@@ -13,12 +13,7 @@ from tidemark.queries import named_queries
 from tidemark.session import temporary_settings
 from tidemark.sources.datasets import load
 
-REPORTS = {
-    name: query
-    for name, query in named_queries().items()
-    if query.__module__.startswith(("tidemark.plans", "tidemark.retail"))
-}
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+QUERIES = named_queries()
 
 
 def test_ingestion_parses_once_without_shuffle_or_python(spark, awkward_dir):
@@ -30,15 +25,8 @@ def test_ingestion_parses_once_without_shuffle_or_python(spark, awkward_dir):
     assert not re.search("Exchange|Python", plan)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_a_broadcast_or_pairs_up_rows(spark, awkward_dir, name):
-    with temporary_settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(REPORTS[name](spark, awkward_dir))
-    assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
-
-
 def test_the_market_report_pushes_filters_and_columns_to_its_scans(spark, awkward_dir):
-    plan = final_plan(REPORTS["hourly_market"](spark, awkward_dir))
+    plan = final_plan(QUERIES["hourly_market"](spark, awkward_dir))
     for column in ("usd_price:int", "fastest_fee:int", "block_height:bigint"):
         assert f"GreaterThan({column.partition(':')[0]},0)" in plan
         assert f"ReadSchema: struct<event_hour:int,{column}>" in plan
@@ -59,7 +47,7 @@ def test_the_market_report_pushes_filters_and_columns_to_its_scans(spark, awkwar
     ],
 )
 def test_chunkwise_reports_scan_each_table_once(spark, awkward_dir, name, tables):
-    assert final_plan(REPORTS[name](spark, awkward_dir)).count("FileScan") == tables
+    assert final_plan(QUERIES[name](spark, awkward_dir)).count("FileScan") == tables
 
 
 def test_a_hot_key_is_split_when_a_summary_is_attached(spark):

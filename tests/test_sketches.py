@@ -17,9 +17,11 @@ def wide_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("wide")
     time = "TIMESTAMP_NTZ '2024-02-29' + id * INTERVAL '1' SECOND"
     tiers = [f"int(pmod(xxhash64(id, {n}), 1e6)) AS {tier}" for n, tier in enumerate(FEE_TIERS)]
-    poller = "CASE WHEN id % 49 = 0 THEN -1 WHEN id % 101 = 0 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    # One sender has a third of the records, one just over 2 percent and one just under 1 percent.
+    poller = "if(id % 49 = 0, -1, if(id % 101 = 0, -2, if(id % 3 = 0, -3, id)))"
+    tip = ["id div 2 AS block_height", "hex(id) AS block_hash"]
     columns = {
-        "tip_samples": [f"{time} AS event_time", "id div 2 AS block_height", "hex(id) AS block_hash"],
+        "tip_samples": [f"{time} AS event_time", *tip],
         "fee_samples": [f"{time} AS event_time", *tiers],
         "topic_records": [f"{time} AS append_time", f"{poller} AS poller_id"],
     }

@@ -18,7 +18,8 @@ def test_parameters_are_values_and_never_sql(spark):
 
 def test_table_names_do_not_outlive_the_query_or_displace_views(spark):
     spark.range(1).createOrReplaceTempView("mine")
-    rows = run_sql(spark, "FROM mine UNION ALL FROM yours", dict(mine=spark.range(3), yours=spark.range(4)))
+    tables = {"mine": spark.range(3), "yours": spark.range(4)}
+    rows = run_sql(spark, "FROM mine UNION ALL FROM yours", tables)
     assert rows.count() == 7 and spark.table("mine").count() == 1
     assert not spark.catalog.tableExists("yours")
 

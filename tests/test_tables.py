@@ -49,7 +49,7 @@ def test_set_up_places_tables_under_the_warehouse_folder(spark, tmp_path):
 
 def test_an_existing_table_is_used_as_it_is(spark, warehouse, tmp_path):
     name, _ = warehouse.address("plain")
-    spark.sql(f"CREATE TABLE {name} (note string, id bigint) USING parquet LOCATION '{tmp_path}/plain'")
+    spark.sql(f"CREATE TABLE {name} (note string, id bigint) USING parquet LOCATION '{tmp_path}'")
     spark.sql(f"INSERT INTO {name} VALUES ('was here', 1)")
     table = warehouse.table("plain", StructType.fromDDL(COLUMNS))
     table.append_once(spark.range(2, 3), "first")
@@ -165,8 +165,8 @@ def test_only_unused_versions_of_this_run_are_discarded(open_parted, rows):
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     path = scratch.new_path(spark, "probe")
-    named = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(named)
+    named = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    assert path.startswith(named or spark.sparkContext.getCheckpointDir())
 
 
 def test_a_cluster_without_shared_scratch_space_is_refused(spark, monkeypatch):

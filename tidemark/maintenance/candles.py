@@ -9,7 +9,7 @@ from tidemark.functions.samples import candle, is_usable, month_of_hour
 from tidemark.ingest.messages import typed_rows
 from tidemark.session import cached
 from tidemark.sources.datasets import load, load_topic
-from tidemark.sources.replay import parts_by_time
+from tidemark.sources.replay import time_cuts
 from tidemark.sources.warehouse import Warehouse
 
 # The times of open and close are kept, because they make two candles of one hour mergeable.
@@ -65,12 +65,12 @@ def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def hourly_candle_refresh(spark: SparkSession, data_dir: str, *, increments: int = 2) -> DataFrame:
-    """Build candles from the stored prices, then merge in the topic's prices in increments."""
+def hourly_candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build candles from the stored prices, then merge in the topic's prices in two increments."""
     candles = CandleTable(Warehouse.for_trial(spark))
     candles.rebuild(load(spark, data_dir, "price_samples"))
-    records = load_topic(spark, data_dir)
-    parts, part = parts_by_time(load(spark, data_dir, "topic_records"), "append_time", increments)
-    for number in range(parts):
-        candles.absorb(typed_rows(records.where(part == number), [PRICE]), str(number))
+    (halfway,) = time_cuts(load(spark, data_dir, "topic_records"), "append_time", parts=2)
+    prices = typed_rows(load_topic(spark, data_dir), [PRICE], keep=["append_time"])
+    candles.absorb(prices.where(F.col("append_time") <= halfway), "first-half")
+    candles.absorb(prices.where(F.col("append_time") > halfway), "second-half")
     return candles.read()

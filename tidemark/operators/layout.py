@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 MAX_PUSHED_VALUES = 2_000
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to keep the cluster busy. Large scans pass as is."""
+def use_all_cores(rows: DataFrame, *, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that has too few splits to keep the cluster busy. Large scans pass as is.
+
+    A stream cannot be measured, so it is judged by a batch ``scan`` of the same files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -46,6 +46,7 @@ def exponential_averages(
         F.max(F.struct("_step", *alphas)).alias("end"), F.min_by(value, "_step").alias("first")
     )
 
+    # The only unpartitioned window. It holds one row per chunk.
     in_order = Window.orderBy("_chunk")
     earlier = F.collect_list("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     seed = F.first("first").over(in_order).cast("double")

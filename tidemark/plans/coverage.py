@@ -124,6 +124,7 @@ def newest_rows(rows: DataFrame, count: int = 10) -> DataFrame:
     since = latest.agg(clock.period_start(F.min("minute"), clock.MINUTE)).scalar()
     order = [F.desc("event_time"), *map(F.desc_nulls_last, rows.drop("event_time").columns)]
     top = rows.where(F.col("event_time") >= since).distinct().orderBy(*order).limit(count)
+    # This window has no partitions, but it sees only the rows that the limit has left.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 

@@ -62,7 +62,7 @@ def highest_fees(fees: DataFrame, skip: int = 20, count: int = 100) -> DataFrame
     """A page of the distinct samples, ordered by falling fee and then by time.
 
     The first ``n`` samples lie in the first ``n`` combinations of fee and hour, which are cheap to
-    find. Only the samples of those are made distinct.
+    find. Only the samples of those are made distinct, and only the page itself is numbered.
     """
     usable = fees.where(is_usable("fastest_fee"))
     in_hours = usable.withColumn("hour", clock.period("event_time", clock.HOUR))

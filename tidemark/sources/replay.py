@@ -18,24 +18,21 @@ MAX_ROWS_PER_PART = 2_000_000_000
 ROW_GROUP_BYTES = 4 * 2**20
 
 
-def parts_by_time(rows: DataFrame, time: str, at_least: int) -> tuple[int, Column]:
-    """Cut rows into consecutive stretches of time of similar, bounded size.
-
-    Returns the number of parts and an expression that numbers each row's part from 0.
-    """
-    parts = max(at_least, ceil(rows.count() / MAX_ROWS_PER_PART))
-    position = clock.to_micros(time)
+def time_cuts(rows: DataFrame, time: str, parts: int) -> list[Column]:
+    """The ``parts - 1`` times that end all but the last of ``parts`` stretches of similar size."""
     shares = [part / parts for part in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(position, shares, 20 * parts)).first()[0] or [0]
+    ends = rows.agg(F.percentile_approx(clock.to_micros(time), shares, 20 * parts)).first()[0]
+    return [clock.period_start(F.lit(end), clock.MICROSECOND) for end in (ends or [0] * parts)[:-1]]
 
-    def search(first: int, candidates: Sequence[int]) -> Column:
-        half = len(candidates) // 2
-        if not half:
-            return F.lit(first)
-        earlier, later = search(first, candidates[:half]), search(first + half, candidates[half:])
-        return F.when(position <= candidates[half - 1], earlier).otherwise(later)
 
-    return parts, search(0, ends)
+def _part_number(time: str, cuts: Sequence[Column], first: int = 0) -> Column:
+    """How many of the cuts lie before ``time``, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _part_number(time, cuts[:middle], first)
+    later = _part_number(time, cuts[middle + 1 :], first + middle + 1)
+    return F.when(F.col(time) <= cuts[middle], earlier).otherwise(later)
 
 
 class Replay:
@@ -47,7 +44,8 @@ class Replay:
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self._schema = rows.schema
 
-        _, part = parts_by_time(rows, time, min_parts)
+        parts = max(min_parts, ceil(rows.count() / MAX_ROWS_PER_PART))
+        part = _part_number(time, time_cuts(rows, time, parts))
         numbered = use_all_cores(rows).withColumn("part", F.lpad(part.cast("string"), 6, "0"))
         writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.partitionBy("part").parquet(self._waiting.path)

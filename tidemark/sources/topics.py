@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions import clock
+from tidemark.operators.layout import use_all_cores
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.files import Folder
 
@@ -40,6 +41,8 @@ class FolderTopic:
         records = follow_parquet(
             self.spark, self.path, RECORD_SCHEMA, maxBytesPerTrigger=self.max_bytes_per_batch
         )
+        if Folder(self.spark, self.path).is_file():
+            records = use_all_cores(records, scan=self.read())
         return records if start is None else from_offsets(records, start)
 
     def write(self, messages: DataFrame) -> None:

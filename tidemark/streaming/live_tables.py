@@ -100,6 +100,7 @@ def latest_values(records: DataFrame, warehouse: Warehouse) -> StreamJob:
         .select(*key, "latest.*")
         .select(rows.columns)
     )
+    # Active pollers report all the time, so a batch would touch every partition of this table.
     table = warehouse.table("latest_values", latest.schema)
     return keep_current(latest, table, key, settings=STATE_ON_DISK)
 
