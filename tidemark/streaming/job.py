@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so two jobs must not start at the same time.
+_STARTING = Lock()
+
 
 def checkpointed(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch per ``interval``, or without one stops once it has caught up."""
@@ -57,7 +61,7 @@ class StreamJob:
     def start(self, checkpoint: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
         """Start or resume the job in the background; see :func:`checkpointed`."""
         writer = checkpointed(self.rows, checkpoint, interval).outputMode(self.output_mode)
-        with temporary_settings(self.rows.sparkSession, self.settings):
+        with _STARTING, temporary_settings(self.rows.sparkSession, self.settings):
             return writer.foreachBatch(self._store_batch).start()
 
     def catch_up(self, checkpoint: str) -> StreamingQuery:
