@@ -57,6 +57,19 @@ def test_publishing_again_adds_only_what_is_new(spark, awkward_dir, tmp_path):
     assert_same_rows(topic.read().select(expected.columns), rows_of(expected))
 
 
+def test_published_records_get_rising_positions_that_a_strict_load_can_follow(
+    spark, warehouse, tmp_path
+):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for cycles in ([8, 9], [1]):
+        bodies = {cycle: f'{{"bitcoin":{{"usd":{cycle}}}}}' for cycle in cycles}
+        rows = [row for cycle in cycles for row in attempts(cycle, "price", [200], bodies[cycle])]
+        publish(frame(spark, "poll_responses", rows), topic)
+        load_strictly(topic.read(), warehouse)
+    assert stored_values(warehouse) == [1, 8, 9]
+    assert topic.read().dropna().select("record_id").distinct().count() == 3
+
+
 def test_backfill_stores_its_manifest_without_record_ids(spark, warehouse):
     text = message("backlog", at(0), {"count": "12", "vsize": 2**40, "ladder": [[1, 2]]})
     manifest = backfill(frame(spark, "topic_records", [record(5, text)]), BACKLOG, warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tests.comparison import assert_same_rows
 from tests.faults import crash_in
-from tidemark.feeds import PRICE
+from tidemark.feeds import FEEDS, PRICE
 from tidemark.sources import scratch
 from tidemark.sources.catalog import describe_table
 from tidemark.sources.files import Folder
@@ -152,6 +152,18 @@ def test_a_table_is_found_again_after_the_catalog_is_lost(spark, request, rows,
     assert_same_rows(open_table().read(), [(1, 1), (2, 2), (3, 2)])
 
 
+def test_a_warehouse_lists_tables_that_only_its_folder_remembers(
+    spark, warehouse, open_plain, open_parted, rows
+):
+    open_plain().append(rows((1, 1)))
+    open_parted().replace(rows((1, 1), (2, 2)))
+    open_parted().upsert(rows((3, 2)), ["id"], "first")
+    for name in ("plain", "parted"):
+        spark.sql(f"DROP TABLE {warehouse.namespace}.{name}")
+    sizes = {name: table.count() for name, table in warehouse.tables().items()}
+    assert sizes == {"plain": 1, "parted": 3, **{feed.table: 0 for feed in FEEDS}}
+
+
 def test_only_unused_versions_of_this_run_are_discarded(open_parted, rows):
     open_parted().replace(rows((0, 2)))
     table = open_parted()

@@ -122,8 +122,8 @@ def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query over the feed tables."""
-    tables = {feed.table: rows for feed, rows in _warehouse(spark, args).samples().items()}
+    """Run a SQL query over the tables of the warehouse."""
+    tables = _warehouse(spark, args).tables()
     parameters = {name: _typed(value) for name, value in args.param}
     _deliver(run_sql(spark, args.text, tables, parameters), args)
 

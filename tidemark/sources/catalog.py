@@ -15,6 +15,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_private_catalog(spark: SparkSession) -> bool:
+    """Whether the catalog lives in this application's memory and not in a shared metastore."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
 def ensure_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create the namespace at ``location`` unless the catalog lists it already."""
     listed = {row.namespace for row in spark.sql("SHOW NAMESPACES").collect()}

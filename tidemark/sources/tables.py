@@ -34,7 +34,7 @@ class CatalogTable(ABC):
         self.name = name
         self.schema = schema
         self._home = Folder(spark, location)
-        self.versions = Versions(Folder(spark, f"{self._home.path}.versions"))
+        self.versions = _versions_of(spark, self._home.path)
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.name))
@@ -246,5 +246,22 @@ class PartitionedTable(CatalogTable):
         self._published = dict(self._newest)
 
 
+def register_from_files(spark: SparkSession, name: str, location: str) -> None:
+    """Register a table that the catalog lacks, with the columns of its newest files, if any."""
+    newest = [Folder(spark, location), *_versions_of(spark, location).folders][-1]
+    entries = newest.names()
+    if entries and not spark.catalog.tableExists(quote_name(name)):
+        schema = spark.read.parquet(newest.path).schema
+        partition, is_partitioned, _ = entries[0].partition("=")
+        if is_partitioned:
+            PartitionedTable(spark, name, location, schema, partition)
+        else:
+            Table(spark, name, location, schema)
+
+
+def _versions_of(spark: SparkSession, location: str) -> Versions:
+    return Versions(Folder(spark, f"{location}.versions"))
+
+
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions import clock
-from tidemark.operators.layout import use_all_cores
+from tidemark.operators.layout import stack, use_all_cores
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.files import Folder
 
 TOPIC_NAME = "mempool"
 
 # Records that the publishing job wrote also name the polling cycle that they came from.
+# A record whose sender is not known has poller 0.
 RECORD_SCHEMA = f"{SCHEMAS['topic_records']}, cycle_id bigint"
 
 
@@ -29,6 +30,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    partitions: int = 6
     max_bytes_per_batch: int = 64 * 2**30
 
     def read(self) -> DataFrame:
@@ -46,7 +48,19 @@ class FolderTopic:
         return records if start is None else from_offsets(records, start)
 
     def write(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        """Append keyed messages behind all earlier records. As in any log, offsets have holes."""
+        held = self.read()
+        last = held.agg(F.max(F.greatest("record_id", "log_offset"))).first()[0]
+        now = clock.from_millis(F.unix_millis(F.current_timestamp()))
+        records = stack([held.limit(0), messages]).withColumns(
+            {
+                "partition_id": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
+                "log_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
+                "append_time": F.coalesce("append_time", now),
+                "poller_id": F.zeroifnull("poller_id"),
+            }
+        )
+        records.withColumn("record_id", F.col("log_offset")).write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

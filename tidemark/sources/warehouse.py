@@ -10,9 +10,9 @@ from tidemark.feeds import FEEDS, Feed
 from tidemark.operators.layout import stack
 from tidemark.session import concurrently
 from tidemark.sources import scratch
-from tidemark.sources.catalog import ensure_namespace, quote_name
+from tidemark.sources.catalog import ensure_namespace, is_private_catalog, quote_name
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import PartitionedTable, Table
+from tidemark.sources.tables import PartitionedTable, Table, register_from_files
 
 NAMESPACE = "mempool"
 
@@ -45,8 +45,7 @@ class Warehouse:
         """
         root = scratch.new_path(spark, "warehouse")
         token = root.rpartition("-")[2]
-        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if is_private and not spark.catalog.databaseExists(namespace):
+        if is_private_catalog(spark) and not spark.catalog.databaseExists(namespace):
             claimed = cls(spark, root, namespace)
             if token in spark.catalog.getDatabase(namespace).locationUri:
                 return claimed
@@ -84,6 +83,21 @@ class Warehouse:
             found[feed] = self.spark.table(quote_name(name))
         return found
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table of the namespace by name, for reading.
+
+        A private catalog ends with its application, so there the tables of earlier runs are first
+        registered again from their folders.
+        """
+        self.samples()
+        if is_private_catalog(self.spark):
+            for name in self.folder.names():
+                if "." not in name:
+                    register_from_files(self.spark, *self.address(name))
+        listed = self.spark.sql(f"SHOW TABLES IN {quote_name(self.namespace)}").collect()
+        names = [row.tableName for row in listed if not row.isTemporary]
+        return {name: self.spark.table(quote_name(self.address(name)[0])) for name in names}
+
     def address(self, name: str) -> tuple[str, str]:
         """A table's name in the catalog, and its location."""
         return f"{self.namespace}.{name}", (self.folder / name).path

@@ -12,6 +12,7 @@ from tidemark.feeds import BLOCKTIP, FEES, PRICE, Feed
 from tidemark.ingest.messages import Missing, typed_rows
 from tidemark.sources import scratch
 from tidemark.sources.datasets import dataset_path, load
+from tidemark.sources.files import Folder
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import checkpointed, run_to_end
@@ -47,6 +48,7 @@ def append_feed(
     name, location = warehouse.address(feed.table)
     writer = checkpointed(typed_rows(records, [feed], missing=missing), checkpoint, interval)
     if not warehouse.spark.catalog.tableExists(name):
+        Folder(warehouse.spark, location).create()
         writer = writer.option("path", location)
     return writer.toTable(name, format=table_format)
 
