@@ -47,6 +47,7 @@ ODD_LINES = [
     *("+5,signed,-.5", " 6,padded , 1.5 ", "2147483648,big,1e3", "\\N,\\N,\\N", "٣,digits,٣"),
     *('3,"quoted, name",1', "4,back\\,5.", "5,nan,NaN", "6,suffix,1.5f", "7,hex,0x1p3"),
     *("#8,hash,8", "9,a,1,extra", "9,li\r\nne,2", "10, ,Infinity", "11,霧石,1E-2"),
+    *("12,\x00nul,1", "13,commas,2" + "," * 30_000),
 ]
 
 

@@ -170,6 +170,14 @@ def test_a_planted_shock_gets_the_highest_anomaly_score(spark, warehouse, sample
     assert 3 < scores.agg(F.median("anomaly_score")).first()[0] < 6
 
 
-def test_anomaly_scores_are_finite_on_awkward_data(spark, awkward_dir):
-    scores = anomalies.market_anomaly_scores(spark, awkward_dir).toPandas()
-    assert len(scores) and scores.hour_start.is_unique and np.isfinite(scores.anomaly_score).all()
+def test_anomaly_scores_are_distances_from_a_trimmed_gaussian(spark, awkward_dir):
+    hours = anomalies.market_anomaly_scores(spark, awkward_dir).toPandas()
+    features = hours[list(anomalies.FEATURES)].to_numpy(dtype=float)
+    is_normal = np.full(len(hours), True)
+    for _ in range(1 + anomalies.REFITS):
+        offsets = np.nan_to_num(features - np.nanmean(features[is_normal], axis=0))
+        covariances = offsets[is_normal].T @ offsets[is_normal] / is_normal.sum()
+        scores = (offsets @ np.linalg.inv(covariances) * offsets).sum(axis=1)
+        is_normal = scores <= anomalies.TRAINING_LIMIT
+    assert hours.hour_start.is_unique
+    assert hours.anomaly_score.to_numpy() == pytest.approx(scores, rel=1e-6)

@@ -34,6 +34,12 @@ def test_every_benchmark_report_agrees_with_duckdb(spark, request, folder):
             assert_same_rows(results[name], connection.execute(text).fetchall())
 
 
+def test_a_report_becomes_one_long_row_per_subject_and_measure(spark):
+    report = spark.createDataFrame([("é", 2, None)], "name string, line_count bigint, sum double")
+    expected = [("r", '{"name":"é"}', "line_count", 2.0), ("r", '{"name":"é"}', "sum", None)]
+    assert_same_rows(suite.as_long_rows("r", report), expected)
+
+
 def test_the_suite_answers_all_22_questions_once(spark, sample_dir):
     rows = rows_of(suite.decision_support_suite(spark, sample_dir))
     assert len({report for report, _, _, value in rows if value}) == 22

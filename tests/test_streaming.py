@@ -1,6 +1,7 @@
 """Streaming jobs give the same result under any batching, arrival order, restart and crash."""
 
 import re
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -13,6 +14,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import crash_in
 from tidemark.definitions import definition
 from tidemark.feeds import PRICE
+from tidemark.functions.clock import HOUR
 from tidemark.ingest.backfill import quarantine_table
 from tidemark.sources.datasets import SCHEMAS, load
 from tidemark.sources.tables import PartitionedTable, Table
@@ -110,7 +112,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_retry(warehouse, tmp_path):
 
 
 def test_fail_mode_stops_before_the_bad_batch_is_stored(warehouse, tmp_path):
-    feeder = Feeder(warehouse, tmp_path, lambda *given: fanout(*given, on_bad="fail"))
+    feeder = Feeder(warehouse, tmp_path, partial(fanout, on_bad="fail"))
     feeder.add([record(1, price_message(at(0), 1))]).run()
     with pytest.raises(StreamingQueryException, match=re.escape("offset 3 (missing_source)")):
         feeder.add([record(2, price_message(at(0), 2)), record(3, "{}")]).run()
@@ -148,6 +150,15 @@ def test_group_offsets_count_only_at_the_first_start(spark, warehouse, tmp_path)
     assert run(range(6, 8), group_offset=99) == [2, 4, 6, 7]
 
 
+def test_bounded_deduplication_forgets_old_messages_but_keeps_late_ones(warehouse, tmp_path):
+    repeated, late = price_message(at(0), 1), price_message(at(days=-300), 2)
+    feeder = Feeder(warehouse, tmp_path, partial(dedup.first_copies, forget_after=HOUR))
+    feeder.add([record(1, repeated, at(0))]).run()
+    assert feeder.add([record(2, repeated, at(30)), record(3, late, at(600))]).run().count() == 2
+    stored = feeder.add([record(4, repeated, at(601))]).run()
+    assert_same_rows(stored.select("usd_price"), [(1,), (1,), (2,)])
+
+
 def test_a_late_record_joins_two_sessions_across_midnight(warehouse, tmp_path):
     feeder = Feeder(warehouse, tmp_path, uptime.poller_sessions)
     assert feeder.add([record(1, None, at(-15)), record(2, None, at(15))]).run().count() == 2
@@ -159,7 +170,7 @@ def test_a_late_price_revises_a_fee_of_the_next_day(warehouse, tmp_path):
     unpriced = feeder.add([record(1, fee_message(at(1), 20))]).run()
     assert rows_of(unpriced) == [(1, 1, at(1), 20, None, None)]
     late = [record(2, price_message(at(-1), 7)), record(3, price_message(at(0), 9), poller=2)]
-    with crash_in(PartitionedTable, "replace_partitions"):
+    with crash_in(PartitionedTable, "replace_partitions", on_call=2):
         feeder.add(late).run()
     assert rows_of(feeder.run()) == [(1, 1, at(1), 20, at(-1), 7)]
 

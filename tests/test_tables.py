@@ -62,6 +62,12 @@ def test_a_table_of_another_format_is_not_written_behind_its_back(spark, warehou
         open_plain()
 
 
+def test_foreign_partitions_are_not_taken_over(spark, warehouse, open_parted, rows):
+    rows((1, 1)).write.partitionBy("part").saveAsTable(f"{warehouse.namespace}.parted")
+    with pytest.raises(ValueError, match="not written as versions"):
+        open_parted()
+
+
 def test_trial_warehouses_never_share_tables(spark, warehouse):
     other = Warehouse.for_trial(spark)
     assert other.namespace != warehouse.namespace and other.folder.path != warehouse.folder.path
@@ -96,6 +102,7 @@ def test_an_interrupted_replacement_is_finished_on_the_next_start(open_plain, ro
         table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert_same_rows(table.read(), [(1, 1)])
     assert_same_rows(open_plain().read(), [(2, 1)])
+    assert [folder.name for folder in open_plain().superseded()] == ["plain"]
 
 
 def test_a_column_is_added_without_touching_files(open_plain, rows):
@@ -175,6 +182,16 @@ def test_only_unused_versions_of_this_run_are_discarded(open_parted, rows):
     assert table.read().count() == 5
 
 
+def test_discarding_receipts_keeps_the_rows_and_the_latest_commit(open_plain, rows):
+    table = open_plain()
+    for number in range(3):
+        table.append_once(rows((number, 0)), f"c{number}")
+    table.discard_superseded(keep_latest=1)
+    open_plain().append_once(rows((2, 0)), "c2")
+    assert table.read().count() == 3
+    assert len(list(local(table.folder).parent.glob("plain.appends/*"))) == 1
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     path = scratch.new_path(spark, "probe")
     named = spark.conf.get(scratch.CHECKPOINT_SETTING, None)

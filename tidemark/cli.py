@@ -22,6 +22,7 @@ from tidemark.queries import named_queries
 from tidemark.session import build_session
 from tidemark.sources.datasets import read_as
 from tidemark.sources.scratch import materialize
+from tidemark.sources.tables import CatalogTable
 from tidemark.sources.topics import open_topic
 from tidemark.sources.warehouse import NAMESPACE, Warehouse
 from tidemark.streaming import alerts, dedup, live_tables, priced_fees, sinks, uptime
@@ -106,19 +107,23 @@ def _repair_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update and backfill the price table from the price archive."""
     warehouse = _warehouse(spark, args)
     archive = read_as(spark, args.archive, "price_archive")
-    apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
+    prices = warehouse.feed_table(PRICE)
+    apply_archive(archive, prices, warehouse)
+    _print_superseded(prices)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the day-partitioned copies of the feed tables."""
     warehouse = _warehouse(spark, args)
     for feed, table in warehouse.set_up().items():
-        compact_by_day(table.read(), feed, warehouse)
+        _print_superseded(compact_by_day(table.read(), feed, warehouse))
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the fee samples before a cut-off into hourly summaries."""
-    FeeRetention(_warehouse(spark, args)).enforce(args.cutoff)
+    retention = FeeRetention(_warehouse(spark, args))
+    retention.enforce(args.cutoff)
+    _print_superseded(retention.samples)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +142,11 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace)
 
 
+def _print_superseded(table: CatalogTable) -> None:
+    for folder in table.superseded():
+        print("no longer used:", folder.path)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

@@ -2,10 +2,11 @@ r"""External tables over comma-delimited text, as exported by Hive-style tools.
 
 The format has no quoting and no escapes: every comma splits, and ``\N`` stands for null. Spark's
 CSV reader would take ``NaN``, ``1.5f`` or digits of other scripts for numbers. The table therefore
-holds the fields as text, and the declared types are applied when it is read.
+holds the fields as text, and the view ``NAME_typed`` beside it applies the declared types.
+Lines of nothing but white space and control characters are skipped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
 from tidemark.sources import scratch
 from tidemark.sources.catalog import quote_name, quote_text
 from tidemark.sources.datasets import load
+from tidemark.sources.files import Folder
 from tidemark.sources.warehouse import Warehouse
 
 EXAMPLE_NAMESPACE = "test_db"
@@ -32,9 +34,12 @@ EXAMPLE_SCHEMA = StructType(
     ]
 )
 
-_NULL_MARKER = r"\N"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# The reader always has a quote character, so it gets one that is not valid in Unicode text.
+_CSV_OPTIONS = {"sep": ",", "quote": "\uffff", "nullValue": r"\N", "maxColumns": "1000000"}
+_SYNTAX = {
+    IntegralType: r"\A[+-]?[0-9]+\z",
+    FractionalType: r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z",
+}
 
 
 class DelimitedTable:
@@ -43,17 +48,22 @@ class DelimitedTable:
     def __init__(self, warehouse: Warehouse, name: str, folder: str, schema: StructType):
         self.spark = warehouse.spark
         self.name, _ = warehouse.address(name)
-        self.schema = schema
+        self.view = f"{self.name}_typed"
         fields = ", ".join(f"{quote_name(field.name)} string" for field in schema)
+        options = ", ".join(f"{key} {quote_text(value)}" for key, value in _CSV_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({fields}) USING csv"
-            f" OPTIONS (sep ',', quote '', escape '', nullValue {quote_text(_NULL_MARKER)})"
-            f" LOCATION {quote_text(folder)}"
+            f" OPTIONS ({options})"
+            f" LOCATION {quote_text(Folder(self.spark, folder).qualified().path)}"
+        )
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {quote_name(self.view)} AS"
+            f" SELECT {', '.join(map(_typed, schema))} FROM {quote_name(self.name)}"
         )
 
     def read(self) -> DataFrame:
         """The rows under the declared schema. An unreadable field is null; its row is kept."""
-        return self.spark.table(quote_name(self.name)).select(*map(_typed, self.schema))
+        return self.spark.table(quote_name(self.view))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -61,13 +71,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.regexp_replace("line_text", r"[\r\n]", "")).write.mode("append").text(folder)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.nullif(F.col(field.name), F.lit(""))
-    if isinstance(field.dataType, IntegralType):
-        text = F.when(text.rlike(_WHOLE_NUMBER), text)
-    elif isinstance(field.dataType, FractionalType):
-        text = F.when(text.rlike(_DECIMAL_NUMBER), text)
-    return text.try_cast(field.dataType).alias(field.name)
+def _typed(field: StructField) -> str:
+    name = quote_name(field.name)
+    pattern = next((p for kind, p in _SYNTAX.items() if isinstance(field.dataType, kind)), "(?s).")
+    readable = f"if({name} RLIKE {quote_text(pattern)}, {name}, NULL)"
+    return f"try_cast({readable} AS {field.dataType.simpleString()}) AS {name}"
 
 
 def external_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,10 @@ class FeedHistory:
         typed = typed_rows(records, [self.feed], keep=["append_time"])
         dated = typed.select(*self.feed.columns, clock.day("append_time").alias("commit_day"))
         rows = materialize(dated, partition_by=["commit_day"])
-        for (day,) in sorted(rows.select("commit_day").distinct().collect()):
-            self.table.replace_partitions(rows.where(F.col("commit_day") == day), f"day-{day}")
+        days = rows.select("commit_day").distinct().orderBy("commit_day")
+        for (day,) in days.select(F.col("commit_day").cast("string")).collect():
+            of_day = rows.where(F.col("commit_day") == F.lit(day).cast("date"))
+            self.table.replace_partitions(of_day, f"day-{day}")
 
     def as_of(self, day: date) -> DataFrame:
         """The table as it stood after the commit of ``day``."""

@@ -1,6 +1,6 @@
 SELECT
     endpoint,
-    epoch_ms(date_trunc('hour', make_timestamp(fetched_ms * 1000))) AS hour_start_ms,
+    fetched_ms - (fetched_ms % 3600000 + 3600000) % 3600000 AS hour_start_ms,
     count(*) AS attempts,
     count(*) FILTER (status = 200) AS succeeded,
     count(*) FILTER (status = 429) AS throttled,

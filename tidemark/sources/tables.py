@@ -79,12 +79,16 @@ class CatalogTable(ABC):
         """
 
     @abstractmethod
+    def superseded(self) -> list[Folder]:
+        """The folders of earlier content, which can be deleted once no reader is left on them."""
+
     def discard_superseded(self, keep_latest: int) -> None:
         """Remove the older versions and receipts that this object wrote and no longer uses.
 
         Their commit names are forgotten with them, so this suits a stream, which only ever repeats
         its latest batch.
         """
+        self.versions.discard(self.superseded(), keep_latest)
 
     def _register(self, folder: Folder, partitioning: str = "") -> Folder:
         """Create the table over ``folder``, or adopt an existing one. Returns where it lies."""
@@ -152,9 +156,12 @@ class Table(CatalogTable):
             self.versions.add(merged.hint("rebalance").write, commit)
         self._point_at(self.versions.folders[-1])
 
+    def superseded(self) -> list[Folder]:
+        return [self._home, *self.versions.folders][:-1]
+
     def discard_superseded(self, keep_latest: int) -> None:
-        self.versions.discard(in_use=[self.folder], keep_latest=keep_latest)
-        self._appends.discard(in_use=[], keep_latest=keep_latest)
+        super().discard_superseded(keep_latest)
+        self._appends.discard(self._appends.folders, keep_latest)
 
     def _require_own_folder(self) -> None:
         if (self.folder / "_spark_metadata").exists():
@@ -183,13 +190,14 @@ class PartitionedTable(CatalogTable):
         # (None where that is not certain), and the newest one that holds the partition.
         self._published: dict[str, Folder | None] = {}
         self._newest: dict[str, Folder] = {}
-        if self.versions.folders:
-            for version in self.versions.folders:
-                self._take_in(version)
-            for (listed,) in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect():
-                version = self._newest.get(listed)
-                self._published[listed] = None if version is self.versions.folders[-1] else version
-            self._publish()
+        for version in self.versions.folders:
+            self._take_in(version)
+        for (listed,) in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect():
+            if not self.versions.folders:
+                raise ValueError(f"{name} has partitions that were not written as versions")
+            version = self._newest.get(listed)
+            self._published[listed] = None if version is self.versions.folders[-1] else version
+        self._publish()
 
     def partition_values(self) -> list[str]:
         return [name.partition("=")[2] for name in self._newest]
@@ -212,8 +220,9 @@ class PartitionedTable(CatalogTable):
         stored = key_filter(changes, self.partition)(self.read())
         self.replace_partitions(combine(stored, self.conform(changes)), commit)
 
-    def discard_superseded(self, keep_latest: int) -> None:
-        self.versions.discard(in_use=set(self._newest.values()), keep_latest=keep_latest)
+    def superseded(self) -> list[Folder]:
+        in_use = set(self._newest.values())
+        return [version for version in self.versions.folders if version not in in_use]
 
     def _write(self, rows: DataFrame, commit: str, clear: Iterable[str]) -> None:
         # Rebalancing packs small partitions into one task and splits a hot one over many.

@@ -6,7 +6,7 @@ can see that its work is done.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrameWriter
 
@@ -50,9 +50,9 @@ class Versions:
         self.folders.append(folder)
         return folder
 
-    def discard(self, *, in_use: Collection[Folder], keep_latest: int) -> None:
-        """Remove the older folders that this object wrote itself and that are no longer in use."""
-        for folder in self.folders[:-keep_latest]:
-            if isinstance(folder, NewFolder) and folder not in in_use:
+    def discard(self, unused: Iterable[Folder], keep_latest: int) -> None:
+        """Remove the ``unused`` folders that this object wrote itself, except the very latest."""
+        for folder in set(unused) & set(self.folders[:-keep_latest]):
+            if isinstance(folder, NewFolder):
                 folder.remove()
                 self.folders.remove(folder)

@@ -1 +1 @@
-"""Structured Streaming jobs. None sets a watermark, so none drops a message for being late."""
+"""Structured Streaming jobs. None of them drops a message because its event time is old."""

@@ -1,11 +1,13 @@
-"""Store a message once, however often and however much later it is sent again."""
+"""Store a message once, however often it is sent."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import FEEDS, Feed, columns_of
+from tidemark.functions import clock
 from tidemark.ingest.messages import routed
 from tidemark.sources.warehouse import Warehouse, append_all_once
 from tidemark.streaming.job import STATE_ON_DISK, StreamJob
@@ -13,29 +15,57 @@ from tidemark.streaming.rehearsal import rehearse
 
 
 def first_copies(
-    records: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
+    records: DataFrame,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed] = FEEDS,
+    forget_after: timedelta | None = None,
 ) -> StreamJob:
     """Append the first copy of each routed message to its feed's table.
 
-    Messages are the same if tag, timestamp and payload text are. ``dropDuplicates`` would send
-    every copy of a message to one task. An aggregate merges copies before the shuffle instead, and
-    a message is new if the earliest and the latest batch that held it are one and the same.
+    Messages are the same if tag, timestamp and payload text are. By default a repeat is recognised
+    for ever, at the price of one state entry per message. ``forget_after`` bounds the state
+    instead, and a repeat that the broker took more than that much later may be stored again.
     """
     tables = warehouse.set_up(feeds)
-    digest = F.unhex(F.sha2(F.coalesce("data", F.lit("")), 256)).alias("payload_digest")
-    messages = routed(records, feeds).select(*columns_of(feeds), digest)
-    new = (
+    digest = F.unhex(F.sha2(F.coalesce("data", F.lit("")), 256))
+    messages = routed(records, feeds).withColumn("payload_digest", digest)
+    identity = [*columns_of(feeds), "payload_digest"]
+    if forget_after is None:
+        new = _never_seen(messages, identity)
+    else:
+        new = _not_seen_within(messages, identity, forget_after)
+
+    def store(batch: DataFrame, commit: str) -> None:
+        append_all_once(tables.route(batch), commit)
+
+    rows = new.select(columns_of(feeds))
+    return StreamJob(rows, store, tables.read, tables.values(), "update", STATE_ON_DISK)
+
+
+def _never_seen(messages: DataFrame, identity: list[str]) -> DataFrame:
+    """The messages whose earliest and latest batch are one and the same.
+
+    ``dropDuplicates`` would send every copy of a message to one task. An aggregate merges the
+    copies before the shuffle.
+    """
+    return (
         messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(messages.columns)
+        .groupBy(identity)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("payload_digest", "is_new")
     )
 
-    def store(batch: DataFrame, commit: str) -> None:
-        append_all_once(tables.route(batch), commit)
 
-    return StreamJob(new, store, tables.read, tables.values(), "update", STATE_ON_DISK)
+def _not_seen_within(messages: DataFrame, identity: list[str], memory: timedelta) -> DataFrame:
+    """The watermark follows the broker's clock, so a message that was merely sent late is kept.
+
+    Records must be read in the order of the log, give or take ``memory``.
+    """
+    return (
+        messages.withColumn("taken", F.timestamp_micros(clock.to_micros("append_time")))
+        .withWatermark("taken", f"{memory // clock.SECOND} seconds")
+        .dropDuplicatesWithinWatermark(identity)
+    )
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

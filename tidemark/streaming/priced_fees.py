@@ -1,6 +1,7 @@
 """Pair each fee message with the price that its poller sent just before."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from pyspark.sql.types import StructType
 from tidemark.feeds import FEES, PRICE
 from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
-from tidemark.ingest.messages import typed_rows
+from tidemark.ingest.messages import routed
 from tidemark.operators.asof import asof_join
 from tidemark.operators.layout import key_filter
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import StreamJob
 from tidemark.streaming.rehearsal import rehearse
 
-PRICE_COLUMNS = "poller_id bigint, event_time timestamp_ntz, usd_price int, segment bigint"
+PRICE_COLUMNS = "poller_id bigint, event_time timestamp_ntz, usd_price int, segment bigint not null"
 PAIR_COLUMNS = """
     record_id bigint, poller_id bigint, event_time timestamp_ntz, fastest_fee int,
     price_time timestamp_ntz, usd_price int, segment bigint not null"""
@@ -25,49 +26,57 @@ PAIR_COLUMNS = """
 def priced_fees(
     records: DataFrame,
     warehouse: Warehouse,
-    tolerance: timedelta = timedelta(minutes=2),
-    segment: timedelta = clock.DAY,
+    tolerance: timedelta = 2 * clock.MINUTE,
+    segment: timedelta = clock.HOUR,
 ) -> StreamJob:
     """Keep one row per fee record with its poller's latest price at most ``tolerance`` earlier.
 
     A price may arrive any time after its fee, which rules out a watermarked stream-stream join.
-    Both sides are kept in tables instead, cut into segments of event time, and a batch redoes the
-    as-of join for the segments that it touches. The busier the topic, the shorter a segment
-    should be.
+    Both sides are kept in tables instead, partitioned into segments of event time, and a batch
+    redoes the as-of join for the segments that it touches. A price near the end of a segment is
+    also filed in the next. The busier the topic, the shorter a segment should be; its length must
+    stay the same for the life of the tables.
     """
-    prices = warehouse.table("poller_prices", StructType.fromDDL(PRICE_COLUMNS))
-    pairs = warehouse.partitioned_table("priced_fees", StructType.fromDDL(PAIR_COLUMNS), "segment")
-
+    prices, pairs = (
+        warehouse.partitioned_table(name, StructType.fromDDL(columns), "segment")
+        for name, columns in [("poller_prices", PRICE_COLUMNS), ("priced_fees", PAIR_COLUMNS)]
+    )
     is_fee = F.col("source") == FEES.tag
     serves_until = F.when(is_fee, F.col("event_time")).otherwise(F.col("event_time") + tolerance)
     segments = F.sequence(clock.period("event_time", segment), clock.period(serves_until, segment))
     messages = (
-        typed_rows(records, [PRICE, FEES], keep=["record_id", "poller_id"])
+        routed(records, [PRICE, FEES])
         .select("record_id", "poller_id", "source", "event_time", "usd_price", "fastest_fee")
-        .where(is_fee | is_usable("usd_price"))
         .withColumn("segment", F.explode(segments))
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        prices.append_once(batch.where(~is_fee), commit)
         touched = key_filter(batch, "segment")
-        earlier_fees = touched(pairs.read()).drop("price_time", "usd_price")
-        fees = earlier_fees.unionByName(batch.where(is_fee).select(earlier_fees.columns))
-        # Resent messages are separate records at one instant, so instants are priced, not records.
-        instant = ["poller_id", "event_time"]
-        quotes = asof_join(
-            fees.select(instant).distinct(),
-            touched(prices.read()),
-            keys=["poller_id"],
-            value="usd_price",
-            quoted_at="price_time",
-            tolerance=tolerance,
-        )
-        pairs.replace_partitions(fees.join(quotes, instant, "left"), commit)
+        new_prices = prices.conform(batch.where(is_usable("usd_price")))
+        prices.replace_partitions(touched(prices.read()).unionByName(new_prices), commit)
+        fees = touched(pairs.read()).unionByName(pairs.conform(batch.where(is_fee)))
+        pairs.replace_partitions(_reprice(fees, touched(prices.read()), tolerance), commit)
 
     return StreamJob(messages, store, lambda: pairs.read().drop("segment"), [prices, pairs])
 
 
+def _reprice(fees: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Resent messages are separate records at one instant, so instants are priced, not records."""
+    instant = ["poller_id", "event_time"]
+    quotes = asof_join(
+        fees.select(instant).distinct(),
+        prices,
+        keys=["poller_id"],
+        value="usd_price",
+        quoted_at="price_time",
+        tolerance=tolerance,
+    )
+    return fees.drop("price_time", "usd_price").join(quotes, instant, "left")
+
+
 def stream_fee_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fee message with the price that its poller sent within the two minutes before."""
-    return rehearse(priced_fees, spark, data_dir)
+    """Each fee message with the price that its poller sent within the two minutes before.
+
+    A batch of stored history spans days and not seconds, so segments are a day long here.
+    """
+    return rehearse(partial(priced_fees, segment=clock.DAY), spark, data_dir)

@@ -1,6 +1,6 @@
 """Sessions of uptime per poller, judged from the records that it sends."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tidemark.streaming.rehearsal import rehearse
 
 SESSION_COLUMNS = """
     poller_id bigint not null, session_start timestamp_ntz not null,
-    session_end timestamp_ntz not null, record_count bigint not null, end_day date not null"""
+    session_end timestamp_ntz not null, record_count bigint not null, end_day int not null"""
 
 
 def poller_sessions(
@@ -34,11 +34,11 @@ def poller_sessions(
             F.max("append_time").alias("session_end"),
             F.count("*").alias("record_count"),
         )
-        first_day = batch.agg(clock.day(F.min("append_time") - max_pause)).first()[0]
+        first_day = batch.agg(clock.period(F.min("append_time") - max_pause, clock.DAY)).first()[0]
         reachable = table.read().where(F.col("end_day") >= first_day).drop("end_day")
         sessions = merge_spans(reachable.unionByName(spans.select(reachable.columns)), max_pause)
-        days = [day for day in table.partition_values() if date.fromisoformat(day) >= first_day]
-        dated = sessions.withColumn("end_day", clock.day("session_end"))
+        days = [day for day in table.partition_values() if int(day) >= first_day]
+        dated = sessions.withColumn("end_day", clock.period("session_end", clock.DAY))
         table.replace_partitions(dated, commit, clear=days)
 
     sightings = records.select("poller_id", "append_time")
