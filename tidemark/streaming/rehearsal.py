@@ -1,8 +1,10 @@
 """Run a streaming job over a stored dataset, in several batches and on tables of its own."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import scratch
 from tidemark.sources.datasets import dataset_path, load
@@ -30,21 +32,33 @@ def rehearse(
     only if it has too few files to form batches, or if the job needs its rows ``in_order``.
     """
     rows = load(spark, data_dir, dataset)
-    warehouse, checkpoint = Warehouse.for_trial(spark), scratch.new_path(spark, "checkpoint")
     files_per_batch = min(len(rows.inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
     if files_per_batch and not in_order:
-        path = dataset_path(data_dir, dataset)
+        path, replay = dataset_path(data_dir, dataset), None
         stream = follow_parquet(spark, path, rows.schema, maxFilesPerTrigger=files_per_batch)
-        job = build(stream, warehouse)
+    else:
+        replay = Replay(rows, time, MIN_BATCHES)
+        stream = replay.stream()
+
+    job = _sized_to_cluster(build(stream, Warehouse.for_trial(spark)))
+    checkpoint = scratch.new_path(spark, "checkpoint")
+    if replay is None:
         job.catch_up(checkpoint)
-        return job.result()
+    else:
+        _play(replay, job.start(checkpoint, interval="0 seconds"))
+    return job.result()
+
 
-    replay = Replay(rows, time, MIN_BATCHES)
-    job = build(replay.stream(), warehouse)
-    query = job.start(checkpoint, interval="0 seconds")
+def _play(replay: Replay, query: StreamingQuery) -> None:
     try:
         while replay.deliver():
             query.processAllAvailable()
     finally:
         query.stop()
-    return job.result()
+
+
+def _sized_to_cluster(job: StreamJob) -> StreamJob:
+    """One state partition per core, unless the session says how many. Spark would take 200."""
+    spark, setting = job.rows.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, str(spark.sparkContext.defaultParallelism))
+    return replace(job, settings={**job.settings, setting: partitions})
