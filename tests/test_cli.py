@@ -5,6 +5,7 @@ import pytest
 from tests.comparison import duck, rows_of
 from tidemark.cli import main
 from tidemark.definitions import definition
+from tidemark.plans.coverage import hourly_coverage
 from tidemark.sources.datasets import dataset_path, load
 
 
@@ -39,6 +40,10 @@ def test_publish_stream_maintain_and_query(spark, tmp_path, awkward_dir, tables)
     kept = count(awkward_dir, "responses_to_tables", recent_and_high)
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(kept,)] and kept > 0
 
+    hours = hourly_coverage(spark, str(tmp_path / "warehouse" / f"{tmp_path.name}.db"))
+    fee_rows = spark.table(f"{tmp_path.name}.mempool_fee").count()
+    assert sum(row.fees_count for row in hours.collect()) == fee_rows
+
 
 def test_land_take_over_and_live_tables(spark, tmp_path, awkward_dir, tables):
     topic = ["--topic", dataset_path(awkward_dir, "topic_records")]
@@ -47,6 +52,7 @@ def test_land_take_over_and_live_tables(spark, tmp_path, awkward_dir, tables):
         ["land", "--data", str(tmp_path / "landed")],
         ["stream", "--take-over", "table_writer", offsets, *tables],
         ["live", "candles", *tables],
+        ["live", "sliding-fees", *tables],
     ]
     for number, command in enumerate(commands):
         assert main([*command, *topic, "--checkpoint", str(tmp_path / f"checkpoint{number}")]) == 0
@@ -56,6 +62,9 @@ def test_land_take_over_and_live_tables(spark, tmp_path, awkward_dir, tables):
     assert fees.count() == count(awkward_dir, "stream_resume", "source = 'fees'")
     candles = spark.table(f"{tmp_path.name}.price_candles")
     assert candles.count() == count(awkward_dir, "stream_price_candles")
+    windows = spark.table(f"{tmp_path.name}.sliding_fees").collect()
+    usable_fees = count(awkward_dir, "fee_rows", "fastest_fee > 0")
+    assert sum(window.samples for window in windows) == 6 * usable_fees
 
 
 def test_a_halted_load_names_its_cause_and_fails(awkward_dir, tables, capsys):

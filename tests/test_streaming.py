@@ -25,7 +25,7 @@ from tidemark.streaming.end_to_end import ingest_responses
 from tidemark.streaming.fanout import fanout, run_fanout
 from tidemark.streaming.job import run_to_end
 from tidemark.streaming.sinks import append_feed
-from tidemark.streaming.takeover import starting_offsets
+from tidemark.streaming.takeover import take_over
 
 JOBS = {
     "stream_fanout": fanout,
@@ -141,8 +141,7 @@ def test_group_offsets_count_only_at_the_first_start(spark, warehouse, tmp_path)
         rows = [record(n, price_message(at(0), n), partition=n % 2) for n in offsets]
         write_file(tmp_path / "topic" / f"{offsets.start}.parquet", "topic_records", rows)
         committed = frame(spark, "group_offsets", [("g", 0, group_offset), ("g", 1, None)])
-        start = starting_offsets(topic.read(), committed, "g", checkpoint)
-        job = fanout(topic.stream(start), warehouse)
+        job = fanout(take_over(topic, committed, "g", checkpoint), warehouse)
         job.catch_up(checkpoint)
         return sorted(row.usd_price for row in job.result().collect())
 

@@ -29,7 +29,7 @@ from tidemark.streaming import alerts, dedup, live_tables, priced_fees, sinks, u
 from tidemark.streaming.end_to_end import ingest_responses
 from tidemark.streaming.fanout import fanout
 from tidemark.streaming.job import CHECKPOINT_INTERVAL, run_to_end
-from tidemark.streaming.takeover import starting_offsets
+from tidemark.streaming.takeover import take_over
 
 LIVE_JOBS = {
     "alerts": alerts.fee_alerts,
@@ -40,6 +40,7 @@ LIVE_JOBS = {
     "latest": live_tables.latest_values,
     "priced-fees": priced_fees.priced_fees,
     "sessions": uptime.poller_sessions,
+    "sliding-fees": live_tables.sliding_fees_of_topic,
 }
 
 
@@ -56,13 +57,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the feed tables and the quarantine."""
-    topic, start = open_topic(spark, args.topic), None
+    topic = open_topic(spark, args.topic)
     if args.take_over:
         group, path = args.take_over
-        offsets = read_as(spark, path, "group_offsets")
-        start = starting_offsets(topic.read(), offsets, group, args.checkpoint)
-    options = {"missing": args.missing, "on_bad": args.on_bad}
-    job = fanout(topic.stream(start), _warehouse(spark, args), **options)
+        records = take_over(topic, read_as(spark, path, "group_offsets"), group, args.checkpoint)
+    else:
+        records = topic.stream()
+    job = fanout(records, _warehouse(spark, args), missing=args.missing, on_bad=args.on_bad)
     run_to_end(job.start(args.checkpoint, args.interval))
 
 
@@ -177,7 +178,7 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "folder that holds this stream's progress"},
     "--responses": {"required": True, "help": "Parquet path of the landed HTTP responses"},
     "--archive": {"required": True, "help": "Parquet path of the price archive"},
-    "--data": {"required": True, "help": "folder of datasets named NAME.parquet"},
+    "--data": {"required": True, "help": "folder of NAME.parquet datasets, or NAMESPACE.db"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "UTC time, ISO 8601"},
     "--follow": {
         "dest": "interval",

@@ -7,6 +7,7 @@ from tidemark.feeds import PRICE, Feed, Field
 from tidemark.ingest.messages import routed
 from tidemark.sources.catalog import quote_name, quote_text
 from tidemark.sources.datasets import SCHEMAS, load_topic
+from tidemark.sources.files import Folder
 from tidemark.sources.warehouse import Warehouse
 
 RAW_NAMESPACE = "bitcoin"
@@ -19,9 +20,13 @@ def raw_prices(records: DataFrame) -> DataFrame:
 
 
 def load_raw_prices(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create the table by SQL statement if it is absent, insert the prices and read it by name."""
+    """Create the table by SQL statement if it is absent, insert the prices and read it by name.
+
+    Opening the warehouse has already run ``CREATE SCHEMA ... LOCATION`` for the table's schema.
+    """
     name, location = warehouse.address(EXACT_PRICE.table)
     table = quote_name(name)
+    Folder(warehouse.spark, location).create()
     warehouse.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['price_archive']})"
         f" USING parquet LOCATION {quote_text(location)}"

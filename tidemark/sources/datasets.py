@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.feeds import BLOCKTIP, FEES, PRICE, Feed
 from tidemark.operators.layout import use_all_cores
+from tidemark.sources.files import Folder
+from tidemark.sources.versions import newest_folder
 
 SAMPLE_DATASETS = {PRICE: "price_samples", BLOCKTIP: "tip_samples", FEES: "fee_samples"}
 
@@ -44,13 +46,22 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a dataset lies. In a warehouse's ``NAMESPACE.db`` folder, samples are feed tables."""
+    folder = Folder(spark, data_dir)
+    tables = {dataset: feed.table for feed, dataset in SAMPLE_DATASETS.items()}
+    if name in tables and folder.name.endswith(".db"):
+        return newest_folder(folder / tables[name]).path
+    return dataset_path(data_dir, name)
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, under the schema of the dataset ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(str(path))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, dataset_path(data_dir, name), name)
+    return read_as(spark, locate(spark, data_dir, name), name)
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -10,7 +10,7 @@ from tidemark.functions import clock
 from tidemark.operators.layout import use_all_cores
 from tidemark.sources import scratch
 from tidemark.sources.files import Folder
-from tidemark.sources.topics import follow_parquet
+from tidemark.sources.topics import follow_parquet, from_offsets
 
 MAX_ROWS_PER_PART = 2_000_000_000
 
@@ -42,7 +42,7 @@ class Replay:
         spark = rows.sparkSession
         root = Folder(spark, scratch.new_path(spark, "replay"))
         self._waiting, self._delivered = root / "waiting", root / "delivered"
-        self._schema = rows.schema
+        self._rows = rows
 
         parts = max(min_parts, ceil(rows.count() / MAX_ROWS_PER_PART))
         part = _part_number(time, time_cuts(rows, time, parts))
@@ -52,9 +52,14 @@ class Replay:
         self._parts = iter(self._waiting.names())
         self._delivered.create()
 
-    def stream(self) -> DataFrame:
-        """The delivered rows. Whatever has been delivered since the last batch forms the next."""
-        return follow_parquet(self._delivered.spark, self._delivered.path, self._schema)
+    def read(self) -> DataFrame:
+        """All rows, delivered or not."""
+        return self._rows
+
+    def stream(self, start: DataFrame | None = None) -> DataFrame:
+        """The delivered rows, for a topic from the offsets in ``start``. A delivery is a batch."""
+        rows = follow_parquet(self._delivered.spark, self._delivered.path, self._rows.schema)
+        return rows if start is None else from_offsets(rows, start)
 
     def deliver(self) -> bool:
         """Deliver the next part. Returns whether there was one."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from tidemark.operators.layout import key_filter
 from tidemark.sources.catalog import describe_table, quote_name, quote_text
 from tidemark.sources.files import Folder
-from tidemark.sources.versions import Versions
+from tidemark.sources.versions import Versions, newest_folder
 
 # The catalog drops NOT NULL from Parquet tables, so a table property records required columns.
 REQUIRED_PROPERTY = "required.columns"
@@ -34,7 +34,7 @@ class CatalogTable(ABC):
         self.name = name
         self.schema = schema
         self._home = Folder(spark, location)
-        self.versions = _versions_of(spark, self._home.path)
+        self.versions = Versions.of_table(self._home)
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.name))
@@ -257,7 +257,7 @@ class PartitionedTable(CatalogTable):
 
 def register_from_files(spark: SparkSession, name: str, location: str) -> None:
     """Register a table that the catalog lacks, with the columns of its newest files, if any."""
-    newest = [Folder(spark, location), *_versions_of(spark, location).folders][-1]
+    newest = newest_folder(Folder(spark, location))
     entries = newest.names()
     if entries and not spark.catalog.tableExists(quote_name(name)):
         schema = spark.read.parquet(newest.path).schema
@@ -268,9 +268,5 @@ def register_from_files(spark: SparkSession, name: str, location: str) -> None:
             Table(spark, name, location, schema)
 
 
-def _versions_of(spark: SparkSession, location: str) -> Versions:
-    return Versions(Folder(spark, f"{location}.versions"))
-
-
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)

@@ -28,6 +28,11 @@ class Versions:
         present = (parent / name for name in parent.names())
         self.folders = [folder for folder in present if (folder / "_SUCCESS").exists()]
 
+    @classmethod
+    def of_table(cls, home: Folder) -> "Versions":
+        """The versions that have succeeded a table's home folder. They lie beside it."""
+        return cls(Folder(home.spark, f"{home.path}.versions"))
+
     @property
     def latest_number(self) -> int:
         return int(self.folders[-1].name.split(".")[0]) if self.folders else 0
@@ -56,3 +61,8 @@ class Versions:
             if isinstance(folder, NewFolder):
                 folder.remove()
                 self.folders.remove(folder)
+
+
+def newest_folder(home: Folder) -> Folder:
+    """A table's latest version, or its home folder if it has never been replaced."""
+    return [home, *Versions.of_table(home).folders][-1]

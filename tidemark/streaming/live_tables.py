@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.feeds import BLOCKTIP, PRICE
+from tidemark.feeds import BLOCKTIP, FEES, PRICE
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import (
@@ -70,6 +70,11 @@ def sliding_fees(
     return _serve_windows(windows, warehouse, "sliding_fees")
 
 
+def sliding_fees_of_topic(records: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """:func:`sliding_fees` straight from the topic, where table maintenance cannot disturb it."""
+    return sliding_fees(typed_rows(records, [FEES]), warehouse)
+
+
 def block_sightings(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Per height: its first and last sighting, and whether several hashes compete for it."""
     blocks = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import scratch
-from tidemark.sources.datasets import dataset_path, load
+from tidemark.sources.datasets import load, locate
 from tidemark.sources.replay import Replay
 from tidemark.sources.topics import follow_parquet
 from tidemark.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def rehearse(
     rows = load(spark, data_dir, dataset)
     files_per_batch = min(len(rows.inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
     if files_per_batch and not in_order:
-        path, replay = dataset_path(data_dir, dataset), None
+        path, replay = locate(spark, data_dir, dataset), None
         stream = follow_parquet(spark, path, rows.schema, maxFilesPerTrigger=files_per_batch)
     else:
         replay = Replay(rows, time, MIN_BATCHES)

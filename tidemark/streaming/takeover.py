@@ -8,7 +8,7 @@ from tidemark.sources import scratch
 from tidemark.sources.datasets import load
 from tidemark.sources.files import Folder
 from tidemark.sources.replay import Replay
-from tidemark.sources.topics import from_offsets
+from tidemark.sources.topics import Topic
 from tidemark.sources.versions import Versions
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.fanout import fanout
@@ -16,25 +16,28 @@ from tidemark.streaming.fanout import fanout
 LOG_POSITION = (StructField("partition_id", LongType()), StructField("log_offset", LongType()))
 
 
-def starting_offsets(
-    records: DataFrame, group_offsets: DataFrame, group: str, checkpoint: str
+def take_over(
+    topic: Topic | Replay, group_offsets: DataFrame, group: str, checkpoint: str
 ) -> DataFrame:
-    """The ``next_offset`` at which each partition is taken over: the group's, or else its end.
+    """Stream each partition from the group's offset, or from its end if the group has none.
 
-    They are decided at the first start and kept in the checkpoint folder. A restart gets the same
-    offsets back, whatever the group or the topic has done since.
+    The offsets are decided at the first start and kept in the checkpoint folder. A restart uses the
+    same ones, whatever the group or the topic has done since, and skips what it has processed.
     """
-    spark = records.sparkSession
+    spark = group_offsets.sparkSession
     pinned = Versions(Folder(spark, checkpoint) / "starting_offsets")
     if not pinned.folders:
-        ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("end_offset"))
-        committed = group_offsets.where(F.col("group_name") == group).distinct()
-        start = ends.join(committed, "partition_id", "full").select(
-            "partition_id", F.coalesce("next_offset", "end_offset", F.lit(0)).alias("next_offset")
-        )
-        pinned.add(start.write, "takeover")
+        pinned.add(_starting_offsets(topic.read(), group_offsets, group).write, "takeover")
     reader = spark.read.schema("partition_id bigint, next_offset bigint")
-    return reader.parquet(pinned.folders[0].path)
+    return topic.stream(reader.parquet(pinned.folders[0].path))
+
+
+def _starting_offsets(records: DataFrame, group_offsets: DataFrame, group: str) -> DataFrame:
+    ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("end_offset"))
+    committed = group_offsets.where(F.col("group_name") == group)
+    return ends.join(committed, "partition_id", "full").select(
+        "partition_id", F.coalesce("next_offset", "end_offset", F.lit(0)).alias("next_offset")
+    )
 
 
 def stream_resume(spark: SparkSession, data_dir: str, *, group: str = "table_writer") -> DataFrame:
@@ -42,13 +45,16 @@ def stream_resume(spark: SparkSession, data_dir: str, *, group: str = "table_wri
 
     The first restart reads the rest. The second finds nothing new and must add nothing.
     """
-    records = load(spark, data_dir, "topic_records")
-    checkpoint = scratch.new_path(spark, "checkpoint")
-    start = starting_offsets(records, load(spark, data_dir, "group_offsets"), group, checkpoint)
-    replay = Replay(records, "append_time", min_parts=2)
-    due = from_offsets(replay.stream(), start)
-    job = fanout(due, Warehouse.for_trial(spark), lineage=LOG_POSITION)
-    while replay.deliver():
+    topic = Replay(load(spark, data_dir, "topic_records"), "append_time", min_parts=2)
+    group_offsets = load(spark, data_dir, "group_offsets")
+    warehouse, checkpoint = Warehouse.for_trial(spark), scratch.new_path(spark, "checkpoint")
+
+    def run() -> DataFrame:
+        records = take_over(topic, group_offsets, group, checkpoint)
+        job = fanout(records, warehouse, lineage=LOG_POSITION)
         job.catch_up(checkpoint)
-    job.catch_up(checkpoint)
-    return job.result()
+        return job.result()
+
+    while topic.deliver():
+        run()
+    return run()
