@@ -40,7 +40,7 @@ def test_a_report_becomes_one_long_row_per_subject_and_measure(spark):
     assert_same_rows(suite.as_long_rows("r", report), expected)
 
 
-def test_the_suite_answers_all_22_questions_once(spark, sample_dir):
+def test_the_suite_answers_all_questions_once(spark, sample_dir):
     rows = rows_of(suite.decision_support_suite(spark, sample_dir))
-    assert len({report for report, _, _, value in rows if value}) == 22
+    assert len({report for report, _, _, value in rows if value}) == 28
     assert len({row[:3] for row in rows}) == len(rows)

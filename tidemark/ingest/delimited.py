@@ -24,6 +24,7 @@ from tidemark.sources.datasets import load
 from tidemark.sources.files import Folder
 from tidemark.sources.warehouse import Warehouse
 
+# The example table, with which a new catalog is tried out.
 EXAMPLE_NAMESPACE = "test_db"
 EXAMPLE_TABLE = "example_table"
 EXAMPLE_SCHEMA = StructType(

@@ -10,6 +10,7 @@ from tidemark.sources.datasets import SCHEMAS, load_topic
 from tidemark.sources.files import Folder
 from tidemark.sources.warehouse import Warehouse
 
+# The alternative table has the name of the price table, in a schema of its own.
 RAW_NAMESPACE = "bitcoin"
 EXACT_PRICE = Feed(PRICE.tag, PRICE.table, (Field("bitcoin_usd", "bitcoin.usd", DoubleType()),))
 

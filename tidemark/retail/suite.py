@@ -1,4 +1,4 @@
-"""A decision-support benchmark: 22 business questions in the manner of TPC-H.
+"""A decision-support benchmark: 22 questions in the manner of TPC-H and six in that of TPC-DS.
 
 The questions are SQL files in ``reports``, adapted to the columns that the sample warehouse has.
 It lacks a table of supplier offers, so ``offers`` is derived from the order lines. Timings from
@@ -58,6 +58,6 @@ def as_long_rows(name: str, result: DataFrame) -> DataFrame:
 
 
 def decision_support_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all 22 benchmark questions on the sample warehouse, as one long table."""
+    """The answers to all benchmark questions on the sample warehouse, as one long table."""
     results = run_reports(spark, {name: load(spark, data_dir, name) for name in TABLES})
     return stack(as_long_rows(name, result) for name, result in results.items())

@@ -17,6 +17,7 @@ from tidemark.operators.layout import stack, use_all_cores
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.files import Folder
 
+# The topic to which all pollers publish.
 TOPIC_NAME = "mempool"
 
 # Records that the publishing job wrote also name the polling cycle that they came from.

@@ -14,6 +14,7 @@ from tidemark.sources.catalog import ensure_namespace, is_private_catalog, quote
 from tidemark.sources.files import Folder
 from tidemark.sources.tables import PartitionedTable, Table, register_from_files
 
+# The namespace in which readers expect the feed tables.
 NAMESPACE = "mempool"
 
 

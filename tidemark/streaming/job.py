@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.session import cached, temporary_settings
 from tidemark.sources.tables import CatalogTable
 
+# How often a continuous job stores a batch and records its progress.
 CHECKPOINT_INTERVAL = "10 seconds"
 
 # Superseded table versions stay this long, an hour of batches, for readers that still scan them.
