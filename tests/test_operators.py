@@ -94,7 +94,8 @@ def test_sliding_windows_of_several_widths(spark, ahead, own_time, fold, reduce)
         return reduce(inside) if inside else None
 
     actual = sliding(samples, windows, ahead=ahead, include_own_time=own_time)
-    assert_same_rows(actual, [(t, v, *(expected(t, width) for width in widths)) for t, v in rows])
+    copies = Counter(rows).items()
+    assert_same_rows(actual, [(t, v, n, *(expected(t, w) for w in widths)) for (t, v), n in copies])
 
 
 def test_sliding_refuses_fractions_of_a_minute(spark):

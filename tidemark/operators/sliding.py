@@ -1,8 +1,14 @@
 """Aggregates over a time window that slides with every sample, in linear time.
 
 Spark re-aggregates a ``rangeBetween`` frame for each row, which is quadratic in a burst of
-samples. Here a window is put together from three running aggregates instead: the end of the minute
-in which it starts, the whole minutes after that, and the start of the minute in which it ends.
+samples. Here a window is put together from three running aggregates instead::
+
+    window of the sample at 12:05:20, five minutes wide
+
+    12:00:20 ... 12:01:00 | 12:01 | 12:02 | 12:03 | 12:04 | 12:05:00 ... 12:05:20
+    rest of first minute    whole minutes in between        start of its own minute
+
+A task holds one minute of distinct samples, or one window's width of minute totals.
 """
 
 from collections.abc import Mapping
@@ -13,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
+from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import Fold
 from tidemark.operators.layout import stack
 
@@ -27,46 +34,51 @@ def sliding(
     ahead: bool = False,
     include_own_time: bool = True,
 ) -> DataFrame:
-    """Add a column for each ``(fold, width)`` in ``windows``.
+    """The distinct samples, with their ``copies`` and a column for each ``(fold, width)``.
 
     A window reaches from the row's time back by its width, or forward if ``ahead`` is set. The
     far end is always included. Widths are whole minutes.
-
-    A task holds one minute of samples. Pass them through ``count_copies`` first, so that a minute
-    has at most one row per instant and value.
     """
     if any(width < clock.MINUTE or width % clock.MINUTE for _, width in windows.values()):
         raise ValueError("window widths must be whole, positive numbers of minutes")
     folds = {name: fold for name, (fold, _) in windows.items()}
     minutes = {name: width // clock.MINUTE for name, (_, width) in windows.items()}
-    reach = {name: count * _MICROS_PER_MINUTE for name, count in minutes.items()}
-
     position = -clock.to_micros(time) if ahead else clock.to_micros(time)
-    points = samples.withColumns({"_position": position, **{n: f.value for n, f in folds.items()}})
     minute = floor_div("_position", _MICROS_PER_MINUTE)
-    past = points.select("_position", *folds)
+
+    values = {"_position": position}
+    for name, fold in folds.items():
+        values[name] = fold.value if fold.ignores_repeats else fold.value * F.col("copies")
+    points = past = count_copies(samples, *samples.columns).withColumns(values)
     if all(fold.ignores_repeats for fold in folds.values()):
         # Seen from a later minute, only the last occurrence of each value matters.
-        past = past.groupBy(minute, *folds).agg(F.max("_position").alias("_position"))
-    by_minute = past.groupBy(minute.alias("_position")).agg(
-        *(fold.aggregate(name).alias(name) for name, fold in folds.items())
-    )
+        last = F.max("_position").alias("_position")
+        past = samples.withColumns(values).groupBy(minute, *folds).agg(last)
 
+    reach = {name: count * _MICROS_PER_MINUTE for name, count in minutes.items()}
     result = _window_ends(
         points, past, folds, reach, _MICROS_PER_MINUTE, near_end=include_own_time, far_end=True
     )
-    # The minutes in between are the same problem one level up, in chunks as wide as the window.
     for count in sorted(set(minutes.values())):
         alike = {name: fold for name, fold in folds.items() if minutes[name] == count}
-        widths = dict.fromkeys(alike, count)
-        between = _window_ends(
-            by_minute, by_minute, alike, widths, count, near_end=False, far_end=False
-        ).select(F.col("_position").alias("_chunk"), F.struct(*alike).alias("_between"))
-        combined = {
-            name: fold.combine(F.col(name), F.col("_between")[name]) for name, fold in alike.items()
-        }
-        result = result.join(between, "_chunk", "left").withColumns(combined).drop("_between")
-    return result.select(*samples.columns, *folds)
+        result = _add_minutes_between(result, past, alike, count)
+    return result.select(*samples.columns, "copies", *folds)
+
+
+def _add_minutes_between(
+    rows: DataFrame, past: DataFrame, folds: Mapping[str, Fold], width: int
+) -> DataFrame:
+    """The whole minutes are the same problem one level up, in chunks as wide as the window."""
+    totals = past.groupBy(floor_div("_position", _MICROS_PER_MINUTE).alias("_position")).agg(
+        *(fold.aggregate(name).alias(name) for name, fold in folds.items())
+    )
+    reach = dict.fromkeys(folds, width)
+    between = _window_ends(totals, totals, folds, reach, width, near_end=False, far_end=False)
+    by_minute = between.select(F.col("_position").alias("_chunk"), F.struct(*folds).alias("_inner"))
+    combined = {
+        name: fold.combine(F.col(name), F.col("_inner")[name]) for name, fold in folds.items()
+    }
+    return rows.join(by_minute, "_chunk", "left").withColumns(combined).drop("_inner")
 
 
 def _window_ends(

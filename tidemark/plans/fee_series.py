@@ -25,7 +25,7 @@ def rank_within_day(fees: DataFrame) -> DataFrame:
     """
     level = ["event_day", "fastest_fee"]
     groups = _distinct_samples(fees).withColumn("event_day", clock.day("event_time"))
-    counts = daily_fee_counts(fees.where(is_usable("fastest_fee")))
+    counts = daily_fee_counts(_samples(fees))
     highest_first = Window.partitionBy("event_day").orderBy(F.desc("fastest_fee"))
     size, higher = F.col("group_size"), F.col("higher")
     levels = rank_values(counts, ["event_day"], "fastest_fee").select(
@@ -64,8 +64,7 @@ def highest_fees(fees: DataFrame, skip: int = 20, count: int = 100) -> DataFrame
     The first ``n`` samples lie in the first ``n`` combinations of fee and hour, which are cheap to
     find. Only the samples of those are made distinct, and only the page itself is numbered.
     """
-    usable = fees.where(is_usable("fastest_fee"))
-    in_hours = usable.withColumn("hour", clock.period("event_time", clock.HOUR))
+    in_hours = _samples(fees).withColumn("hour", clock.period("event_time", clock.HOUR))
     cell = ["fastest_fee", "hour"]
     leading = in_hours.select(cell).distinct().orderBy(F.desc("fastest_fee"), "hour")
     candidates = in_hours.join(leading.limit(skip + count), cell, "left_semi")
@@ -86,9 +85,8 @@ def highest_fees(fees: DataFrame, skip: int = 20, count: int = 100) -> DataFrame
 
 def trailing_means(fees: DataFrame, width: timedelta = clock.HOUR) -> DataFrame:
     """Every sample with the count and mean of the samples from ``width`` ago up to its own time."""
-    fee_sum = total(F.col("copies") * F.col("fastest_fee"))
-    windows = {"trailing_count": (total("copies"), width), "sum": (fee_sum, width)}
-    means = sliding(_distinct_samples(fees), windows).withColumn(
+    windows = {"trailing_count": (total(F.lit(1)), width), "sum": (total("fastest_fee"), width)}
+    means = sliding(_samples(fees), windows).withColumn(
         "trailing_avg_fee", F.col("sum") / F.col("trailing_count")
     )
     return expand_copies(means.drop("sum"))
@@ -106,7 +104,7 @@ def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24))
     ]
     saving, copies = F.col("saving"), F.col("copies")
     return (
-        sliding(_distinct_samples(fees), best, ahead=True)
+        sliding(_samples(fees), best, ahead=True)
         .select(F.hour("event_time").alias("hour_of_day"), "copies", F.inline(F.array(*waits)))
         .groupBy("wait_hours", "hour_of_day")
         .agg(
@@ -118,8 +116,12 @@ def savings_by_waiting(fees: DataFrame, wait_hours: Sequence[int] = (1, 6, 24))
     )
 
 
+def _samples(fees: DataFrame) -> DataFrame:
+    return fees.where(is_usable("fastest_fee")).select("event_time", "fastest_fee")
+
+
 def _distinct_samples(fees: DataFrame) -> DataFrame:
-    return count_copies(fees.where(is_usable("fastest_fee")), "event_time", "fastest_fee")
+    return count_copies(_samples(fees), "event_time", "fastest_fee")
 
 
 def _tile(row_no: Column, rows: Column, tiles: int) -> Column:

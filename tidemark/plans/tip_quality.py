@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.functions.samples import is_block_hash, is_usable
 from tidemark.operators.components import connected_components
-from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import highest
 from tidemark.operators.layout import attach
 from tidemark.operators.sliding import sliding
@@ -63,7 +62,7 @@ def conflict_clusters(tips: DataFrame) -> DataFrame:
 
 def regressions(tips: DataFrame, memory: timedelta = clock.HOUR) -> DataFrame:
     """Samples whose height lies below one that was reported at most ``memory`` earlier."""
-    samples = count_copies(tips.where(is_usable("block_height")), "event_time", "block_height")
+    samples = tips.where(is_usable("block_height")).select("event_time", "block_height")
     windows = {"recent_top": (highest("block_height"), memory)}
     depth = F.col("recent_top") - F.col("block_height")
     return (
