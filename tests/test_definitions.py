@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -46,5 +47,7 @@ def test_query_gives_the_defined_result(checks, name):
     checks[name].result()
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert query.__doc__ and f"| `{name}` |" in readme

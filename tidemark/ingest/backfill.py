@@ -45,17 +45,17 @@ def quarantine(records: DataFrame, warehouse: Warehouse) -> Table:
 
 
 def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the price table; the result lists each appended row with its record."""
+    """Load past prices in one batch, and list each appended row with the record behind it."""
     return backfill(load_topic(spark, data_dir), PRICE, Warehouse.for_trial(spark))
 
 
 def blocktip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the chain tip table; the result lists each appended row with its record."""
+    """Load past chain tips in one batch, and list each appended row with the record behind it."""
     return backfill(load_topic(spark, data_dir), BLOCKTIP, Warehouse.for_trial(spark))
 
 
 def fee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the fee table; the result lists each appended row with its record."""
+    """Load past fees in one batch, and list each appended row with the record behind it."""
     return backfill(load_topic(spark, data_dir), FEES, Warehouse.for_trial(spark))
 
 
@@ -71,10 +71,10 @@ def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_missing_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of all feeds with nulls for missing values, where zeros would distort means."""
+    """Typed rows in which an unreadable value is null, so that it cannot pass for a real 0."""
     return typed_rows(load_topic(spark, data_dir), keep=["record_id"], missing="null")
 
 
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that cannot be stored and read the quarantine table back."""
+    """Set aside what cannot be stored, so that it can be inspected and sent again."""
     return quarantine(load_topic(spark, data_dir), Warehouse.for_trial(spark)).read()

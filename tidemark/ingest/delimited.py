@@ -80,7 +80,7 @@ def _typed(field: StructField) -> str:
 
 
 def external_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land raw lines as text files, register them as an external table and read it by name."""
+    """Query exported text lines through the catalog, without converting or owning the files."""
     folder = scratch.new_path(spark, "delimited")
     write_lines(load(spark, data_dir, "delimited_lines"), folder)
     warehouse = Warehouse.for_trial(spark, EXAMPLE_NAMESPACE)

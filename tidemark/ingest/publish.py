@@ -98,7 +98,7 @@ def _settling_attempt() -> Column:
 
 
 def responses_admit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the retries of each request ended in a usable body."""
+    """How each HTTP request ended once its retries were over, and the body that it yielded."""
     return judge_requests(load(spark, data_dir, "poll_responses"))
 
 

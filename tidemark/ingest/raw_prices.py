@@ -37,5 +37,5 @@ def load_raw_prices(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def price_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the alternative price table, in a schema of its own, from the topic."""
+    """Keep prices to the cent, which the main table cannot, in a schema of their own."""
     return load_raw_prices(load_topic(spark, data_dir), Warehouse.for_trial(spark, RAW_NAMESPACE))

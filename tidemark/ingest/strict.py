@@ -113,7 +113,7 @@ def _report(messages: DataFrame, halts: DataFrame) -> DataFrame:
 
 
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the topic in fail-fast mode and report, per partition, how far the load came and why."""
+    """Load each partition up to its first bad message, and show what is blocking the rest."""
     try:
         return load_strictly(load_topic(spark, data_dir), Warehouse.for_trial(spark))
     except BadMessageError as halt:

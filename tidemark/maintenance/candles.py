@@ -66,7 +66,7 @@ def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def hourly_candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build candles from the stored prices, then merge in the topic's prices in two increments."""
+    """Build candles from the stored prices, then absorb the topic's prices in two increments."""
     candles = CandleTable(Warehouse.for_trial(spark))
     candles.rebuild(load(spark, data_dir, "price_samples"))
     (halfway,) = time_cuts(load(spark, data_dir, "topic_records"), "append_time", parts=2)

@@ -44,7 +44,7 @@ def daily_contents(rows: DataFrame) -> DataFrame:
 
 
 def rewrite_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact all feed tables by day and describe each day of the copies."""
+    """Give each feed a copy in which one day can be read alone, and describe its days."""
     warehouse = Warehouse.for_trial(spark)
     samples = load_samples(spark, data_dir)
 

@@ -75,7 +75,7 @@ def read_as_of_batch(
 def schema_add_column(
     spark: SparkSession, data_dir: str, *, added_at: datetime = datetime(2024, 3, 14)
 ) -> DataFrame:
-    """Add the euro price to the price table partway through a load; earlier rows read as null."""
+    """Start storing the euro price partway through a load, without rewriting earlier files."""
     records = load_topic(spark, data_dir)
     is_earlier = F.col("append_time") < clock.moment(added_at)
     table = Warehouse.for_trial(spark).feed_table(PRICE)

@@ -83,7 +83,7 @@ def _is_usable_archive_row() -> Column:
 
 
 def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic into copies of the stored tables, twice, and flag the rows it inserted."""
+    """Fill the holes in copies of the stored tables from the topic; a second pass finds none."""
     tables = Warehouse.for_trial(spark).set_up()
     tables.append(load_samples(spark, data_dir))
     rows = materialize(typed_rows(load_topic(spark, data_dir)))
@@ -95,7 +95,7 @@ def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a copy of the price table from the archive and show what happened to each row."""
+    """Correct a copy of the price table by the archive, and show what happened to each row."""
     warehouse = Warehouse.for_trial(spark)
     archive = load(spark, data_dir, "price_archive")
     prices = warehouse.feed_table(PRICE)

@@ -85,7 +85,7 @@ def _by_hour(figures: DataFrame) -> DataFrame:
 def retention_downsample(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2024, 3, 9)
 ) -> DataFrame:
-    """Enforce retention on a copy of the fee table and return summaries and remaining samples."""
+    """Shrink a copy of the fee table to its recent samples, keeping hourly figures for the rest."""
     retention = FeeRetention(Warehouse.for_trial(spark))
     retention.samples.append(load(spark, data_dir, "fee_samples"))
     retention.enforce(cutoff)

@@ -130,5 +130,5 @@ def _offsets(means: np.ndarray) -> list[Column]:
 
 
 def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour's features, how unusual they are together, and which one is most to blame."""
+    """The hours worth a closer look, each with the feature that is most to blame."""
     return score_hours(*load_samples(spark, data_dir).values(), Warehouse.for_trial(spark))

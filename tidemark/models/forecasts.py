@@ -166,5 +166,5 @@ def price_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fee_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send now or wait: the learnt probability of a lower fee in an hour, on the newest slots."""
+    """For the newest slots: the learnt odds that waiting an hour saves a tenth or more."""
     return predict_fee_drops(load(spark, data_dir, "fee_samples"), scratch.new_path(spark, "model"))

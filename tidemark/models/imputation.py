@@ -39,6 +39,6 @@ def impute_economy_fee(fees: DataFrame, model_path: str) -> DataFrame:
 
 
 def economy_fee_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The economy fee as learnt from the other tiers, for missing and for held-out rows."""
+    """Stand-ins for lost economy fees, with held-out rows that show how good they are."""
     fees = load(spark, data_dir, "fee_samples")
     return impute_economy_fee(fees, scratch.new_path(spark, "model"))

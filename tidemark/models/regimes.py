@@ -65,5 +65,5 @@ def _cluster(curves: DataFrame, clusters: int) -> DataFrame:
 
 
 def fee_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sampled fee curve in one of four learnt regimes."""
+    """Sort all fee curves into four states of the market, from calm to jammed."""
     return assign_regimes(load(spark, data_dir, "fee_samples"), Warehouse.for_trial(spark))

@@ -168,12 +168,12 @@ def _count_and_mean(value: str, start: str, end: str, count_as: str, mean_as: st
 
 
 def blocks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct blocks seen in each hour in which the tip changed."""
+    """For hours with a change of tip: how many blocks polling caught, and how many it missed."""
     return hourly_heights(load(spark, data_dir, "tip_samples")).where(F.col("heights") >= 2)
 
 
 def block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per block with the time since the block before it."""
+    """How long each block took to follow its predecessor, as far as polling can tell."""
     return intervals_between_blocks(load(spark, data_dir, "tip_samples"))
 
 
@@ -183,12 +183,12 @@ def difficulty_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fees_near_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fees in the ten minutes before and after each new block."""
+    """Whether a new block relieves fees: their level just before it against just after."""
     tips = load(spark, data_dir, "tip_samples")
     return fees_around_blocks(tips, load(spark, data_dir, "fee_samples"))
 
 
 def block_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table of blocks with their agreed hash, price and fees, and read it back."""
+    """Rebuild the per-block table, which lets reports join blocks without the raw samples."""
     facts = facts_per_block(*load_samples(spark, data_dir).values())
     return Warehouse.for_trial(spark).save("block_facts", facts).read()

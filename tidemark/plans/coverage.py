@@ -135,37 +135,37 @@ def _tagged(samples: Samples, *columns: str) -> DataFrame:
 
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour that any feed saw, with the feeds that are missing from it."""
+    """Row counts per hour, naming the feeds that were silent while others reported."""
     return missing_feeds_per_hour(load_samples(spark, data_dir))
 
 
 def hour_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours common to all feeds, hours unique to one, and price polls without a fee poll."""
+    """Where the feeds' hours overlap and where they do not, which points at partial outages."""
     return compare_hours(load_samples(spark, data_dir))
 
 
 def hours_semi_anti(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's price samples in hours with and without a usable fee."""
+    """How many of a day's prices can be set against a fee of the same hour, and how many not."""
     prices = load(spark, data_dir, "price_samples")
     return prices_by_fee_presence(prices, load(spark, data_dir, "fee_samples"))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences in each feed that last longer than two poll periods."""
+    """Outages: stretches of over ten minutes in which a feed stored nothing."""
     return silences(load_samples(spark, data_dir))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows by feed, day and hour of day, with every subtotal."""
+    """How much is stored, at every combination of feed, date and time of day."""
     return volume_cube(load_samples(spark, data_dir))
 
 
 def unified_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three feed tables as one timeline without repeated rows."""
+    """All samples in one layout, each once and with its number of copies."""
     return timeline(load_samples(spark, data_dir))
 
 
 def latest_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest rows of each feed."""
+    """The last ten distinct samples per feed, to see at a glance that ingestion is alive."""
     samples = load_samples(spark, data_dir)
     return _tagged({feed: newest_rows(rows) for feed, rows in samples.items()}, "*")

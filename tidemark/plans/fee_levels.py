@@ -152,28 +152,28 @@ def tiers_wide_by_hour(long: DataFrame) -> DataFrame:
 
 
 def fee_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fees by exact quantiles, deviation and the correlation of two tiers."""
+    """The middle, the tail and the spread of each day's fees, computed exactly."""
     return daily_distribution(load(spark, data_dir, "fee_samples"))
 
 
 def fee_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's normal fee range, found by clipping at three deviations until nothing changes."""
+    """What fees looked like each day once spikes and glitches are clipped away."""
     return normal_ranges(load(spark, data_dir, "fee_samples"))
 
 
 def fee_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's fee samples fall into the configured bands."""
+    """How much of each day was quiet, busy or jammed, by the hand-kept bands."""
     bands = load(spark, data_dir, "fee_band_ranges")
     return band_shares(load(spark, data_dir, "fee_samples"), bands)
 
 
 def fee_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekdays and hours at which fees are usually high or low."""
+    """The weekly rhythm of fees, for choosing a cheap time to send."""
     return weekly_pattern(load(spark, data_dir, "fee_samples"))
 
 
 def fee_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recommended fee curve, checked for order and counted."""
+    """The distinct sets of five tiers, exposing those in which waiting longer costs more."""
     return distinct_curves(load(spark, data_dir, "fee_samples"))
 
 

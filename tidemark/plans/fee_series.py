@@ -132,20 +132,20 @@ def _tile(row_no: Column, rows: Column, tiles: int) -> Column:
 
 
 def fee_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fee sample ranked within its day."""
+    """How exceptional each fee was on its own day, by place, rank and quartile."""
     return rank_within_day(load(spark, data_dir, "fee_samples"))
 
 
 def top_fee_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places 21 to 120 among the highest fees ever sampled."""
+    """The second page, places 21 to 120, of the all-time list of extreme fees."""
     return highest_fees(load(spark, data_dir, "fee_samples"))
 
 
 def fee_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fee sample with the mean fee of the hour leading up to it."""
+    """Each fee beside its recent average, which tells a spike from a lasting rise."""
     return trailing_means(load(spark, data_dir, "fee_samples"))
 
 
 def fee_wait_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What waiting up to 1, 6 or 24 hours for a lower fee would have saved, by time of day."""
+    """Whether patience pays: the gain from holding a transaction back for 1, 6 or 24 hours."""
     return savings_by_waiting(load(spark, data_dir, "fee_samples"))

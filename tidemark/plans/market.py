@@ -202,34 +202,34 @@ def _cents(fee_times_price: Column, virtual_bytes: int) -> Column:
 
 
 def hourly_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price, fee and chain activity side by side for each hour."""
+    """The main overview: what the coin cost, what sending cost and how the chain grew, hourly."""
     return market_by_hour(*load_samples(spark, data_dir).values())
 
 
 def fee_asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fee sample with the latest price of the ten minutes before it."""
+    """Each fee with the price that a sender could have known then, at most ten minutes old."""
     fees = load(spark, data_dir, "fee_samples").select("event_time", "fastest_fee")
     return with_latest_price(fees, load(spark, data_dir, "price_samples"))
 
 
 def fee_cost_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a typical transaction cost in dollars each day, at each fee tier."""
+    """Daily fees in dollars and cents, for an ordinary 140-byte transaction at each speed."""
     fees = load(spark, data_dir, "fee_samples")
     return transaction_costs(fees, load(spark, data_dir, "price_samples"))
 
 
 def market_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three irregular feeds on one five-minute grid, carried forward for up to an hour."""
+    """Evenly spaced values of all three feeds, as charts and models need them."""
     return on_common_grid(*load_samples(spark, data_dir).values())
 
 
 def price_fee_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether price swings lead or follow fees, at lags of up to a day."""
+    """Which moves first, price or fee: their correlation at each shift of -24 to 24 hours."""
     prices = load(spark, data_dir, "price_samples")
     return swing_fee_correlation(prices, load(spark, data_dir, "fee_samples"))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sustained periods of high fees and the number of blocks seen during each."""
+    """The jams of a quarter of an hour or more, and how many blocks went by during each."""
     fees = load(spark, data_dir, "fee_samples")
     return congested_periods(fees, load(spark, data_dir, "tip_samples"))

@@ -55,7 +55,7 @@ def field_inventory(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     objects = _parse_routed(records, feeds).where(F.col("data").rlike(r"\A\s*\{"))
 
     # Only names with a dot, written out or escaped, can give a record the same path twice.
-    may_repeat = F.when(F.col("data").rlike(r'\.[^"]*+"\s*:|\\'), F.col("record_id"))
+    may_repeat = F.when(F.col("data").rlike(r'\.[^".]*+"\s*:|\\'), F.col("record_id"))
     record = ["source", "append_time", "may_repeat"]
     fields = (
         objects.withColumn("may_repeat", may_repeat)
@@ -98,10 +98,10 @@ def _parse_routed(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often lenient parsing hides a missing, mistyped or cut number, per field."""
+    """Per number field: how many values were clean, and how many were bent to fit the table."""
     return number_findings(load_topic(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that each feed's payloads carry, and when each first appeared."""
+    """A dated inventory of payload fields, which shows when an upstream service changed."""
     return field_inventory(load_topic(spark, data_dir))

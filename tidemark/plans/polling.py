@@ -119,12 +119,12 @@ def _messages_from(step: int) -> int:
 
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upstream endpoint's hourly throttling, failures and latency."""
+    """How well the upstream services answered, hour by hour, and how fast."""
     return hourly_health(load(spark, data_dir, "poll_responses"))
 
 
 def retry_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retry checked against the policy: only when throttled, and after a doubling pause."""
+    """Whether pollers back off as they should, retry by retry, or risk being blocked."""
     return judge_retries(load(spark, data_dir, "poll_responses"))
 
 

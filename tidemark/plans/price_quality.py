@@ -56,10 +56,10 @@ def stray_prices(prices: DataFrame, deviations: int = 6, min_percent: int = 1) -
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods of half an hour or more in which the feed kept answering with one price."""
+    """Half hours or more at one unchanging price, the mark of a stuck upstream cache."""
     return frozen_periods(load(spark, data_dir, "price_samples"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stray prices, judged by the median and the median deviation of their hour."""
+    """Prices too far from the rest of their hour to be believed."""
     return stray_prices(load(spark, data_dir, "price_samples"))

@@ -156,30 +156,30 @@ def smoothed_closes(prices: DataFrame, fast_slots: int = 12, slow_slots: int = 2
 
 
 def price_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly open, high, low and close prices."""
+    """A price candle for every hour."""
     return hourly_candles(load(spark, data_dir, "price_samples"))
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change between hourly closing prices over the whole history."""
+    """Hour-to-hour returns, and the growth since the first hour on record."""
     return hourly_returns(load(spark, data_dir, "price_samples"))
 
 
 def price_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price sample with its day's running peak and a 12-sample moving mean."""
+    """Each price beside the day's high so far and the mean of the latest twelve samples."""
     return intraday_running(load(spark, data_dir, "price_samples"))
 
 
 def price_twap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's time-weighted average price."""
+    """Hourly mean prices in which a sample weighs as much as the time for which it held."""
     return time_weighted_prices(load(spark, data_dir, "price_samples"))
 
 
 def price_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's realised volatility and deepest drawdown."""
+    """How rough each day was, and how far below its record the price sank."""
     return daily_risk(load(spark, data_dir, "price_samples"))
 
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history under a fast and a slow exponential moving average."""
+    """Trend lines over five-minute closes: one that reacts within an hour, one within a day."""
     return smoothed_closes(load(spark, data_dir, "price_samples"))

@@ -97,16 +97,16 @@ def flooding_senders(records: DataFrame, min_share: float = 0.015) -> DataFrame:
 
 
 def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day and estimate distinct heights and hashes from the sketches."""
+    """About how many heights and hashes each period saw, from stored sketches and no rescan."""
     sketches = daily_block_sketches(load(spark, data_dir, "tip_samples"))
     return distinct_estimates(Warehouse.for_trial(spark).save("block_sketches", sketches).read())
 
 
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and all-time quantiles of every fee tier, estimated in bounded memory."""
+    """Typical and extreme fees per tier, by month and overall, from one pass of sketches."""
     return tier_quantiles(load(spark, data_dir, "fee_samples"))
 
 
 def heavy_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders that flood the topic each day, with approximate counts."""
+    """The pollers behind an outsize share of a day's records, found without counting them all."""
     return flooding_senders(load(spark, data_dir, "topic_records"))

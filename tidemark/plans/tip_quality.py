@@ -110,20 +110,20 @@ def _valid_pairs(tips: DataFrame) -> DataFrame:
 
 
 def tip_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heights with several hashes, and hashes with several heights."""
+    """Breaches of the rule that a height and a hash belong to each other alone."""
     return conflicts(load(spark, data_dir, "tip_samples"))
 
 
 def tip_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tangles of heights that mismatched pairs form, so that each can be repaired as one."""
+    """Which heights have to be corrected together, because shared hashes chain them up."""
     return conflict_clusters(load(spark, data_dir, "tip_samples"))
 
 
 def tip_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples in which the chain tip went backwards within an hour."""
+    """Reports of a height that the chain had already passed, and how far behind they were."""
     return regressions(load(spark, data_dir, "tip_samples"))
 
 
 def hash_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored block hashes by validity and leading zeros."""
+    """How many stored hashes are sound, can be mended or are junk, and how much work they show."""
     return hash_forms(load(spark, data_dir, "tip_samples"))

@@ -165,23 +165,23 @@ def reconcile(records: DataFrame, samples: Mapping[Feed, DataFrame]) -> DataFram
 
 
 def topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic by tag, including the messages that never reach a table."""
+    """What takes up room on the topic, including the messages that never reach a table."""
     return profile_by_tag(load_topic(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind in each partition."""
+    """The backlog of each reader of the topic, and the age of its oldest unread record."""
     records = load(spark, data_dir, "topic_records")
     return lag_per_group(records, load(spark, data_dir, "group_offsets"))
 
 
 def cycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeds that each poller delivered in each five-minute slot."""
+    """Whether each poller got all three feeds through in each polling period."""
     return slot_completeness(load_topic(spark, data_dir))
 
 
 def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a ten-minute watermark would drop."""
+    """What a ten-minute watermark would cost: the messages that would fall behind it."""
     return behind_high_mark(load_topic(spark, data_dir))
 
 
@@ -191,5 +191,5 @@ def poller_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the topic's messages are in the stored tables, per feed and hour."""
+    """Whether ingestion lost or doubled anything, by comparing the topic with the tables."""
     return reconcile(load_topic(spark, data_dir), load_samples(spark, data_dir))

@@ -60,11 +60,11 @@ def _net_price() -> Column:
 
 
 def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pricing report over all order lines."""
+    """Amounts billed per line status, which measures plain scan and aggregation speed."""
     return totals_by_line_status(load(spark, data_dir, "lineitem"))
 
 
 def star_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by nation and year, from a six-way join."""
+    """What each nation bought per year, and how much of it at home, from a six-way join."""
     names = ("lineitem", "orders", "customer", "supplier", "nation", "region")
     return revenue_by_nation(*(load(spark, data_dir, name) for name in names))

@@ -6,7 +6,7 @@ this suite exercise the engine, and are not comparable with audited TPC results.
 """
 
 from collections.abc import Mapping
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,8 @@ GROUP BY l_partkey, l_suppkey
 
 def report_texts() -> dict[str, str]:
     """The SQL of each report by name. It is standard SQL, so other engines can check it."""
-    paths = sorted(Path(__file__).with_name("reports").glob("*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+    entries = sorted(files(__package__).joinpath("reports").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in entries}
 
 
 def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

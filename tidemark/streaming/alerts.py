@@ -70,5 +70,5 @@ def _in_log_order() -> Column:
 
 
 def stream_fee_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every moment at which a poller's fee alert was raised or cleared."""
+    """The moments at which fees became or stopped being high, without flapping in between."""
     return rehearse(fee_alerts, spark, data_dir, in_order=True)

@@ -69,5 +69,5 @@ def _not_seen_within(messages: DataFrame, identity: list[str], memory: timedelta
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed tables after streaming the topic into them without repeated messages."""
+    """The feed tables as they are when resent messages are recognised and left out."""
     return rehearse(first_copies, spark, data_dir)

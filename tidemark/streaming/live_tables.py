@@ -125,25 +125,25 @@ def _serve(
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live message counts per feed and hour, showing how late the messages were."""
+    """How complete each feed's hours are, and how long their stragglers took."""
     return rehearse(hourly_lateness, spark, data_dir)
 
 
 def stream_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live 15-minute price candles."""
+    """Quarter-hour candles for a live chart, corrected whenever a late price turns up."""
     return rehearse(price_candles, spark, data_dir)
 
 
 def stream_fee_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hour fee statistics every ten minutes, kept current while the fee table grows."""
+    """A moving picture of the last hour's fees, renewed in steps of ten minutes."""
     return rehearse(sliding_fees, spark, data_dir, dataset="fee_samples", time="event_time")
 
 
 def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of blocks, with competing hashes flagged."""
+    """Each block as soon as it is sighted, marked if pollers disagree about its hash."""
     return rehearse(block_sightings, spark, data_dir)
 
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest value of each feed from each poller."""
+    """What each poller last saw of each feed, for a dashboard to look up."""
     return rehearse(latest_values, spark, data_dir)

@@ -75,7 +75,7 @@ def _reprice(fees: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFr
 
 
 def stream_fee_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fee message with the price that its poller sent within the two minutes before.
+    """Each fee message with the price of its own polling cycle, to value it in dollars.
 
     A batch of stored history spans days and not seconds, so segments are a day long here.
     """

@@ -63,5 +63,5 @@ def merge_spans(spans: DataFrame, max_pause: timedelta) -> DataFrame:
 
 
 def stream_poller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each poller's periods of uptime, open ones included."""
+    """When each poller was up, where a quarter of an hour of silence means that it was down."""
     return rehearse(poller_sessions, spark, data_dir)
