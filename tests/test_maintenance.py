@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, fee_message, fee_sample, frame, record
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import crash_in
 from tests.query_plans import final_plan
+from tidemark.definitions import definition
 from tidemark.feeds import FEES, PRICE
 from tidemark.ingest.messages import typed_rows
 from tidemark.maintenance.candles import CandleTable
-from tidemark.maintenance.compaction import RowCountMismatch, compact_by_day
+from tidemark.maintenance.compaction import RowCountMismatch, compact
 from tidemark.maintenance.history import FeedHistory
-from tidemark.maintenance.repair import apply_archive, insert_missing, upsert_prices
+from tidemark.maintenance.repair import apply_archive, insert_missing
 from tidemark.maintenance.retention import FeeRetention
 from tidemark.plans.fee_levels import tiers_long, tiers_wide_by_hour
 from tidemark.plans.prices import hourly_candles
@@ -33,15 +34,22 @@ def test_an_interrupted_replay_is_completed_by_the_next(spark, warehouse, awkwar
 
 
 def test_the_archive_can_be_applied_again_and_after_a_crash(spark, warehouse, awkward_dir):
-    stored = load(spark, awkward_dir, "price_samples")
     archive = load(spark, awkward_dir, "price_archive")
-    warehouse.feed_table(PRICE).append(stored)
+    warehouse.feed_table(PRICE).append(load(spark, awkward_dir, "price_samples"))
     with crash_in(CatalogTable, "_alter", on_call=2):
         apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
     for _ in range(2):
         apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
-    expected = upsert_prices(stored, archive).drop("outcome")
-    assert_same_rows(warehouse.feed_table(PRICE).read(), rows_of(expected))
+    expected = f"SELECT * EXCLUDE (outcome) FROM ({definition('price_archive_upsert')})"
+    assert_matches_sql(warehouse.feed_table(PRICE).read(), expected, awkward_dir)
+
+
+def test_the_archive_rewrites_only_the_partitions_that_it_reaches(spark, warehouse, awkward_dir):
+    prices = compact(load(spark, awkward_dir, "price_samples"), PRICE, warehouse)
+    before = set(prices.read().inputFiles())
+    apply_archive(frame(spark, "price_archive", [("price", 1, 5.0)]), prices, warehouse)
+    changed = before ^ set(prices.read().inputFiles())
+    assert {path.rsplit("/", 2)[1] for path in changed} == {"event_day=1970-01-01"}
 
 
 def test_unusable_archive_rows_are_kept_aside(spark, warehouse):
@@ -68,8 +76,8 @@ def test_history_commits_are_atomic_repeatable_and_stable(spark, warehouse):
 
 def test_compaction_replaces_its_copy_with_few_prunable_files(spark, warehouse, awkward_dir):
     scattered = load(spark, awkward_dir, "fee_samples").repartition(16)
-    compact_by_day(frame(spark, "fee_samples", [fee_sample(at(days=99), 1)]), FEES, warehouse)
-    copy = compact_by_day(scattered, FEES, warehouse).read()
+    compact(frame(spark, "fee_samples", [fee_sample(at(days=99), 1)]), FEES, warehouse)
+    copy = compact(scattered, FEES, warehouse).read()
     assert_same_rows(copy.drop("event_day"), rows_of(scattered))
     assert set(Counter(path.rsplit("/", 2)[1] for path in copy.inputFiles()).values()) == {1}
 
@@ -80,28 +88,43 @@ def test_compaction_replaces_its_copy_with_few_prunable_files(spark, warehouse,
 def test_compaction_notices_lost_rows(spark, warehouse, awkward_dir, monkeypatch):
     monkeypatch.setattr(PartitionedTable, "conform", lambda _, rows: rows.distinct())
     with pytest.raises(RowCountMismatch):
-        compact_by_day(load(spark, awkward_dir, "fee_samples"), FEES, warehouse)
+        compact(load(spark, awkward_dir, "fee_samples"), FEES, warehouse)
 
 
 def test_retention_counts_every_sample_once_through_crashes_and_late_rows(spark, warehouse):
+    def retention() -> FeeRetention:
+        return FeeRetention(warehouse.feed_table(FEES), warehouse)
+
     def arrive(*fees: tuple[int, int]) -> None:
         rows = [fee_sample(at(minute), fee) for minute, fee in fees]
-        FeeRetention(warehouse).samples.append(frame(spark, "fee_samples", rows))
+        retention().samples.append(frame(spark, "fee_samples", rows))
 
     def history():
-        return FeeRetention(warehouse).history().select("grain", "samples", "fee_sum")
+        return retention().history().select("grain", "samples", "fee_sum")
 
     arrive((1, 10), (2, 0), (60, 30))
-    with crash_in(Table, "replace"):
-        FeeRetention(warehouse).enforce(at(60))
+    with crash_in(Table, "delete"):
+        retention().enforce(at(60))
     assert_same_rows(history(), [("raw", 1, 10), ("raw", 1, None), ("raw", 1, 30)])
 
     for late_fee in (100, 1_000):
         arrive((3, late_fee))
-        FeeRetention(warehouse).enforce(at(60))
-    FeeRetention(warehouse).enforce(at(60))
+        retention().enforce(at(60))
+    retention().enforce(at(60))
     assert_same_rows(history(), [("hour", 4, 1_110), ("raw", 1, 30)])
-    assert rows_of(FeeRetention(warehouse).samples.read()) == [fee_sample(at(60), 30)]
+    assert rows_of(retention().samples.read()) == [fee_sample(at(60), 30)]
+
+
+def test_retention_leaves_the_newer_partitions_alone(spark, warehouse):
+    rows = [fee_sample(at(minute, days=day), 9) for day in (-1, 0, 1) for minute in (0, 90)]
+    retention = FeeRetention(compact(frame(spark, "fee_samples", rows), FEES, warehouse), warehouse)
+    newest = {path for path in retention.samples.read().inputFiles() if "2024-03-11" in path}
+    with crash_in(PartitionedTable, "delete"):
+        retention.enforce(at(60))
+    retention.enforce(at(60))
+    assert newest and newest < set(retention.samples.read().inputFiles())
+    assert_same_rows(retention.samples.read().drop("event_day"), rows[3:])
+    assert sum(row.samples for row in retention.summaries().collect()) == 3
 
 
 def test_candles_equal_a_rebuild_however_increments_are_cut(spark, warehouse, awkward_dir):

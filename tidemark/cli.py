@@ -6,15 +6,14 @@ import json
 import sys
 from collections.abc import Sequence
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.feeds import FEEDS, PRICE
+from tidemark.feeds import FEEDS, FEES, PRICE
 from tidemark.ingest.messages import typed_rows
 from tidemark.ingest.publish import publish
 from tidemark.ingest.strict import BadMessageError, load_strictly
-from tidemark.maintenance.compaction import compact_by_day
+from tidemark.maintenance.compaction import compact
 from tidemark.maintenance.repair import apply_archive, insert_missing
 from tidemark.maintenance.retention import FeeRetention
 from tidemark.plans.adhoc import run_sql
@@ -24,6 +23,7 @@ from tidemark.sources.datasets import read_as
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import CatalogTable
 from tidemark.sources.topics import open_topic
+from tidemark.sources.versions import unique_commit
 from tidemark.sources.warehouse import NAMESPACE, Warehouse
 from tidemark.streaming import alerts, dedup, live_tables, priced_fees, sinks, uptime
 from tidemark.streaming.end_to_end import ingest_responses
@@ -101,7 +101,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the topic's rows that the feed tables lack."""
     rows = materialize(typed_rows(open_topic(spark, args.topic).read()))
-    insert_missing(rows, _warehouse(spark, args).set_up(), f"replay-{uuid4().hex}")
+    insert_missing(rows, _warehouse(spark, args).set_up(), unique_commit("replay"))
 
 
 def _repair_prices(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,14 +117,15 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the day-partitioned copies of the feed tables."""
     warehouse = _warehouse(spark, args)
     for feed, table in warehouse.set_up().items():
-        _print_superseded(compact_by_day(table.read(), feed, warehouse))
+        _print_superseded(compact(table.read(), feed, warehouse))
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the fee samples before a cut-off into hourly summaries."""
-    retention = FeeRetention(_warehouse(spark, args))
-    retention.enforce(args.cutoff)
-    _print_superseded(retention.samples)
+    warehouse = _warehouse(spark, args)
+    fees = warehouse.feed_table(FEES)
+    FeeRetention(fees, warehouse).enforce(args.cutoff)
+    _print_superseded(fees)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -17,11 +17,16 @@ class RowCountMismatch(Exception):
     """A rewritten table does not hold as many rows as its input."""
 
 
-def compact_by_day(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> PartitionedTable:
+def with_event_day(rows: DataFrame) -> DataFrame:
+    """Add the column by which compacted tables are partitioned."""
+    return rows.withColumn("event_day", clock.day("event_time"))
+
+
+def compact(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> PartitionedTable:
     """Replace the feed's ``_by_day`` table with ``rows``, in few files of bounded size per day."""
     schema = StructType([*rows.schema, StructField("event_day", DateType(), nullable=False)])
     copy = warehouse.partitioned_table(f"{feed.table}_by_day", schema, "event_day")
-    copy.replace(rows.withColumn("event_day", clock.day("event_time")))
+    copy.replace(with_event_day(rows))
     expected, written = rows.count(), copy.read().count()
     if written != expected:
         raise RowCountMismatch(f"{copy.name} holds {written} rows instead of {expected}")
@@ -48,8 +53,8 @@ def rewrite_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_trial(spark)
     samples = load_samples(spark, data_dir)
 
-    def compact(feed: Feed) -> DataFrame:
-        copy = compact_by_day(samples[feed], feed, warehouse)
+    def rewrite(feed: Feed) -> DataFrame:
+        copy = compact(samples[feed], feed, warehouse)
         return daily_contents(copy.read()).select(F.lit(feed.tag).alias("feed"), "*")
 
-    return stack(concurrently(spark, compact, samples))
+    return stack(concurrently(spark, rewrite, samples))

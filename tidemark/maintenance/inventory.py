@@ -13,7 +13,7 @@ def column_inventory(table: CatalogTable) -> DataFrame:
     """One row per column of the table, with its definition and its row and null counts."""
     columns = [
         F.struct(
-            F.lit(table.name.rpartition(".")[2]).alias("table_name"),
+            F.lit(table.short_name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.lit(field.dataType.simpleString()).alias("data_type"),

@@ -7,10 +7,12 @@ from pyspark.sql.types import StringType, StructField
 from tidemark.feeds import PRICE
 from tidemark.functions import clock
 from tidemark.ingest.messages import LAST_MILLIS, typed_rows
+from tidemark.maintenance.compaction import with_event_day
 from tidemark.operators.layout import key_filter, stack
 from tidemark.sources.datasets import load, load_samples, load_topic
 from tidemark.sources.scratch import materialize
-from tidemark.sources.tables import Table
+from tidemark.sources.tables import CatalogTable, Table
+from tidemark.sources.versions import unique_commit
 from tidemark.sources.warehouse import FeedTables, Warehouse, append_all_once
 
 
@@ -35,40 +37,39 @@ def insert_missing(rows: DataFrame, tables: FeedTables, commit: str) -> None:
     append_all_once(parts, commit)
 
 
-def apply_archive(archive: DataFrame, prices: Table, warehouse: Warehouse) -> None:
+def apply_archive(archive: DataFrame, prices: CatalogTable, warehouse: Warehouse) -> None:
     """Upsert the archive into the price table by instant; unusable rows go to a reject table.
 
-    Both tables are swapped in one step each, so the job can be interrupted and repeated at will.
-    If the price table has an ``outcome`` column, it records what happened to each row.
+    Of a partitioned table, only the partitions that the archive reaches are rewritten. New content
+    is complete before it is swapped in, so the job can be interrupted and repeated at will. If the
+    table has an ``outcome`` column, it records what happened to each rewritten row.
     """
     warehouse.save("price_archive_rejects", archive.where(~_is_usable_archive_row()))
-    prices.replace(upsert_prices(prices.read(), archive))
+    prices.merge(with_event_day(_as_price_rows(archive)), _upsert, unique_commit("archive"))
 
 
-def upsert_prices(stored: DataFrame, archive: DataFrame) -> DataFrame:
-    """The stored prices after the archive's greatest usable price per instant has been applied."""
-    archived = (
+def _as_price_rows(archive: DataFrame) -> DataFrame:
+    """The greatest usable price of each instant, in the layout of the price table."""
+    time = clock.from_millis("timestamp_ms")
+    common = {"source": F.lit(PRICE.tag), "event_time": time, "event_hour": clock.hour_key(time)}
+    return (
         archive.where(_is_usable_archive_row())
         .groupBy("timestamp_ms")
-        .agg(F.max("bitcoin_usd").cast("int").alias("archived_usd"))
-        .select(clock.from_millis("timestamp_ms").alias("event_time"), "archived_usd")
+        .agg(F.max("bitcoin_usd").cast("int").alias("usd_price"))
+        .withColumns(common)
     )
+
+
+def _upsert(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """A left and an anti join, because Spark cannot split a hot key of a full outer join."""
+    corrections = archived.select("event_time", F.col("usd_price").alias("archived_usd"))
     price = F.coalesce("archived_usd", "usd_price")
-    revised = stored.join(archived, "event_time", "left").withColumns(
-        {
-            "usd_price": price,
-            "outcome": F.when(price.eqNullSafe(F.col("usd_price")), "kept").otherwise("updated"),
-        }
+    outcome = F.when(price.eqNullSafe(F.col("usd_price")), "kept").otherwise("updated")
+    revised = stored.join(corrections, "event_time", "left").withColumns(
+        {"usd_price": price, "outcome": outcome}
     )
     unmatched = archived.join(stored.select("event_time").distinct(), "event_time", "left_anti")
-    inserted = unmatched.select(
-        F.lit(PRICE.tag).alias("source"),
-        "event_time",
-        clock.hour_key("event_time").alias("event_hour"),
-        F.col("archived_usd").alias("usd_price"),
-        F.lit("inserted").alias("outcome"),
-    )
-    return stack([inserted, revised.drop("archived_usd")])
+    return stack([revised, unmatched.withColumn("outcome", F.lit("inserted"))])
 
 
 def _is_usable_archive_row() -> Column:
@@ -97,9 +98,8 @@ def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a copy of the price table by the archive, and show what happened to each row."""
     warehouse = Warehouse.for_trial(spark)
-    archive = load(spark, data_dir, "price_archive")
     prices = warehouse.feed_table(PRICE)
     prices.append(load(spark, data_dir, "price_samples"))
     prices.add_column(StructField("outcome", StringType()))
-    apply_archive(archive, prices, warehouse)
+    apply_archive(load(spark, data_dir, "price_archive"), prices, warehouse)
     return prices.read()

@@ -1,7 +1,6 @@
 """Retention for the fee table: old samples are folded into hourly summaries and leave the table."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
 from tidemark.operators.layout import stack
 from tidemark.sources.datasets import load
+from tidemark.sources.tables import CatalogTable
+from tidemark.sources.versions import unique_commit
 from tidemark.sources.warehouse import Warehouse
 
 SUMMARY_SCHEMA = StructType(
@@ -28,26 +29,28 @@ _FIGURES = ["samples", "fee_count", "fee_sum", "fee_max"]
 
 
 class FeeRetention:
-    """The fee table together with the summaries of the samples that have left it.
+    """A fee table together with the summaries of the samples that have left it.
 
     Summaries are filed under the version of the fee table that they were taken from, and count
     only once that version has been replaced. A run that is interrupted between the two writes has
     thus changed nothing, and the next run overwrites its summaries.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.samples = warehouse.feed_table(FEES)
-        self._folds = warehouse.partitioned_table(
-            f"{FEES.table}_hourly", SUMMARY_SCHEMA, "folded_version"
-        )
+    def __init__(self, samples: CatalogTable, warehouse: Warehouse):
+        self.samples = samples
+        name = f"{samples.short_name}_hourly"
+        self._folds = warehouse.partitioned_table(name, SUMMARY_SCHEMA, "folded_version")
 
     def enforce(self, cutoff: datetime) -> None:
-        """Summarise the samples before ``cutoff``, then take them out of the fee table."""
+        """Summarise the samples before ``cutoff``, then take them out of the fee table.
+
+        A partitioned table rewrites only the partition that the cut-off falls in.
+        """
         rows, version = self.samples.read(), self.samples.versions.latest_number
         is_old = F.col("event_time") < clock.moment(cutoff)
         folded = _by_hour(_figures(rows.where(is_old))).withColumn("folded_version", F.lit(version))
-        self._folds.replace_partitions(folded, f"fold-{uuid4().hex}", clear=[str(version)])
-        self.samples.replace(rows.where(~is_old))
+        self._folds.replace_partitions(folded, unique_commit("fold"), clear=[str(version)])
+        self.samples.delete(is_old)
 
     def summaries(self) -> DataFrame:
         """One row per hour. Late samples of an hour may have been folded by several runs."""
@@ -86,7 +89,9 @@ def retention_downsample(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2024, 3, 9)
 ) -> DataFrame:
     """Shrink a copy of the fee table to its recent samples, keeping hourly figures for the rest."""
-    retention = FeeRetention(Warehouse.for_trial(spark))
-    retention.samples.append(load(spark, data_dir, "fee_samples"))
+    warehouse = Warehouse.for_trial(spark)
+    copy = warehouse.feed_table(FEES)
+    copy.append(load(spark, data_dir, "fee_samples"))
+    retention = FeeRetention(copy, warehouse)
     retention.enforce(cutoff)
     return retention.history()

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from tidemark.operators.layout import key_filter
 from tidemark.sources.catalog import describe_table, quote_name, quote_text
 from tidemark.sources.files import Folder
-from tidemark.sources.versions import Versions, newest_folder
+from tidemark.sources.versions import Versions, newest_folder, unique_commit
 
 # The catalog drops NOT NULL from Parquet tables, so a table property records required columns.
 REQUIRED_PROPERTY = "required.columns"
@@ -32,6 +32,7 @@ class CatalogTable(ABC):
     def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
         self.spark = spark
         self.name = name
+        self.short_name = name.rpartition(".")[2]
         self.schema = schema
         self._home = Folder(spark, location)
         self.versions = Versions.of_table(self._home)
@@ -78,6 +79,10 @@ class CatalogTable(ABC):
         A merge named ``commit`` takes effect once, however often it is repeated.
         """
 
+    @abstractmethod
+    def delete(self, condition: Column) -> None:
+        """Take the rows that meet the condition out of the table, as one new version."""
+
     @abstractmethod
     def superseded(self) -> list[Folder]:
         """The folders of earlier content, which can be deleted once no reader is left on them."""
@@ -152,10 +157,13 @@ class Table(CatalogTable):
 
     def merge(self, changes: DataFrame, combine: Combine, commit: str) -> None:
         if not self.versions.find(commit):
-            merged = self.conform(combine(self.read(), self.conform(changes)))
-            self.versions.add(merged.hint("rebalance").write, commit)
+            merged = combine(self.read(), self.conform(changes))
+            self.versions.add(self.conform(merged).write, commit)
         self._point_at(self.versions.folders[-1])
 
+    def delete(self, condition: Column) -> None:
+        self.replace(self.read().where(~condition.eqNullSafe(True)))
+
     def superseded(self) -> list[Folder]:
         return [self._home, *self.versions.folders][:-1]
 
@@ -220,6 +228,12 @@ class PartitionedTable(CatalogTable):
         stored = key_filter(changes, self.partition)(self.read())
         self.replace_partitions(combine(stored, self.conform(changes)), commit)
 
+    def delete(self, condition: Column) -> None:
+        name = F.col(self.partition).cast("string")
+        hit = [value for (value,) in self.read().where(condition).select(name).distinct().collect()]
+        kept = self.read().where(name.isin(hit) & ~condition.eqNullSafe(True))
+        self.replace_partitions(kept, unique_commit("delete"), clear=hit)
+
     def superseded(self) -> list[Folder]:
         in_use = set(self._newest.values())
         return [version for version in self.versions.folders if version not in in_use]

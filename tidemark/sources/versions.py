@@ -7,6 +7,7 @@ can see that its work is done.
 
 import re
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrameWriter
 
@@ -20,6 +21,11 @@ _WRITE_OPTIONS = {
 }
 
 
+def unique_commit(label: str) -> str:
+    """A commit name for a change that is harmless to repeat, and so need not be recognised."""
+    return f"{label}-{uuid4().hex}"
+
+
 class Versions:
     """A sequence of finished folders named ``NUMBER.COMMIT.ATTEMPT``, with one writer at a time."""
 
