@@ -45,7 +45,8 @@ def apply_archive(archive: DataFrame, prices: CatalogTable, warehouse: Warehouse
     table has an ``outcome`` column, it records what happened to each rewritten row.
     """
     warehouse.save("price_archive_rejects", archive.where(~_is_usable_archive_row()))
-    prices.merge(with_event_day(_as_price_rows(archive)), _upsert, unique_commit("archive"))
+    archived = materialize(with_event_day(_as_price_rows(archive)))
+    prices.merge(archived, _upsert, unique_commit("archive"))
 
 
 def _as_price_rows(archive: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
-        """Follow the topic from the offsets in ``start``, or else from its end."""
+        """Follow the topic from its end, or from ``start``, which must list every partition."""
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(start))
         return from_kafka(reader.load())
 
