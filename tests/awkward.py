@@ -68,7 +68,7 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
         "poll_responses": _responses(dice),
         "price_archive": _archive(dice),
         "group_offsets": [
-            *(("table_writer", p, o) for p, o in [(0, 2**30), (1, None), (2, 0), (9, 5)]),
+            *(("table_writer", p, o) for p, o in [(0, 2**30), (1, None), (2, 0), (4, 7), (9, 5)]),
             *(("other", p, o) for p, o in [(0, 2**30), (1, 2**50), (2, -(2**63)), (3, 2**28)]),
         ],
         "fee_band_ranges": [
@@ -109,8 +109,11 @@ def _prices(dice: Random) -> list[tuple]:
     scattered = [sample("price", _time(dice), usd) for usd in usual]
     frozen = [sample("price", time, 41_000) for time in _slots(-9, 13, holes=(-3, 8))]
     around_epoch = [sample("price", EPOCH + timedelta(minutes=5 * n + 4), 7) for n in range(-4, 4)]
+    # In one hour a price is exactly a percent off the median, in the next exactly six deviations.
+    hours = [[1_000, 1_000, 1_000, 1_010, 1_011], [99, 99, 100, 100, 101, 106, 107]]
+    borderline = [sample("price", at(60 * n, days=-5), usd) for n in (0, 1) for usd in hours[n]]
     hot = sample("price", at(30), 40_001)
-    return _with_repeats(dice, [*scattered, *frozen, *around_epoch, hot])
+    return _with_repeats(dice, [*scattered, *frozen, *around_epoch, hot]) + borderline
 
 
 def _tips(dice: Random) -> list[tuple]:
@@ -134,7 +137,8 @@ def _fees(dice: Random) -> list[tuple]:
 
     scattered = [sample("fees", _time(dice), *curve()) for _ in range(300)]
     congested = [fee_sample(time, 50 + time.minute % 2) for time in _slots(-5, 8, holes=(2, 5))]
-    return _with_repeats(dice, [*scattered, *congested, fee_sample(at(40), 33)])
+    on_retention_cutoff, hot = fee_sample(at(days=-1), 9), fee_sample(at(40), 33)
+    return _with_repeats(dice, [*scattered, *congested, on_retention_cutoff, hot])
 
 
 def _message(dice: Random) -> str | None:
@@ -174,7 +178,9 @@ def _topic(dice: Random, prices: list[tuple]) -> list[tuple]:
         time = at(15 * dice.randrange(-20, 20), days=dice.choice([0, 2, 4, 5]), microseconds=nudge)
         poller, key = dice.choice([1, 1, 2, 3]), dice.choice([None, "price", "fees"])
         rows.append((number, dice.randrange(4), number << 21, time, poller, key, text))
-    return [*rows, (len(rows), 4, 0, at(0), 4, "price", price_message(at(0), 1))]
+    # Exactly at its group's offset, exactly at a midnight, and exactly ten minutes late.
+    on_the_edge = (len(rows), 4, 7, at(days=4), 4, "price", price_message(at(-10, days=4), 1))
+    return [*rows, on_the_edge]
 
 
 def _responses(dice: Random) -> list[tuple]:

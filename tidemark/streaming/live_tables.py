@@ -25,10 +25,10 @@ from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import STATE_ON_DISK, StreamJob, keep_current
 from tidemark.streaming.rehearsal import rehearse
 
-HEIGHTS_PER_PARTITION = 4_096
+HEIGHTS_PER_SEGMENT = 4_096
 
-# Ranges of heights share this many partitions in turn, so stray heights cannot create more.
-HEIGHT_PARTITIONS = 256
+# Months, or ranges of heights, share this many partitions in turn. Stray keys cannot create more.
+PARTITIONS = 256
 
 
 def hourly_lateness(
@@ -90,7 +90,7 @@ def block_sightings(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             (F.min("block_hash") != F.max("block_hash")).alias("contested"),
         )
     )
-    height_range = F.pmod(floor_div("block_height", HEIGHTS_PER_PARTITION), HEIGHT_PARTITIONS)
+    height_range = floor_div("block_height", HEIGHTS_PER_SEGMENT)
     return _serve(blocks, warehouse, "block_sightings", ["block_height"], height_range)
 
 
@@ -119,7 +119,7 @@ def _serve_windows(windows: DataFrame, warehouse: Warehouse, name: str) -> Strea
 def _serve(
     aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str], segment: Column
 ) -> StreamJob:
-    rows = aggregate.withColumn("segment", segment)
+    rows = aggregate.withColumn("segment", F.pmod(segment, PARTITIONS))
     table = warehouse.partitioned_table(name, rows.schema, "segment")
     return keep_current(rows, table, key, hide=["segment"])
 
