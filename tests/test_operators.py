@@ -27,7 +27,7 @@ from tidemark.operators.running import running
 from tidemark.operators.sliding import sliding
 from tidemark.operators.smoothing import exponential_averages
 from tidemark.operators.streaks import label_streaks
-from tidemark.operators.stretches import totals_before
+from tidemark.operators.stretches import totals_before, totals_until_next
 from tidemark.plans.fee_levels import fee_sigma_clip
 from tidemark.plans.prices import price_ema
 
@@ -127,16 +127,32 @@ def test_asof_join_takes_the_latest_quote_within_the_tolerance(spark, seconds):
 
 def test_totals_before_counts_strictly_earlier_events(spark):
     events = [*timed_values(400, seed=5), (at(0), 7)]
-    cuts = [*timed_values(120, seed=6), (at(0), 0), (at(1), 0), (None, 0)]
+    cuts = [*timed_values(120, seed=6), (at(0), 0), (at(1), 0)]
     actual = totals_before(
         spark.createDataFrame(cuts, "event_time timestamp_ntz, label int"),
         spark.createDataFrame(events, TIMED),
         {"sum": F.sum("value")},
     )
-    expected = [(c, label, sum(v for t, v in events if c is None or t < c)) for c, label in cuts]
+    expected = [(c, label, sum(v for t, v in events if t < c)) for c, label in cuts]
     assert_same_rows(actual, expected)
 
 
+def test_totals_until_next_gives_each_event_to_the_latest_cut(spark):
+    events = [*timed_values(400, seed=5), (at(0), 7), (EPOCH - 99 * MINUTE, 7)]
+    cuts = timed_values(120, seed=6)
+    expected = Counter()
+    for time, value in events:
+        if earlier := [cut for cut in cuts if cut[0] <= time]:
+            expected[max(earlier)[1]] += value
+    actual = totals_until_next(
+        spark.createDataFrame(cuts, "event_time timestamp_ntz, label int"),
+        "label",
+        spark.createDataFrame(events, TIMED),
+        {"sum": F.sum("value")},
+    )
+    assert_same_rows(actual, expected.items())
+
+
 def test_streaks_run_across_chunks_and_end_at_holes_and_changes(spark):
     position = F.col("id")
     rows = spark.range(-5_000, 9_000).where(position != 4_096).withColumn("kind", position >= 8_191)

@@ -12,16 +12,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import clock
 from tidemark.operators.folds import Fold
 
 
-def time_chunks(time: str) -> list[Column]:
-    """Chunks for a series in time: weeks, and minutes within them. Null times come last."""
-    last = F.lit(2**63 - 1)
-    return [F.coalesce(clock.period(time, width), last) for width in (7 * clock.DAY, clock.MINUTE)]
-
-
 def running(
     rows: DataFrame,
     *,

@@ -1,4 +1,4 @@
-"""Totals of a dense series between the moments of a sparse one."""
+"""Totals of a dense series of events between the moments, or cuts, of a sparse one."""
 
 from collections.abc import Mapping
 
@@ -6,18 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import clock
-from tidemark.operators.folds import total
+from tidemark.operators.folds import Fold, highest, total
 from tidemark.operators.layout import attach, stack
-from tidemark.operators.running import running, time_chunks
+from tidemark.operators.running import running
+
+Sums = Mapping[str, Column]
 
 
 def totals_before(
-    cuts: DataFrame, events: DataFrame, sums: Mapping[str, Column], time: str = "event_time"
+    cuts: DataFrame, events: DataFrame, sums: Sums, time: str = "event_time"
 ) -> DataFrame:
     """Add to each cut the additive aggregates in ``sums`` over all events strictly before its time.
 
     The events between two cuts are the difference of their totals, so no event is ever paired with
-    a cut, however many intervals it lies in. A cut at a null time comes after all events.
+    a cut, however many intervals it lies in.
+    """
+    rows = _interleave(cuts, events, sums, time, {f"_{name}": total(name) for name in sums})
+    figures = [F.zeroifnull(f"_{name}").alias(name) for name in sums]
+    return rows.where(F.isnull("_is_event")).select(*cuts.columns, *figures)
+
+
+def totals_until_next(
+    cuts: DataFrame, label: str, events: DataFrame, sums: Sums, time: str = "event_time"
+) -> DataFrame:
+    """Per ``label``: the additive aggregates in ``sums`` over the events from its cut to the next.
+
+    Of cuts at the same time, the greatest label gets the events. Labels without any get no row.
+    """
+    cut = F.when(F.isnull("_is_event"), F.struct(time, label))
+    return (
+        _interleave(cuts, events, sums, time, {"_latest": highest(cut)})
+        .where(F.col("_is_event") & F.isnotnull("_latest"))
+        .groupBy(F.col("_latest")[label].alias(label))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+
+
+def _interleave(
+    cuts: DataFrame, events: DataFrame, sums: Sums, time: str, before: Mapping[str, Fold]
+) -> DataFrame:
+    """Cuts and summed events as one running series, in which a cut precedes events at its time.
 
     Events are first moved back to the start of their minute, or to the minute's last cut if they
     follow it. That passes no cut and leaves a few rows per minute to be shuffled.
@@ -34,12 +62,9 @@ def totals_before(
         .groupBy(moved.alias(time))
         .agg(*(figure.alias(name) for name, figure in sums.items()), F.lit(True).alias("_is_event"))
     )
-
-    totals = running(
+    return running(
         stack([cuts, steps]),
-        chunks=time_chunks(time),
+        chunks=[clock.period(time, 7 * clock.DAY), clock.period(time, clock.SLOT)],
         order=[time, "_is_event"],
-        before={f"_{name}": total(name) for name in sums},
+        before=before,
     )
-    figures = [F.zeroifnull(f"_{name}").alias(name) for name in sums]
-    return totals.where(F.isnull("_is_event")).select(*cuts.columns, *figures)

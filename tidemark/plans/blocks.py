@@ -1,6 +1,5 @@
 """Blocks, as far as repeated samples of the chain tip reveal them."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_block_hash, is_usable
-from tidemark.operators.folds import highest, lowest
+from tidemark.operators.folds import highest
 from tidemark.operators.layout import stack
-from tidemark.operators.running import running, time_chunks
-from tidemark.operators.stretches import totals_before
+from tidemark.operators.running import running
+from tidemark.operators.stretches import totals_before, totals_until_next
 from tidemark.sources.datasets import load, load_samples
 from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
@@ -102,39 +101,42 @@ def fees_around_blocks(
     seen = F.col("first_seen")
     moments = {"start": seen - reach, "seen": seen, "end": seen + (reach + clock.MICROSECOND)}
     blocks = materialize(first_sightings(tips).drop("sightings"))
-    usable = fees.where(is_usable("fastest_fee"))
-    totals = totals_before(_cuts(blocks, moments), usable, _count_and_sum("fastest_fee"))
-    return totals.groupBy(blocks.columns).agg(
-        *_count_and_mean("fastest_fee", "start", "seen", "before_count", "before_avg_fee"),
-        *_count_and_mean("fastest_fee", "seen", "end", "after_count", "after_avg_fee"),
-    )
+    cuts = blocks.withColumns(moments).unpivot(blocks.columns, list(moments), "cut", "event_time")
+    sums = {"count": F.count("*"), "sum": F.sum("fastest_fee")}
+    totals = totals_before(cuts, fees.where(is_usable("fastest_fee")), sums)
+
+    def period(name: str, start: str, end: str) -> list[Column]:
+        sign = F.when(F.col("cut") == end, 1).when(F.col("cut") == start, -1)
+        count, total = F.sum(sign * F.col("count")), F.sum(sign * F.col("sum"))
+        return [count.alias(f"{name}_count"), F.try_divide(total, count).alias(f"{name}_avg_fee")]
+
+    figures = [*period("before", "start", "seen"), *period("after", "seen", "end")]
+    return totals.groupBy(blocks.columns).agg(*figures)
 
 
 def facts_per_block(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> DataFrame:
     """Each block with its most reported hash, and the price and fees while it was the newest.
 
     A block is the newest from its first sighting until the next one. Of blocks that were first
-    seen together, that leaves any time only to the highest.
+    seen together, only the highest ever is.
     """
     blocks = materialize(_agreed_blocks(tips))
-    reigns = running(
-        blocks.drop("block_hash"),
-        chunks=time_chunks("first_seen"),
-        order=["first_seen", "block_height"],
-        after={"replaced": lowest("first_seen")},
-    )
-    cuts = _cuts(reigns, {"start": F.col("first_seen"), "end": F.col("replaced")})
+    arrivals = blocks.select("block_height", F.col("first_seen").alias("event_time"))
     samples = stack([prices.where(is_usable("usd_price")), fees.where(is_usable("fastest_fee"))])
-    sums = {**_count_and_sum("usd_price"), **_count_and_sum("fastest_fee")}
-    figures = (
-        totals_before(materialize(cuts), samples, sums)
-        .groupBy("block_height")
-        .agg(
-            *_count_and_mean("usd_price", "start", "end", "price_count", "avg_usd"),
-            *_count_and_mean("fastest_fee", "start", "end", "fee_count", "avg_fastest_fee"),
-        )
+    sums = {
+        "price_count": F.count("usd_price"),
+        "price_sum": F.sum("usd_price"),
+        "fee_count": F.count("fastest_fee"),
+        "fee_sum": F.sum("fastest_fee"),
+    }
+    totals = totals_until_next(arrivals, "block_height", samples, sums)
+    return blocks.join(totals, "block_height", "left").select(
+        *blocks.columns,
+        F.zeroifnull("price_count").alias("price_count"),
+        F.try_divide("price_sum", "price_count").alias("avg_usd"),
+        F.zeroifnull("fee_count").alias("fee_count"),
+        F.try_divide("fee_sum", "fee_count").alias("avg_fastest_fee"),
     )
-    return blocks.join(figures, "block_height")
 
 
 def _agreed_blocks(tips: DataFrame) -> DataFrame:
@@ -150,23 +152,6 @@ def _agreed_blocks(tips: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(blocks: DataFrame, moments: Mapping[str, Column]) -> DataFrame:
-    """One row per block and named moment, as ``cut`` and ``event_time``."""
-    timed = blocks.withColumns(dict(moments))
-    return timed.unpivot(blocks.columns, list(moments), "cut", "event_time")
-
-
-def _count_and_sum(value: str) -> dict[str, Column]:
-    return {f"{value}_count": F.count(value), f"{value}_sum": F.sum(value)}
-
-
-def _count_and_mean(value: str, start: str, end: str, count_as: str, mean_as: str) -> list[Column]:
-    """Aggregates over a block's cuts: the count and mean of a value from one cut to another."""
-    sign = F.when(F.col("cut") == end, 1).when(F.col("cut") == start, -1)
-    count, total = (F.sum(sign * F.col(name)) for name in _count_and_sum(value))
-    return [count.alias(count_as), F.try_divide(total, count).alias(mean_as)]
-
-
 def blocks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For hours with a change of tip: how many blocks polling caught, and how many it missed."""
     return hourly_heights(load(spark, data_dir, "tip_samples")).where(F.col("heights") >= 2)
