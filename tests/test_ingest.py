@@ -119,7 +119,7 @@ def test_a_kafka_address_yields_the_connector_options(spark):
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092")
     assert topic == KafkaTopic(spark, "one.invalid:9092,two.invalid:9092", "mempool")
     assert topic.write_options()["kafka.acks"] == "all"
-    assert topic.stream_options()["startingOffsets"] == "latest"
+    assert topic.stream_options()["startingOffsets"] == "earliest"
     start = frame(spark, "group_offsets", [("group", 0, 5), ("group", 2, 7)])
     offsets = json.loads(topic.stream_options(start)["startingOffsets"])
     assert offsets == {"mempool": {"0": 5, "2": 7}}

@@ -48,6 +48,8 @@ def clipped_ranges(
 
 
 def _limits_at(deviations: int) -> Limits:
+    """A closure, which travels with its tasks, so executors need not have this package."""
+
     def limits(count: int, total: int, squares: int) -> tuple[int, int]:
         """The least and greatest whole number within the allowed distance of the mean."""
         count, total, squares = int(count), int(total), int(squares)

@@ -77,7 +77,7 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
-        """Follow the topic from its end, or from ``start``, which must list every partition."""
+        """Follow the topic from its beginning, or from ``start``, which lists every partition."""
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(start))
         return from_kafka(reader.load())
 
@@ -95,7 +95,7 @@ class KafkaTopic:
         }
 
     def stream_options(self, start: DataFrame | None = None) -> dict[str, str]:
-        offsets = "latest"
+        offsets = "earliest"
         if start is not None:
             by_partition = {str(row.partition_id): row.next_offset for row in start.collect()}
             offsets = json.dumps({self.name: by_partition})
