@@ -105,6 +105,12 @@ def test_stored_unrouted_and_quarantined_records_add_up(warehouse, tmp_path):
     assert counts.routed + counts.unrouted + counts.bad == len(rows)
 
 
+def test_tables_without_new_rows_get_no_files(warehouse, tmp_path):
+    stored = Feeder(warehouse, tmp_path, fanout).add(records([price_message(at(0), 1)])).run()
+    assert len(stored.inputFiles()) == 1
+    assert quarantine_table(warehouse).read().inputFiles() == []
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_retry(warehouse, tmp_path):
     feeder = Feeder(warehouse, tmp_path, fanout).add(records([price_message(at(0), 1)]))
     feeder.run()

@@ -125,4 +125,10 @@ class FeedTables(dict[Feed, Table]):
 
 def append_all_once(parts: Sequence[tuple[Table, DataFrame]], commit: str) -> None:
     """Append to several tables side by side. A retry completes those that were left out."""
-    concurrently(parts[0][0].spark, lambda part: part[0].append_once(part[1], commit), parts)
+
+    def append(part: tuple[Table, DataFrame]) -> None:
+        table, rows = part
+        table.append_once(rows, commit)
+
+    if parts:
+        concurrently(parts[0][0].spark, append, parts)

@@ -51,13 +51,12 @@ def fanout(
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        parts = tables.route(batch.where(verdict == ROUTED))
         bad = batch.where(verdict == BAD)
         if on_bad == "fail":
             fail_on_bad_messages(bad)
-        elif not bad.isEmpty():
-            parts.append((quarantine, bad))
-        append_all_once(parts, commit)
+        parts = [*tables.route(batch.where(verdict == ROUTED)), (quarantine, bad)]
+        # Spark would leave an empty file, batch after batch, in each table that gets no rows.
+        append_all_once([(table, rows) for table, rows in parts if not rows.isEmpty()], commit)
 
     return StreamJob(messages, store, tables.read, [*tables.values(), quarantine])
 
