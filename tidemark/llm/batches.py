@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,19 @@ def batched_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, result_type)
 
 
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that reads Arrow batches and yields plain tuples."""
+    row_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def apply(batches: Batches) -> Batches:
+        for tuples in batched(function(batches), ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_struct_array(pa.array(tuples, row_type))
+
+    return rows.mapInArrow(apply, schema)
+
+
 def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut an array into stretches that hold about ``size`` bytes, or one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -1,13 +1,35 @@
 """Named queries: each applies one operator, with production parameters, to a whole table."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import lines, pii, quality, simhash
+from tidemark.llm import (
+    chat,
+    domains,
+    language_model,
+    lines,
+    mixing,
+    packing,
+    pii,
+    quality,
+    search,
+    simhash,
+    substrings,
+)
 from tidemark.operators.layout import use_all_cores
 from tidemark.sources.datasets import dataset_path
 
 COUNTED_KINDS = ("email", "ip", "card", "phone")
+FOLDS, HELD_OUT_FOLD = 7, 2
+QUERY_EVERY, NEIGHBOURS = 100, 10
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
+
+# English counts three times as much as each other language, and junk is not wanted.
+JUNK = "junk"
+MIXTURE = mixing.Mixture({"en": 3.0, JUNK: 0.0}, other_weight=1.0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +41,43 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
 
 
+def domain_classifier(spark: SparkSession, data_dir: str) -> domains.DomainClassifier:
+    """Learnt from the labelled documents: a good one's domain is its language, a bad one's junk."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    domain = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, F.col("lang"))
+    labelled = labels.join(docs.select("doc_id", "lang"), "doc_id")
+    return domains.fit_classifier(docs, labelled.withColumn("domain", domain))
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    pieces = packing.cut_into_pieces(docs, folder / TOKENIZER_FILE, END_ID)
+    return pieces.select(*pieces.columns[:-1], F.crc32("ids").alias("ids_crc32"), "ids")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML after the cheapest repair of its roles, with the edits made."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that has seen all folds but one."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    model = language_model.train(read_table(spark, data_dir, "documents").where(~held_out))
+    return language_model.score(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is too short or repetitive, and whether it is kept."""
     cascade = quality.fit_cascade(read_table(spark, data_dir, "documents"))
@@ -37,6 +96,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.deduplicate_lines(read_table(spark, data_dir, "documents"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return substrings.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
@@ -59,3 +129,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products, among all vectors, of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search.search(search.build_index(vectors), queries, NEIGHBOURS)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document for a mix of the corpus's size with the wanted domains."""
+    classifier = domain_classifier(spark, data_dir)
+    return mixing.sampling_plan(read_documents(spark, data_dir), classifier, MIXTURE)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    return packing.pack(token_pieces(read_documents(spark, data_dir)).drop("ids"))
