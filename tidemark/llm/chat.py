@@ -79,10 +79,10 @@ class Repairer:
         self.moves: dict[tuple[int, int, int], Move] = {}
         self.costs = np.full((CLOSE + 1, len(STATES), len(STATES)), np.inf)
         for source in SUCCESSORS:
-            for target, inserted in _fewest_insertions(source).items():
-                move = Move(costs.insert * len(inserted), inserted, False)
-                if target == source:
-                    move = min(move, Move(costs.merge, (), True))
+            routes, merge = _fewest_insertions(source).items(), Move(costs.merge, (), True)
+            options = {state: Move(costs.insert * len(via), via, False) for state, via in routes}
+            options[source] = min(options.get(source, merge), merge)
+            for target, move in options.items():
                 for read in [CLOSE] if target == FINISH else range(CLOSE):
                     label = {target: 0, UNKNOWN: costs.label_unknown}.get(read, costs.relabel)
                     self.moves[read, source, target] = move._replace(cost=move.cost + label)
