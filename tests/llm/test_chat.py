@@ -44,7 +44,8 @@ def test_every_short_conversation_gets_a_cheapest_legal_repair(costs):
 def test_rendering_and_odd_rows(spark):
     rows = [
         *[(1, 0, "system", "s"), (1, 1, " Human ", "😀"), (1, 2, "user", "b"), (1, 3, "bot", "c")],
-        *[(2, 5, "assistant", "y"), (2, 5, "user", "x"), (2, 5, "user", "x"), (2, None, "user", None)],
+        *[(2, 5, "assistant", "y"), (2, 5, "user", "x"), (2, 5, "user", "x")],
+        (2, None, "user", None),
         *[(None, 0, None, "p"), (None, 1, "tool", "q" * 100_000)],
     ]
     turns = spark.createDataFrame(rows, COLUMNS).withColumns({"part": F.lit(9), "chat": F.lit(9)})

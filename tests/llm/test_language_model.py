@@ -78,7 +78,8 @@ def test_counts_are_exact_for_common_rare_and_unknown_words(spark):
 def test_word_order_is_learnt_and_probabilities_stay_proper(spark):
     random, cycle = Random(3), "one two three four five six seven eight".split() * 9
     texts = [" ".join(cycle[random.randrange(8) :][: random.randint(20, 60)]) for _ in range(200)]
-    model = language_model.train(documents(spark, enumerate(texts)), SMALL._replace(predicted_words=5))
+    settings = SMALL._replace(predicted_words=5)
+    model = language_model.train(documents(spark, enumerate(texts)), settings)
     shuffled = " ".join(random.sample(cycle, len(cycle)))
     short = ["", *cycle[:8], *(f"{first} {second}" for first in cycle[:8] for second in cycle[:8])]
     unseen = documents(spark, enumerate([" ".join(cycle), shuffled, *short]))
@@ -91,7 +92,8 @@ def test_word_order_is_learnt_and_probabilities_stay_proper(spark):
 def test_an_untrained_network_gives_each_word_its_add_one_share(spark):
     rows = [(n, prose(Random(n), 50, "abc")) for n in range(20)]
     docs = documents(spark, [*rows, (99, "unknown words")])
-    model = language_model.train(documents(spark, rows), SMALL._replace(ending_buckets=1, phases=()))
+    untrained = SMALL._replace(ending_buckets=1, phases=())
+    model = language_model.train(documents(spark, rows), untrained)
     for row in language_model.score(docs, model).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
 

@@ -50,8 +50,10 @@ def test_expected_totals_meet_the_targets(spark, classifier):
 
 def test_soft_memberships_need_more_than_scaling_each_domain(spark):
     posteriors = np.random.default_rng(0).dirichlet([1, 1, 1], 300)
-    table = spark.createDataFrame(pa.table({"n_tokens": [10] * 300, "posteriors": list(posteriors)}))
-    soft, mixture = DomainClassifier(("a", "b", "c"), None), Mixture({"a": 6, "b": 3, "c": 1.5}, size=0.5)
+    columns = {"n_tokens": [10] * 300, "posteriors": list(posteriors)}
+    table = spark.createDataFrame(pa.table(columns))
+    soft = DomainClassifier(("a", "b", "c"), None)
+    mixture = Mixture({"a": 6, "b": 3, "c": 1.5}, size=0.5)
     fitted = mixing.fit_rates(table.coalesce(1), soft, mixture)
     rates, _ = fitted.replay(pa.array(list(posteriors)))
     assert rates @ posteriors / 150 == pytest.approx(np.array([6, 3, 1.5]) / 10.5, abs=0.01)
@@ -62,7 +64,7 @@ def test_soft_memberships_need_more_than_scaling_each_domain(spark):
 
 def test_the_mix_follows_the_plan_within_the_highest_rate(spark, classifier):
     docs, mixture = documents(spark, ROWS), Mixture({"news": 1, "code": 9}, max_rate=2.0)
-    plan = {row.doc_id: row.copies for row in mixing.sampling_plan(docs, classifier, mixture).collect()}
+    plan = dict(rows_of(mixing.sampling_plan(docs, classifier, mixture)["doc_id", "copies"]))
     expected = [row for row in ROWS for _ in range(plan[row[0]])]
     assert_same_rows(mixing.mix(docs, classifier, mixture), with_extras(expected))
     taken = Counter(DOMAINS[doc_id] for doc_id, _ in expected)
@@ -78,4 +80,5 @@ def test_without_labels_every_document_with_words_is_kept(spark):
 
 
 def test_an_empty_table_stays_empty(spark, classifier):
-    assert rows_of(mixing.sampling_plan(documents(spark, []), classifier, Mixture({"news": 1}))) == []
+    plan = mixing.sampling_plan(documents(spark, []), classifier, Mixture({"news": 1}))
+    assert rows_of(plan) == []

@@ -86,7 +86,8 @@ def test_hostile_texts_take_linear_time(unit):
 def test_spans_and_redaction_of_a_table(spark):
     odd = odd_documents()
     docs = documents(spark, [(1, "😀 http://ann:pw@example.org and 10.0.0.1"), *odd])
-    spans = {row.doc_id: list(map(tuple, row.spans)) for row in pii.find_personal_data(docs).collect()}
+    found = pii.find_personal_data(docs).collect()
+    spans = {row.doc_id: list(map(tuple, row.spans)) for row in found}
     assert spans.pop(1) == [("url_login", 9, 15), ("email", 13, 27), ("ip", 32, 40)]
     assert spans == {doc_id: [] for doc_id, _ in odd}
     assert_same_rows(pii.redact(docs), with_extras([(1, "😀 http://[URL_LOGIN] and [IP]"), *odd]))

@@ -40,9 +40,8 @@ def test_each_rule_rejects_its_kind_of_junk_and_none_rejects_prose():
         "few_letters": " ".join(map(str, range(100, 300))),
         "shouting": clean.upper(),
     }
-    assert [rule.name for rule in quality.RULES if rule.rejects(Text(junk[rule.name].encode()))] == [
-        *junk
-    ]
+    for rule in quality.RULES:
+        assert rule.rejects(Text(junk[rule.name].encode())), rule.name
     for text in (clean, " ".join(clean.split()[:50]), prose(Random(0), 200, "абвгдежз")):
         assert quality.first_rejection(Text(text.encode()), quality.RULES) is None
 
@@ -50,7 +49,8 @@ def test_each_rule_rejects_its_kind_of_junk_and_none_rejects_prose():
 def test_rules_are_ordered_by_what_they_add_per_second():
     rules = [Rule(name, bool) for name in ("dear", "echo", "idle", "other", "sharp")]
     seconds = {"dear": 100, "echo": 1.5, "idle": 0.1, "other": 2, "sharp": 1}
-    hits = {frozenset({"sharp", "echo", "dear"}): 50, frozenset({"other"}): 4, frozenset({"dear"}): 9}
+    hits = {frozenset({"sharp", "echo", "dear"}): 50}
+    hits |= {frozenset({"other"}): 4, frozenset({"dear"}): 9}
     ordered = quality.order_rules(rules, RuleProfile(seconds, hits))
     assert [rule.name for rule in ordered] == ["sharp", "other", "dear", "idle", "echo"]
 

@@ -9,8 +9,14 @@ import pytest
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm import test_language_model, test_pii, test_quality, test_search, test_simhash
-from tests.llm import test_substrings
+from tests.llm import (
+    test_language_model,
+    test_pii,
+    test_quality,
+    test_search,
+    test_simhash,
+    test_substrings,
+)
 from tests.llm.samples import CLASHING_NAMES, documents, odd_documents
 from tidemark.llm import queries
 from tidemark.llm.corpus import checkpoint
@@ -22,7 +28,8 @@ def data_dir(data_root) -> str:
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=[*columns]).to_pydict().values()))
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=[*columns])
+    return list(zip(*stored.to_pydict().values()))
 
 
 @pytest.fixture(scope="module")

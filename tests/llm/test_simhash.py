@@ -40,7 +40,8 @@ def brute_force(rows) -> list[tuple]:
     ids = {}
     for (doc_id, _), value in zip(rows, prints):
         ids.setdefault(groups[value], set()).update({doc_id} - {None})
-    return [(row[0], value, min(ids[groups[value]], default=None)) for row, value in zip(rows, prints)]
+    least = {value: min(ids[group], default=None) for value, group in groups.items()}
+    return [(doc_id, value, least[value]) for (doc_id, _), value in zip(rows, prints)]
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])

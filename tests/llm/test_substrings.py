@@ -60,7 +60,8 @@ def test_passages_at_the_threshold_periodic_texts_and_odd_rows(spark):
     passage = prose(random, 400, "abcdefgh")
     texts = [f"{prose(random, n + 5)}{n}{passage[:399]}{n}{prose(random, 90)}" for n in range(4)]
     texts += [f"{n}{passage[500 : 900 + n]}{n}" for n in range(4)]
-    texts += ["z" * 400, "y" * 401, "é" * 300, f"{prose(random, 99)} {'ab ' * 900}{prose(random, 99)}"]
+    texts += ["z" * 400, "y" * 401, "é" * 300]
+    texts += [f"{prose(random, 99)} {'ab ' * 900}{prose(random, 99)}"]
     texts += [passage[1000:1200], passage[1200:1400], passage[1000:1400], passage[1500:1950] * 2]
     rows = [*enumerate(texts), *odd_documents()]
     assert_same_rows(substrings.remove_repeats(documents(spark, rows)), brute_force(rows, 400))

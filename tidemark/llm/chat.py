@@ -143,7 +143,8 @@ def format_conversations(
         long_rows = checkpoint(rows.join(long_chats, "chat", "left_semi").distinct())
         cut = checkpoint(_gathered(_in_parts(long_rows, turns_per_part)))
         transfer = batched_udf(repairer.transfer, "array<array<double>>")("turns.role", "is_last")
-        states = _boundary_states(cut.select("chat", "part", transfer.alias("costs")), turns_per_part)
+        matrices = cut.select("chat", "part", transfer.alias("costs"))
+        states = _boundary_states(matrices, turns_per_part)
         parts = parts.unionByName(cut.join(states, ["chat", "part"]))
 
     rendered = batched_udf(repairer.render, _RENDERED)("turns", "is_last", "entry", "leave")

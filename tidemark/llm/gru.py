@@ -214,7 +214,8 @@ class Trainer(NamedTuple):
             seen += len(symbols)
             lanes = min(len(symbols) // (self.window * self.fewest_updates) + 1, self.most_lanes)
             padded = np.pad(symbols, (0, -len(symbols) % lanes), constant_values=PADDING)
-            inputs, targets = (row.reshape(lanes, -1).T.copy() for row in (_shifted(padded), padded))
+            inputs = _shifted(padded).reshape(lanes, -1).T.copy()
+            targets = padded.reshape(lanes, -1).T.copy()
             state = np.zeros((network.units, lanes), parameters.dtype)
             for start in range(0, len(targets), self.window):
                 steps = slice(start, start + self.window)
@@ -238,7 +239,7 @@ def _sigmoid(values: np.ndarray) -> None:
 def _softmax(
     output: np.ndarray, features: np.ndarray, choices: np.ndarray, by_output: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probabilities of the choices. Given ``by_output`` to fill, also the features' gradient."""
+    """The choices' log probabilities; with ``by_output`` to fill, also the features' gradient."""
     chosen = choices.astype(np.intp) * len(choices) + np.arange(len(choices))
     logits = output @ features.T
     logits -= logits.max(axis=0)

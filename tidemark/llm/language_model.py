@@ -50,7 +50,7 @@ class Settings(NamedTuple):
 
 
 class _Encoded(NamedTuple):
-    """Texts as one row of symbols, with sums per text and the words whose counts are not at hand."""
+    """Texts as one row of symbols, with sums per text and the words that are not common."""
 
     symbols: np.ndarray
     n_tokens: np.ndarray
@@ -206,7 +206,8 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _count_words(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         texts = batch["text"]
-        counted = [pc.value_counts(_words(texts[r])[0]) for r in slices_by_size(texts, _SLICE_BYTES)]
+        slices = slices_by_size(texts, _SLICE_BYTES)
+        counted = [pc.value_counts(_words(texts[rows])[0]) for rows in slices]
         table = pa.Table.from_struct_array(pa.chunked_array(counted))
         summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         yield from summed.rename_columns(["word", "count"]).to_batches()

@@ -30,7 +30,7 @@ CAPACITY = 1024
 PIECES_PER_SALT = 256
 
 _ID_TYPE = np.dtype("<u4")
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def cut_into_pieces(
@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     slots = np.array(list(_slots(pack_histogram(histogram, capacity))), np.int64)
-    plan = pa.table(list(slots.reshape(-1, len(_SLOT_COLUMNS)).T), list(_SLOT_COLUMNS))
+    plan = pa.table(list(slots.reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
     placed = _ranked(pieces, histogram).join(
         F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length"

@@ -169,7 +169,7 @@ def keep_accepted(docs: DataFrame, cascade: Sequence[Rule]) -> DataFrame:
 
 
 def audit(docs: DataFrame, cascade: Sequence[Rule]) -> DataFrame:
-    """Per document: ``doc_id``, the ``MEASURES``, and ``rejected_by``, which is null if it stays."""
+    """Per document: ``doc_id``, the ``MEASURES``, and ``rejected_by``, null if it stays."""
 
     def describe(data: bytes) -> tuple:
         text = Text(data)

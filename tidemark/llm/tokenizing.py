@@ -45,7 +45,8 @@ class BatchEncoder:
         ids, places = self._encode_distinct(numbered[-1].dictionary)
         for part, first_chunks in zip(numbered, firsts):
             joined = ids.take(places[part.indices.to_numpy()])
-            yield from np.split(joined.values.to_numpy(), joined.offsets.to_numpy()[first_chunks[1:]])
+            text_starts = joined.offsets.to_numpy()[first_chunks]
+            yield from np.split(joined.values.to_numpy(), text_starts[1:])
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self.tokenizer.pre_tokenizer
