@@ -260,16 +260,16 @@ def clip(values: list[int]) -> tuple[list[int], int]:
         values, passes = kept, passes + 1
 
 
-@pytest.mark.parametrize("max_values_per_task", [1_000, 2, 0])
-def test_clipping_is_the_same_inside_tasks_and_across_them(spark, max_values_per_task):
+def test_clipping_is_exact_and_goes_on_for_as_long_as_it_cuts(spark):
     groups = {
         "single": [5],
         "exactly_on_the_limit": [1] * 9 + [2**31 - 1],
         "just_beyond": [1] * 10 + [2],
         "both_tails": [*range(-20, 20), -900, 300, 5_000, 2**31 - 1],
+        **{f"ladder_{n}": [0] * 40 + [5**power for power in range(n)] for n in (5, 6, 7, 12, 13)},
     }
     counts = spark.createDataFrame(value_counts(groups), "name string, value int, copies bigint")
-    actual = clipped_ranges(counts, "name", "value", max_values_per_task=max_values_per_task)
+    actual = clipped_ranges(counts, "name", "value")
     results = {name: clip(values) for name, values in groups.items()}
     expected = [(name, min(kept), max(kept), passes) for name, (kept, passes) in results.items()]
     assert_same_rows(actual, expected)

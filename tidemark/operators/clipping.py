@@ -1,102 +1,61 @@
 """Sigma clipping: discard values far from their group's mean until none is left to discard.
 
-The work is done on value counts, in exact integer arithmetic, so a value that lies exactly on the
+The work is done on value counts, in exact decimal arithmetic, so a value that lies exactly on the
 limit is never lost to floating-point noise.
 """
 
-from collections.abc import Callable
-from math import isqrt
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.layout import stack
 from tidemark.sources.scratch import materialize
 
-MAX_VALUES_PER_TASK = 100_000
-
-Limits = Callable[[int, int, int], tuple[int, int]]
+# Passes share one shuffle and sort. After so many, the groups that have settled are set aside.
+PASSES_PER_JOB = 6
 
 
-def clipped_ranges(
-    counts: DataFrame,
-    key: str,
-    value: str,
-    deviations: int = 3,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_ranges(counts: DataFrame, key: str, value: str, deviations: int = 3) -> DataFrame:
     """Per ``key``: the ``low`` and ``high`` value that survive, and the ``passes`` that cut any.
 
-    ``counts`` has one row of ``(key, value, copies)`` per distinct whole number and is read several
-    times. A group with few distinct values runs all its passes inside one task. A larger one is
-    never gathered: each of its passes is a distributed aggregation.
+    ``counts`` has one row of ``(key, value, copies)`` per distinct whole number of 32 bits.
     """
-    limits = _limits_at(deviations)
-    groups = counts.groupBy(key).agg(
-        F.count("*").alias("values"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
-    large = groups.where(F.col("values") > max_values_per_task)
-    unsettled = materialize(large.select(key, "low", "high", F.lit(0).alias("passes")))
-
-    settled = [_clip_in_tasks(counts.join(unsettled, key, "left_anti"), key, value, limits)]
-    while not unsettled.isEmpty():
-        narrowed = materialize(_clip_once(counts, unsettled, key, value, limits))
-        settled.append(narrowed.where(~F.col("was_cut")).drop("was_cut"))
-        unsettled = narrowed.where("was_cut").drop("was_cut")
-    return stack(settled)
-
-
-def _limits_at(deviations: int) -> Limits:
-    """A closure, which travels with its tasks, so executors need not have this package."""
-
-    def limits(count: int, total: int, squares: int) -> tuple[int, int]:
-        """The least and greatest whole number within the allowed distance of the mean."""
-        count, total, squares = int(count), int(total), int(squares)
-        reach = isqrt(deviations**2 * (count * squares - total**2))
-        return -((reach - total) // count), (total + reach) // count
-
-    return limits
-
-
-def _clip_in_tasks(counts: DataFrame, key: str, value: str, limits: Limits) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        kept = sorted(zip(group[value].to_pylist(), group["copies"].to_pylist()))
-        passes = 0
-        while True:
-            moments = (sum(copies * x**power for x, copies in kept) for power in range(3))
-            low, high = limits(*moments)
-            if low <= kept[0][0] and kept[-1][0] <= high:
-                figures = {"low": [kept[0][0]], "high": [kept[-1][0]], "passes": [passes]}
-                return pa.table({key: group[key][:1], **figures})
-            kept = [(x, copies) for x, copies in kept if low <= x <= high]
-            passes += 1
-
-    key_type = counts.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, low bigint, high bigint, passes bigint"
-    return counts.groupBy(key).applyInArrow(clip, schema)
-
-
-def _clip_once(
-    counts: DataFrame, ranges: DataFrame, key: str, value: str, limits: Limits
-) -> DataFrame:
-    weighted = F.col("copies").cast("decimal(19,0)") * F.col(value)
-    moments = F.sum("copies"), F.sum(weighted), F.sum(weighted * F.col(value))
-    groups = (
-        counts.join(ranges, key)
-        .where(F.col(value).between(F.col("low"), F.col("high")))
-        .groupBy(key, "passes")
-        .agg(
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-            F.udf(limits, "low bigint, high bigint", useArrow=True)(*moments).alias("limits"),
-        )
+    unsettled = counts.select(key, value, "copies", F.lit(None).cast("int").alias("cut_in"))
+    settled, done = [], 0
+    while True:
+        for number in range(done + 1, done + PASSES_PER_JOB + 1):
+            unsettled = _clip_once(unsettled, key, value, deviations, number)
+        done += PASSES_PER_JOB
+        passes = F.zeroifnull(F.max("cut_in").over(Window.partitionBy(key)))
+        clipped = materialize(unsettled.withColumn("passes", passes))
+        kept = clipped.where(F.isnull("cut_in"))
+        settled.append(kept.where(F.col("passes") < done))
+        # A group takes the values of its last cut along, which carry its number of passes.
+        unsettled = clipped.where((F.col("passes") == done) & (F.nvl("cut_in", "passes") == done))
+        if unsettled.isEmpty():
+            ranges = F.min(value).alias("low"), F.max(value).alias("high")
+            return stack(settled).groupBy(key).agg(*ranges, F.max("passes").alias("passes"))
+
+
+def _clip_once(counts: DataFrame, key: str, value: str, deviations: int, number: int) -> DataFrame:
+    """Mark the values that this pass discards.
+
+    With ``n`` values, their sum ``n * mean + rest`` and ``offset = x - mean``, the test
+    ``(n * x - sum)**2 > deviations**2 * (n * squares - sum**2)`` becomes
+    ``n * excess + (deviations**2 + 1) * rest**2 > 0``. As ``rest < n``, clamping ``excess``
+    keeps the outcome, and then no term outgrows 38 digits.
+    """
+    weight, factor = "CAST(if(cut_in IS NULL, copies, 0) AS decimal(18, 0))", deviations**2
+    moments = counts.selectExpr(
+        "*",
+        f"sum({weight}) OVER (PARTITION BY {key}) AS n",
+        f"sum({weight} * {value}) OVER (PARTITION BY {key}) AS total",
+        f"sum({weight} * {value} * {value}) OVER (PARTITION BY {key}) AS squares",
     )
-    was_cut = (F.col("least") < F.col("limits.low")) | (F.col("greatest") > F.col("limits.high"))
-    return groups.select(
-        key,
-        F.greatest("least", "limits.low").alias("low"),
-        F.least("greatest", "limits.high").alias("high"),
-        (F.col("passes") + was_cut.cast("int")).alias("passes"),
-        was_cut.alias("was_cut"),
+    terms = moments.selectExpr("*", "total DIV n AS mean", "total % n AS rest").selectExpr(
+        "*",
+        f"({value} - mean) * (n * ({value} - mean) - 2 * rest)"
+        f" - {factor} * (squares - mean * (total + rest)) AS excess",
     )
+    is_far = f"n * greatest(least(excess, 1), -{factor + 1} * n) + {factor + 1} * rest * rest > 0"
+    cut_in = f"coalesce(cut_in, if({is_far}, {number}, NULL)) AS cut_in"
+    return terms.selectExpr(key, value, "copies", cut_in)
