@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, fee_sample, frame, sample
+from tests.builders import at, fee_sample, frame, hour_of, sample
 from tests.comparison import assert_same_rows, duck, rows_of
 from tidemark.feeds import FEE_TIERS
 from tidemark.functions import clock
@@ -170,14 +170,31 @@ def test_a_planted_shock_gets_the_highest_anomaly_score(spark, warehouse, sample
     assert 3 < scores.agg(F.median("anomaly_score")).first()[0] < 6
 
 
-def test_anomaly_scores_are_distances_from_a_trimmed_gaussian(spark, awkward_dir):
-    hours = anomalies.market_anomaly_scores(spark, awkward_dir).toPandas()
+def test_a_stray_price_is_no_anomaly_and_a_silent_feed_shows(spark, warehouse, sample_dir):
+    prices, tips, fees = load_samples(spark, sample_dir).values()
+    usual = anomalies.score_hours(prices, tips, fees, warehouse).where("observed_features = 5")
+    calm, quiet = (row.hour_start for row in usual.orderBy("anomaly_score").take(2))
+    stray = frame(spark, "price_samples", [sample("price", calm, 2**31 - 1)])
+    silenced = fees.where(F.col("event_hour") != hour_of(quiet))
+    scores = anomalies.score_hours(prices.union(stray), tips, silenced, warehouse).collect()
+    by_hour = {row.hour_start: row for row in scores}
+    assert not by_hour[calm].is_anomaly
+    assert (by_hour[quiet].observed_features, by_hour[quiet].fee_level) == (3, None)
+
+
+@FOLDERS
+def test_anomaly_scores_are_distances_from_a_trimmed_gaussian(spark, request, folder):
+    hours = anomalies.market_anomaly_scores(spark, request.getfixturevalue(folder)).toPandas()
     features = hours[list(anomalies.FEATURES)].to_numpy(dtype=float)
-    is_normal = np.full(len(hours), True)
-    for _ in range(1 + anomalies.REFITS):
+    seen, is_normal = ~np.isnan(features), np.full(len(hours), True)
+    while True:
         offsets = np.nan_to_num(features - np.nanmean(features[is_normal], axis=0))
-        covariances = offsets[is_normal].T @ offsets[is_normal] / is_normal.sum()
-        scores = (offsets @ np.linalg.inv(covariances) * offsets).sum(axis=1)
-        is_normal = scores <= anomalies.TRAINING_LIMIT
-    assert hours.hour_start.is_unique
+        scaled = offsets[is_normal] / np.sqrt(seen[is_normal].sum(axis=0))
+        covariances = scaled.T @ scaled + anomalies.MIN_VARIANCE * np.eye(5)
+        scores = [x[k] @ np.linalg.solve(covariances[k][:, k], x[k]) for x, k in zip(offsets, seen)]
+        is_extreme = scores > np.take(anomalies.ANOMALY_LIMITS, seen.sum(axis=1))
+        if not (is_normal & is_extreme).any():
+            break
+        is_normal &= ~is_extreme
+    assert hours.hour_start.is_unique and list(hours.is_anomaly) == list(is_extreme)
     assert hours.anomaly_score.to_numpy() == pytest.approx(scores, rel=1e-6)

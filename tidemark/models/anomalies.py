@@ -2,14 +2,14 @@
 
 Normal behaviour is a multivariate Gaussian over five hourly features, and the score is the squared
 Mahalanobis distance from it. An hour can therefore stand out through an odd combination even if no
-single feature does. The Gaussian is refitted without the hours that it finds extreme, so that the
-anomalies do not widen the very model that should expose them.
+single feature does. Features come from hourly quantiles, so a stray sample does not move them. The
+Gaussian is refitted without the hours that it finds extreme until it finds no more, so that the
+anomalies do not widen the very model that should expose them. An hour in which a feed was silent is
+judged on the features that it has, and says how many those are.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
+from tidemark.operators.copies import count_copies
+from tidemark.operators.histograms import interpolated_quantile, rank_values
 from tidemark.operators.layout import stack
 from tidemark.operators.neighbours import over_neighbours
 from tidemark.plans.blocks import first_sightings
@@ -25,11 +27,12 @@ from tidemark.sources.scratch import materialize
 from tidemark.sources.warehouse import Warehouse
 
 FEATURES = ("price_change", "price_swing", "fee_level", "fee_change", "new_blocks")
-REFITS = 2
 
-# Quantiles of the chi-squared distribution with five degrees of freedom: 0.99 and 0.999.
-TRAINING_LIMIT = 15.086
-ANOMALY_LIMIT = 20.515
+# With fewer samples than this, a single stray one could reach an hour's quartiles.
+MIN_SAMPLES = 5
+
+# The 0.999 quantiles of the chi-squared distribution, for no feature up to all five.
+ANOMALY_LIMITS = (0.0, 10.828, 13.816, 16.266, 18.467, 20.515)
 
 # Added to every variance, so that any departure from a constant feature gets a finite score.
 MIN_VARIANCE = 1e-12
@@ -37,18 +40,21 @@ MIN_VARIANCE = 1e-12
 
 @dataclass(frozen=True)
 class Gaussian:
-    """Means and covariances of ``FEATURES``. A missing feature counts as being at its mean."""
+    """Means and covariances of ``FEATURES``."""
 
     means: np.ndarray
     covariances: np.ndarray
 
     @classmethod
     def fit(cls, hours: DataFrame) -> "Gaussian":
-        means = np.array(hours.agg(*(F.zeroifnull(F.avg(name)) for name in FEATURES)).first())
-        offsets = hours.select(F.array(*_offsets(means)).alias("x"))
+        """Each feature's spread comes from the hours that have it."""
+        figures = [F.zeroifnull(F.avg(name)) for name in FEATURES], list(map(F.count, FEATURES))
+        means, counts = map(np.array, hours.agg(*(F.array(*each) for each in figures)).first())
+        offsets = hours.select(_offsets(means).alias("x"))
         pairs = product(range(len(FEATURES)), repeat=2)
-        moments = offsets.selectExpr(*(f"zeroifnull(avg(x[{i}] * x[{j}]))" for i, j in pairs))
-        return cls(means, np.reshape(moments.first(), (len(FEATURES), -1)))
+        moments = offsets.selectExpr(*(f"zeroifnull(sum(x[{i}] * x[{j}]))" for i, j in pairs))
+        scale = np.sqrt(np.maximum(counts, 1))
+        return cls(means, np.reshape(moments.first(), (len(FEATURES), -1)) / np.outer(scale, scale))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "Gaussian":
@@ -64,42 +70,62 @@ class Gaussian:
         return spark.tvf.inline(F.array(*entries)).toDF("feature", "mean", "covariances")
 
     def score(self, hours: DataFrame) -> DataFrame:
-        """Add the ``anomaly_score``, and the feature that adds most to it as ``main_factor``."""
-        precision = np.linalg.pinv(self.covariances + MIN_VARIANCE * np.eye(len(FEATURES)))
-        offsets = _offsets(self.means)
-        shares = [
-            offset * reduce(add, (other * weight for other, weight in zip(offsets, row)))
-            for offset, row in zip(offsets, precision.tolist())
-        ]
+        """Add ``observed_features``, ``anomaly_score``, ``main_factor`` and ``is_anomaly``."""
+        size = len(FEATURES)
+        pattern = " + ".join(f"nvl2({name}, {2**place}, 0)" for place, name in enumerate(FEATURES))
+        inputs = {
+            "pattern": F.expr(pattern),
+            "x": _offsets(self.means),
+            "precisions": F.lit(np.ravel([self._precision(bits) for bits in range(2**size)])),
+        }
+        shares = f"""transform(x, (own, i) -> own * aggregate(sequence(0, {size - 1}), 0d,
+            (total, j) -> total + x[j] * precisions[(pattern * {size} + i) * {size} + j]))"""
+        observed, score = F.bit_count("pattern"), F.expr("aggregate(shares, 0d, (a, b) -> a + b)")
         largest = F.array_position("shares", F.array_max("shares")).cast("int")
-        return hours.withColumn("shares", F.array(*shares)).select(
+        shared_out = hours.withColumns(inputs).withColumn("shares", F.expr(shares))
+        return shared_out.select(
             *hours.columns,
-            F.aggregate("shares", F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
-            F.element_at(F.lit(list(FEATURES)), largest).alias("main_factor"),
+            observed.alias("observed_features"),
+            score.alias("anomaly_score"),
+            F.when(score > 0, F.element_at(F.lit(list(FEATURES)), largest)).alias("main_factor"),
+            (score > F.lit(list(ANOMALY_LIMITS))[observed]).alias("is_anomaly"),
         )
 
+    def _precision(self, bits: int) -> np.ndarray:
+        """The inverse covariances of the features whose bits are set, and zeros for the others."""
+        observed = bits >> np.arange(len(FEATURES)) & 1
+        both = np.outer(observed, observed)
+        padding = np.diag(np.where(observed, MIN_VARIANCE, 1))
+        return both * np.linalg.pinv(both * self.covariances + padding, hermitian=True)
+
 
 def hourly_features(prices: DataFrame, tips: DataFrame, fees: DataFrame) -> DataFrame:
     """``FEATURES`` for each clock hour with any usable sample; null where a feed was silent.
 
-    Changes are differences of mean logarithms from the hour before. The swing is the logarithm of
-    the price range over the mean price, and new blocks are heights that were not seen earlier.
+    Levels are logarithms of medians, and changes their differences from the hour before. The swing
+    is the logarithm of the interquartile range over the median price. These need ``MIN_SAMPLES``.
+    New blocks are heights that were not seen earlier.
     """
-    samples = stack(
-        [
-            prices.where(is_usable("usd_price")).select("event_time", "usd_price"),
-            fees.where(is_usable("fastest_fee")).select("event_time", "fastest_fee"),
-            tips.where(is_usable("block_height")).select("event_time", F.lit(0).alias("is_new")),
-            first_sightings(tips).select("first_seen", F.lit(1)).toDF("event_time", "is_new"),
-        ]
-    )
-    price_range = F.max("usd_price") - F.min("usd_price") + 1
-    hours = samples.groupBy(clock.period("event_time", clock.HOUR).alias("hour")).agg(
-        F.avg(F.log("usd_price")).alias("price_level"),
-        F.log(price_range / F.avg("usd_price")).alias("price_swing"),
-        F.avg(F.log("fastest_fee")).alias("fee_level"),
-        F.sum("is_new").alias("new_blocks"),
-    )
+    hour = clock.period("event_time", clock.HOUR).alias("hour")
+
+    def quartiles(samples: DataFrame, value: str) -> DataFrame:
+        counts = count_copies(samples.where(is_usable(value)), hour, value)
+        ranked = rank_values(counts, ["hour"], value)
+        enough, shares = F.sum("copies") >= MIN_SAMPLES, {"low": 0.25, "median": 0.5, "high": 0.75}
+        return ranked.groupBy("hour").agg(
+            *(F.when(enough, interpolated_quantile(value, p)).alias(n) for n, p in shares.items())
+        )
+
+    swing = F.log((F.col("high") - F.col("low") + 1) / F.col("median")).alias("price_swing")
+    sightings = first_sightings(tips).withColumnRenamed("first_seen", "event_time")
+    facts = [
+        quartiles(prices, "usd_price").select("hour", F.log("median").alias("price_level"), swing),
+        quartiles(fees, "fastest_fee").select("hour", F.log("median").alias("fee_level")),
+        tips.where(is_usable("block_height")).select(hour, F.lit(0).alias("new_blocks")),
+        sightings.select(hour, F.lit(1).alias("new_blocks")),
+    ]
+    figures = ("price_level", "price_swing", "fee_level", "new_blocks")
+    hours = stack(facts).groupBy("hour").agg(*(F.sum(name).alias(name) for name in figures))
 
     def changes(window: WindowSpec) -> dict[str, Column]:
         hour_before = window.rangeBetween(-1, -1)
@@ -117,16 +143,19 @@ def score_hours(
 ) -> DataFrame:
     """Learn normal behaviour, store it as ``market_model``, and score all hours from that table."""
     hours = materialize(hourly_features(prices, tips, fees))
-    model = Gaussian.fit(hours)
-    for _ in range(REFITS):
-        model = Gaussian.fit(model.score(hours).where(F.col("anomaly_score") <= TRAINING_LIMIT))
+    normal = hours
+    while True:
+        model = Gaussian.fit(normal)
+        scored = materialize(model.score(normal))
+        if scored.where("is_anomaly").isEmpty():
+            break
+        normal = scored.where(~F.col("is_anomaly")).select(hours.columns)
     stored = warehouse.save("market_model", model.to_rows(warehouse.spark))
-    scored = Gaussian.from_rows(stored.read()).score(hours)
-    return scored.withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_LIMIT)
+    return Gaussian.from_rows(stored.read()).score(hours)
 
 
-def _offsets(means: np.ndarray) -> list[Column]:
-    return [F.zeroifnull(F.col(name) - float(mean)) for name, mean in zip(FEATURES, means)]
+def _offsets(means: np.ndarray) -> Column:
+    return F.array(*(F.zeroifnull(F.col(name) - float(m)) for name, m in zip(FEATURES, means)))
 
 
 def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Typical fee regimes, learnt by k-means from the logarithms of the five tiers."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,8 +62,10 @@ def _cluster(curves: DataFrame, clusters: int) -> DataFrame:
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-    models = concurrently(curves.sparkSession, fit, range(len(STARTS)))
-    return max(models, key=merit).transform(points)
+    best = max(concurrently(curves.sparkSession, fit, range(len(STARTS))), key=merit)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        warnings.warn(f"the regimes had not settled in {MAX_ITERATIONS} iterations", stacklevel=2)
+    return best.transform(points)
 
 
 def fee_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
