@@ -47,7 +47,7 @@ ODD_LINES = [
     *("+5,signed,-.5", " 6,padded , 1.5 ", "2147483648,big,1e3", "\\N,\\N,\\N", "٣,digits,٣"),
     *('3,"quoted, name",1', "4,back\\,5.", "5,nan,NaN", "6,suffix,1.5f", "7,hex,0x1p3"),
     *("#8,hash,8", "9,a,1,extra", "9,li\r\nne,2", "10, ,Infinity", "11,霧石,1E-2"),
-    *("12,\x00nul,1", "13,commas,2" + "," * 30_000),
+    *("12,\x00nul,1", "13,commas,2" + "," * 1_100_000, "14,\uffffa,2.5", "\x01"),
 ]
 
 
@@ -69,6 +69,7 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
         "price_archive": _archive(dice),
         "group_offsets": [
             *(("table_writer", p, o) for p, o in [(0, 2**30), (1, None), (2, 0), (4, 7), (9, 5)]),
+            *(("audit_export", p, o) for p, o in [(0, 2**29), (1, None), (2, 2**50)]),
             *(("other", p, o) for p, o in [(0, 2**30), (1, 2**50), (2, -(2**63)), (3, 2**28)]),
         ],
         "fee_band_ranges": [
@@ -77,6 +78,7 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "delimited_lines": list(enumerate(ODD_LINES)),
         **_retail(dice),
+        **_wholesale(dice),
     }
 
 
@@ -235,12 +237,61 @@ def _retail(dice: Random) -> dict[str, list[tuple]]:
     def order(key: int) -> tuple:
         return patchy(key, dice.randrange(10), "F", 1.0 + key, some_day(), "2-HIGH")
 
+    regions = {3: 0, 8: 1, 20: 7, 1: 2, 4: 2, 6: 0}
     return {
-        "region": [(0, "AMERICA"), (1, "ASIA")],
-        "nation": [(3, "NATION_3", 0), (8, "NATION_8", 1), (20, "NATION_20", 7)],
+        "region": [(0, "AMERICA"), (1, "ASIA"), (2, "EUROPE")],
+        "nation": [(key, f"NATION_{key}", region) for key, region in regions.items()],
         "customer": [patchy(key, f"c{key}", nation(), 9.0 * key, "BUILDING") for key in range(9)],
         "supplier": [patchy(key, f"s{key}", nation(), key - 1.0) for key in range(5)],
         "part": [patchy(key, "red bolt", "Brand#23", "ECONOMY", 3, 9.5) for key in range(5)],
         "orders": [order(key) for key in range(30)],
         "lineitem": [line() for _ in range(150)] * 2,
     }
+
+
+def _wholesale(dice: Random) -> dict[str, list[tuple]]:
+    """Few different values, all on or beside the bounds that the benchmark questions ask for."""
+
+    def pick(*values):
+        return None if dice.random() < 0.04 else dice.choice(values)
+
+    def amount(*values: float) -> float | None:
+        return dice.choice([float("nan"), float("inf")]) if dice.random() < 0.02 else pick(*values)
+
+    def day() -> datetime | None:
+        months = [(1993, 7), (1993, 10), (1994, 1), (1995, 1), (1995, 9), (1996, 1), (1996, 4)]
+        firsts = [datetime(*month, 1) for month in months]
+        edges = [*firsts, datetime(1995, 3, 15), datetime(1996, 12, 31), datetime(1998, 9, 2)]
+        return pick(*(edge + timedelta(days=step) for edge in edges for step in (-1, 0, 1)))
+
+    def party(key: int, comment: str) -> tuple:
+        names = pick("b", "B", "é"), pick("here", " there")
+        place = pick(1, 3, 4, 6, 8, 8, 99), pick("13-1", "31-2", "14-3")
+        return (key, *names, *place, amount(-1.0, 0.0, 0.1, 0.2, 0.3), pick("", "fine", comment))
+
+    def part(key: int) -> tuple:
+        name, brand = pick("forest green", "red"), pick("Brand#12", "Brand#23", "Brand#45")
+        kind = pick("ECONOMY ANODIZED STEEL", "PROMO BRASS", "MEDIUM POLISHED BRASS")
+        return key, name, pick("m"), brand, kind, pick(3, 9, 15), pick("MED BOX", "SM BOX"), 1.0
+
+    def order(key: int) -> tuple:
+        terms = pick("1-URGENT", "2-HIGH", "5-LOW"), pick(0), pick("", "special\nrequests")
+        return (key, pick(*range(40)), pick("F", "O"), amount(5.0, 7.5), day(), *terms)
+
+    def line() -> tuple:
+        keys = dice.randrange(dice.choice([4, 700, 700])), pick(*range(26)), pick(*range(21)), 1
+        prices = amount(0.0, 0.1, 19.99), amount(0.04, 0.05, 0.07, 1.0), amount(0.0, 0.03)
+        flags = pick("R", "r"), pick("F", "O")
+        ways = pick("DELIVER IN PERSON"), pick("AIR", "MAIL")
+        return (*keys, amount(1.0, 11.0, 24.0), *prices, *flags, day(), day(), day(), *ways)
+
+    pairs = [(p, s) for p in range(25) for s in range(20) if dice.random() < 0.7]
+    lines = [line() for _ in range(3_000)]
+    return {
+        "wholesale_part": [part(key) for key in range(25)],
+        "wholesale_supplier": [party(key, "Customer: Complaints") for key in range(20)],
+        "wholesale_customer": [(*party(key, "c"), pick("BUILDING", "other")) for key in range(70)],
+        "wholesale_partsupp": [(*pair, pick(0, 12, INT_MAX), amount(0.1, 0.7)) for pair in pairs],
+        "wholesale_orders": [order(key) for key in range(690)],
+        "wholesale_lineitem": lines + lines[:200],
+    }

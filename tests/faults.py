@@ -8,12 +8,17 @@ import pytest
 
 
 @contextmanager
-def crash_in(owner: type, method: str, *, on_call: int = 1) -> Iterator[None]:
-    """Make one call of a method fail, and expect the ``with`` block to fail because of it."""
+def crash_in(owner: type, method: str, *, on_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make one call of a method fail, and expect the ``with`` block to fail because of it.
+
+    The call fails before it does anything, or ``after`` it has done all its work.
+    """
     original, calls = getattr(owner, method), count(1)
 
     def faulty(*args, **kwargs):
         if next(calls) == on_call:
+            if after:
+                original(*args, **kwargs)
             raise RuntimeError("simulated crash")
         return original(*args, **kwargs)
 

@@ -2,9 +2,11 @@
 
 import pytest
 
+from tests.builders import at, fee_message, price_message, records, write_file
 from tests.comparison import duck, rows_of
 from tidemark.cli import main
 from tidemark.definitions import definition
+from tidemark.functions.clock import epoch_millis
 from tidemark.plans.coverage import hourly_coverage
 from tidemark.sources.datasets import dataset_path, load
 
@@ -26,11 +28,13 @@ def test_publish_stream_maintain_and_query(spark, tmp_path, awkward_dir, tables)
     question = "SELECT count(*) FROM mempool_fee WHERE fastest_fee >= :fee"
     for command in [
         ["setup", *tables],
+        ["publish", *responses, *topic, "--checkpoint", str(tmp_path / "publishing")],
         ["publish", *responses, *topic],
         ["stream", *topic, *checkpoint, *tables],
         ["ingest", *responses, *topic, *checkpoint, *tables],
         ["replay", *topic, *tables],
         ["repair-prices", "--archive", dataset_path(awkward_dir, "price_archive"), *tables],
+        ["redrive", *tables],
         ["compact", *tables],
         ["retain", "--cutoff", "2024-03-10", *tables],
         ["sql", question, "--param", "fee=30", "--output", str(tmp_path / "answer"), *tables],
@@ -67,6 +71,25 @@ def test_land_take_over_and_live_tables(spark, tmp_path, awkward_dir, tables):
     assert sum(window.samples for window in windows) == 6 * usable_fees
 
 
+def test_maintenance_of_migrated_tables_keeps_the_files_of_other_days(spark, tmp_path, tables):
+    texts = [write(at(days=day), 5) for write in (price_message, fee_message) for day in (0, 1)]
+    write_file(tmp_path / "topic" / "0.parquet", "topic_records", records(texts))
+    write_file(tmp_path / "archive.parquet", "price_archive", [("price", epoch_millis(at(0)), 6.0)])
+    stream = ["--topic", str(tmp_path / "topic"), "--checkpoint", str(tmp_path / "checkpoint")]
+    assert main(["consume", "--group", "g", "--start", "earliest", "--flat", *stream, *tables]) == 0
+    moved = [*tables, "--namespace", f"{tmp_path.name}_orc"]
+    assert main(["migrate", tmp_path.name, "--format", "orc", *moved]) == 0
+
+    for table, command in [
+        ("mempool_price", ["repair-prices", "--archive", str(tmp_path / "archive.parquet")]),
+        ("mempool_fee", ["retain", "--cutoff", "2024-03-11"]),
+    ]:
+        before = set(spark.table(f"{moved[-1]}.{table}").inputFiles())
+        assert main([*command, *moved]) == 0
+        [kept] = before & set(spark.table(f"{moved[-1]}.{table}").inputFiles())
+        assert len(before) == 2 and "event_day=2024-03-11" in kept and kept.endswith(".orc")
+
+
 def test_a_halted_load_names_its_cause_and_fails(awkward_dir, tables, capsys):
     assert main(["load", "--topic", dataset_path(awkward_dir, "topic_records"), *tables]) == 1
     assert "bad message in partition 0 at offset" in capsys.readouterr().err

@@ -2,20 +2,23 @@
 
 import json
 from datetime import UTC
+from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import at, fee_message, frame, message, price_message, record
 from tests.comparison import assert_same_rows, rows_of
 from tests.faults import crash_in
+from tests.query_plans import plan
 from tidemark.feeds import BACKLOG, FEES, PRICE
 from tidemark.ingest.backfill import backfill
 from tidemark.ingest.delimited import EXAMPLE_SCHEMA, DelimitedTable, write_lines
-from tidemark.ingest.publish import build_messages, judge_requests, publish
+from tidemark.ingest.publish import build_messages, judge_requests, publish, unpublished
 from tidemark.ingest.strict import BadMessageError, load_strictly
 from tidemark.sources.datasets import load
-from tidemark.sources.files import Folder
+from tidemark.sources.tables import Table
 from tidemark.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tidemark.streaming.takeover import starting_offsets
 
 
 def attempts(cycle: int, endpoint: str, statuses: list, body: str = "b") -> list[tuple]:
@@ -57,6 +60,14 @@ def test_publishing_again_adds_only_what_is_new(spark, awkward_dir, tmp_path):
     assert_same_rows(topic.read().select(expected.columns), rows_of(expected))
 
 
+def test_the_topic_is_searched_only_for_the_cycles_at_hand(spark, tmp_path):
+    responses = frame(spark, "poll_responses", attempts(7, "price", [200]) + attempts(9, "x", [1]))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish(responses, topic)
+    again = plan(unpublished(build_messages(responses), topic, responses))
+    assert "GreaterThanOrEqual(cycle_id,7), LessThanOrEqual(cycle_id,9)" in again
+
+
 def test_published_records_get_rising_positions_that_a_strict_load_can_follow(
     spark, warehouse, tmp_path
 ):
@@ -99,9 +110,16 @@ def test_a_strict_load_halts_and_continues_after_the_repair(spark, warehouse):
     assert report.where("failed").isEmpty()
 
 
+def test_the_error_of_a_strict_load_names_every_halted_partition(spark, warehouse):
+    log = frame(spark, "topic_records", [record(n, "{}", partition=n) for n in range(25)])
+    with pytest.raises(BadMessageError) as halt:
+        load_strictly(log, warehouse)
+    assert all(f"partition {n} at offset {n} (" in str(halt.value) for n in range(25))
+
+
 def test_an_interrupted_strict_load_loses_and_repeats_nothing(spark, warehouse):
     log = strict_log(spark, price_message(at(0), 2))
-    with crash_in(Folder, "move_into"):
+    with crash_in(Table, "_insert", after=True):
         load_strictly(log, warehouse, [PRICE, FEES])
     load_strictly(log, warehouse)
     assert stored_values(warehouse) == [1, 2, 3, 9]
@@ -110,11 +128,44 @@ def test_an_interrupted_strict_load_loses_and_repeats_nothing(spark, warehouse):
 def test_dropping_an_external_table_leaves_its_files(spark, warehouse, tmp_path):
     folder = str(tmp_path / "lines")
     write_lines(frame(spark, "delimited_lines", [(1, "7,bolt,x")]), folder)
-    spark.sql(f"DROP TABLE {DelimitedTable(warehouse, 'lines', folder, EXAMPLE_SCHEMA).name}")
+    spark.sql(f"DROP TABLE {DelimitedTable(warehouse, 'lines', folder, EXAMPLE_SCHEMA).lines}")
     again = DelimitedTable(warehouse, "lines", folder, EXAMPLE_SCHEMA)
     assert rows_of(again.read()) == [(7, "bolt", None)]
 
 
+def test_the_name_of_a_delimited_table_gives_typed_fields_of_any_line(spark, warehouse, tmp_path):
+    lines = ["1,wide,1.5" + "," * 1_100_000, "2,\uffffa,2.5", "\x01", " \t"]
+    write_lines(frame(spark, "delimited_lines", list(enumerate(lines))), str(tmp_path))
+    rows = spark.table(DelimitedTable(warehouse, "lines", str(tmp_path), EXAMPLE_SCHEMA).name)
+    assert rows.schema.simpleString() == "struct<id:int,name:string,price:double>"
+    assert_same_rows(rows, [(1, "wide", 1.5), (2, "\uffffa", 2.5), (None, None, None)])
+
+
+def test_client_options_reach_the_kafka_connector_unchanged(spark):
+    options = {"kafka.group.id": "audit", "kafka.security.protocol": "SSL", "minPartitions": "3"}
+    topic = open_topic(spark, "kafka://one.invalid:9092", options)
+    assert options.items() <= topic.stream_options().items() & topic.write_options().items()
+
+
+def test_a_kafka_takeover_lists_the_broker_s_partitions_and_no_others(spark, tmp_path, monkeypatch):
+    # This stand-in for the client knows partition 0 with records and partition 1 without any.
+    client = SimpleNamespace(
+        partitionsFor=lambda name: [SimpleNamespace(partition=lambda n=n: n) for n in (0, 1)],
+        beginningOffsets=lambda places: dict(zip(places, [3, 0])),
+        endOffsets=lambda places: dict(zip(places, [9, 0])),
+        close=lambda: None,
+    )
+    classes = {
+        "org.apache.kafka.common.TopicPartition": lambda *place: place,
+        "org.apache.kafka.clients.consumer.KafkaConsumer": lambda settings: client,
+    }
+    for name, stand_in in classes.items():
+        monkeypatch.setitem(vars(spark._jvm), name, stand_in)
+    committed = frame(spark, "group_offsets", [("group", 0, 5), ("group", 8, 1)])
+    starts = starting_offsets(KafkaTopic(spark, "one.invalid:9092"), committed, "group", tmp_path)
+    assert_same_rows(starts, [(0, 5), (1, 0)])
+
+
 def test_a_kafka_address_yields_the_connector_options(spark):
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092")
     assert topic == KafkaTopic(spark, "one.invalid:9092,two.invalid:9092", "mempool")

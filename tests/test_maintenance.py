@@ -12,22 +12,26 @@ from tests.faults import crash_in
 from tests.query_plans import final_plan
 from tidemark.definitions import definition
 from tidemark.feeds import FEES, PRICE
+from tidemark.ingest.backfill import quarantine
 from tidemark.ingest.messages import typed_rows
 from tidemark.maintenance.candles import CandleTable
-from tidemark.maintenance.compaction import RowCountMismatch, compact
-from tidemark.maintenance.history import FeedHistory
-from tidemark.maintenance.repair import apply_archive, insert_missing
-from tidemark.maintenance.retention import FeeRetention
+from tidemark.maintenance.compaction import compact, compact_in_place
+from tidemark.maintenance.history import FeedHistory, SealedDayError
+from tidemark.maintenance.migration import migrate
+from tidemark.maintenance.redrive import Redrive
+from tidemark.maintenance.repair import apply_archive, insert_missing, price_archive_upsert
+from tidemark.maintenance.retention import FeeRetention, retention_downsample
 from tidemark.plans.fee_levels import tiers_long, tiers_wide_by_hour
 from tidemark.plans.prices import hourly_candles
 from tidemark.sources.datasets import load
-from tidemark.sources.files import Folder
-from tidemark.sources.tables import CatalogTable, PartitionedTable, Table
+from tidemark.sources.tables import RowCountMismatch, Table
+from tidemark.sources.versions import Layout
+from tidemark.sources.warehouse import Warehouse
 
 
 def test_an_interrupted_replay_is_completed_by_the_next(spark, warehouse, awkward_dir):
     rows = typed_rows(load(spark, awkward_dir, "topic_records"))
-    with crash_in(Folder, "move_into", on_call=2):
+    with crash_in(Table, "_insert", on_call=2):
         insert_missing(rows, warehouse.set_up(), "first")
     insert_missing(rows, warehouse.set_up(), "second")
     assert_same_rows(warehouse.set_up().read(), set(rows_of(rows)))
@@ -36,7 +40,7 @@ def test_an_interrupted_replay_is_completed_by_the_next(spark, warehouse, awkwar
 def test_the_archive_can_be_applied_again_and_after_a_crash(spark, warehouse, awkward_dir):
     archive = load(spark, awkward_dir, "price_archive")
     warehouse.feed_table(PRICE).append(load(spark, awkward_dir, "price_samples"))
-    with crash_in(CatalogTable, "_alter", on_call=2):
+    with crash_in(Table, "_alter", on_call=2):
         apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
     for _ in range(2):
         apply_archive(archive, warehouse.feed_table(PRICE), warehouse)
@@ -63,7 +67,8 @@ def test_history_commits_are_atomic_repeatable_and_stable(spark, warehouse):
     rows = [record(day, fee_message(at(0), day), at(days=day)) for day in (1, 2, 3)]
     log = frame(spark, "topic_records", rows)
     history = FeedHistory(warehouse, FEES)
-    with crash_in(CatalogTable, "_alter", on_call=2):
+    history.commit_days(log.where("record_id = 1"))
+    with crash_in(Table, "_alter", on_call=2):
         history.commit_days(log)
     assert rows_of(history.as_of(date.max).select("fastest_fee")) == [(1,)]
 
@@ -74,6 +79,18 @@ def test_history_commits_are_atomic_repeatable_and_stable(spark, warehouse):
     assert_same_rows(history.changes(second_day, date.max).select("fastest_fee"), [(2,), (3,)])
 
 
+def test_the_newest_day_of_the_history_may_grow_but_a_sealed_one_may_not(spark, warehouse):
+    def load_days(*days: int) -> int:
+        rows = [record(n, fee_message(at(0), 9), at(days=day)) for n, day in enumerate(days)]
+        history = FeedHistory(warehouse, FEES)
+        history.commit_days(frame(spark, "topic_records", rows))
+        return history.as_of(date.max).count()
+
+    assert [load_days(1), load_days(1, 1, 1, 2), load_days(1, 1, 1, 2)] == [1, 4, 4]
+    with pytest.raises(SealedDayError, match="2024-03-11"):
+        load_days(1, 1, 1, 2, 1)
+
+
 def test_compaction_replaces_its_copy_with_few_prunable_files(spark, warehouse, awkward_dir):
     scattered = load(spark, awkward_dir, "fee_samples").repartition(16)
     compact(frame(spark, "fee_samples", [fee_sample(at(days=99), 1)]), FEES, warehouse)
@@ -85,10 +102,78 @@ def test_compaction_replaces_its_copy_with_few_prunable_files(spark, warehouse,
     assert "InMemoryFileIndex(1 paths)" in final_plan(one_day)
 
 
-def test_compaction_notices_lost_rows(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(PartitionedTable, "conform", lambda _, rows: rows.distinct())
+def test_a_compaction_that_loses_rows_leaves_the_old_copy(spark, warehouse, monkeypatch):
+    rows = frame(spark, "fee_samples", [fee_sample(at(0), 1)] * 2)
+    copy = compact(rows, FEES, warehouse)
+    monkeypatch.setattr(Table, "_packed", lambda _, rows: rows.distinct())
     with pytest.raises(RowCountMismatch):
-        compact(load(spark, awkward_dir, "fee_samples"), FEES, warehouse)
+        compact(rows, FEES, warehouse)
+    assert warehouse.table(copy.short_name, copy.schema).read().count() == 2
+
+
+def test_compacting_and_retaining_in_turn_counts_each_sample_once(spark, warehouse):
+    rows = frame(spark, "fee_samples", [fee_sample(at(0), 1), fee_sample(at(days=1), 2)])
+    for _ in range(2):
+        retention = FeeRetention(compact(rows, FEES, warehouse), warehouse)
+        retention.enforce(at(60))
+        compact_in_place(retention.samples)
+        assert_same_rows(retention.history().select("grain", "samples"), [("hour", 1), ("raw", 1)])
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "day"),
+    [
+        (price_archive_upsert, PRICE.table, "2024-03-05"),
+        (retention_downsample, FEES.table, "2024-03-13"),
+    ],
+)
+def test_untouched_days_keep_their_first_files(spark, awkward_dir, query, table, day):
+    files = query(spark, awkward_dir).inputFiles()
+    assert any(f"/{table}/event_day={day}/" in path for path in files)
+
+
+def test_a_migration_can_be_interrupted_and_repeated_after_new_appends(spark):
+    samples = {FEES: frame(spark, "fee_samples", [fee_sample(at(0), None)] * 2)}
+    target = Warehouse.for_trial(spark, layout=Layout("orc"))
+    with crash_in(Table, "_insert", after=True):
+        migrate(samples, target)
+    migrate(samples, target).append(samples)
+    assert rows_of(migrate(samples, target).read()) == [fee_sample(at(0), None)] * 4
+
+
+def test_a_migration_into_a_table_that_is_not_empty_fails_its_check(spark, warehouse):
+    samples = {FEES: frame(spark, "fee_samples", [fee_sample(at(0), 1)])}
+    warehouse.set_up().append(samples)
+    with pytest.raises(RowCountMismatch, match="2 rows, not 1"):
+        migrate(samples, warehouse)
+
+
+def test_a_redrive_stores_each_recovered_row_once(spark, warehouse):
+    # These messages are made up: one has no time, one has a time in the wrong unit, and so on.
+    texts = [
+        '{"source":"price","data":"{\\"bitcoin\\":{\\"usd\\":5}}"}',
+        '{"source":"price","timestamp":1710028800000000,"data":""}',
+        '{"source":"price"}',
+        "{}",
+    ]
+    rows = [record(n, text, at(microseconds=1_999)) for n, text in enumerate(texts)]
+    quarantine(frame(spark, "topic_records", rows[1:]), warehouse)
+    with crash_in(Table, "_insert", on_call=2):
+        Redrive(warehouse).retry()
+    quarantine(frame(spark, "topic_records", rows[:2]), warehouse)
+    for _ in range(2):
+        Redrive(warehouse).retry()
+    stored = warehouse.samples()[PRICE].select("event_time", "usd_price")
+    assert_same_rows(stored, [(at(milliseconds=1), 5), (at(milliseconds=1), 0)])
+    assert_same_rows(
+        Redrive(warehouse).report().select("record_id", "first_reason", "open_reason", "source"),
+        [
+            (0, "missing_timestamp", None, "price"),
+            (1, "time_out_of_range", None, "price"),
+            (2, "missing_timestamp", "missing_data", None),
+            (3, "missing_source", "missing_source", None),
+        ],
+    )
 
 
 def test_retention_counts_every_sample_once_through_crashes_and_late_rows(spark, warehouse):
@@ -119,7 +204,7 @@ def test_retention_leaves_the_newer_partitions_alone(spark, warehouse):
     rows = [fee_sample(at(minute, days=day), 9) for day in (-1, 0, 1) for minute in (0, 90)]
     retention = FeeRetention(compact(frame(spark, "fee_samples", rows), FEES, warehouse), warehouse)
     newest = {path for path in retention.samples.read().inputFiles() if "2024-03-11" in path}
-    with crash_in(PartitionedTable, "delete"):
+    with crash_in(Table, "delete"):
         retention.enforce(at(60))
     retention.enforce(at(60))
     assert newest and newest < set(retention.samples.read().inputFiles())

@@ -183,3 +183,12 @@ def test_unsupported_options_are_refused(spark):
         classify(texts, missing="skip")
     with pytest.raises(TypeError, match="flag"):
         classify(texts, [Feed("f", "f", (Field("flag", "flag", BooleanType()),))])
+
+
+def test_a_numeric_hash_keeps_its_spelling(spark):
+    spellings = ["1.0", "1e3", "-0", "2.50E+2", "1" * 64]
+    template = r'{"hash":7,"note":"\"hash\":8","hash": NUMBER ,"in":{"hash":9}}'
+    payloads = [template.replace("NUMBER", spelling) for spelling in spellings]
+    texts = [compact({"source": "blocktip", "timestamp": 0, "data": data}) for data in payloads]
+    hashes = classify(frame(spark, "topic_records", records(texts))).select("block_hash")
+    assert_same_rows(hashes, [(spelling,) for spelling in spellings])

@@ -1,10 +1,13 @@
 """Streaming jobs give the same result under any batching, arrival order, restart and crash."""
 
 import re
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from random import Random
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,16 +19,26 @@ from tidemark.definitions import definition
 from tidemark.feeds import PRICE
 from tidemark.functions.clock import HOUR
 from tidemark.ingest.backfill import quarantine_table
+from tidemark.sources import scratch
 from tidemark.sources.datasets import SCHEMAS, load
-from tidemark.sources.tables import PartitionedTable, Table
+from tidemark.sources.tables import Table
 from tidemark.sources.topics import FolderTopic, follow_parquet
-from tidemark.sources.versions import Versions
-from tidemark.streaming import alerts, dedup, live_tables, priced_fees, uptime
+from tidemark.sources.versions import Layout
+from tidemark.sources.warehouse import BY_DAY, Warehouse
+from tidemark.streaming import alerts, consumer, dedup, live_tables, priced_fees, uptime
 from tidemark.streaming.end_to_end import ingest_responses
 from tidemark.streaming.fanout import fanout, run_fanout
-from tidemark.streaming.job import run_to_end
-from tidemark.streaming.sinks import append_feed
-from tidemark.streaming.takeover import take_over
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.publisher import publisher
+from tidemark.streaming.sinks import append_feed, land_topic
+from tidemark.streaming.takeover import stream_resume, take_over
+
+
+def publishing(responses, warehouse) -> StreamJob:
+    topic = FolderTopic(warehouse.spark, (warehouse.folder / "topic").path)
+    job = publisher(responses, topic)
+    return replace(job, result=lambda: job.result().select("cycle_id", "msg_key", "msg_value"))
+
 
 JOBS = {
     "stream_fanout": fanout,
@@ -38,7 +51,9 @@ JOBS = {
     "stream_poller_sessions": uptime.poller_sessions,
     "stream_fee_price_join": priced_fees.priced_fees,
     "stream_fee_alerts": alerts.fee_alerts,
+    "stream_publish": publishing,
 }
+DATASETS = {"stream_fee_sliding": "fee_samples", "stream_publish": "poll_responses"}
 
 
 class Feeder:
@@ -64,35 +79,114 @@ class Feeder:
         return job.result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_restarts_and_crashes(warehouse, tmp_path, awkward_dir, name):
-    dataset = "fee_samples" if name == "stream_fee_sliding" else "topic_records"
+@pytest.mark.parametrize(
+    ("name", "layout"),
+    [
+        *((name, Layout()) for name in JOBS),
+        *(("stream_fanout", layout) for layout in (Layout("orc"), BY_DAY)),
+    ],
+)
+def test_result_survives_disorder_restarts_and_crashes(spark, tmp_path, awkward_dir, name, layout):
+    dataset = DATASETS.get(name, "topic_records")
     rows = awkward.datasets()[dataset]
-    if name == "stream_fee_alerts":
-        rows.sort(key=lambda row: (row[3], row[0]))
-    else:
-        Random(name).shuffle(rows)
-    feeder = Feeder(warehouse, tmp_path, JOBS[name], dataset)
+    Random(name).shuffle(rows)
+    feeder = Feeder(Warehouse.for_trial(spark, layout=layout), tmp_path, JOBS[name], dataset)
     third = len(rows) // 3
 
     feeder.add(rows[:third]).run()
     # This crash comes after the batch has been stored and before the checkpoint records that.
-    with crash_in(Versions, "discard"):
+    with crash_in(StreamJob, "_store_batch", after=True):
         feeder.add(rows[third:-third]).run()
     feeder.run()
-    # This one comes while the batch is being stored.
-    with crash_in(Versions, "add"):
+    # This one comes while the batch is being stored, just after its first write.
+    writer = (FolderTopic, "write") if name == "stream_publish" else (Table, "_insert")
+    with crash_in(*writer, after=True):
         feeder.add(rows[-third:]).run()
-    assert_matches_sql(feeder.run(), definition(name), awkward_dir)
+    result = feeder.run()
+    assert_matches_sql(result, definition(name), awkward_dir)
+    assert all(path.endswith(layout.table_format) for path in result.inputFiles())
 
 
-def test_a_dataset_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+@pytest.mark.parametrize(("query", "repeats"), [(alerts.stream_fee_alerts, 0), (stream_resume, 1)])
+def test_a_topic_is_streamed_in_batches_where_it_lies(spark, tmp_path, monkeypatch, query, repeats):
     rows = awkward.datasets()["topic_records"]
-    for number in range(4):
+    for number in range(3):
         path = tmp_path / "topic_records.parquet" / f"{number}.parquet"
-        write_file(path, "topic_records", rows[number::4])
-    result = live_tables.stream_late_rows(spark, str(tmp_path))
-    assert_matches_sql(result, definition("stream_late_rows"), tmp_path)
+        write_file(path, "topic_records", rows[number::3])
+    awkward.write_datasets(tmp_path, {"group_offsets": awkward.datasets()["group_offsets"]})
+    batches, store = [], StreamJob._store_batch
+
+    def counting(job, batch, number):
+        batches.append(number)
+        store(job, batch, number)
+
+    monkeypatch.setattr(StreamJob, "_store_batch", counting)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    assert_matches_sql(query(spark, str(tmp_path)), definition(query.__name__), tmp_path)
+    assert batches == [0] * repeats + [0, 1, 2]
+    files = tmp_path.glob("scratch/**/*.parquet")
+    written = [path for path in files if "quarantine" not in path.parts]
+    assert written and not any("msg_value" in pq.read_schema(path).names for path in written)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [priced_fees.priced_fees, uptime.poller_sessions, live_tables.latest_values, alerts.fee_alerts],
+)
+def test_a_batch_writes_no_more_than_it_changes(warehouse, tmp_path, build):
+    def rows_written() -> int:
+        files = Path(urlsplit(warehouse.folder.path).path).rglob("*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    texts = price_message(at(0), 7), fee_message(at(1), 60)
+    feeder = Feeder(warehouse, tmp_path, build)
+    feeder.add([record(n, texts[n % 2], poller=n // 2) for n in range(10_000)]).run()
+    before = rows_written()
+    feeder.add([record(10_000, fee_message(at(2), 20), at(2), poller=9)]).run()
+    assert before >= 5_000 and 1 <= rows_written() - before <= 2
+
+
+def test_a_following_job_checkpoints_every_ten_seconds(warehouse, tmp_path):
+    feeder = Feeder(warehouse, tmp_path, fanout)
+    query = feeder.job().start(feeder.checkpoint)
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 10_000
+    finally:
+        query.stop()
+
+
+def test_a_successor_starts_behind_the_committed_offsets(spark, warehouse, tmp_path):
+    def land(*offsets: int) -> None:
+        rows = [record(n, price_message(at(0), n), partition=n % 2) for n in offsets]
+        write_file(tmp_path / "topic" / f"{offsets[0]}.parquet", "topic_records", rows)
+
+    def drain(checkpoint: str):
+        return consumer.consume(str(tmp_path / "topic"), warehouse, str(tmp_path / checkpoint), "g")
+
+    known = frame(spark, "group_offsets", [("g", 0, 2), ("other", 5, 77)])
+    consumer.commit_offsets(consumer.offsets_table(warehouse), known)
+    land(0, 1, 2, 3, 6)
+    with crash_in(Table, "_insert", on_call=2):
+        drain("first")
+    assert ("g", 0, 2) in rows_of(consumer.offsets_table(warehouse).read())
+    assert_same_rows(drain("first"), [(0, 2, 7, 2, 0, 0), (1, 4, 4, 0, 0, 0), (5, 0, 0, 0, 0, 0)])
+    land(9)
+    assert_same_rows(drain("second"), [(0, 7, 7, 0, 0, 0), (1, 4, 10, 1, 0, 0), (5, 0, 0, 0, 0, 0)])
+    assert_same_rows(warehouse.samples()[PRICE].select("usd_price"), [(2,), (6,), (9,)])
+    assert ("other", 5, 77) in rows_of(consumer.offsets_table(warehouse).read())
+
+
+def test_a_message_waits_for_missing_attempts_and_is_sent_once(warehouse, tmp_path, monkeypatch):
+    def attempt(endpoint: str, number: int, status: int) -> tuple:
+        return 1, 7, endpoint, number, status, number, 0, "b"
+
+    # Without the look at the topic, the stream's own state has to prevent repeats.
+    monkeypatch.setattr("tidemark.streaming.publisher.unpublished", lambda messages, *_: messages)
+    feeder = Feeder(warehouse, tmp_path, publishing, "poll_responses")
+    assert rows_of(feeder.add([attempt("price", 2, 200), attempt("tip_hash", 1, 200)]).run()) == []
+    assert feeder.add([attempt("price", 1, 429)]).run().count() == 1
+    sent = feeder.add([attempt("price", 1, 429), attempt("tip_height", 1, 200)]).run()
+    assert_same_rows(sent.select("msg_key"), [("price",), ("blocktip",)])
 
 
 def test_stored_unrouted_and_quarantined_records_add_up(warehouse, tmp_path):
@@ -175,7 +269,7 @@ def test_a_late_price_revises_a_fee_of_the_next_day(warehouse, tmp_path):
     unpriced = feeder.add([record(1, fee_message(at(1), 20))]).run()
     assert rows_of(unpriced) == [(1, 1, at(1), 20, None, None)]
     late = [record(2, price_message(at(-1), 7)), record(3, price_message(at(0), 9), poller=2)]
-    with crash_in(PartitionedTable, "replace_partitions", on_call=2):
+    with crash_in(Table, "_insert", on_call=2):
         feeder.add(late).run()
     assert rows_of(feeder.run()) == [(1, 1, at(1), 20, at(-1), 7)]
 
@@ -185,7 +279,7 @@ def test_alerts_survive_a_crash_between_their_two_writes(warehouse, tmp_path):
         return [record(n, fee_message(at(0), fee)) for n, fee in enumerate(values, start=first)]
 
     feeder = Feeder(warehouse, tmp_path, alerts.fee_alerts)
-    with crash_in(Table, "merge"):
+    with crash_in(Table, "_insert", on_call=2):
         feeder.add(fees(1, 10, 50, 36)).run()
     feeder.run()
     changes = feeder.add(fees(4, 90, 0, 35, 49)).run().select("record_id", "alert")
@@ -202,12 +296,17 @@ def test_the_whole_chain_can_be_run_twice(spark, warehouse, tmp_path, awkward_di
     assert quarantined[0] == quarantined[1] > 0
 
 
-def test_a_table_sink_resumes_and_keeps_other_writers_out(spark, warehouse, tmp_path):
-    topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
-    for usd in (1, 2):
-        topic.write(frame(spark, "topic_records", records([price_message(at(0), usd)])))
-        run_to_end(append_feed(topic.stream(), PRICE, warehouse, checkpoint))
-    stored = warehouse.samples()[PRICE]
-    assert_same_rows(stored.select("usd_price"), [(1,), (2,)])
-    with pytest.raises(ValueError, match="file sink"):
-        warehouse.feed_table(PRICE).append(stored)
+def test_a_single_feed_is_appended_behind_the_rows_of_other_writers(warehouse, tmp_path):
+    feeder = Feeder(warehouse, tmp_path, lambda rows, tables: append_feed(rows, PRICE, tables))
+    feeder.add(records([price_message(at(0), 1), "{}"]))
+    run_fanout(str(feeder.source), warehouse, str(tmp_path / "earlier"))
+    feeder.run()
+    stored = feeder.add(records([price_message(at(0), 2)])).run()
+    assert_same_rows(stored.select("usd_price"), [(1,), (1,), (2,)])
+    assert quarantine_table(warehouse, "mempool_price_quarantine").read().count() == 1
+
+
+def test_landing_refuses_to_hide_records_that_are_there(spark, awkward_dir, tmp_path):
+    stream = follow_parquet(spark, str(tmp_path), SCHEMAS["topic_records"])
+    with pytest.raises(ValueError, match="did not land"):
+        land_topic(stream, awkward_dir, str(tmp_path / "checkpoint"))

@@ -10,13 +10,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tests.comparison import assert_same_rows
 from tests.faults import crash_in
 from tidemark.feeds import FEEDS, PRICE
-from tidemark.sources import scratch
+from tidemark.sources import keyed, scratch
 from tidemark.sources.catalog import describe_table
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import CatalogTable
+from tidemark.sources.tables import ConcurrentWrite, Table
+from tidemark.sources.versions import Layout
 from tidemark.sources.warehouse import Warehouse
 
 COLUMNS = "id int, part int"
+BOTH_LAYOUTS = pytest.mark.parametrize("opener", ["open_plain", "open_parted"])
 
 
 @pytest.fixture
@@ -31,19 +33,23 @@ def open_plain(warehouse):
 
 @pytest.fixture
 def open_parted(warehouse):
-    return lambda: warehouse.partitioned_table("parted", StructType.fromDDL(COLUMNS), "part")
+    return lambda: warehouse.table("parted", StructType.fromDDL(COLUMNS), "part")
 
 
 def local(folder: Folder) -> Path:
     return Path(urlsplit(folder.path).path)
 
 
+def add(table: Table, changes, commit: str) -> None:
+    table.merge(changes, lambda stored, new: stored.unionByName(new), commit)
+
+
 def test_set_up_places_tables_under_the_warehouse_folder(spark, tmp_path):
     root = tmp_path / "it's a warehouse"
     Warehouse(spark, str(root), "located").set_up()
     table = Warehouse(spark, str(root), "located").feed_table(PRICE)
-    assert describe_table(spark, "located.mempool_price")["type"] == "EXTERNAL"
-    assert local(table.folder) == root / "located.db" / "mempool_price"
+    assert describe_table(spark, "located.mempool_price")["Type"] == "EXTERNAL"
+    assert local(table.versions.home) == root / "located.db" / "mempool_price"
     assert table.schema == PRICE.schema
 
 
@@ -56,16 +62,14 @@ def test_an_existing_table_is_used_as_it_is(spark, warehouse, tmp_path):
     assert_same_rows(table.read(), [("was here", 1), (None, 2)])
 
 
-def test_a_table_of_another_format_is_not_written_behind_its_back(spark, warehouse, open_plain):
-    spark.sql(f"CREATE TABLE {warehouse.namespace}.plain ({COLUMNS}) USING orc")
-    with pytest.raises(ValueError, match="not a plain Parquet table"):
-        open_plain()
-
-
-def test_foreign_partitions_are_not_taken_over(spark, warehouse, open_parted, rows):
-    rows((1, 1)).write.partitionBy("part").saveAsTable(f"{warehouse.namespace}.parted")
-    with pytest.raises(ValueError, match="not written as versions"):
-        open_parted()
+def test_a_managed_table_is_appended_to_but_never_rewritten(spark, warehouse, open_parted, rows):
+    rows((1, 1)).write.saveAsTable(f"{warehouse.namespace}.parted", "orc", partitionBy="part")
+    table = open_parted()
+    table.append(rows((2, 1)))
+    with pytest.raises(ValueError, match="no external file table"):
+        table.replace(rows((3, 1)))
+    assert table.layout == Layout("orc", "part")
+    assert_same_rows(table.read(), [(1, 1), (2, 1)])
 
 
 def test_trial_warehouses_never_share_tables(spark, warehouse):
@@ -81,24 +85,45 @@ def test_nulls_in_required_columns_are_refused(open_plain, rows):
     assert open_plain().read().isEmpty()
 
 
-def test_an_append_is_completed_but_never_doubled_by_a_retry(open_plain, rows):
-    batch = rows(*((number, 0) for number in range(8))).repartition(4)
-    table = open_plain()
-    with crash_in(Folder, "move_into"):
-        table.append_once(batch, "first")
-    assert table.read().isEmpty()
-
-    staged = next(local(table.folder).parent.glob("plain.appends/*/part-*"))
-    staged.rename(local(table.folder) / f"first.{staged.name}")
+@BOTH_LAYOUTS
+def test_an_append_is_completed_but_never_doubled_by_a_retry(request, rows, opener):
+    open_table, batch = request.getfixturevalue(opener), [(1, 1), (1, 1), (1, 1), (2, 2), (3, 3)]
+    # The first attempt gets only some of its rows into the table.
+    with crash_in(Table, "_insert", after=True):
+        open_table().append_once(rows(*batch[2:4]), "first")
     for _ in range(2):
-        open_plain().append_once(batch, "first")
-    assert_same_rows(open_plain().read(), [(number, 0) for number in range(8)])
+        open_table().append_once(rows(*batch), "first")
+    assert_same_rows(open_table().read(), batch)
+
+
+@BOTH_LAYOUTS
+def test_a_writer_follows_a_rewrite_and_remembers_its_commits(request, rows, opener):
+    open_table = request.getfixturevalue(opener)
+    writer, cleaner = open_table(), open_table()
+    writer.append_once(rows((1, 1), (2, 1)), "first")
+    cleaner.delete(F.col("id") == 1, "cleaning", cleaner.snapshot())
+    writer.append_once(rows((1, 1), (2, 1)), "first")
+    writer.append_once(rows((3, 1), (4, 4)), "second")
+    assert_same_rows(open_table().read(), [(2, 1), (3, 1), (4, 4)])
+
+
+@BOTH_LAYOUTS
+def test_a_rewrite_gives_way_to_an_append_that_overtakes_it(request, rows, opener):
+    open_table = request.getfixturevalue(opener)
+
+    def overtaken(stored, new):
+        open_table().append(rows((2, 1)))
+        return new
+
+    with pytest.raises(ConcurrentWrite):
+        open_table().merge(rows((1, 1)), overtaken, "first")
+    assert_same_rows(open_table().read(), [(2, 1)])
 
 
 def test_an_interrupted_replacement_is_finished_on_the_next_start(open_plain, rows):
     table = open_plain()
     table.append(rows((1, 1)))
-    with crash_in(CatalogTable, "_alter"):
+    with crash_in(Table, "_alter"):
         table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert_same_rows(table.read(), [(1, 1)])
     assert_same_rows(open_plain().read(), [(2, 1)])
@@ -116,16 +141,16 @@ def test_a_column_is_added_without_touching_files(open_plain, rows):
     assert_same_rows(table.read(), [(1, 1, None), (2, 2, "new")])
 
 
-def test_an_upsert_rewrites_only_its_own_partitions(open_parted, rows):
+def test_a_merge_rewrites_only_its_own_partitions(open_parted, rows):
     table = open_parted()
     table.replace(rows((1, 1), (2, 2), (3, -3)))
     untouched = {path for path in table.read().inputFiles() if "part=2" not in path}
-    table.upsert(rows((2, 2), (4, 2)), ["id"], "first")
+    add(table, rows((4, 2)), "first")
     assert untouched < set(table.read().inputFiles())
     assert_same_rows(table.read(), [(1, 1), (2, 2), (4, 2), (3, -3)])
 
 
-@pytest.mark.parametrize("opener", ["open_plain", "open_parted"])
+@BOTH_LAYOUTS
 def test_a_merge_takes_effect_once_even_if_it_crashed_halfway(request, rows, opener):
     open_table = request.getfixturevalue(opener)
     open_table().replace(rows((1, 1), (2, 2)))
@@ -133,7 +158,7 @@ def test_a_merge_takes_effect_once_even_if_it_crashed_halfway(request, rows, ope
     def merge():
         open_table().merge(rows((5, 1), (6, 2)), lambda stored, new: stored.union(new), "first")
 
-    with crash_in(CatalogTable, "_alter", on_call=2 if opener == "open_parted" else 1):
+    with crash_in(Table, "_alter", on_call=2 if opener == "open_parted" else 1):
         merge()
     merge()
     merge()
@@ -143,20 +168,23 @@ def test_a_merge_takes_effect_once_even_if_it_crashed_halfway(request, rows, ope
 def test_partitions_are_emptied_on_request_and_dropped_by_a_rebuild(open_parted, rows):
     table = open_parted()
     table.replace(rows((1, 1), (2, 2), (3, 3)))
-    table.replace_partitions(rows((9, 1)), "first", clear=["2"])
+    table.replace_partitions(rows((9, 1)))
+    table.delete(F.col("id") == 2, "first", table.snapshot())
+    assert [folder.name for folder in table.superseded()] == ["part=1", "part=2"]
     assert_same_rows(open_parted().read(), [(9, 1), (3, 3)])
     table.replace(rows((4, 4)))
     assert_same_rows(open_parted().read(), [(4, 4)])
 
 
-@pytest.mark.parametrize("opener", ["open_plain", "open_parted"])
+@BOTH_LAYOUTS
 def test_a_table_is_found_again_after_the_catalog_is_lost(spark, request, rows, opener):
     open_table = request.getfixturevalue(opener)
     table = open_table()
     table.replace(rows((1, 1), (2, 2)))
-    table.upsert(rows((3, 2)), ["id"], "first")
+    add(table, rows((3, 2)), "first")
+    table.append(rows((4, 2), (5, 5)))
     spark.sql(f"DROP TABLE {table.name}")
-    assert_same_rows(open_table().read(), [(1, 1), (2, 2), (3, 2)])
+    assert_same_rows(open_table().read(), [(1, 1), (2, 2), (3, 2), (4, 2), (5, 5)])
 
 
 def test_a_warehouse_lists_tables_that_only_its_folder_remembers(
@@ -164,32 +192,37 @@ def test_a_warehouse_lists_tables_that_only_its_folder_remembers(
 ):
     open_plain().append(rows((1, 1)))
     open_parted().replace(rows((1, 1), (2, 2)))
-    open_parted().upsert(rows((3, 2)), ["id"], "first")
+    add(open_parted(), rows((3, 2)), "first")
     for name in ("plain", "parted"):
         spark.sql(f"DROP TABLE {warehouse.namespace}.{name}")
     sizes = {name: table.count() for name, table in warehouse.tables().items()}
     assert sizes == {"plain": 1, "parted": 3, **{feed.table: 0 for feed in FEEDS}}
 
 
-def test_only_unused_versions_of_this_run_are_discarded(open_parted, rows):
-    open_parted().replace(rows((0, 2)))
-    table = open_parted()
-    for number, part in enumerate([1, 2, 2, 2], start=1):
-        table.upsert(rows((number, part)), ["id"], f"c{number}")
-    table.discard_superseded(keep_latest=1)
-    versions = open_parted().versions
-    assert [versions.commit_of(folder) for folder in versions.folders] == ["rebuild", "c1", "c4"]
-    assert table.read().count() == 5
-
-
-def test_discarding_receipts_keeps_the_rows_and_the_latest_commit(open_plain, rows):
-    table = open_plain()
-    for number in range(3):
-        table.append_once(rows((number, 0)), f"c{number}")
-    table.discard_superseded(keep_latest=1)
-    open_plain().append_once(rows((2, 0)), "c2")
-    assert table.read().count() == 3
-    assert len(list(local(table.folder).parent.glob("plain.appends/*"))) == 1
+def test_a_rebuild_takes_as_many_statements_for_any_number_of_partitions(
+    open_parted, rows, monkeypatch
+):
+    table, statements, many = open_parted(), [], rows(*((n, n) for n in range(30)))
+    table.replace(many)
+    monkeypatch.setattr(table, "_alter", statements.append)
+    table.replace(many)
+    assert len(statements) == 4
+
+
+def test_a_keyed_table_stays_current_through_compactions(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "REVISIONS_PER_COMPACTION", 2)
+    table = warehouse.keyed_table("latest", StructType.fromDDL(COLUMNS), ["id"])
+    table.upsert(rows((1, 0), (2, 0), (3, 0)), "first")
+    table.revise(rows((2, 0), (3, 0)), rows((3, 0), (4, 0)), "second")
+    for number in range(1, 7):
+        table.upsert(rows((1, number)), f"c{number}")
+    assert_same_rows(table.read(), [(1, 6), (3, 0), (4, 0)])
+    assert_same_rows(table.before("c6", lambda log: log.where("id < 4")), [(1, 5), (3, 0)])
+    assert table.log.read().count() == 4 and len(table.log.versions.finished()) == 3
+
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.sql(f"DROP TABLE {table.log.name}")
+    assert_same_rows(warehouse.tables()["latest"], [(1, 6), (3, 0), (4, 0)])
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):

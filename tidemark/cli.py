@@ -13,7 +13,9 @@ from tidemark.feeds import FEEDS, FEES, PRICE
 from tidemark.ingest.messages import typed_rows
 from tidemark.ingest.publish import publish
 from tidemark.ingest.strict import BadMessageError, load_strictly
-from tidemark.maintenance.compaction import compact
+from tidemark.maintenance.compaction import compact, compact_in_place
+from tidemark.maintenance.migration import migrate
+from tidemark.maintenance.redrive import Redrive
 from tidemark.maintenance.repair import apply_archive, insert_missing
 from tidemark.maintenance.retention import FeeRetention
 from tidemark.plans.adhoc import run_sql
@@ -21,14 +23,16 @@ from tidemark.queries import named_queries
 from tidemark.session import build_session
 from tidemark.sources.datasets import read_as
 from tidemark.sources.scratch import materialize
-from tidemark.sources.tables import CatalogTable
-from tidemark.sources.topics import open_topic
-from tidemark.sources.versions import unique_commit
+from tidemark.sources.tables import DAY_COLUMN, Table
+from tidemark.sources.topics import Topic, open_topic
+from tidemark.sources.versions import Layout, unique_commit
 from tidemark.sources.warehouse import NAMESPACE, Warehouse
 from tidemark.streaming import alerts, dedup, live_tables, priced_fees, sinks, uptime
+from tidemark.streaming.consumer import commit_offsets, consume, offsets_table
 from tidemark.streaming.end_to_end import ingest_responses
 from tidemark.streaming.fanout import fanout
 from tidemark.streaming.job import CHECKPOINT_INTERVAL, run_to_end
+from tidemark.streaming.publisher import follow_responses
 from tidemark.streaming.takeover import take_over
 
 LIVE_JOBS = {
@@ -47,44 +51,58 @@ LIVE_JOBS = {
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the namespace and the feed tables if they are absent."""
     for table in _warehouse(spark, args).set_up().values():
-        print(table.name, table.folder.path)
+        print(table.name, table.layout.table_format, table.versions.home.path)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the landed responses that the topic does not hold yet."""
-    publish(read_as(spark, args.responses, "poll_responses"), open_topic(spark, args.topic))
+    """Publish the landed responses that the topic does not hold yet, at once or as a stream."""
+    if args.checkpoint:
+        follow_responses(args.responses, _topic(spark, args), args.checkpoint, args.follow)
+    elif args.follow:
+        raise SystemExit("--follow needs a --checkpoint")
+    else:
+        publish(read_as(spark, args.responses, "poll_responses"), _topic(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the feed tables and the quarantine."""
-    topic = open_topic(spark, args.topic)
+    topic = _topic(spark, args)
     if args.take_over:
         group, path = args.take_over
         records = take_over(topic, read_as(spark, path, "group_offsets"), group, args.checkpoint)
     else:
         records = topic.stream()
     job = fanout(records, _warehouse(spark, args), missing=args.missing, on_bad=args.on_bad)
-    run_to_end(job.start(args.checkpoint, args.interval))
+    job.run(args.checkpoint, args.follow)
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream the topic into the feed tables as a consumer group that commits its offsets."""
+    warehouse = _warehouse(spark, args)
+    if args.offsets:
+        commit_offsets(offsets_table(warehouse), read_as(spark, args.offsets, "group_offsets"))
+    options = {"start": args.start, "client_options": dict(args.option), "follow": args.follow}
+    _deliver(consume(args.topic, warehouse, args.checkpoint, args.group, **options), args)
 
 
 def _sink(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream one feed into its table through the sink of the table's format."""
+    """Stream a single feed into its table."""
     feed = next(feed for feed in FEEDS if feed.tag == args.feed)
-    records, warehouse = open_topic(spark, args.topic).stream(), _warehouse(spark, args)
-    options = {"table_format": args.format, "missing": args.missing, "interval": args.interval}
-    run_to_end(sinks.append_feed(records, feed, warehouse, args.checkpoint, **options))
+    records, warehouse = _topic(spark, args).stream(), _warehouse(spark, args)
+    job = sinks.append_feed(records, feed, warehouse, missing=args.missing, on_bad=args.on_bad)
+    job.run(args.checkpoint, args.follow)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the topic's records to a data folder."""
-    records = open_topic(spark, args.topic).stream()
-    run_to_end(sinks.land_topic(records, args.data, args.checkpoint, interval=args.interval))
+    records, interval = _topic(spark, args).stream(), CHECKPOINT_INTERVAL if args.follow else None
+    run_to_end(sinks.land_topic(records, args.data, args.checkpoint, interval=interval))
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the live tables current from the topic."""
-    job = LIVE_JOBS[args.job](open_topic(spark, args.topic).stream(), _warehouse(spark, args))
-    run_to_end(job.start(args.checkpoint, args.interval))
+    job = LIVE_JOBS[args.job](_topic(spark, args).stream(), _warehouse(spark, args))
+    job.run(args.checkpoint, args.follow)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,15 +113,27 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the topic in batch, halting each partition at its first bad message."""
-    load_strictly(open_topic(spark, args.topic).read(), _warehouse(spark, args))
+    load_strictly(_topic(spark, args).read(), _warehouse(spark, args))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the topic's rows that the feed tables lack."""
-    rows = materialize(typed_rows(open_topic(spark, args.topic).read()))
+    rows = materialize(typed_rows(_topic(spark, args).read()))
     insert_missing(rows, _warehouse(spark, args).set_up(), unique_commit("replay"))
 
 
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retry the quarantined messages that lack a usable time, and report on all of them."""
+    redrive = Redrive(_warehouse(spark, args))
+    redrive.retry()
+    _deliver(redrive.report(), args)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the feed tables of another namespace into this one's format and layout."""
+    migrate(Warehouse(spark, args.warehouse, args.source).samples(), _warehouse(spark, args))
+
+
 def _repair_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update and backfill the price table from the price archive."""
     warehouse = _warehouse(spark, args)
@@ -114,10 +144,13 @@ def _repair_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the day-partitioned copies of the feed tables."""
+    """Merge the feed tables' small files. A flat table gets a day-partitioned copy instead."""
     warehouse = _warehouse(spark, args)
     for feed, table in warehouse.set_up().items():
-        _print_superseded(compact(table.read(), feed, warehouse))
+        if table.layout.partition:
+            _print_superseded(compact_in_place(table))
+        else:
+            _print_superseded(compact(table.read(), feed, warehouse))
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,10 +174,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.namespace)
+    layout = Layout(args.format, None if args.flat else DAY_COLUMN)
+    return Warehouse(spark, args.warehouse, args.namespace, layout=layout)
+
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    return open_topic(spark, args.topic, dict(args.option))
 
-def _print_superseded(table: CatalogTable) -> None:
+
+def _print_superseded(table: Table) -> None:
     for folder in table.superseded():
         print("no longer used:", folder.path)
 
@@ -181,12 +219,11 @@ _ARGUMENTS = {
     "--archive": {"required": True, "help": "Parquet path of the price archive"},
     "--data": {"required": True, "help": "folder of NAME.parquet datasets, or NAMESPACE.db"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "UTC time, ISO 8601"},
-    "--follow": {
-        "dest": "interval",
-        "action": "store_const",
-        "const": CHECKPOINT_INTERVAL,
-        "help": f"keep running, with a batch every {CHECKPOINT_INTERVAL}",
-    },
+    "--follow": {"action": "store_true", "help": f"go on with a batch every {CHECKPOINT_INTERVAL}"},
+    "--option": {**_ASSIGNMENTS, "help": "an option for the topic's connector, passed on as it is"},
+    "--group": {"required": True, "help": "name of the consumer group"},
+    "--start": {"choices": ["earliest", "latest"], "default": "latest", "help": "if no offset"},
+    "--offsets": {"help": "Parquet path of group offsets to take in first"},
     "--take-over": {
         "nargs": 2,
         "metavar": ("GROUP", "OFFSETS"),
@@ -194,32 +231,41 @@ _ARGUMENTS = {
     },
     "--missing": {"choices": ["zero", "null"], "default": "zero", "help": "for unreadable values"},
     "--on-bad": {"choices": ["quarantine", "fail"], "default": "quarantine"},
-    "--format": {"default": "parquet", "help": "table format, such as iceberg or delta"},
+    "--format": {"default": "parquet", "help": "of new feed tables, such as orc or iceberg"},
+    "--flat": {"action": "store_true", "help": "do not partition new feed tables by day"},
     "--param": {**_ASSIGNMENTS, "help": "value of :NAME in the query"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print otherwise"},
     "feed": {"choices": [feed.tag for feed in FEEDS]},
     "job": {"choices": list(LIVE_JOBS)},
+    "source": {"help": "namespace that holds the rows now"},
     "text": {"help": "Spark SQL"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
 }
-_TABLES = ("--warehouse", "--namespace")
-_STREAM = ("--topic", "--checkpoint", "--follow")
+_TABLES = ("--warehouse", "--namespace", "--format", "--flat")
+_TOPIC = ("--topic", "--option")
+_STREAM = (*_TOPIC, "--checkpoint", "--follow")
+_RESULT = ("--output", "--show")
+
+# A question mark makes an argument optional for that command.
 _COMMANDS = {
     "setup": (_setup, _TABLES),
-    "publish": (_publish, ("--responses", "--topic")),
+    "publish": (_publish, ("--responses", *_TOPIC, "--checkpoint?", "--follow")),
+    "consume": (_consume, (*_STREAM, *_TABLES, "--group", "--start", "--offsets", *_RESULT)),
     "stream": (_stream, (*_STREAM, *_TABLES, "--take-over", "--missing", "--on-bad")),
-    "sink": (_sink, ("feed", *_STREAM, *_TABLES, "--format", "--missing")),
+    "sink": (_sink, ("feed", *_STREAM, *_TABLES, "--missing", "--on-bad")),
     "land": (_land, (*_STREAM, "--data")),
     "live": (_live, ("job", *_STREAM, *_TABLES)),
     "ingest": (_ingest, ("--responses", "--topic", "--checkpoint", *_TABLES)),
-    "load": (_load, ("--topic", *_TABLES)),
-    "replay": (_replay, ("--topic", *_TABLES)),
+    "load": (_load, (*_TOPIC, *_TABLES)),
+    "replay": (_replay, (*_TOPIC, *_TABLES)),
+    "redrive": (_redrive, (*_TABLES, *_RESULT)),
+    "migrate": (_migrate, ("source", *_TABLES)),
     "repair-prices": (_repair_prices, ("--archive", *_TABLES)),
     "compact": (_compact, _TABLES),
     "retain": (_retain, ("--cutoff", *_TABLES)),
-    "sql": (_sql, ("text", *_TABLES, "--param", "--output", "--show")),
-    "query": (_query, ("name", "--data", "--output", "--show")),
+    "sql": (_sql, ("text", *_TABLES, "--param", *_RESULT)),
+    "query": (_query, ("name", "--data", *_RESULT)),
 }
 
 
@@ -232,7 +278,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            flag, is_optional, _ = argument.partition("?")
+            overrides = {"required": False} if is_optional else {}
+            command.add_argument(flag, **_ARGUMENTS[flag] | overrides)
     commands.add_parser("list", help="List the named queries.")
     return parser
 

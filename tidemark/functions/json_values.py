@@ -12,6 +12,9 @@ from tidemark.functions.numbers import ColumnOrName, column
 
 _PADDED_JSON_NUMBER = r"\A\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*\z"
 
+# Everything up to the next number that is not inside a string, and that number.
+_UP_TO_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Make ``try_parse_json`` keep the last of a repeated name instead of rejecting the text.
@@ -46,10 +49,17 @@ def string(value: ColumnOrName) -> Column:
     return F.when(is_string(value), cast(value, "string"))
 
 
-def scalar_text(value: ColumnOrName) -> Column:
-    """A string's content, or the JSON text of a number, a boolean or null."""
-    is_scalar = ~json_type(value).isin("object", "array")
-    return F.when(is_scalar, F.coalesce(cast(value, "string"), F.lit("null")))
+def scalar_text(value: ColumnOrName, document: ColumnOrName, path: str) -> Column:
+    """A string's content, or the JSON text of a number, a boolean or null.
+
+    A variant forgets how a number was spelt. So a number is looked up again at its ``path`` in the
+    ``document`` that the value came from, with all bare numbers put in quotes.
+    """
+    quoted = F.try_parse_json(F.regexp_replace(document, _UP_TO_BARE_NUMBER, '$1"$2"'))
+    kind = json_type(value)
+    return F.when(kind == "number", cast(member(quoted, path), "string")).when(
+        ~kind.isin("object", "array"), F.coalesce(cast(value, "string"), F.lit("null"))
+    )
 
 
 def whole_number(value: ColumnOrName, sql_type: str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tidemark.feeds import BACKLOG, BLOCKTIP, FEES, PRICE, Feed
 from tidemark.ingest.messages import BAD, classify, typed_rows
@@ -11,6 +11,7 @@ from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import Warehouse
 
+QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = StructType(
     [
         StructField("record_id", LongType()),
@@ -18,6 +19,7 @@ QUARANTINE_SCHEMA = StructType(
         StructField("log_offset", LongType()),
         StructField("reason", StringType(), nullable=False),
         StructField("msg_value", StringType()),
+        StructField("append_time", TimestampNTZType()),
     ]
 )
 
@@ -32,9 +34,9 @@ def backfill(records: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     return manifest
 
 
-def quarantine_table(warehouse: Warehouse) -> Table:
-    """Bad messages with their reason, their place in the log and their original text."""
-    return warehouse.table("quarantine", QUARANTINE_SCHEMA)
+def quarantine_table(warehouse: Warehouse, name: str = QUARANTINE) -> Table:
+    """Bad messages with their reason, their place and time in the log, and their original text."""
+    return warehouse.table(name, QUARANTINE_SCHEMA)
 
 
 def quarantine(records: DataFrame, warehouse: Warehouse) -> Table:
@@ -77,4 +79,5 @@ def ingest_missing_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside what cannot be stored, so that it can be inspected and sent again."""
-    return quarantine(load_topic(spark, data_dir), Warehouse.for_trial(spark)).read()
+    table = quarantine(load_topic(spark, data_dir), Warehouse.for_trial(spark))
+    return table.read().drop("append_time")

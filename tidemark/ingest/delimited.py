@@ -1,9 +1,9 @@
 r"""External tables over comma-delimited text, as exported by Hive-style tools.
 
 The format has no quoting and no escapes: every comma splits, and ``\N`` stands for null. Spark's
-CSV reader would take ``NaN``, ``1.5f`` or digits of other scripts for numbers. The table therefore
-holds the fields as text, and the view ``NAME_typed`` beside it applies the declared types.
-Lines of nothing but white space and control characters are skipped.
+CSV reader always has a quote character and a limit on fields, and would take ``NaN`` or ``1.5f``
+for numbers. So the external table ``NAME_lines`` holds whole lines, and the view ``NAME`` splits
+them and applies the declared types. Lines of nothing but white space are skipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,8 @@ EXAMPLE_SCHEMA = StructType(
     ]
 )
 
-# The reader always has a quote character, so it gets one that is not valid in Unicode text.
-_CSV_OPTIONS = {"sep": ",", "quote": "\uffff", "nullValue": r"\N", "maxColumns": "1000000"}
+_NULL_FIELD = r"\N"
+_NOT_BLANK = r"\S"
 _SYNTAX = {
     IntegralType: r"\A[+-]?[0-9]+\z",
     FractionalType: r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z",
@@ -49,22 +49,21 @@ class DelimitedTable:
     def __init__(self, warehouse: Warehouse, name: str, folder: str, schema: StructType):
         self.spark = warehouse.spark
         self.name, _ = warehouse.address(name)
-        self.view = f"{self.name}_typed"
-        fields = ", ".join(f"{quote_name(field.name)} string" for field in schema)
-        options = ", ".join(f"{key} {quote_text(value)}" for key, value in _CSV_OPTIONS.items())
+        self.lines = f"{self.name}_lines"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({fields}) USING csv"
-            f" OPTIONS ({options})"
+            f"CREATE TABLE IF NOT EXISTS {quote_name(self.lines)} (value string) USING text"
             f" LOCATION {quote_text(Folder(self.spark, folder).qualified().path)}"
         )
+        columns = ", ".join(_typed(place, field) for place, field in enumerate(schema))
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {quote_name(self.view)} AS"
-            f" SELECT {', '.join(map(_typed, schema))} FROM {quote_name(self.name)}"
+            f"CREATE OR REPLACE VIEW {quote_name(self.name)} AS SELECT {columns} FROM ("
+            f"SELECT split(value, ',', {len(schema) + 1}) AS _fields FROM {quote_name(self.lines)}"
+            f" WHERE value RLIKE {quote_text(_NOT_BLANK)})"
         )
 
     def read(self) -> DataFrame:
         """The rows under the declared schema. An unreadable field is null; its row is kept."""
-        return self.spark.table(quote_name(self.view))
+        return self.spark.table(quote_name(self.name))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -72,11 +71,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.regexp_replace("line_text", r"[\r\n]", "")).write.mode("append").text(folder)
 
 
-def _typed(field: StructField) -> str:
-    name = quote_name(field.name)
+def _typed(place: int, field: StructField) -> str:
+    text = f"nullif(get(_fields, {place}), {quote_text(_NULL_FIELD)})"
     pattern = next((p for kind, p in _SYNTAX.items() if isinstance(field.dataType, kind)), "(?s).")
-    readable = f"if({name} RLIKE {quote_text(pattern)}, {name}, NULL)"
-    return f"try_cast({readable} AS {field.dataType.simpleString()}) AS {name}"
+    readable = f"if({text} RLIKE {quote_text(pattern)}, {text}, NULL)"
+    return f"try_cast({readable} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
 
 
 def external_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,25 +47,28 @@ def parse(
     missing: Missing = "zero",
     *,
     text: str = "msg_value",
+    sent_ms: Column | None = None,
 ) -> DataFrame:
     """Parse each message and add what it says, with its values still in their JSON types.
 
     The added columns are ``source`` (the tag, if it is a string), ``verdict``, ``reason`` (for bad
     messages), ``timestamp`` (as sent, a variant), ``timestamp_ms`` (for routed messages), ``data``
-    (the payload text) and ``payload`` (that text as a variant).
+    (the payload text) and ``payload`` (that text as a variant). With ``sent_ms``, each message is
+    judged as if that were its timestamp.
     """
     if missing not in ("zero", "null"):
         raise ValueError(f"missing must be 'zero' or 'null', not {missing!r}")
     json_values.allow_repeated_names(records.sparkSession)
     is_declared = F.col("_source").isin([feed.tag for feed in feeds])
     millis = json_values.whole_number("_timestamp", "bigint")
+    stamp = json_values.member("_message", "timestamp")
 
     parsed = (
         records.withColumn("_message", F.try_parse_json(text))
         .withColumns(
             {
                 "_tag": json_values.member("_message", "source"),
-                "_timestamp": json_values.member("_message", "timestamp"),
+                "_timestamp": stamp if sent_ms is None else sent_ms.cast("variant"),
                 "_body": json_values.member("_message", "data"),
             }
         )
@@ -93,19 +96,24 @@ def parse(
 
 
 def classify(
-    records: DataFrame, feeds: Sequence[Feed] = FEEDS, missing: Missing = "zero"
+    records: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    missing: Missing = "zero",
+    *,
+    sent_ms: Column | None = None,
 ) -> DataFrame:
     """Add ``verdict``, ``reason``, ``timestamp_ms``, ``data`` and the table columns of the feeds.
 
     Apart from ``source``, a message fills only the columns of the feed that it is routed to.
+    ``sent_ms`` takes the place of the messages' own timestamps.
     """
     plain, is_plain = F.col("_plain"), F.isnotnull("_plain")
     sorted_out = (
         records.select("*", _evaluated_once(_plain=plain_values("msg_value", feeds)))
-        .withColumn("_plain", F.when(plain[0] != "", plain))
+        .withColumn("_plain", F.when((plain[0] != "") & (sent_ms is None), plain))
         .withColumn("_other", F.when(~is_plain, F.col("msg_value")))
     )
-    judged = parse(sorted_out, feeds, missing, text="_other").withColumns(
+    judged = parse(sorted_out, feeds, missing, text="_other", sent_ms=sent_ms).withColumns(
         {
             "source": F.coalesce(plain[0], "source"),
             "verdict": F.when(is_plain, ROUTED).otherwise(F.col("verdict")),
@@ -154,7 +162,8 @@ def _field_value(field: Field, index: int, missing: Missing) -> Column:
     """A declared field: entry ``index`` of a plain message, or else read from the payload."""
     sql_type = field.data_type.simpleString()
     if isinstance(field.data_type, StringType):
-        read, default = json_values.scalar_text if missing == "zero" else json_values.string, ""
+        any_scalar = partial(json_values.scalar_text, document="data", path=field.path)
+        read, default = any_scalar if missing == "zero" else json_values.string, ""
     elif isinstance(field.data_type, IntegralType):
         read, default = partial(json_values.whole_number, sql_type=sql_type), 0
     elif isinstance(field.data_type, DoubleType):

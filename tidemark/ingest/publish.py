@@ -4,6 +4,8 @@ Pollers only fetch and land what they got, one row per attempt. Which attempt co
 ends and what is published is decided here, so the decision can be audited and repeated.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +51,20 @@ def build_messages(responses: DataFrame) -> DataFrame:
 
     Height and hash are fetched separately and published as one message, once both are in.
     """
-    attempts = responses.select("cycle_id", "endpoint", _settling_attempt().alias("settled"))
-    cycles = attempts.groupBy("cycle_id").agg(
-        *(F.min(F.when(F.col("endpoint") == e, F.col("settled"))).alias(e) for e in ENDPOINTS)
-    )
-
+    cycles = responses.groupBy("cycle_id").agg(*settling_attempts())
     reached, unbroken = {}, F.lit(True)
     for endpoint in ENDPOINTS:
         unbroken = reached[endpoint] = unbroken & (F.col(f"{endpoint}.status") == STATUS_OK)
+    return completed_messages(cycles, reached)
+
+
+def settling_attempts() -> list[Column]:
+    """Aggregates over a cycle's responses: for each endpoint, the attempt that settles it."""
+    return [F.min(F.when(F.col("endpoint") == e, _settling_attempt())).alias(e) for e in ENDPOINTS]
+
+
+def completed_messages(cycles: DataFrame, reached: Mapping[str, Column]) -> DataFrame:
+    """Each cycle's messages whose last request is ``reached``, from its settling attempts."""
 
     def message(tag: str, payload: Column) -> Column:
         last_request = COMPLETING_ENDPOINTS[tag]
@@ -80,9 +88,14 @@ def build_messages(responses: DataFrame) -> DataFrame:
 
 def publish(responses: DataFrame, topic: Topic) -> None:
     """Write the messages that the topic does not hold yet, so that a rerun adds none twice."""
-    key = ["cycle_id", "msg_key"]
-    published = topic.read().where(F.isnotnull("cycle_id")).select(*key)
-    topic.write(build_messages(responses).join(published, key, "left_anti"))
+    topic.write(unpublished(build_messages(responses), topic, responses))
+
+
+def unpublished(messages: DataFrame, topic: Topic, cycles: DataFrame) -> DataFrame:
+    """The messages that the topic lacks. It is searched only within the range of the ``cycles``."""
+    first, last = cycles.agg(F.min("cycle_id"), F.max("cycle_id")).first()
+    published = topic.read().where(F.col("cycle_id").between(first, last))
+    return messages.join(published, ["cycle_id", "msg_key"], "left_anti")
 
 
 def _settling_attempt() -> Column:

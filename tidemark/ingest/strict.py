@@ -26,7 +26,6 @@ PROGRESS_SCHEMA = StructType(
         StructField("next_offset", LongType(), nullable=False),
     ]
 )
-HALTS_NAMED_IN_ERROR = 20
 
 
 class BadMessageError(Exception):
@@ -77,7 +76,7 @@ def fail_on_bad_messages(messages: DataFrame) -> None:
 
 def _fail_on_halts(halts: DataFrame, report: DataFrame) -> None:
     failures = halts.where(F.isnotnull("reason")).select("partition_id", "bad_offset", "reason")
-    if named := failures.orderBy("partition_id").take(HALTS_NAMED_IN_ERROR):
+    if named := failures.orderBy("partition_id").collect():
         raise BadMessageError(named, report)
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.feeds import PRICE
+from tidemark.functions import clock
 from tidemark.functions.samples import candle, is_usable, month_of_hour
 from tidemark.ingest.messages import typed_rows
 from tidemark.session import cached
 from tidemark.sources.datasets import load, load_topic
-from tidemark.sources.replay import time_cuts
 from tidemark.sources.warehouse import Warehouse
 
 # The times of open and close are kept, because they make two candles of one hour mergeable.
@@ -23,7 +23,7 @@ class CandleTable:
 
     def __init__(self, warehouse: Warehouse):
         schema = StructType.fromDDL(CANDLE_COLUMNS)
-        self.table = warehouse.partitioned_table("price_candles_hourly", schema, "event_month")
+        self.table = warehouse.table("price_candles_hourly", schema, "event_month")
 
     def rebuild(self, prices: DataFrame) -> None:
         self.table.replace(_candles(prices))
@@ -69,7 +69,9 @@ def hourly_candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build candles from the stored prices, then absorb the topic's prices in two increments."""
     candles = CandleTable(Warehouse.for_trial(spark))
     candles.rebuild(load(spark, data_dir, "price_samples"))
-    (halfway,) = time_cuts(load(spark, data_dir, "topic_records"), "append_time", parts=2)
+    median = F.zeroifnull(F.percentile_approx(clock.to_micros("append_time"), 0.5, 100))
+    (micros,) = load(spark, data_dir, "topic_records").agg(median).first()
+    halfway = clock.period_start(F.lit(micros), clock.MICROSECOND)
     prices = typed_rows(load_topic(spark, data_dir), [PRICE], keep=["append_time"])
     candles.absorb(prices.where(F.col("append_time") <= halfway), "first-half")
     candles.absorb(prices.where(F.col("append_time") > halfway), "second-half")

@@ -2,35 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tidemark.feeds import Feed
-from tidemark.functions import clock
 from tidemark.operators.layout import stack
 from tidemark.session import concurrently
 from tidemark.sources.datasets import load_samples
-from tidemark.sources.tables import PartitionedTable
+from tidemark.sources.tables import DAY_COLUMN, Table
 from tidemark.sources.warehouse import Warehouse
 
 
-class RowCountMismatch(Exception):
-    """A rewritten table does not hold as many rows as its input."""
+def compact(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> Table:
+    """Replace the feed's ``_by_day`` table with ``rows``, in few files of bounded size per day.
 
-
-def with_event_day(rows: DataFrame) -> DataFrame:
-    """Add the column by which compacted tables are partitioned."""
-    return rows.withColumn("event_day", clock.day("event_time"))
+    The new files are counted first, and the old copy stays if any row is missing.
+    """
+    copy = warehouse.table(f"{feed.table}_by_day", rows.schema, DAY_COLUMN)
+    copy.replace(rows, expected_rows=rows.count())
+    return copy
 
 
-def compact(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> PartitionedTable:
-    """Replace the feed's ``_by_day`` table with ``rows``, in few files of bounded size per day."""
-    schema = StructType([*rows.schema, StructField("event_day", DateType(), nullable=False)])
-    copy = warehouse.partitioned_table(f"{feed.table}_by_day", schema, "event_day")
-    copy.replace(with_event_day(rows))
-    expected, written = rows.count(), copy.read().count()
-    if written != expected:
-        raise RowCountMismatch(f"{copy.name} holds {written} rows instead of {expected}")
-    return copy
+def compact_in_place(table: Table) -> Table:
+    """Merge the small files of a table that is partitioned already, under the same check."""
+    before, rows = table.snapshot(), table.read()
+    table.replace(rows, "compaction", expected_rows=rows.count(), unchanged_since=before)
+    return table
 
 
 def daily_contents(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.feeds import FEES, PRICE, Feed, Field
 from tidemark.functions import clock
 from tidemark.ingest.messages import typed_rows
-from tidemark.operators.layout import stack
+from tidemark.operators.layout import key_filter, stack
 from tidemark.sources.datasets import load_topic
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Table
@@ -18,27 +18,36 @@ from tidemark.sources.warehouse import Warehouse
 EUR_PRICE = Field("eur_price", "bitcoin.eur", IntegerType())
 
 
+class SealedDayError(Exception):
+    """New records belong to a day that later commits have closed."""
+
+
 class FeedHistory:
-    """A feed's rows in one immutable partition per day on which the broker took them.
+    """A feed's rows in one partition per day on which the broker took them.
 
-    A commit becomes visible in one catalog statement, after all its files are written, and is
-    never touched again. Reading an earlier state is then nothing but partition pruning.
+    A day's commit becomes visible in one catalog statement, after all its files are written, and is
+    sealed by the commit of a later day. Reading an earlier state is nothing but partition pruning.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
-        schema = StructType([*feed.schema, StructField("commit_day", DateType(), nullable=False)])
+        origin = StructType.fromDDL("record_id bigint, commit_day date not null")
         self.feed = feed
-        self.table = warehouse.partitioned_table(f"{feed.table}_history", schema, "commit_day")
+        self.table = warehouse.table(
+            f"{feed.table}_history", StructType([*feed.schema, *origin]), "commit_day"
+        )
 
     def commit_days(self, records: DataFrame) -> None:
-        """Commit the records of whole days, oldest first. Days committed before are left alone."""
-        typed = typed_rows(records, [self.feed], keep=["append_time"])
-        dated = typed.select(*self.feed.columns, clock.day("append_time").alias("commit_day"))
-        rows = materialize(dated, partition_by=["commit_day"])
-        days = rows.select("commit_day").distinct().orderBy("commit_day")
-        for (day,) in days.select(F.col("commit_day").cast("string")).collect():
-            of_day = rows.where(F.col("commit_day") == F.lit(day).cast("date"))
-            self.table.replace_partitions(of_day, f"day-{day}")
+        """Commit the records that the table lacks, writing all their days in one pass.
+
+        The newest day may still grow. If a sealed one would, :class:`SealedDayError` is raised and
+        nothing is written.
+        """
+        newest = F.lit(max(self.table.partition_values(), default=None)).cast("date")
+        dated = records.withColumn("commit_day", clock.day("append_time"))
+        rows = self._typed(dated.where(F.isnull(newest) | (F.col("commit_day") > newest)))
+        if not (repeated := dated.where(F.col("commit_day") <= newest)).isEmpty():
+            rows = stack([rows, self._regrown(repeated, newest)])
+        self.table.replace_partitions(rows)
 
     def as_of(self, day: date) -> DataFrame:
         """The table as it stood after the commit of ``day``."""
@@ -48,6 +57,19 @@ class FeedHistory:
         """The rows added by the commits from ``first`` to ``last``, both included."""
         return self.table.read().where(F.col("commit_day").between(first, last))
 
+    def _typed(self, dated: DataFrame) -> DataFrame:
+        return typed_rows(dated, [self.feed], keep=["record_id", "commit_day"])
+
+    def _regrown(self, repeated: DataFrame, newest: Column) -> DataFrame:
+        """All rows of the newest day if these records of committed days add to it, or else none."""
+        stored = key_filter(repeated, "commit_day")(self.table.read())
+        added = materialize(self._typed(repeated).join(stored, "record_id", "left_anti"))
+        first_day = F.min("commit_day")
+        day, is_sealed = added.agg(first_day, first_day < newest).first()
+        if is_sealed:
+            raise SealedDayError(f"{self.table.name} has closed {day}, which has new records")
+        return stack([added, stored.where((F.col("commit_day") == newest) & bool(day))])
+
 
 def add_field(table: Table, feed: Feed, field: Field) -> Feed:
     """Give a feed's table one more payload column, and return the feed that fills it."""

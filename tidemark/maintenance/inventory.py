@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.layout import stack
 from tidemark.sources.datasets import load_samples
-from tidemark.sources.tables import CatalogTable
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.tables import Table
+from tidemark.sources.warehouse import NAMESPACE, Warehouse
 
 
-def column_inventory(table: CatalogTable) -> DataFrame:
+def column_inventory(table: Table) -> DataFrame:
     """One row per column of the table, with its definition and its row and null counts."""
     columns = [
         F.struct(
@@ -31,6 +31,6 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second set-up finds the tables in the catalog and takes their definitions from there.
     """
-    warehouse = Warehouse.for_trial(spark)
+    warehouse = Warehouse.for_trial(spark, NAMESPACE)
     warehouse.set_up().append(load_samples(spark, data_dir))
     return stack(map(column_inventory, warehouse.set_up().values()))

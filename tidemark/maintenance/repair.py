@@ -7,13 +7,12 @@ from pyspark.sql.types import StringType, StructField
 from tidemark.feeds import PRICE
 from tidemark.functions import clock
 from tidemark.ingest.messages import LAST_MILLIS, typed_rows
-from tidemark.maintenance.compaction import with_event_day
 from tidemark.operators.layout import key_filter, stack
 from tidemark.sources.datasets import load, load_samples, load_topic
 from tidemark.sources.scratch import materialize
-from tidemark.sources.tables import CatalogTable, Table
+from tidemark.sources.tables import DAY_COLUMN, Table
 from tidemark.sources.versions import unique_commit
-from tidemark.sources.warehouse import FeedTables, Warehouse, append_all_once
+from tidemark.sources.warehouse import BY_DAY, FeedTables, Warehouse, append_all_once
 
 
 def insert_missing(rows: DataFrame, tables: FeedTables, commit: str) -> None:
@@ -37,7 +36,7 @@ def insert_missing(rows: DataFrame, tables: FeedTables, commit: str) -> None:
     append_all_once(parts, commit)
 
 
-def apply_archive(archive: DataFrame, prices: CatalogTable, warehouse: Warehouse) -> None:
+def apply_archive(archive: DataFrame, prices: Table, warehouse: Warehouse) -> None:
     """Upsert the archive into the price table by instant; unusable rows go to a reject table.
 
     Of a partitioned table, only the partitions that the archive reaches are rewritten. New content
@@ -45,7 +44,7 @@ def apply_archive(archive: DataFrame, prices: CatalogTable, warehouse: Warehouse
     table has an ``outcome`` column, it records what happened to each rewritten row.
     """
     warehouse.save("price_archive_rejects", archive.where(~_is_usable_archive_row()))
-    archived = materialize(with_event_day(_as_price_rows(archive)))
+    archived = materialize(_as_price_rows(archive))
     prices.merge(archived, _upsert, unique_commit("archive"))
 
 
@@ -98,9 +97,9 @@ def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a copy of the price table by the archive, and show what happened to each row."""
-    warehouse = Warehouse.for_trial(spark)
+    warehouse = Warehouse.for_trial(spark, layout=BY_DAY)
     prices = warehouse.feed_table(PRICE)
     prices.append(load(spark, data_dir, "price_samples"))
     prices.add_column(StructField("outcome", StringType()))
     apply_archive(load(spark, data_dir, "price_archive"), prices, warehouse)
-    return prices.read()
+    return prices.read().drop(DAY_COLUMN).fillna({"outcome": "kept"})

@@ -1,19 +1,20 @@
 """Retention for the fee table: old samples are folded into hourly summaries and leave the table."""
 
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.feeds import FEES
 from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
 from tidemark.operators.layout import stack
 from tidemark.sources.datasets import load
-from tidemark.sources.tables import CatalogTable
+from tidemark.sources.tables import DAY_COLUMN, REBUILD, Table
 from tidemark.sources.versions import unique_commit
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import BY_DAY, Warehouse
 
 SUMMARY_SCHEMA = StructType(
     [
@@ -22,7 +23,7 @@ SUMMARY_SCHEMA = StructType(
         StructField("fee_count", LongType(), nullable=False),
         StructField("fee_sum", LongType()),
         StructField("fee_max", IntegerType()),
-        StructField("folded_version", LongType(), nullable=False),
+        StructField("deleted_by", StringType(), nullable=False),
     ]
 )
 _FIGURES = ["samples", "fee_count", "fee_sum", "fee_max"]
@@ -31,31 +32,33 @@ _FIGURES = ["samples", "fee_count", "fee_sum", "fee_max"]
 class FeeRetention:
     """A fee table together with the summaries of the samples that have left it.
 
-    Summaries are filed under the version of the fee table that they were taken from, and count
-    only once that version has been replaced. A run that is interrupted between the two writes has
-    thus changed nothing, and the next run overwrites its summaries.
+    Summaries name the commit that deletes their samples, and count only while the fee table
+    descends from that commit. A run that is interrupted between the two writes has thus changed
+    nothing, and rebuilding the fee table from its source starts the summaries afresh.
     """
 
-    def __init__(self, samples: CatalogTable, warehouse: Warehouse):
+    def __init__(self, samples: Table, warehouse: Warehouse):
         self.samples = samples
-        name = f"{samples.short_name}_hourly"
-        self._folds = warehouse.partitioned_table(name, SUMMARY_SCHEMA, "folded_version")
+        self._folds = warehouse.table(f"{samples.short_name}_hourly", SUMMARY_SCHEMA)
 
     def enforce(self, cutoff: datetime) -> None:
         """Summarise the samples before ``cutoff``, then take them out of the fee table.
 
         A partitioned table rewrites only the partition that the cut-off falls in.
         """
-        rows, version = self.samples.read(), self.samples.versions.latest_number
+        before, commit = self.samples.snapshot(), unique_commit("retention")
         is_old = F.col("event_time") < clock.moment(cutoff)
-        folded = _by_hour(_figures(rows.where(is_old))).withColumn("folded_version", F.lit(version))
-        self._folds.replace_partitions(folded, unique_commit("fold"), clear=[str(version)])
-        self.samples.delete(is_old)
+        if self.samples.layout.partition == DAY_COLUMN:
+            is_old &= F.col(DAY_COLUMN) <= cutoff.date()
+        folded = _by_hour(_figures(self.samples.read().where(is_old)))
+        self._folds.append(folded.withColumn("deleted_by", F.lit(commit)))
+        self.samples.delete(is_old, commit, unchanged_since=before)
 
     def summaries(self) -> DataFrame:
         """One row per hour. Late samples of an hour may have been folded by several runs."""
-        is_final = F.col("folded_version") < self.samples.versions.latest_number
-        return _by_hour(self._folds.read().where(is_final))
+        commits = (version.commit for version in reversed(self.samples.versions.finished()))
+        in_effect = list(takewhile(lambda commit: commit != REBUILD, commits))
+        return _by_hour(self._folds.read().where(F.col("deleted_by").isin(in_effect)))
 
     def history(self) -> DataFrame:
         """Summaries (grain ``hour``) and remaining samples (grain ``raw``) in one layout."""
@@ -89,7 +92,7 @@ def retention_downsample(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2024, 3, 9)
 ) -> DataFrame:
     """Shrink a copy of the fee table to its recent samples, keeping hourly figures for the rest."""
-    warehouse = Warehouse.for_trial(spark)
+    warehouse = Warehouse.for_trial(spark, layout=BY_DAY)
     copy = warehouse.feed_table(FEES)
     copy.append(load(spark, data_dir, "fee_samples"))
     retention = FeeRetention(copy, warehouse)

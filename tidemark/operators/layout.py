@@ -16,7 +16,7 @@ def use_all_cores(rows: DataFrame, *, scan: DataFrame | None = None) -> DataFram
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(cores) if 0 < 2 * splits <= cores else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,5 @@
 """Catalog statements."""
 
-import json
-
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +25,15 @@ def ensure_namespace(spark: SparkSession, name: str, location: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(location)}")
 
 
-def describe_table(spark: SparkSession, name: str) -> dict:
-    """What the catalog holds about a table: ``location``, ``columns``, ``table_properties``..."""
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)} AS JSON").first()[0])
+def describe_table(spark: SparkSession, name: str) -> dict[str, str]:
+    """A table's ``Type``, ``Provider`` and ``Location``, and its ``Partition`` column, if any."""
+    rows = [row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()]
+    labels = [label for label, _ in rows]
+    details = dict(rows[labels.index("# Detailed Table Information") :])
+    if "# col_name" in labels:
+        details["Partition"] = labels[labels.index("# col_name") + 1]
+    return details
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect())

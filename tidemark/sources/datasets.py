@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.feeds import BLOCKTIP, FEES, PRICE, Feed
 from tidemark.operators.layout import use_all_cores
 from tidemark.sources.files import Folder
-from tidemark.sources.versions import newest_folder
+from tidemark.sources.versions import Versions
 
 SAMPLE_DATASETS = {PRICE: "price_samples", BLOCKTIP: "tip_samples", FEES: "fee_samples"}
 
@@ -39,6 +39,26 @@ SCHEMAS = {
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,
         l_quantity double, l_extendedprice double, l_discount double, l_tax double,
         l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz""",
+    "wholesale_part": """
+        p_partkey bigint, p_name string, p_mfgr string, p_brand string, p_type string, p_size int,
+        p_container string, p_retailprice double""",
+    "wholesale_supplier": """
+        s_suppkey bigint, s_name string, s_address string, s_nationkey bigint, s_phone string,
+        s_acctbal double, s_comment string""",
+    "wholesale_customer": """
+        c_custkey bigint, c_name string, c_address string, c_nationkey bigint, c_phone string,
+        c_acctbal double, c_comment string, c_mktsegment string""",
+    "wholesale_partsupp": """
+        ps_partkey bigint, ps_suppkey bigint, ps_availqty int, ps_supplycost double""",
+    "wholesale_orders": """
+        o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp_ntz, o_orderpriority string, o_shippriority int, o_comment string""",
+    "wholesale_lineitem": """
+        l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,
+        l_quantity double, l_extendedprice double, l_discount double, l_tax double,
+        l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz,
+        l_commitdate timestamp_ntz, l_receiptdate timestamp_ntz, l_shipinstruct string,
+        l_shipmode string""",
 }
 
 
@@ -46,22 +66,18 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a dataset lies. In a warehouse's ``NAMESPACE.db`` folder, samples are feed tables."""
-    folder = Folder(spark, data_dir)
-    tables = {dataset: feed.table for feed, dataset in SAMPLE_DATASETS.items()}
-    if name in tables and folder.name.endswith(".db"):
-        return newest_folder(folder / tables[name]).path
-    return dataset_path(data_dir, name)
-
-
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, under the schema of the dataset ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(str(path))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, locate(spark, data_dir, name), name)
+    """A dataset. In a warehouse's ``NAMESPACE.db`` folder, the feed tables serve as samples."""
+    folder = Folder(spark, data_dir)
+    tables = {dataset: feed.table for feed, dataset in SAMPLE_DATASETS.items()}
+    if name in tables and folder.name.endswith(".db"):
+        return Versions(folder / tables[name]).read(SCHEMAS[name])
+    return read_as(spark, dataset_path(data_dir, name), name)
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

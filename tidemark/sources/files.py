@@ -1,11 +1,17 @@
 """Folder operations through Hadoop, so that they work on whatever storage Spark writes to."""
 
 import posixpath
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A path on shared storage. It need not exist yet."""
 
@@ -40,34 +46,34 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names inside the folder, without the hidden ones that Spark also skips."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names that match a glob, without the hidden ones that Spark also skips."""
+        names = (status.getPath().getName() for status in self._matching(pattern))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move_into(self, target: "Folder", new_names: dict[str, str]) -> None:
-        """Move entries of this folder into ``target``, given as a map from old to new name.
+    def holds(self, pattern: str) -> bool:
+        return len(self._matching(pattern)) > 0
 
-        An entry that has arrived already is left alone: on an object store a move is a copy and
-        a delete, and may have been interrupted between the two.
-        """
-        system, _ = self._resolve()
-        hadoop_path = self._path_class()
-        for name, new_name in new_names.items():
-            destination = hadoop_path(target.path, new_name)
-            if system.exists(destination):
-                continue
-            if not system.rename(hadoop_path(self.path, name), destination):
-                raise OSError(f"could not move {self.path}/{name} into {target.path}")
+    def mark(self, name: str) -> bool:
+        """Leave an empty file in the folder. Returns whether it was not there yet."""
+        system, path = (self / name)._resolve()
+        return system.createNewFile(path)
 
-    def _path_class(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+    def usage(self) -> Usage:
+        """How much lies at the path, with all subfolders."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return Usage(0, 0)
+        summary = system.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def _matching(self, pattern: str):
+        system, path = self._resolve()
+        accepts = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return system.listStatus(path, accepts) if system.exists(path) else []
 
     def _resolve(self):
-        path = self._path_class()(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

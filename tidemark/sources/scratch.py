@@ -5,7 +5,6 @@ a job has returned, so expiring it is left to the storage's own lifecycle rules.
 """
 
 import tempfile
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +17,14 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of it.
 
     Besides cutting lineage, this tells Spark the true size of the rows, so that it broadcasts
     them in a later join only if they are under its broadcast threshold.
     """
     path = new_path(rows.sparkSession, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,11 +1,9 @@
-"""External Parquet tables, and ways to write them that a retry cannot double or tear.
+"""External tables, and ways to write them that a retry cannot double or tear.
 
-Plain Parquet tables have no transactions. Every repeatable write here is therefore finished in a
-new folder first and only then published, by moving its files into the table or by pointing the
-catalog at it. A table has one writing job at a time.
+Appends are Spark's own inserts, in any format that Spark can write. Plain file tables have no
+transactions, so a rewrite of one is finished in a new folder before the catalog is pointed at it.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,29 +11,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemark.operators.layout import key_filter
-from tidemark.sources.catalog import describe_table, quote_name, quote_text
-from tidemark.sources.files import Folder
-from tidemark.sources.versions import Versions, newest_folder, unique_commit
+from tidemark.sources.catalog import describe_table, quote_name, quote_text, table_properties
+from tidemark.sources.files import Folder, NewFolder
+from tidemark.sources.versions import (
+    FILE_FORMATS,
+    Layout,
+    Versions,
+    checked_commit,
+    partitions_of,
+    unique_commit,
+)
 
-# The catalog drops NOT NULL from Parquet tables, so a table property records required columns.
-REQUIRED_PROPERTY = "required.columns"
+MAX_ROWS_PER_FILE = 20_000_000
 
-# The commit name of a version that replaces all of a table, whatever came before.
-_REBUILD = "rebuild"
+# A table that has this column fills it by itself, with the date of event_time.
+DAY_COLUMN = "event_day"
+
+# The commit name of a version that owes nothing to the table's earlier content.
+REBUILD = "rebuild"
+
+# The catalog drops NOT NULL from file tables, so a table property records required columns.
+_REQUIRED_PROPERTY = "required.columns"
+_VERSION_PROPERTY = "published.version"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class CatalogTable(ABC):
-    """What unpartitioned and partitioned tables share: a name, a home folder and a schema."""
+class ConcurrentWrite(Exception):
+    """An append and a rewrite overlapped. Nothing is lost if the job that raised is run again."""
+
+
+class RowCountMismatch(Exception):
+    """A copy does not hold as many rows as its input."""
+
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
+class Table:
+    """A table that is created if absent. One that exists keeps its own columns and layout."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        schema: StructType,
+        layout: Layout = Layout(),
+    ):
         self.spark = spark
         self.name = name
         self.short_name = name.rpartition(".")[2]
-        self.schema = schema
-        self._home = Folder(spark, location)
-        self.versions = Versions.of_table(self._home)
+        self.versions = Versions(Folder(spark, location))
+        self._receipts = Folder(spark, f"{self.versions.home.path}.appends")
+        if spark.catalog.tableExists(quote_name(name)):
+            self.schema, self.layout = self._adopt(schema)
+        else:
+            self.schema, self.layout = self._create(schema, layout)
+        self._publish()
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.name))
@@ -45,16 +75,14 @@ class CatalogTable(ABC):
 
         Optional columns that the rows lack become null, so a writer outlives an added column.
         """
-        present = set(rows.columns)
+        values = {DAY_COLUMN: "event_time"} | {name: quote_name(name) for name in rows.columns}
 
         def expression(field: StructField) -> str:
-            name = quote_name(field.name)
-            if field.nullable:
-                value = name if field.name in present else "NULL"
-            else:
+            value = values.get(field.name, "NULL")
+            if not field.nullable:
                 refusal = quote_text(f"{self.name}.{field.name} is required but was null")
-                value = f"coalesce({name}, raise_error({refusal}))"
-            return f"CAST({value} AS {field.dataType.simpleString()}) AS {name}"
+                value = f"coalesce({value}, raise_error({refusal}))"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
 
         return rows.selectExpr(*map(expression, self.schema))
 
@@ -64,223 +92,211 @@ class CatalogTable(ABC):
             self._alter(f"ADD COLUMNS ({_column_list([field])})")
             self.schema = StructType([*self.schema, StructField(field.name, field.dataType)])
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], commit: str) -> None:
-        """Insert rows in place of those with the same key, which must be in the same partition."""
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new)
-
-        self.merge(rows, overlay, commit)
-
-    @abstractmethod
-    def merge(self, changes: DataFrame, combine: Combine, commit: str) -> None:
-        """Replace the stored rows that ``changes`` can affect by ``combine(stored, changes)``.
-
-        A merge named ``commit`` takes effect once, however often it is repeated.
-        """
-
-    @abstractmethod
-    def delete(self, condition: Column) -> None:
-        """Take the rows that meet the condition out of the table, as one new version."""
-
-    @abstractmethod
-    def superseded(self) -> list[Folder]:
-        """The folders of earlier content, which can be deleted once no reader is left on them."""
-
-    def discard_superseded(self, keep_latest: int) -> None:
-        """Remove the older versions and receipts that this object wrote and no longer uses.
-
-        Their commit names are forgotten with them, so this suits a stream, which only ever repeats
-        its latest batch.
-        """
-        self.versions.discard(self.superseded(), keep_latest)
-
-    def _register(self, folder: Folder, partitioning: str = "") -> Folder:
-        """Create the table over ``folder``, or adopt an existing one. Returns where it lies."""
-        required = ",".join(field.name for field in self.schema if not field.nullable)
-        if self.spark.catalog.tableExists(quote_name(self.name)):
-            entry = describe_table(self.spark, self.name)
-            if entry.get("provider", "").lower() != "parquet":
-                raise ValueError(f"{self.name} is not a plain Parquet table; use its own sink")
-            names = entry.get("table_properties", {}).get(REQUIRED_PROPERTY, required).split(",")
-            self.schema = StructType(
-                [StructField(f.name, f.dataType, f.name not in names) for f in self.read().schema]
-            )
-            return Folder(self.spark, entry["location"])
-        folder.create()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({_column_list(self.schema)})"
-            f" USING parquet {partitioning} LOCATION {quote_text(folder.path)}"
-            f" TBLPROPERTIES ('{REQUIRED_PROPERTY}' = {quote_text(required)})"
-        )
-        return folder
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {quote_name(self.name)} {change}")
-
-
-class Table(CatalogTable):
-    """An unpartitioned table."""
-
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
-        """Create the table if it is absent, and finish a replacement that was interrupted."""
-        super().__init__(spark, name, location, schema)
-        self._appends = Versions(Folder(spark, f"{self._home.path}.appends"))
-        *older, newest = self._home, *self.versions.folders
-        self.folder = self._register(newest)
-        if self.folder.name in (folder.name for folder in older):
-            self._point_at(newest)
-
     def append(self, rows: DataFrame) -> None:
-        self._require_own_folder()
-        self.conform(rows).write.insertInto(quote_name(self.name))
+        self.append_once(rows, unique_commit("append"))
 
     def append_once(self, rows: DataFrame, commit: str) -> None:
         """Append rows unless an append named ``commit`` has been made before.
 
-        The rows are staged beside the table and their files are then moved in. The emptied stage
-        stays behind as a receipt, so a retry only moves what an interrupted attempt left there.
+        Two empty receipts say that the append has begun and that it has ended. Its files carry the
+        commit in their names, so a retry in between adds just the rows that they lack.
         """
-        self._require_own_folder()
-        stage = self._appends.find(commit) or self._appends.add(self.conform(rows).write, commit)
-        stage.move_into(self.folder, {name: f"{commit}.{name}" for name in stage.names()})
-        self.spark.catalog.refreshTable(quote_name(self.name))
+        if (self._receipts / f"{checked_commit(commit)}.ended").exists():
+            return
+        if (self.versions.home / "_spark_metadata").exists():
+            raise ValueError(f"{self.name} belongs to a file sink, which would hide appended rows")
+        is_retry = not self._receipts.mark(f"{commit}.begun")
+        version, rows = self._publish(), self.conform(rows)
+        self._insert(self._still_missing(rows, commit) if is_retry else rows, commit)
+        if self._publish() != version:
+            raise ConcurrentWrite(f"{self.name} was rewritten during the append {commit}")
+        self._receipts.mark(f"{commit}.ended")
 
     @staticmethod
     def appended_by(commit: str) -> Column:
-        """On rows that were just read: whether :meth:`append_once` added them as ``commit``."""
+        """On rows just read from files: whether :meth:`append_once` added them as ``commit``."""
         return F.col("_metadata.file_name").startswith(f"{commit}.part-")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content in one step. They may be computed from the table."""
-        self._point_at(self.versions.add(self.conform(rows).write, _REBUILD))
+    def snapshot(self) -> tuple[int, int]:
+        """A value that changes whenever the table does, for a rewrite's ``unchanged_since``."""
+        self.spark.catalog.refreshTable(quote_name(self.name))
+        return self._publish(), self._receipts.usage().files
+
+    def replace(
+        self,
+        rows: DataFrame,
+        commit: str = REBUILD,
+        *,
+        expected_rows: int | None = None,
+        unchanged_since: tuple[int, int] | None = None,
+    ) -> NewFolder:
+        """Make ``rows`` the table's content, if the checks pass. They may come from the table."""
+        return self._rewrite(rows, commit, None, unchanged_since, expected_rows)
 
     def merge(self, changes: DataFrame, combine: Combine, commit: str) -> None:
-        if not self.versions.find(commit):
-            merged = combine(self.read(), self.conform(changes))
-            self.versions.add(self.conform(merged).write, commit)
-        self._point_at(self.versions.folders[-1])
+        """Replace the partitions that ``changes`` fall in by ``combine(stored, changes)``.
 
-    def delete(self, condition: Column) -> None:
-        self.replace(self.read().where(~condition.eqNullSafe(True)))
-
-    def superseded(self) -> list[Folder]:
-        return [self._home, *self.versions.folders][:-1]
-
-    def discard_superseded(self, keep_latest: int) -> None:
-        super().discard_superseded(keep_latest)
-        self._appends.discard(self._appends.folders, keep_latest)
-
-    def _require_own_folder(self) -> None:
-        if (self.folder / "_spark_metadata").exists():
-            raise ValueError(f"{self.name} belongs to a file sink, which would hide appended rows")
-
-    def _point_at(self, folder: Folder) -> None:
-        self._alter(f"SET LOCATION {quote_text(folder.path)}")
-        self.folder = folder
-
-
-class PartitionedTable(CatalogTable):
-    """A table that is changed by swapping whole partitions, so a change costs what it touches.
-
-    The partition column is a date or a whole number, and is never null.
-    """
-
-    def __init__(
-        self, spark: SparkSession, name: str, location: str, schema: StructType, partition: str
-    ):
-        """Create the table if it is absent, and finish a swap that was interrupted."""
-        super().__init__(spark, name, location, schema)
-        self.partition = partition
-        self._register(self._home, f"PARTITIONED BY ({quote_name(partition)})")
-
-        # Both map a partition's folder name to a version: the one that the catalog points at
-        # (None where that is not certain), and the newest one that holds the partition.
-        self._published: dict[str, Folder | None] = {}
-        self._newest: dict[str, Folder] = {}
-        for version in self.versions.folders:
-            self._take_in(version)
-        for (listed,) in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect():
-            if not self.versions.folders:
-                raise ValueError(f"{name} has partitions that were not written as versions")
-            version = self._newest.get(listed)
-            self._published[listed] = None if version is self.versions.folders[-1] else version
-        self._publish()
-
-    def partition_values(self) -> list[str]:
-        return [name.partition("=")[2] for name in self._newest]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content; partitions that they do not fill are dropped."""
-        self._write(rows, _REBUILD, ())
-        self._publish()
-
-    def replace_partitions(self, rows: DataFrame, commit: str, clear: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, unless ``commit`` has been made before.
-
-        The partitions whose values are given in ``clear`` are replaced even if no row falls there.
+        A merge named ``commit`` takes effect once, however often it is repeated.
         """
-        if not self.versions.find(commit):
-            self._write(rows, commit, clear)
-        self._publish()
+        before, stored, changes = self.snapshot(), self.read(), self.conform(changes)
+        if all(version.commit != commit for version in self.versions.finished()):
+            if self.layout.partition:
+                stored = key_filter(changes, self.layout.partition)(stored)
+            self._rewrite(combine(stored, changes), commit, (), before)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in. New ones all appear in one step."""
+        self._rewrite(rows, unique_commit("partitions"), (), None)
+
+    def delete(self, condition: Column, commit: str, unchanged_since: tuple[int, int]) -> None:
+        """Take out the rows that meet the condition. Only their partitions are rewritten."""
+        rows, hit = self.read(), []
+        if self.layout.partition:
+            name = F.col(self.layout.partition).cast("string")
+            hit = [value for (value,) in rows.where(condition).select(name).distinct().collect()]
+            rows = rows.where(name.isin(hit))
+        self._rewrite(rows.where(~condition.eqNullSafe(True)), commit, hit, unchanged_since)
 
-    def merge(self, changes: DataFrame, combine: Combine, commit: str) -> None:
-        stored = key_filter(changes, self.partition)(self.read())
-        self.replace_partitions(combine(stored, self.conform(changes)), commit)
-
-    def delete(self, condition: Column) -> None:
-        name = F.col(self.partition).cast("string")
-        hit = [value for (value,) in self.read().where(condition).select(name).distinct().collect()]
-        kept = self.read().where(name.isin(hit) & ~condition.eqNullSafe(True))
-        self.replace_partitions(kept, unique_commit("delete"), clear=hit)
+    def partition_values(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
+        return [name.partition("=")[2] for (name,) in listed]
 
     def superseded(self) -> list[Folder]:
-        in_use = set(self._newest.values())
-        return [version for version in self.versions.folders if version not in in_use]
-
-    def _write(self, rows: DataFrame, commit: str, clear: Iterable[str]) -> None:
-        # Rebalancing packs small partitions into one task and splits a hot one over many.
-        packed = self.conform(rows).hint("rebalance", self.partition)
-        cleared = [f"{self.partition}={value}" for value in clear]
-        self._take_in(self.versions.add(packed.write.partitionBy(self.partition), commit, cleared))
-
-    def _take_in(self, version: Folder) -> None:
-        if self.versions.commit_of(version) == _REBUILD:
-            self._newest.clear()
-        self._newest.update(dict.fromkeys(version.names(), version))
-
-    def _publish(self) -> None:
-        """Point each partition of the catalog at the newest version that holds it."""
+        """The folders of earlier content, which can be emptied once no reader is left on them."""
+        versions = self.versions.finished()
+        if not self.layout.partition:
+            return [version.folder for version in versions[:-1]]
+        in_use = {folder.path for folder in partitions_of(self.versions.in_use()).values()}
+        folders = (folder for version in versions for folder in partitions_of([version]).values())
+        return [folder for folder in folders if folder.path not in in_use]
+
+    def _create(self, schema: StructType, layout: Layout) -> tuple[StructType, Layout]:
+        """Register the table. Files that have outlived a catalog decide its layout."""
+        home = self.versions.home
+        is_new = not home.exists()
+        layout = layout if is_new else self.versions.layout() or layout
+        if layout.partition == DAY_COLUMN and DAY_COLUMN not in schema.fieldNames():
+            schema = StructType([*schema, *StructType.fromDDL(f"{DAY_COLUMN} date not null")])
+        home.create()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({_column_list(schema)})"
+            f" USING {quote_name(layout.table_format)} LOCATION {quote_text(home.path)}"
+            + (f" PARTITIONED BY ({quote_name(layout.partition)})" if layout.partition else "")
+            + f" TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = {quote_text(_required_columns(schema))},"
+            f" '{_VERSION_PROPERTY}' = '{0 if is_new else -1}')"
+        )
+        return schema, layout
+
+    def _adopt(self, declared: StructType) -> tuple[StructType, Layout]:
+        entry = describe_table(self.spark, self.name)
+        properties = table_properties(self.spark, self.name)
+        required = properties.get(_REQUIRED_PROPERTY, _required_columns(declared)).split(",")
+        stored = self.read().schema
+        fields = [StructField(f.name, f.dataType, f.name not in required) for f in stored]
+        return StructType(fields), Layout(entry["Provider"].lower(), entry.get("Partition"))
+
+    def _insert(self, rows: DataFrame, commit: str) -> None:
+        # Each format's own way to label a write.
+        labels = {
+            "iceberg": {"snapshot-property.commit": commit},
+            "delta": {"txnAppId": commit, "txnVersion": "0"},
+        }
+        if self.layout.table_format in FILE_FORMATS:
+            rows.sparkSession.sql(
+                "INSERT INTO IDENTIFIER(:table)"
+                f" WITH (`mapreduce.output.basename` = '{commit}.part',"
+                f" maxRecordsPerFile = {MAX_ROWS_PER_FILE}) BY NAME SELECT * FROM {{rows}}",
+                args={"table": quote_name(self.name)},
+                rows=self._packed(rows),
+            )
+        else:
+            writer = rows.writeTo(quote_name(self.name))
+            writer.options(**labels.get(self.layout.table_format, {})).append()
+        self.spark.catalog.refreshTable(quote_name(self.name))
 
-        def spec(name: str) -> str:
-            value = quote_text(name.partition("=")[2])
-            return f"PARTITION ({quote_name(self.partition)} = {value})"
+    def _still_missing(self, rows: DataFrame, commit: str) -> DataFrame:
+        """What an interrupted append has not stored."""
+        self.spark.catalog.refreshTable(quote_name(self.name))
+        if self.layout.table_format in FILE_FORMATS:
+            return rows.exceptAll(self.read().where(self.appended_by(commit)).select(rows.columns))
+        if self.layout.table_format == "iceberg":
+            snapshots = self.spark.table(f"{quote_name(self.name)}.snapshots")
+            return rows.where(F.lit(snapshots.where(F.col("summary.commit") == commit).isEmpty()))
+        if self.layout.table_format == "delta":
+            return rows
+        raise ValueError(f"cannot tell whether the interrupted append {commit} reached {self.name}")
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing packs small partitions into one task and splits a hot one over many."""
+        return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
+
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        commit: str,
+        emptied: Sequence[str] | None,
+        unchanged_since: tuple[int, int] | None,
+        expected_rows: int | None = None,
+    ) -> NewFolder:
+        """Replace the partitions of the rows and those ``emptied``, or for None the whole table."""
+        table_format, partition = self.layout
+        is_external = describe_table(self.spark, self.name)["Type"] == "EXTERNAL"
+        if table_format not in FILE_FORMATS or not is_external:
+            raise ValueError(f"{self.name} is no external file table; use its own MERGE or DELETE")
+        with self.versions.adding(commit, is_whole=emptied is None or not partition) as folder:
+            writer = self._packed(self.conform(rows)).write.format(table_format)
+            writer.save(folder.path, partitionBy=partition, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+            for value in emptied or ():
+                (folder / f"{partition}={value}").create()
+            if expected_rows is not None:
+                written = self.spark.read.load(folder.path, table_format, self.schema).count()
+                if written != expected_rows:
+                    raise RowCountMismatch(f"{self.name} got {written} rows, not {expected_rows}")
+            if unchanged_since and self.snapshot() != unchanged_since:
+                raise ConcurrentWrite(f"{self.name} changed during a rewrite, which was given up")
+        self._publish()
+        return folder
 
-        def location(name: str) -> str:
-            return f"LOCATION {quote_text((self._newest[name] / name).path)}"
+    def _publish(self) -> int:
+        """Bring the catalog up to the latest version, in a fixed number of statements."""
+        versions = self.versions.in_use()
+        latest = versions[-1].number
+        if not latest and not (self.layout.partition and self.layout.table_format in FILE_FORMATS):
+            return latest
+        published = int(table_properties(self.spark, self.name).get(_VERSION_PROPERTY, 0))
+        if pending := [version for version in versions if version.number > published]:
+            if pending[0].is_whole:
+                self._alter(f"SET LOCATION {quote_text(pending[0].folder.path)}")
+            if self.layout.partition:
+                places = {n.partition("=")[2]: place for n, place in partitions_of(pending).items()}
+                self._swap(self.partition_values() if pending[0].is_whole else places, places)
+            self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{latest}')")
+        return latest
+
+    def _swap(self, stale: Iterable[str], places: dict[str, Folder]) -> None:
+        def spec(value: str) -> str:
+            return f"PARTITION ({quote_name(self.layout.partition)} = {quote_text(value)})"
+
+        if dropped := ", ".join(map(spec, stale)):
+            self._alter(f"DROP IF EXISTS {dropped}")
+        if added := [f"{spec(v)} LOCATION {quote_text(places[v].path)}" for v in sorted(places)]:
+            self._alter(f"ADD {' '.join(added)}")
 
-        if added := sorted(self._newest.keys() - self._published.keys()):
-            self._alter("ADD IF NOT EXISTS " + " ".join(f"{spec(n)} {location(n)}" for n in added))
-        for name in self._newest.keys() & self._published.keys():
-            if self._published[name] is not self._newest[name]:
-                self._alter(f"{spec(name)} SET {location(name)}")
-        if dropped := self._published.keys() - self._newest.keys():
-            self._alter("DROP IF EXISTS " + ", ".join(map(spec, dropped)))
-        self._published = dict(self._newest)
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {quote_name(self.name)} {change}")
 
 
 def register_from_files(spark: SparkSession, name: str, location: str) -> None:
     """Register a table that the catalog lacks, with the columns of its newest files, if any."""
-    newest = newest_folder(Folder(spark, location))
-    entries = newest.names()
-    if entries and not spark.catalog.tableExists(quote_name(name)):
-        schema = spark.read.parquet(newest.path).schema
-        partition, is_partitioned, _ = entries[0].partition("=")
-        if is_partitioned:
-            PartitionedTable(spark, name, location, schema, partition)
-        else:
-            Table(spark, name, location, schema)
+    versions = Versions(Folder(spark, location))
+    if not spark.catalog.tableExists(quote_name(name)) and (layout := versions.layout()):
+        newest = next(v.folder for v in reversed(versions.in_use()) if v.folder.usage().size)
+        Table(spark, name, location, spark.read.load(newest.path, layout.table_format).schema)
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+
+
+def _required_columns(schema: StructType) -> str:
+    return ",".join(field.name for field in schema if not field.nullable)

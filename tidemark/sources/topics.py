@@ -5,7 +5,9 @@ Both kinds present the same record columns, so no job needs to know which one it
 
 import json
 import posixpath
-from dataclasses import dataclass
+from collections.abc import Mapping
+from contextlib import closing
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,43 +22,61 @@ from tidemark.sources.files import Folder
 # The topic to which all pollers publish.
 TOPIC_NAME = "mempool"
 
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
 # Records that the publishing job wrote also name the polling cycle that they came from.
 # A record whose sender is not known has poller 0.
 RECORD_SCHEMA = f"{SCHEMAS['topic_records']}, cycle_id bigint"
 
+# A partition's least offset, and the offset behind its last record.
+RANGE_SCHEMA = "partition_id bigint, earliest bigint, latest bigint"
 
-@dataclass(frozen=True)
+
+@dataclass
 class FolderTopic:
-    """Records in Parquet files. Columns that a file lacks read as null."""
+    """Records in Parquet files. Columns that a file lacks read as null.
+
+    ``options`` go to Spark's file source unchanged.
+    """
 
     spark: SparkSession
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 6
-    max_bytes_per_batch: int = 64 * 2**30
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+    _free_offset: int = field(default=0, init=False, compare=False)
 
     def read(self) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
             return self.spark.createDataFrame([], RECORD_SCHEMA).limit(0)
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def offset_ranges(self) -> DataFrame:
+        """The partitions that have records, with the columns of ``RANGE_SCHEMA``."""
+        ends = F.min("log_offset").alias("earliest"), (F.max("log_offset") + 1).alias("latest")
+        return self.read().groupBy("partition_id").agg(*ends)
+
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """Follow the folder, leaving out what lies before the offsets in ``start``."""
         records = follow_parquet(
-            self.spark, self.path, RECORD_SCHEMA, maxBytesPerTrigger=self.max_bytes_per_batch
+            self.spark, self.path, RECORD_SCHEMA, self.max_bytes_per_batch, self.options
         )
-        if Folder(self.spark, self.path).is_file():
-            records = use_all_cores(records, scan=self.read())
         return records if start is None else from_offsets(records, start)
 
     def write(self, messages: DataFrame) -> None:
-        """Append keyed messages behind all earlier records. As in any log, offsets have holes."""
-        held = self.read()
-        last = held.agg(F.max(F.greatest("record_id", "log_offset"))).first()[0]
+        """Append keyed messages behind all earlier records. As in any log, offsets have holes.
+
+        Files that lie before this object's previous write are skipped by their statistics.
+        """
+        held, known = self.read(), self._free_offset
+        recent = held.where((F.col("record_id") >= known) | (F.col("log_offset") >= known))
+        behind = recent.agg(F.max(F.greatest("record_id", "log_offset")) + 1).first()[0]
+        self._free_offset = behind or known
         now = clock.from_millis(F.unix_millis(F.current_timestamp()))
         records = stack([held.limit(0), messages]).withColumns(
             {
                 "partition_id": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "log_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
+                "log_offset": F.monotonically_increasing_id() + self._free_offset,
                 "append_time": F.coalesce("append_time", now),
                 "poller_id": F.zeroifnull("poller_id"),
             }
@@ -66,16 +86,30 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Records in Kafka. Spark's ``spark-sql-kafka`` package must be on the class path."""
+    """Records in Kafka. Spark's ``spark-sql-kafka`` package must be on the class path.
+
+    ``options`` go to that connector unchanged, and override those chosen here.
+    """
 
     spark: SparkSession
     servers: str
     name: str = TOPIC_NAME
+    options: Mapping[str, str] = field(default_factory=dict)
     max_records_per_batch: int = 500_000_000
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
+    def offset_ranges(self) -> DataFrame:
+        """Every partition, empty ones too, as the broker reports it. No record is read."""
+        with closing(self._consumer()) as consumer:
+            place = getattr(self.spark._jvm, "org.apache.kafka.common.TopicPartition")
+            numbers = [entry.partition() for entry in consumer.partitionsFor(self.name)]
+            places = [place(self.name, number) for number in numbers]
+            firsts, ends = consumer.beginningOffsets(places), consumer.endOffsets(places)
+            ranges = [(number, firsts[at], ends[at]) for number, at in zip(numbers, places)]
+        return self.spark.createDataFrame(ranges, RANGE_SCHEMA)
+
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """Follow the topic from its beginning, or from ``start``, which lists every partition."""
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(start))
@@ -92,6 +126,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
         }
 
     def stream_options(self, start: DataFrame | None = None) -> dict[str, str]:
@@ -100,9 +135,9 @@ class KafkaTopic:
             by_partition = {str(row.partition_id): row.next_offset for row in start.collect()}
             offsets = json.dumps({self.name: by_partition})
         return {
-            **self.read_options(),
             "startingOffsets": offsets,
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
+            **self.read_options(),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -111,31 +146,51 @@ class KafkaTopic:
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
+            **self.options,
         }
 
+    def _consumer(self):
+        """A client of the library that comes with the connector, with the same settings."""
+        options = self.read_options().items()
+        settings = {key[len("kafka.") :]: text for key, text in options if key.startswith("kafka.")}
+        as_bytes = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        settings |= {"key.deserializer": as_bytes, "value.deserializer": as_bytes}
+        return getattr(self.spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://HOST:PORT[,HOST:PORT...][/NAME]``, or in the given folder."""
     parts = urlsplit(str(address))
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or TOPIC_NAME)
-    return FolderTopic(spark, str(address))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or TOPIC_NAME, options or {})
+    return FolderTopic(spark, str(address), options or {})
 
 
 def follow_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options: int
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, or a single file."""
+    pattern = path
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         parent, name = posixpath.split(path)
-        path = posixpath.join(parent, "{" + name + "}")
+        pattern = posixpath.join(parent, "{" + name + "}")
     # By default the source silently skips files a week older than the newest that it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.options(recursiveFileLookup=True, **options).parquet(path)
+    settings = {"maxFileAge": "36500d", "recursiveFileLookup": True, **(options or {})}
+    if "maxFilesPerTrigger" not in settings:
+        settings.setdefault("maxBytesPerTrigger", bytes_per_batch)
+    rows = spark.readStream.schema(schema).options(**settings).parquet(pattern)
+    backlog = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return use_all_cores(rows, scan=backlog)
 
 
 def from_offsets(records: DataFrame, start: DataFrame) -> DataFrame:

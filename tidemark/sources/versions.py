@@ -1,24 +1,37 @@
-"""Write-once folders, the unit in which jobs hand finished output to a table.
+"""The folders that hold a table's files: its home, and one write-once version per rewrite.
 
-Nothing is overwritten in place. A job writes to a new folder, and the folder counts only once
-Spark has left its success marker there. An interrupted write is therefore invisible, and a retry
-can see that its work is done.
+Nothing is overwritten in place. A rewrite goes to a new folder, which counts only once it has been
+marked as finished. An interrupted rewrite is therefore invisible, and a retry can see that its work
+is done. A version replaces either the whole table or just the partitions that it holds.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tidemark.sources.files import Folder, NewFolder
 
-MAX_ROWS_PER_FILE = 20_000_000
+# Formats whose tables are plain files. Any other is left to its own connector.
+FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
-_WRITE_OPTIONS = {
-    "maxRecordsPerFile": MAX_ROWS_PER_FILE,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+
+class Layout(NamedTuple):
+    """A table's format, and its partition column: a date or a whole number that is never null."""
+
+    table_format: str = "parquet"
+    partition: str | None = None
+
+
+class Version(NamedTuple):
+    number: int
+    is_whole: bool
+    commit: str
+    folder: Folder
 
 
 def unique_commit(label: str) -> str:
@@ -26,49 +39,64 @@ def unique_commit(label: str) -> str:
     return f"{label}-{uuid4().hex}"
 
 
-class Versions:
-    """A sequence of finished folders named ``NUMBER.COMMIT.ATTEMPT``, with one writer at a time."""
+def checked_commit(commit: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", commit, re.ASCII):
+        raise ValueError(f"a commit name has only letters, digits, - and _, not {commit!r}")
+    return commit
+
 
-    def __init__(self, parent: Folder):
-        self._parent = parent
-        present = (parent / name for name in parent.names())
-        self.folders = [folder for folder in present if (folder / "_SUCCESS").exists()]
+def partitions_of(versions: Iterable[Version]) -> dict[str, Folder]:
+    """Each partition's folder in the last of the versions that holds it."""
+    return {name: v.folder / name for v in versions for name in v.folder.names("*=*")}
 
-    @classmethod
-    def of_table(cls, home: Folder) -> "Versions":
-        """The versions that have succeeded a table's home folder. They lie beside it."""
-        return cls(Folder(home.spark, f"{home.path}.versions"))
+
+class Versions:
+    """Folders named ``NUMBER.EXTENT.COMMIT.ATTEMPT`` beside the home, which is version 0."""
+
+    def __init__(self, home: Folder):
+        self.home = home
+        self._parent = Folder(home.spark, f"{home.path}.versions")
+
+    def finished(self) -> list[Version]:
+        versions = [Version(0, True, "", self.home)]
+        for name in self._parent.names():
+            number, extent, commit, _ = name.split(".")
+            folder = self._parent / name
+            if (folder / "_FINISHED").exists():
+                versions.append(Version(int(number), extent == "whole", commit, folder))
+        return versions
+
+    def in_use(self) -> list[Version]:
+        """The last version of the whole table, and those that have replaced partitions since."""
+        versions = self.finished()
+        return versions[max(place for place, v in enumerate(versions) if v.is_whole) :]
 
     @property
     def latest_number(self) -> int:
-        return int(self.folders[-1].name.split(".")[0]) if self.folders else 0
-
-    def find(self, commit: str) -> Folder | None:
-        return next((folder for folder in self.folders if self.commit_of(folder) == commit), None)
-
-    @staticmethod
-    def commit_of(folder: Folder) -> str:
-        return folder.name.split(".")[1]
-
-    def add(self, writer: DataFrameWriter, commit: str, subfolders: Iterable[str] = ()) -> Folder:
-        """Write the next version. It has the given subfolders even if no rows go there."""
-        if not re.fullmatch(r"[\w-]+", commit, re.ASCII):
-            raise ValueError(f"a commit name has only letters, digits, - and _, not {commit!r}")
-        folder = NewFolder(self._parent, f"{self.latest_number + 1:012d}.{commit}")
-        for name in subfolders:
-            (folder / name).create()
-        writer.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
-        self.folders.append(folder)
-        return folder
-
-    def discard(self, unused: Iterable[Folder], keep_latest: int) -> None:
-        """Remove the ``unused`` folders that this object wrote itself, except the very latest."""
-        for folder in set(unused) & set(self.folders[:-keep_latest]):
-            if isinstance(folder, NewFolder):
-                folder.remove()
-                self.folders.remove(folder)
-
-
-def newest_folder(home: Folder) -> Folder:
-    """A table's latest version, or its home folder if it has never been replaced."""
-    return [home, *Versions.of_table(home).folders][-1]
+        return self.finished()[-1].number
+
+    @contextmanager
+    def adding(self, commit: str, is_whole: bool = True) -> Iterator[NewFolder]:
+        """A new folder, which becomes the next version if the ``with`` block ends well."""
+        label = f"{'whole' if is_whole else 'partial'}.{checked_commit(commit)}"
+        folder = NewFolder(self._parent, f"{self.latest_number + 1:012d}.{label}")
+        yield folder
+        folder.mark("_FINISHED")
+
+    def layout(self) -> Layout | None:
+        """The layout that the files show, if there are any."""
+        for folder in self._data_folders():
+            column, is_partition, _ = folder.name.partition("=")
+            for table_format in FILE_FORMATS:
+                if folder.holds(f"[^._]*.{table_format}"):
+                    return Layout(table_format, column if is_partition else None)
+        return None
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The current rows, without a catalog and without the partition column."""
+        reader = self.home.spark.read.format((self.layout() or Layout()).table_format)
+        return reader.schema(schema).load([folder.path for folder in self._data_folders()])
+
+    def _data_folders(self) -> list[Folder]:
+        versions = self.in_use()
+        return list(partitions_of(versions).values()) or [versions[0].folder]

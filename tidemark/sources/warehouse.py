@@ -1,6 +1,6 @@
 """A catalog namespace whose tables lie under one folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,21 @@ from tidemark.session import concurrently
 from tidemark.sources import scratch
 from tidemark.sources.catalog import ensure_namespace, is_private_catalog, quote_name
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import PartitionedTable, Table, register_from_files
+from tidemark.sources.keyed import LOG_SUFFIX, KeyedTable, create_view
+from tidemark.sources.tables import DAY_COLUMN, Table, register_from_files
+from tidemark.sources.versions import Layout
 
 # The namespace in which readers expect the feed tables.
 NAMESPACE = "mempool"
 
+BY_DAY = Layout(partition=DAY_COLUMN)
+
 
 class Warehouse:
     """Opens tables at ``ROOT/NAMESPACE.db/NAME``, creating whatever is absent.
 
-    ``catalog_name`` registers the namespace under another name than that of its folder.
+    New feed tables get the ``layout``. ``catalog_name`` registers the namespace under another name
+    than that of its folder.
     """
 
     def __init__(
@@ -30,15 +35,19 @@ class Warehouse:
         root: str,
         namespace: str = NAMESPACE,
         *,
+        layout: Layout = Layout(),
         catalog_name: str | None = None,
     ):
         self.spark = spark
+        self.layout = layout
         self.namespace = catalog_name or namespace
         self.folder = (Folder(spark, root) / f"{namespace}.db").qualified()
         ensure_namespace(spark, self.namespace, self.folder.path)
 
     @classmethod
-    def for_trial(cls, spark: SparkSession, namespace: str = NAMESPACE) -> "Warehouse":
+    def for_trial(
+        cls, spark: SparkSession, namespace: str = "trial", layout: Layout = Layout()
+    ) -> "Warehouse":
         """An empty warehouse in scratch space that cannot touch anybody else's tables.
 
         It takes the plain namespace name only if the catalog is private to this application and
@@ -47,16 +56,16 @@ class Warehouse:
         root = scratch.new_path(spark, "warehouse")
         token = root.rpartition("-")[2]
         if is_private_catalog(spark) and not spark.catalog.databaseExists(namespace):
-            claimed = cls(spark, root, namespace)
+            claimed = cls(spark, root, namespace, layout=layout)
             if token in spark.catalog.getDatabase(namespace).locationUri:
                 return claimed
-        return cls(spark, root, namespace, catalog_name=f"{namespace}_{token}")
+        return cls(spark, root, namespace, layout=layout, catalog_name=f"{namespace}_{token}")
 
-    def table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, *self.address(name), schema)
+    def table(self, name: str, schema: StructType, partition: str | None = None) -> Table:
+        return Table(self.spark, *self.address(name), schema, Layout(partition=partition))
 
-    def partitioned_table(self, name: str, schema: StructType, partition: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, *self.address(name), schema, partition)
+    def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, *self.address(name), schema, key)
 
     def save(self, name: str, rows: DataFrame) -> Table:
         """Store a result as a table, in place of what an earlier run stored under that name."""
@@ -66,7 +75,8 @@ class Warehouse:
 
     def feed_table(self, feed: Feed, lineage: Sequence[StructField] = ()) -> Table:
         """A feed's table. ``lineage`` columns, such as the log position, come first if given."""
-        return self.table(feed.table, StructType([*lineage, *feed.schema]))
+        schema = StructType([*lineage, *feed.schema])
+        return Table(self.spark, *self.address(feed.table), schema, self.layout)
 
     def set_up(
         self, feeds: Sequence[Feed] = FEEDS, lineage: Sequence[StructField] = ()
@@ -75,14 +85,8 @@ class Warehouse:
         return FeedTables({feed: self.feed_table(feed, lineage) for feed in feeds})
 
     def samples(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-        """The stored rows of each feed, for reading only, whatever format their table has."""
-        found = {}
-        for feed in feeds:
-            name, location = self.address(feed.table)
-            if not self.spark.catalog.tableExists(quote_name(name)):
-                Table(self.spark, name, location, feed.schema)
-            found[feed] = self.spark.table(quote_name(name))
-        return found
+        """The stored rows of each feed."""
+        return {feed: self.feed_table(feed).read().drop(DAY_COLUMN) for feed in feeds}
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table of the namespace by name, for reading.
@@ -90,13 +94,16 @@ class Warehouse:
         A private catalog ends with its application, so there the tables of earlier runs are first
         registered again from their folders.
         """
-        self.samples()
         if is_private_catalog(self.spark):
             for name in self.folder.names():
                 if "." not in name:
                     register_from_files(self.spark, *self.address(name))
+        self.set_up()
         listed = self.spark.sql(f"SHOW TABLES IN {quote_name(self.namespace)}").collect()
         names = [row.tableName for row in listed if not row.isTemporary]
+        for view in [name.removesuffix(LOG_SUFFIX) for name in names if name.endswith(LOG_SUFFIX)]:
+            create_view(self.spark, self.address(view)[0])
+            names.append(view)
         return {name: self.spark.table(quote_name(self.address(name)[0])) for name in names}
 
     def address(self, name: str) -> tuple[str, str]:
@@ -113,14 +120,20 @@ class FeedTables(dict[Feed, Table]):
 
     def read(self) -> DataFrame:
         """The rows of all tables, with null in the columns of other feeds."""
-        return stack(table.read() for table in self.values())
+        return stack(table.read().drop(DAY_COLUMN) for table in self.values())
 
     def append(self, samples: Mapping[Feed, DataFrame]) -> None:
         concurrently(self.spark, lambda feed: self[feed].append(samples[feed]), samples)
 
-    def route(self, rows: DataFrame) -> list[tuple[Table, DataFrame]]:
-        """Each table with its share of typed rows from several feeds."""
-        return [(table, rows.where(F.col("source") == feed.tag)) for feed, table in self.items()]
+    def route(
+        self, rows: DataFrame, tags: Container[str] | None = None
+    ) -> list[tuple[Table, DataFrame]]:
+        """Each table with its share of typed rows from several feeds.
+
+        Naming the ``tags`` that occur spares the other tables an empty file.
+        """
+        feeds = [feed for feed in self if tags is None or feed.tag in tags]
+        return [(self[feed], rows.where(F.col("source") == feed.tag)) for feed in feeds]
 
 
 def append_all_once(parts: Sequence[tuple[Table, DataFrame]], commit: str) -> None:

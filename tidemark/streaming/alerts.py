@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.feeds import FEES
 from tidemark.functions import clock
@@ -10,13 +9,13 @@ from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import is_usable
 from tidemark.ingest.messages import routed
 from tidemark.operators.folds import highest
+from tidemark.operators.layout import key_filter
 from tidemark.operators.running import running
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import StreamJob, earliest
 from tidemark.streaming.rehearsal import rehearse
 
 RAISED, CLEARED = "raised", "cleared"
-STATE_COLUMNS = "poller_id bigint not null, state string not null"
 RECORDS_PER_CHUNK = 16_384
 
 
@@ -28,6 +27,9 @@ def fee_alerts(
     A fee between the two levels changes nothing, and any other fee fixes the state whatever it was.
     So a change is a signal that differs from the one before it. That needs no sequential pass over
     a poller's messages, and a poller that floods the topic is spread over many tasks.
+
+    A poller's state is its last stored change. The signals are kept too, so that a batch that is
+    read out of order can revise the changes from its own first record on.
     """
     if clear_at >= raise_at:
         raise ValueError("an alert must clear at a lower fee than it is raised at")
@@ -35,17 +37,21 @@ def fee_alerts(
     signal = F.when(fee >= raise_at, RAISED).when(is_usable(fee) & (fee <= clear_at), CLEARED)
     record = ["record_id", "poller_id", "append_time"]
     signals = routed(records, [FEES]).select(*record, fee, signal.alias("alert"))
-    alerts = warehouse.table("fee_alerts", signals.schema)
-    states = warehouse.table("fee_alert_states", StructType.fromDDL(STATE_COLUMNS))
+    history = warehouse.table("fee_signals", signals.schema)
+    alerts = warehouse.keyed_table("fee_alerts", signals.schema, ["record_id"])
 
     def store(batch: DataFrame, commit: str) -> None:
-        decisive = batch.where(F.isnotnull("alert"))
-        # Alerts go first: a retry must find either them or the states from before this batch.
-        alerts.append_once(_changes(decisive, states.read()), commit)
-        last = decisive.groupBy("poller_id").agg(F.max(_in_log_order())["alert"].alias("state"))
-        states.upsert(last, ["poller_id"], commit)
+        if (since := earliest(batch, "append_time")) is None:
+            return
+        history.append_once(batch, commit)
+        of_pollers, is_open = key_filter(batch, "poller_id"), F.col("append_time") >= since
+        stored = alerts.before(commit, of_pollers)
+        last_change = F.max(_in_log_order())["alert"].alias("state")
+        states = stored.where(~is_open).groupBy("poller_id").agg(last_change)
+        changes = _changes(of_pollers(history.read().where(is_open)), states)
+        alerts.revise(stored.where(is_open), changes, commit)
 
-    return StreamJob(signals, store, alerts.read, [alerts, states])
+    return StreamJob(signals.where(F.isnotnull("alert")), store, alerts.read)
 
 
 def _changes(signals: DataFrame, states: DataFrame) -> DataFrame:
@@ -71,4 +77,4 @@ def _in_log_order() -> Column:
 
 def stream_fee_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which fees became or stopped being high, without flapping in between."""
-    return rehearse(fee_alerts, spark, data_dir, in_order=True)
+    return rehearse(fee_alerts, spark, data_dir)

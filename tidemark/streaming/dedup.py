@@ -36,10 +36,11 @@ def first_copies(
         new = _not_seen_within(messages, identity, forget_after)
 
     def store(batch: DataFrame, commit: str) -> None:
-        append_all_once(tables.route(batch), commit)
+        (tags,) = batch.agg(F.collect_set("source")).first()
+        append_all_once(tables.route(batch, tags), commit)
 
     rows = new.select(columns_of(feeds))
-    return StreamJob(rows, store, tables.read, tables.values(), "update", STATE_ON_DISK)
+    return StreamJob(rows, store, tables.read, "update", STATE_ON_DISK)
 
 
 def _never_seen(messages: DataFrame, identity: list[str]) -> DataFrame:

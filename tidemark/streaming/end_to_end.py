@@ -8,7 +8,7 @@ from tidemark.sources import scratch
 from tidemark.sources.catalog import quote_name
 from tidemark.sources.datasets import load
 from tidemark.sources.topics import open_topic
-from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.warehouse import NAMESPACE, Warehouse
 from tidemark.streaming.fanout import run_fanout
 
 
@@ -40,6 +40,6 @@ def responses_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_responses(
         load(spark, data_dir, "poll_responses"),
         scratch.new_path(spark, "topic"),
-        Warehouse.for_trial(spark),
+        Warehouse.for_trial(spark, NAMESPACE),
         scratch.new_path(spark, "checkpoint"),
     )

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tidemark.feeds import FEEDS, Feed, columns_of
-from tidemark.ingest.backfill import quarantine_table
+from tidemark.ingest.backfill import QUARANTINE, QUARANTINE_SCHEMA, quarantine_table
 from tidemark.ingest.messages import BAD, ROUTED, UNROUTED, Missing, classify
 from tidemark.ingest.strict import fail_on_bad_messages
 from tidemark.sources import scratch
 from tidemark.sources.datasets import dataset_path
 from tidemark.sources.topics import open_topic
-from tidemark.sources.warehouse import Warehouse, append_all_once
-from tidemark.streaming.job import CHECKPOINT_INTERVAL, StreamJob, run_to_end
+from tidemark.sources.warehouse import NAMESPACE, Warehouse, append_all_once
+from tidemark.streaming.job import StreamJob
 
 OnBad = Literal["quarantine", "fail"]
 
@@ -28,8 +28,9 @@ def fanout(
     missing: Missing = "zero",
     on_bad: OnBad = "quarantine",
     lineage: Sequence[StructField] = (),
+    quarantine: str = QUARANTINE,
 ) -> StreamJob:
-    """Append each routed message to its feed's table, parsing it once and shuffling nothing.
+    """Append each routed message to its feed's table, whatever its format, parsing it once.
 
     Bad messages go to the quarantine table, or stop the job before their batch is stored. Every
     progress report counts the batch's routed, unrouted and bad records under ``verdicts``.
@@ -38,27 +39,26 @@ def fanout(
     if on_bad not in ("quarantine", "fail"):
         raise ValueError(f"on_bad must be 'quarantine' or 'fail', not {on_bad!r}")
     tables = warehouse.set_up(feeds, lineage)
-    quarantine = quarantine_table(warehouse)
+    rejects = quarantine_table(warehouse, quarantine)
     verdict = F.col("verdict")
     counts = [F.count_if(verdict == name).alias(name) for name in (ROUTED, UNROUTED, BAD)]
-    kept = {"record_id", "partition_id", "log_offset", *(field.name for field in lineage)}
+    kept = {*QUARANTINE_SCHEMA.fieldNames(), *(field.name for field in lineage)}
     messages = (
         classify(records, feeds, missing)
         .withColumn("msg_value", F.when(verdict == BAD, F.col("msg_value")))
-        .select(*sorted(kept), "verdict", "reason", "msg_value", *columns_of(feeds))
+        .withColumn("source", F.when(verdict == ROUTED, F.col("source")))
+        .select(*sorted(kept), "verdict", *columns_of(feeds))
         .observe("verdicts", *counts)
-        .where(verdict != UNROUTED)
     )
 
     def store(batch: DataFrame, commit: str) -> None:
+        tags, has_bad = batch.agg(F.collect_set("source"), F.bool_or(verdict == BAD)).first()
         bad = batch.where(verdict == BAD)
-        if on_bad == "fail":
+        if has_bad and on_bad == "fail":
             fail_on_bad_messages(bad)
-        parts = [*tables.route(batch.where(verdict == ROUTED)), (quarantine, bad)]
-        # Spark would leave an empty file, batch after batch, in each table that gets no rows.
-        append_all_once([(table, rows) for table, rows in parts if not rows.isEmpty()], commit)
+        append_all_once(tables.route(batch, tags) + ([(rejects, bad)] if has_bad else []), commit)
 
-    return StreamJob(messages, store, tables.read, [*tables.values(), quarantine])
+    return StreamJob(messages, store, tables.read)
 
 
 def run_fanout(
@@ -70,11 +70,11 @@ def run_fanout(
     ``options`` are those of :func:`fanout`.
     """
     job = fanout(open_topic(warehouse.spark, source).stream(), warehouse, **options)
-    run_to_end(job.start(checkpoint, CHECKPOINT_INTERVAL if follow else None))
-    return job.result()
+    return job.run(checkpoint, follow)
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed copy of the topic into empty feed tables and read them back."""
     source = dataset_path(data_dir, "topic_records")
-    return run_fanout(source, Warehouse.for_trial(spark), scratch.new_path(spark, "checkpoint"))
+    warehouse = Warehouse.for_trial(spark, NAMESPACE)
+    return run_fanout(source, warehouse, scratch.new_path(spark, "checkpoint"))

@@ -1,21 +1,20 @@
 """What all streaming jobs share: checkpointed start-up and exactly-once stores."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.functions import clock
 from tidemark.session import cached, temporary_settings
-from tidemark.sources.tables import CatalogTable
+from tidemark.sources.keyed import KeyedTable
 
 # How often a continuous job stores a batch and records its progress.
 CHECKPOINT_INTERVAL = "10 seconds"
 
-# Superseded table versions stay this long, an hour of batches, for readers that still scan them.
-VERSIONS_KEPT = 360
-
 # For state that grows with the data: keep it on disk and checkpoint only what changed.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # A query copies the session's settings as it starts, so two jobs must not start at the same time.
 _STARTING = Lock()
 
@@ -49,26 +50,37 @@ class StreamJob:
     """A stream of ``rows``, a way to ``store`` each batch of it, and a way to read the ``result``.
 
     Spark runs a batch again if it was interrupted. ``store`` gets the cached batch with a commit
-    name that is the same on every attempt, and passes it to the ``tables``, which apply it once.
+    name that is the same on every attempt, and passes it to the tables, which apply it once. It
+    must begin with an aggregate over the whole batch, as only a complete run commits the state.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
-    tables: Collection[CatalogTable]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
-        """Start or resume the job in the background; see :func:`checkpointed`."""
+        """Start or resume the job in the background; see :func:`checkpointed`.
+
+        It has one state partition per core, unless the session says how many.
+        """
+        spark = self.rows.sparkSession
+        partitions = spark.conf.get(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
         writer = checkpointed(self.rows, checkpoint, interval).outputMode(self.output_mode)
-        with _STARTING, temporary_settings(self.rows.sparkSession, self.settings):
+        settings = {_PARTITIONS_SETTING: partitions, **self.settings}
+        with _STARTING, temporary_settings(spark, settings):
             return writer.foreachBatch(self._store_batch).start()
 
     def catch_up(self, checkpoint: str) -> StreamingQuery:
         """Process what has arrived since the checkpoint, then stop."""
         return run_to_end(self.start(checkpoint, interval=None))
 
+    def run(self, checkpoint: str, follow: bool = False) -> DataFrame:
+        """Catch up, or ``follow`` the source until the job is stopped, and return the result."""
+        run_to_end(self.start(checkpoint, CHECKPOINT_INTERVAL if follow else None))
+        return self.result()
+
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint. A new checkpoint counts its batches from 0 again
         # and must not have them mistaken for retries.
@@ -76,30 +88,22 @@ class StreamJob:
         # This coalesce merges nothing. It hides the batch's sort order, which Spark 4.1 fails to
         # carry into the cache when it names a source column.
         with cached(batch.coalesce(2**31 - 1)) as rows:
-            # Counting runs the batch exactly once, which commits its state even on a retry.
-            if rows.count():
-                self.store(rows, f"{query_id}-{number}")
-        for table in self.tables:
-            table.discard_superseded(VERSIONS_KEPT)
+            self.store(rows, f"{query_id}-{number}")
+
+
+def earliest(batch: DataFrame, time: str) -> Column | None:
+    """The least ``time`` of a batch as a literal, which prunes scans; None if it is empty."""
+    micros = batch.agg(clock.to_micros(F.min(time))).first()[0]
+    return None if micros is None else clock.period_start(F.lit(micros), clock.MICROSECOND)
 
 
 def keep_current(
-    aggregate: DataFrame,
-    table: CatalogTable,
-    key: Sequence[str],
-    *,
-    hide: Sequence[str] = (),
-    settings: Mapping[str, str] | None = None,
+    aggregate: DataFrame, table: KeyedTable, settings: Mapping[str, str] | None = None
 ) -> StreamJob:
-    """Upsert the changed rows of a streaming aggregate, so the table has one current row per key.
-
-    ``hide`` names columns that serve the table's layout and are left out of the result.
-    """
+    """Upsert the rows of a streaming aggregate that a batch has changed, and no others."""
 
     def store(changed: DataFrame, commit: str) -> None:
-        table.upsert(changed, key, commit)
-
-    def result() -> DataFrame:
-        return table.read().drop(*hide)
+        if changed.count():
+            table.upsert(changed, commit)
 
-    return StreamJob(aggregate, store, result, [table], "update", settings or {})
+    return StreamJob(aggregate, store, table.read, "update", settings or {})

@@ -6,30 +6,17 @@ batch changed. A late message simply changes an old key again.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import BLOCKTIP, FEES, PRICE
 from tidemark.functions import clock
-from tidemark.functions.numbers import floor_div
-from tidemark.functions.samples import (
-    candle,
-    closing,
-    is_block_hash,
-    is_usable,
-    month_of_hour,
-    opening,
-)
+from tidemark.functions.samples import candle, closing, is_block_hash, is_usable, opening
 from tidemark.ingest.messages import typed_rows
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import STATE_ON_DISK, StreamJob, keep_current
 from tidemark.streaming.rehearsal import rehearse
 
-HEIGHTS_PER_SEGMENT = 4_096
-
-# Months, or ranges of heights, share this many partitions in turn. Stray keys cannot create more.
-PARTITIONS = 256
-
 
 def hourly_lateness(
     records: DataFrame, warehouse: Warehouse, late_after: timedelta = timedelta(minutes=10)
@@ -43,7 +30,7 @@ def hourly_lateness(
         F.max(delay).alias("max_delay_seconds"),
     )
     key = ["source", "event_hour"]
-    return _serve(hours, warehouse, "hourly_lateness", key, month_of_hour("event_hour"))
+    return keep_current(hours, warehouse.keyed_table("hourly_lateness", hours.schema, key))
 
 
 def price_candles(records: DataFrame, warehouse: Warehouse, width: str = "15 minutes") -> StreamJob:
@@ -90,8 +77,8 @@ def block_sightings(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             (F.min("block_hash") != F.max("block_hash")).alias("contested"),
         )
     )
-    height_range = floor_div("block_height", HEIGHTS_PER_SEGMENT)
-    return _serve(blocks, warehouse, "block_sightings", ["block_height"], height_range)
+    table = warehouse.keyed_table("block_sightings", blocks.schema, ["block_height"])
+    return keep_current(blocks, table)
 
 
 def latest_values(records: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -105,23 +92,13 @@ def latest_values(records: DataFrame, warehouse: Warehouse) -> StreamJob:
         .select(*key, "latest.*")
         .select(rows.columns)
     )
-    # Active pollers report all the time, so a batch would touch every partition of this table.
-    table = warehouse.table("latest_values", latest.schema)
-    return keep_current(latest, table, key, settings=STATE_ON_DISK)
+    table = warehouse.keyed_table("latest_values", latest.schema, key)
+    return keep_current(latest, table, STATE_ON_DISK)
 
 
 def _serve_windows(windows: DataFrame, warehouse: Warehouse, name: str) -> StreamJob:
     rows = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    month = F.year("window_start") * 100 + F.month("window_start")
-    return _serve(rows, warehouse, name, ["window_start"], month)
-
-
-def _serve(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str], segment: Column
-) -> StreamJob:
-    rows = aggregate.withColumn("segment", F.pmod(segment, PARTITIONS))
-    table = warehouse.partitioned_table(name, rows.schema, "segment")
-    return keep_current(rows, table, key, hide=["segment"])
+    return keep_current(rows, warehouse.keyed_table(name, rows.schema, ["window_start"]))
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +113,7 @@ def stream_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fee_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving picture of the last hour's fees, renewed in steps of ten minutes."""
-    return rehearse(sliding_fees, spark, data_dir, dataset="fee_samples", time="event_time")
+    return rehearse(sliding_fees, spark, data_dir, dataset="fee_samples")
 
 
 def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

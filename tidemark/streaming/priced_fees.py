@@ -1,7 +1,7 @@
 """Pair each fee message with the price that its poller sent just before."""
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,52 +12,65 @@ from tidemark.functions import clock
 from tidemark.functions.samples import is_usable
 from tidemark.ingest.messages import routed
 from tidemark.operators.asof import asof_join
-from tidemark.operators.layout import key_filter
+from tidemark.operators.layout import attach, key_filter, stack
+from tidemark.session import cached
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import StreamJob
 from tidemark.streaming.rehearsal import rehearse
 
-PRICE_COLUMNS = "poller_id bigint, event_time timestamp_ntz, usd_price int, segment bigint not null"
+PRICE_COLUMNS = "poller_id bigint, event_time timestamp_ntz, usd_price int, hour bigint"
 PAIR_COLUMNS = """
     record_id bigint, poller_id bigint, event_time timestamp_ntz, fastest_fee int,
-    price_time timestamp_ntz, usd_price int, segment bigint not null"""
+    price_time timestamp_ntz, usd_price int, hour bigint"""
 
 
 def priced_fees(
-    records: DataFrame,
-    warehouse: Warehouse,
-    tolerance: timedelta = 2 * clock.MINUTE,
-    segment: timedelta = clock.HOUR,
+    records: DataFrame, warehouse: Warehouse, tolerance: timedelta = 2 * clock.MINUTE
 ) -> StreamJob:
     """Keep one row per fee record with its poller's latest price at most ``tolerance`` earlier.
 
     A price may arrive any time after its fee, which rules out a watermarked stream-stream join.
-    Both sides are kept in tables instead, partitioned into segments of event time, and a batch
-    redoes the as-of join for the segments that it touches. A price near the end of a segment is
-    also filed in the next. The busier the topic, the shorter a segment should be; its length must
-    stay the same for the life of the tables.
+    Both sides are kept in tables instead. A batch appends its prices, prices its own fees and the
+    stored ones that its prices can reach, and writes the pairs that are new or have changed.
     """
-    prices, pairs = (
-        warehouse.partitioned_table(name, StructType.fromDDL(columns), "segment")
-        for name, columns in [("poller_prices", PRICE_COLUMNS), ("priced_fees", PAIR_COLUMNS)]
-    )
-    is_fee = F.col("source") == FEES.tag
-    serves_until = F.when(is_fee, F.col("event_time")).otherwise(F.col("event_time") + tolerance)
-    segments = F.sequence(clock.period("event_time", segment), clock.period(serves_until, segment))
-    messages = (
-        routed(records, [PRICE, FEES])
-        .select("record_id", "poller_id", "source", "event_time", "usd_price", "fastest_fee")
-        .withColumn("segment", F.explode(segments))
+    prices = warehouse.table("poller_prices", StructType.fromDDL(PRICE_COLUMNS))
+    pairs = warehouse.keyed_table("priced_fees", StructType.fromDDL(PAIR_COLUMNS), ["record_id"])
+    messages = routed(records, [PRICE, FEES]).select(
+        *("record_id", "poller_id", "source", "event_time", "usd_price", "fastest_fee"),
+        clock.period("event_time", clock.HOUR).alias("hour"),
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        touched = key_filter(batch, "segment")
-        new_prices = prices.conform(batch.where(is_usable("usd_price")))
-        prices.replace_partitions(touched(prices.read()).unionByName(new_prices), commit)
-        fees = touched(pairs.read()).unionByName(pairs.conform(batch.where(is_fee)))
-        pairs.replace_partitions(_reprice(fees, touched(prices.read()), tolerance), commit)
+        new_prices = batch.where(is_usable("usd_price"))
+        if new_prices.count():
+            prices.append_once(new_prices, commit)
+        with cached(pairs.before(commit, _reached_from(new_prices, tolerance))) as revisable:
+            fees = stack([revisable, batch.where(F.col("source") == FEES.tag)])
+            quotes = _reached_from(fees, -tolerance)(prices.read()).drop("hour")
+            pairs.revise(revisable, _reprice(fees, quotes, tolerance), commit)
+
+    return StreamJob(messages, store, lambda: pairs.read().drop("hour"))
+
+
+def _reached_from(events: DataFrame, reach: timedelta) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least the rows up to ``reach`` from an event of the same poller.
+
+    Tables are written in order of arrival, so the hours alone rule out most of their files.
+    """
 
-    return StreamJob(messages, store, lambda: pairs.read().drop("segment"), [prices, pairs])
+    def spanned(width: timedelta, name: str) -> DataFrame:
+        ends = (clock.period(time, width) for time in ("event_time", F.col("event_time") + reach))
+        return events.select("poller_id", F.explode(F.sequence(*ends)).alias(name))
+
+    width = max(abs(reach), clock.SECOND)
+    in_same_hours = key_filter(spanned(clock.HOUR, "hour"), "hour")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        slotted = in_same_hours(rows).withColumn("slot", clock.period("event_time", width))
+        slots = spanned(width, "slot").distinct()
+        return attach(slotted, slots, ["poller_id", "slot"], "left_semi").drop("slot")
+
+    return keep
 
 
 def _reprice(fees: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -71,12 +84,9 @@ def _reprice(fees: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFr
         quoted_at="price_time",
         tolerance=tolerance,
     )
-    return fees.drop("price_time", "usd_price").join(quotes, instant, "left")
+    return attach(fees.drop("price_time", "usd_price"), quotes, instant, "left")
 
 
 def stream_fee_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fee message with the price of its own polling cycle, to value it in dollars.
-
-    A batch of stored history spans days and not seconds, so segments are a day long here.
-    """
-    return rehearse(partial(priced_fees, segment=clock.DAY), spark, data_dir)
+    """Each fee message with the price of its own polling cycle, to value it in dollars."""
+    return rehearse(priced_fees, spark, data_dir)

@@ -1,64 +1,35 @@
-"""Run a streaming job over a stored dataset, in several batches and on tables of its own."""
+"""Run a streaming job over a stored dataset where it lies, on tables of its own."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import scratch
-from tidemark.sources.datasets import load, locate
-from tidemark.sources.replay import Replay
-from tidemark.sources.topics import follow_parquet
+from tidemark.sources.datasets import SCHEMAS, dataset_path
+from tidemark.sources.files import Folder
+from tidemark.sources.topics import MAX_BYTES_PER_BATCH, follow_parquet
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.job import StreamJob
 
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 4_096
+BATCHES = 3
+
+
+def batch_size(spark: SparkSession, path: str) -> int:
+    """Bytes per batch that give ``BATCHES`` or more. Spark never splits a file between batches."""
+    return min(Folder(spark, path).usage().size // BATCHES + 1, MAX_BYTES_PER_BATCH)
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    path = dataset_path(data_dir, dataset)
+    return follow_parquet(spark, path, SCHEMAS[dataset], batch_size(spark, path))
 
 
 def rehearse(
     build: Callable[[DataFrame, Warehouse], StreamJob],
     spark: SparkSession,
     data_dir: str,
-    *,
     dataset: str = "topic_records",
-    time: str = "append_time",
-    in_order: bool = False,
 ) -> DataFrame:
-    """Stream the whole dataset through the job and return the job's result.
-
-    A dataset of several files is streamed where it lies. It is copied into stretches of ``time``
-    only if it has too few files to form batches, or if the job needs its rows ``in_order``.
-    """
-    rows = load(spark, data_dir, dataset)
-    files_per_batch = min(len(rows.inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
-    if files_per_batch and not in_order:
-        path, replay = locate(spark, data_dir, dataset), None
-        stream = follow_parquet(spark, path, rows.schema, maxFilesPerTrigger=files_per_batch)
-    else:
-        replay = Replay(rows, time, MIN_BATCHES)
-        stream = replay.stream()
-
-    job = _sized_to_cluster(build(stream, Warehouse.for_trial(spark)))
-    checkpoint = scratch.new_path(spark, "checkpoint")
-    if replay is None:
-        job.catch_up(checkpoint)
-    else:
-        _play(replay, job.start(checkpoint, interval="0 seconds"))
-    return job.result()
-
-
-def _play(replay: Replay, query: StreamingQuery) -> None:
-    try:
-        while replay.deliver():
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def _sized_to_cluster(job: StreamJob) -> StreamJob:
-    """One state partition per core, unless the session says how many. Spark would take 200."""
-    spark, setting = job.rows.sparkSession, "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting, str(spark.sparkContext.defaultParallelism))
-    return replace(job, settings={**job.settings, setting: partitions})
+    """Stream the whole dataset through the job and return the job's result."""
+    job = build(stream_dataset(spark, data_dir, dataset), Warehouse.for_trial(spark))
+    return job.run(scratch.new_path(spark, "checkpoint"))

@@ -1,21 +1,16 @@
-"""Jobs that leave exactly-once delivery to the streaming sink of the output format.
-
-This is the way into tables of a transactional format such as Iceberg or Delta. Each table has a
-query and a checkpoint of its own, so the topic is read once per table, where the fan-out job reads
-it once for all.
-"""
+"""Streams with one destination: a landed copy of the topic, or the table of a single feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.feeds import BLOCKTIP, FEES, PRICE, Feed
-from tidemark.ingest.messages import Missing, typed_rows
 from tidemark.sources import scratch
 from tidemark.sources.datasets import dataset_path, load
 from tidemark.sources.files import Folder
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import checkpointed, run_to_end
+from tidemark.streaming.fanout import fanout
+from tidemark.streaming.job import StreamJob, checkpointed, run_to_end
 
 
 def land_topic(
@@ -24,33 +19,23 @@ def land_topic(
     """Copy the records to a data folder, where they outlive the topic's retention.
 
     The audits and batch loads read that copy. Without an ``interval`` the query stops once it has
-    caught up.
+    caught up. Spark's file sink hides the files of other writers, so a new checkpoint is refused
+    on a copy that holds any.
     """
-    writer = checkpointed(records, checkpoint, interval).format("parquet")
-    return writer.start(dataset_path(data_dir, "topic_records"))
-
-
-def append_feed(
-    records: DataFrame,
-    feed: Feed,
-    warehouse: Warehouse,
-    checkpoint: str,
-    *,
-    table_format: str = "parquet",
-    missing: Missing = "zero",
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append one feed's routed messages to its table, which is created if absent.
+    copy = Folder(records.sparkSession, dataset_path(data_dir, "topic_records"))
+    if copy.holds("[^._]*") and not (Folder(copy.spark, checkpoint) / "offsets").exists():
+        raise ValueError(f"{copy.path} holds records that {checkpoint} did not land")
+    return checkpointed(records, checkpoint, interval).format("parquet").start(copy.path)
+
+
+def append_feed(records: DataFrame, feed: Feed, warehouse: Warehouse, **options) -> StreamJob:
+    """Append one feed's messages to its table, so that feeds can be run and stopped one by one.
 
-    A Parquet table that is filled this way must have no other writer, because Spark then shows
-    only the files that its sink has logged.
+    Each such job reads the whole topic, and so has a quarantine table of its own. ``options`` are
+    those of :func:`fanout`.
     """
-    name, location = warehouse.address(feed.table)
-    writer = checkpointed(typed_rows(records, [feed], missing=missing), checkpoint, interval)
-    if not warehouse.spark.catalog.tableExists(name):
-        Folder(warehouse.spark, location).create()
-        writer = writer.option("path", location)
-    return writer.toTable(name, format=table_format)
+    quarantine = f"{feed.table}_quarantine"
+    return fanout(records, warehouse, feeds=[feed], quarantine=quarantine, **options)
 
 
 def _landed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +43,8 @@ def _landed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fill_table(feed: Feed, spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse, checkpoint = Warehouse.for_trial(spark), scratch.new_path(spark, "checkpoint")
-    run_to_end(append_feed(_landed_topic(spark, data_dir), feed, warehouse, checkpoint))
-    return spark.table(warehouse.address(feed.table)[0])
+    job = append_feed(_landed_topic(spark, data_dir), feed, Warehouse.for_trial(spark))
+    return job.run(scratch.new_path(spark, "checkpoint"))
 
 
 def source_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +55,15 @@ def source_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after streaming the topic into it through the table's own sink."""
+    """The price table after streaming that feed alone into it."""
     return _fill_table(PRICE, spark, data_dir)
 
 
 def sink_blocktip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain tip table after streaming the topic into it through the table's own sink."""
+    """The chain tip table after streaming that feed alone into it."""
     return _fill_table(BLOCKTIP, spark, data_dir)
 
 
 def sink_fee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fee table after streaming the topic into it through the table's own sink."""
+    """The fee table after streaming that feed alone into it."""
     return _fill_table(FEES, spark, data_dir)

@@ -1,60 +1,97 @@
 """Take the topic over from an existing consumer group without losing or repeating a record."""
 
+from dataclasses import replace
+from typing import Literal
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from tidemark.operators.layout import stack
 from tidemark.sources import scratch
-from tidemark.sources.datasets import load
+from tidemark.sources.datasets import dataset_path, load
 from tidemark.sources.files import Folder
-from tidemark.sources.replay import Replay
-from tidemark.sources.topics import Topic
+from tidemark.sources.topics import FolderTopic, Topic
 from tidemark.sources.versions import Versions
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.fanout import fanout
+from tidemark.streaming.job import StreamJob
+from tidemark.streaming.rehearsal import batch_size
 
 LOG_POSITION = (StructField("partition_id", LongType()), StructField("log_offset", LongType()))
 
+# Where a partition starts if the group has no offset for it.
+StartPolicy = Literal["earliest", "latest"]
+
 
-def take_over(
-    topic: Topic | Replay, group_offsets: DataFrame, group: str, checkpoint: str
+def starting_offsets(
+    topic: Topic,
+    group_offsets: DataFrame,
+    group: str,
+    checkpoint: str,
+    start: StartPolicy = "latest",
 ) -> DataFrame:
-    """Stream each partition from the group's offset, or from its end if the group has none.
+    """The ``next_offset`` at which the stream of a checkpoint begins in every partition.
 
     The offsets are decided at the first start and kept in the checkpoint folder. A restart uses the
-    same ones, whatever the group or the topic has done since, and skips what it has processed.
+    same ones, whatever the group or the topic has done since. A folder knows only the partitions
+    that have records, so those that any group names count as well.
     """
-    spark = group_offsets.sparkSession
-    pinned = Versions(Folder(spark, checkpoint) / "starting_offsets")
-    if not pinned.folders:
-        pinned.add(_starting_offsets(topic.read(), group_offsets, group).write, "takeover")
-    reader = spark.read.schema("partition_id bigint, next_offset bigint")
-    return topic.stream(reader.parquet(pinned.folders[0].path))
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    pinned = Versions(Folder(topic.spark, checkpoint) / "starting_offsets")
+    if not pinned.latest_number:
+        committed = F.max(F.when(F.col("group_name") == group, F.col("next_offset")))
+        offsets = (
+            stack([topic.offset_ranges(), group_offsets])
+            .groupBy("partition_id")
+            .agg(
+                F.coalesce(committed, F.max(start), F.lit(0)).alias("next_offset"),
+                (F.isnotnull(F.max(start)) | isinstance(topic, FolderTopic)).alias("exists"),
+            )
+        )
+        with pinned.adding("takeover") as folder:
+            offsets.where(F.col("exists")).write.parquet(folder.path)
+    return pinned.read("partition_id bigint, next_offset bigint")
+
+
+def take_over(topic: Topic, group_offsets: DataFrame, group: str, checkpoint: str) -> DataFrame:
+    """Stream each partition from the group's offset, or from its end if the group has none."""
+    return topic.stream(starting_offsets(topic, group_offsets, group, checkpoint))
+
+
+def interrupt_first_batch(job: StreamJob, checkpoint: str) -> None:
+    """A restart drill: stop the job when its first batch is stored but not yet checkpointed."""
+    stored = []
 
+    def store_and_stop(batch: DataFrame, commit: str) -> None:
+        job.store(batch, commit)
+        stored.append(commit)
+        raise RuntimeError("stopped on purpose, as a restart drill")
 
-def _starting_offsets(records: DataFrame, group_offsets: DataFrame, group: str) -> DataFrame:
-    ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("end_offset"))
-    committed = group_offsets.where(F.col("group_name") == group)
-    return ends.join(committed, "partition_id", "full").select(
-        "partition_id", F.coalesce("next_offset", "end_offset", F.lit(0)).alias("next_offset")
-    )
+    try:
+        replace(job, store=store_and_stop).catch_up(checkpoint)
+    except StreamingQueryException:
+        if not stored:
+            raise
 
 
 def stream_resume(spark: SparkSession, data_dir: str, *, group: str = "table_writer") -> DataFrame:
     """Take over from a group, stop with records unread, and restart twice from the checkpoint.
 
-    The first restart reads the rest. The second finds nothing new and must add nothing.
+    The first restart repeats the interrupted batch and reads the rest. The second finds nothing
+    new and must add nothing.
     """
-    topic = Replay(load(spark, data_dir, "topic_records"), "append_time", min_parts=2)
+    path = dataset_path(data_dir, "topic_records")
+    topic = FolderTopic(spark, path, max_bytes_per_batch=batch_size(spark, path))
     group_offsets = load(spark, data_dir, "group_offsets")
     warehouse, checkpoint = Warehouse.for_trial(spark), scratch.new_path(spark, "checkpoint")
 
-    def run() -> DataFrame:
+    def restarted() -> StreamJob:
         records = take_over(topic, group_offsets, group, checkpoint)
-        job = fanout(records, warehouse, lineage=LOG_POSITION)
-        job.catch_up(checkpoint)
-        return job.result()
+        return fanout(records, warehouse, lineage=LOG_POSITION)
 
-    while topic.deliver():
-        run()
-    return run()
+    interrupt_first_batch(restarted(), checkpoint)
+    restarted().run(checkpoint)
+    return restarted().run(checkpoint)

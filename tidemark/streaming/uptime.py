@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions import clock
+from tidemark.operators.layout import key_filter
 from tidemark.sources.warehouse import Warehouse
-from tidemark.streaming.job import StreamJob
+from tidemark.streaming.job import StreamJob, earliest
 from tidemark.streaming.rehearsal import rehearse
 
 SESSION_COLUMNS = """
     poller_id bigint not null, session_start timestamp_ntz not null,
-    session_end timestamp_ntz not null, record_count bigint not null, end_day int not null"""
+    session_end timestamp_ntz not null, record_count bigint not null"""
 
 
 def poller_sessions(
@@ -22,27 +23,28 @@ def poller_sessions(
     """Keep a table of sessions, each ended by a silence of more than ``max_pause``.
 
     A batch is first reduced to one span per poller and period of that length, so the busiest
-    poller brings no more rows to the merge than any other. The table is partitioned by the day on
-    which a session ends, and only days that the batch can reach are read and replaced.
+    poller brings no more rows to the merge than any other. Only the sessions that the batch can
+    reach are merged, and only those that change are written.
     """
     schema = StructType.fromDDL(SESSION_COLUMNS)
-    table = warehouse.partitioned_table("poller_sessions", schema, "end_day")
+    table = warehouse.keyed_table("poller_sessions", schema, ["poller_id", "session_start"])
 
     def store(batch: DataFrame, commit: str) -> None:
+        if (since := earliest(batch, "append_time")) is None:
+            return
         spans = batch.groupBy("poller_id", clock.period("append_time", max_pause)).agg(
             F.min("append_time").alias("session_start"),
             F.max("append_time").alias("session_end"),
             F.count("*").alias("record_count"),
         )
-        first_day = batch.agg(clock.period(F.min("append_time") - max_pause, clock.DAY)).first()[0]
-        reachable = table.read().where(F.col("end_day") >= first_day).drop("end_day")
+        of_pollers = key_filter(batch, "poller_id")
+        is_recent = F.col("session_end") >= since - max_pause
+        reachable = table.before(commit, lambda log: of_pollers(log.where(is_recent)))
         sessions = merge_spans(reachable.unionByName(spans.select(reachable.columns)), max_pause)
-        days = [day for day in table.partition_values() if int(day) >= first_day]
-        dated = sessions.withColumn("end_day", clock.period("session_end", clock.DAY))
-        table.replace_partitions(dated, commit, clear=days)
+        table.revise(reachable, sessions, commit)
 
     sightings = records.select("poller_id", "append_time")
-    return StreamJob(sightings, store, lambda: table.read().drop("end_day"), [table])
+    return StreamJob(sightings, store, table.read)
 
 
 def merge_spans(spans: DataFrame, max_pause: timedelta) -> DataFrame:
