@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows, duck, rows_of
+from tidemark.definitions import definition
 from tidemark.plans.adhoc import run_sql
 from tidemark.retail import suite
 from tidemark.sources.datasets import load
@@ -25,12 +26,12 @@ def test_table_names_do_not_outlive_the_query_or_displace_views(spark):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_every_benchmark_report_agrees_with_duckdb(spark, request, folder):
+def test_every_retail_report_agrees_with_duckdb(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    results = suite.run_reports(spark, {name: load(spark, data_dir, name) for name in suite.TABLES})
+    tables = {name: load(spark, data_dir, name) for name in suite.RETAIL_TABLES}
+    results = suite.run_reports(spark, tables)
     with duck(data_dir) as connection:
-        connection.execute(f"CREATE VIEW offers AS {suite.OFFERS}")
-        for name, text in suite.report_texts().items():
+        for name, text in suite.sql_texts("reports").items():
             assert_same_rows(results[name], connection.execute(text).fetchall())
 
 
@@ -40,7 +41,10 @@ def test_a_report_becomes_one_long_row_per_subject_and_measure(spark):
     assert_same_rows(suite.as_long_rows("r", report), expected)
 
 
-def test_the_suite_answers_all_questions_once(spark, sample_dir):
-    rows = rows_of(suite.decision_support_suite(spark, sample_dir))
-    assert len({report for report, _, _, value in rows if value}) == 28
-    assert len({row[:3] for row in rows}) == len(rows)
+def test_the_test_data_gives_every_question_an_answer_to_compare(sample_dir, awkward_dir):
+    answered = f"""
+        SELECT DISTINCT question FROM ({definition("decision_support_suite")})
+        WHERE text_value IS NOT NULL OR number_value <> 0"""
+    folders = sample_dir, awkward_dir
+    found = {row for folder in folders for row in duck(folder).execute(answered).fetchall()}
+    assert found == {(number,) for number in range(1, 23)}

@@ -12,7 +12,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.folds import Fold
+from tidemark.operators.folds import Fold, total
+from tidemark.sources.scratch import materialize
 
 
 def running(
@@ -61,3 +62,12 @@ def running(
     keyed = rows.where(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
     scanned = scan(keyed.withColumns({**levels, **values}), [*keys, *levels], order)
     return scanned.select(*rows.columns, *folds)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 1. The sort's ranges serve as chunks."""
+    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    counted = running(
+        ranged, chunks=[F.shiftright("_id", 33)], order=["_id"], before={name: total(F.lit(1))}
+    )
+    return counted.withColumn(name, F.zeroifnull(name) + 1).drop("_id")

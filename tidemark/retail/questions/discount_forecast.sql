@@ -1,6 +1,5 @@
 -- How much more would a year have earned without mid-sized discounts on small quantities?
 SELECT sum(l_extendedprice * l_discount) AS revenue
 FROM lineitem
-WHERE CAST(l_shipdate AS DATE) BETWEEN DATE '1997-01-01' AND DATE '1997-12-31'
-    AND l_discount BETWEEN 0.05 AND 0.07
-    AND l_quantity < 24
+WHERE l_shipdate >= '1994-01-01' AND l_shipdate < '1995-01-01'
+    AND l_discount BETWEEN 0.05 AND 0.07 AND l_quantity < 24

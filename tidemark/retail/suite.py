@@ -1,45 +1,99 @@
-"""A decision-support benchmark: 22 questions in the manner of TPC-H and six in that of TPC-DS.
+"""Decision-support benchmarks: the 22 questions of TPC-H, and six reports in the manner of TPC-DS.
 
-The questions are SQL files in ``reports``, adapted to the columns that the sample warehouse has.
-It lacks a table of supplier offers, so ``offers`` is derived from the order lines. Timings from
-this suite exercise the engine, and are not comparable with audited TPC results.
+The questions are the SQL files in ``questions``, over the wholesale tables and with the standard's
+validation parameters; its nations become those of the sample warehouse. They are phrased so that
+a hot order, part or customer is aggregated and never joined with itself. The reports in ``reports``
+read the retail tables. Timings from this suite are not comparable with audited TPC results.
 """
 
 from collections.abc import Mapping
 from importlib.resources import files
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.layout import stack
+from tidemark.operators.running import numbered
 from tidemark.plans.adhoc import named_tables
+from tidemark.session import concurrently
 from tidemark.sources.datasets import load
+from tidemark.sources.scratch import materialize
+from tidemark.sources.warehouse import Warehouse
 
-TABLES = ("lineitem", "orders", "customer", "part", "supplier", "nation", "region")
-
-# What each supplier has delivered of each part, and at what lowest price per unit.
-OFFERS = """
-SELECT
-    l_partkey AS ps_partkey,
-    l_suppkey AS ps_suppkey,
-    sum(l_quantity) AS ps_quantity,
-    min(l_extendedprice / l_quantity) AS ps_unit_price
-FROM lineitem
-WHERE l_quantity > 0
-GROUP BY l_partkey, l_suppkey
-"""
+WHOLESALE_TABLES = ("lineitem", "orders", "customer", "part", "supplier", "partsupp")
+RETAIL_TABLES = ("lineitem", "orders", "customer", "part", "supplier", "nation", "region")
+
+
+class Question(NamedTuple):
+    """An answer is sorted by ``order``, where ``-`` means falling, and then by all its columns.
+
+    ``grows`` marks the answers that neither a limit nor a small domain keeps short.
+    """
+
+    name: str
+    order: str = ""
+    limit: int | None = None
+    grows: bool = False
 
 
-def report_texts() -> dict[str, str]:
-    """The SQL of each report by name. It is standard SQL, so other engines can check it."""
-    entries = sorted(files(__package__).joinpath("reports").iterdir(), key=lambda file: file.name)
+QUESTIONS = (
+    Question("shipped_totals"),
+    Question("cheapest_suppliers", "-s_acctbal n_name s_name p_partkey", 100),
+    Question("shipping_priority", "-revenue o_orderdate", 10),
+    Question("late_orders"),
+    Question("local_supplier_volume", "-revenue"),
+    Question("discount_forecast"),
+    Question("trade_between_nations"),
+    Question("market_share"),
+    Question("product_margin", "n_name -o_year"),
+    Question("returning_customers", "-revenue", 20),
+    Question("important_parts", "-value", grows=True),
+    Question("slow_lines_by_priority"),
+    Question("orders_per_customer", "-custdist -c_count"),
+    Question("promotion_effect"),
+    Question("top_supplier", grows=True),
+    Question("suppliers_per_part_kind", "-supplier_cnt", grows=True),
+    Question("small_quantity_revenue"),
+    Question("large_orders", "-o_totalprice o_orderdate", 100),
+    Question("targeted_revenue"),
+    Question("promotion_candidates", grows=True),
+    Question("delaying_suppliers", "-numwait", 100),
+    Question("dormant_customers"),
+)
+
+
+def sql_texts(folder: str) -> dict[str, str]:
+    """The SQL of each of the ``questions`` or ``reports`` by name."""
+    entries = sorted(files(__package__).joinpath(folder).iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in entries}
 
 
+def answer_questions(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per cell of each answer, by ``question``, ``place`` and ``column_no``, all from 1.
+
+    ``text_value`` holds texts, keys and dates, and ``number_value`` all other numbers. Amounts
+    count as exact decimals of two places, and as null if they are not finite.
+    """
+    exact = {name: _with_exact_amounts(rows) for name, rows in tables.items()}
+    net = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    texts = sql_texts("questions")
+    with named_tables(spark, exact | {"lineitem": exact["lineitem"].withColumn("l_net", net)}):
+        answers = [spark.sql(texts[question.name]) for question in QUESTIONS]
+
+    def cells(index: int) -> DataFrame:
+        values = [_cell(no, *column) for no, column in enumerate(answers[index].dtypes, start=1)]
+        placed = _with_places(answers[index], QUESTIONS[index])
+        question = F.lit(index + 1).alias("question")
+        return materialize(placed.select(question, "place", F.inline(F.array(*values))))
+
+    return stack(concurrently(spark, cells, range(len(QUESTIONS))))
+
+
 def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each report's result by name, for use or timing on its own."""
-    with named_tables(spark, tables), named_tables(spark, {"offers": spark.sql(OFFERS)}):
-        return {name: spark.sql(text) for name, text in report_texts().items()}
+    """Each retail report's result by name, for use or timing on its own."""
+    with named_tables(spark, tables):
+        return {name: spark.sql(text) for name, text in sql_texts("reports").items()}
 
 
 def as_long_rows(name: str, result: DataFrame) -> DataFrame:
@@ -57,7 +111,36 @@ def as_long_rows(name: str, result: DataFrame) -> DataFrame:
     )
 
 
+def _with_exact_amounts(rows: DataFrame) -> DataFrame:
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.withColumns({name: F.col(name).try_cast("decimal(18,2)") for name in doubles})
+
+
+def _with_places(answer: DataFrame, question: Question) -> DataFrame:
+    order = [
+        F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+        for name in (*question.order.split(), *answer.columns)
+    ]
+    if question.grows:
+        return numbered(answer, order, "place")
+    short = answer.orderBy(order).limit(question.limit) if question.limit else answer
+    return short.withColumn("place", F.row_number().over(Window.orderBy(order)).cast("bigint"))
+
+
+def _cell(number: int, name: str, kind: str) -> Column:
+    is_text = kind in ("string", "timestamp_ntz") or name.endswith("key")
+    value = F.col(name).cast("date") if kind == "timestamp_ntz" else F.col(name)
+    return F.struct(
+        F.lit(number).alias("column_no"),
+        (value if is_text else F.lit(None)).cast("string").alias("text_value"),
+        (F.lit(None) if is_text else value).cast("double").alias("number_value"),
+    )
+
+
 def decision_support_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all benchmark questions on the sample warehouse, as one long table."""
-    results = run_reports(spark, {name: load(spark, data_dir, name) for name in TABLES})
-    return stack(as_long_rows(name, result) for name, result in results.items())
+    """The 22 wholesale answers, cell by cell; the retail reports go to a side table."""
+    retail = {name: load(spark, data_dir, name) for name in RETAIL_TABLES}
+    reports = stack(as_long_rows(*report) for report in run_reports(spark, retail).items())
+    Warehouse.for_trial(spark).save("retail_reports", reports)
+    wholesale = {name: load(spark, data_dir, f"wholesale_{name}") for name in WHOLESALE_TABLES}
+    return answer_questions(spark, retail | wholesale)
