@@ -1,7 +1,6 @@
 """Physical plans as text."""
 
-from contextlib import redirect_stdout
-from io import StringIO
+import re
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +9,13 @@ NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    return text.split("\n+- == Initial Plan ==")[0]
+
+
+def hazards(rows: DataFrame) -> list[str]:
+    """The steps of the plan that would not survive huge inputs."""
+    return re.findall("Broadcast|Cartesian|BatchEvalPython", plan(rows))
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -1,12 +1,11 @@
 """Every named query runs on every data folder, and returns what its SQL definition gives."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.query_plans import NOTHING_IS_SMALL, plan
+from tests.query_plans import NOTHING_IS_SMALL, hazards
 from tidemark.definitions import definition, has_definition
 from tidemark.queries import named_queries
 from tidemark.session import temporary_settings
@@ -31,7 +30,7 @@ def checks(spark, request):
         else:
             assert bool(rows_of(result)) == (folder != "empty_dir" or name in WITH_GRAND_TOTALS)
         if folder == "awkward_dir":
-            assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan(result))
+            assert hazards(result) == []
 
     tests = [item for item in request.session.items if "checks" in item.fixturenames]
     names = [t.callspec.params["name"] for t in tests if t.callspec.params["checks"] == folder]

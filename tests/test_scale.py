@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.query_plans import NOTHING_IS_SMALL, final_plan
+from tests.query_plans import NOTHING_IS_SMALL, final_plan, hazards
 from tidemark.feeds import FEEDS
 from tidemark.ingest.messages import typed_rows
 from tidemark.operators.layout import attach
@@ -59,3 +59,8 @@ def test_a_hot_key_is_split_when_a_summary_is_attached(spark):
     with temporary_settings(spark, NOTHING_IS_SMALL | tiny_thresholds):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
+
+
+def test_the_plan_check_notices_a_cross_join(spark):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        assert hazards(spark.range(3).crossJoin(spark.range(3))) == ["Cartesian"]
