@@ -29,7 +29,7 @@ from tidemark.llm.corpus import LARGEST_LONG, checkpoint
 
 SCALE = 1024
 SHARD_VECTORS = 8_192
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 8_192
 
 _LEVELS = 31
 _PROOF_POINTS = (0.25, 0.6, 0.8, 0.9, 1.0)
@@ -145,7 +145,7 @@ def search(
         first = F.col("part") * own_step
         cells = F.sequence(first, first + (others - 1) * other_step, F.lit(other_step))
         copies = side.select(F.explode(cells).alias("cell"), "data")
-        return copies.repartition(min(n_shards * n_blocks, _MOST_TASKS), "cell")
+        return copies.repartition(min(2 * n_shards * n_blocks, _MOST_TASKS), "cell")
 
     shards = in_cells(index, n_blocks, 1, n_blocks).toDF("cell", "shard_data")
     cells = shards.join(in_cells(blocks, 1, n_blocks, n_shards).toDF("cell", "block_data"), "cell")
