@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import compress, groupby, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose
 from tidemark.llm import string_sorting, substrings
+from tidemark.llm.anchors import Anchoring
 from tidemark.llm.string_sorting import decode_run, encode_run, merge_runs
 from tidemark.llm.substrings import Budget
 
@@ -84,5 +86,20 @@ def test_hot_prefixes_and_tight_budgets_change_nothing(spark, window, budget):
     assert_same_rows(result, brute_force(rows, window))
 
 
+def test_buckets_may_come_from_attempts_that_formed_different_runs():
+    random, anchoring, budget = Random(9), Anchoring.widest(20), Budget(run_suffixes=25)
+    texts = [prose(random, 15).encode() for _ in range(12)] * 2
+    fragments = [{"id": n, "digest": 0, "start": 0, "data": text} for n, text in enumerate(texts)]
+    settings = anchoring, substrings._Buckets([b"c", b"g", b"l"], frozenset(), lanes=2), budget
+    covered = set()
+    for bucket in range(8):
+        random.shuffle(fragments)
+        sent = substrings._sorted_runs([pa.RecordBatch.from_pylist(fragments)], *settings)
+        own = [{"run": run, "settled": settled} for to, run, settled in sent if to == bucket]
+        found = substrings._merge_and_match([pa.RecordBatch.from_pylist(own)], *settings)
+        covered |= {(n, byte) for n, _, start, end, _ in found for byte in range(start, end)}
+    assert len(covered) == sum(map(len, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(substrings.remove_repeats(documents(spark, []))) == []

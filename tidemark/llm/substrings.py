@@ -22,7 +22,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, chain, islice, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -66,9 +66,9 @@ class _Buckets(NamedTuple):
     def count(self) -> int:
         return (len(self.splitters) + 1) * self.lanes
 
-    def of(self, prefix: bytes, payload: bytes) -> int:
+    def of(self, prefix: bytes, context: bytes) -> int:
         if prefix in self.hot_prefixes:
-            return zlib.crc32(payload) % self.count
+            return zlib.crc32(context) % self.count
         return bisect_right(self.splitters, prefix) * self.lanes + zlib.crc32(prefix) % self.lanes
 
 
@@ -171,21 +171,31 @@ def _anchored(batches: Batches, anchoring: Anchoring) -> Iterator[tuple[bytes, b
 def _sorted_runs(
     batches: Batches, anchoring: Anchoring, buckets: _Buckets, budget: Budget
 ) -> Iterator[tuple]:
-    """Blocks of sorted runs, and flat lists of the spans that a run has settled by itself."""
-    for number, anchored in enumerate(batched(_anchored(batches, anchoring), budget.run_suffixes)):
-        firsts, settled = {}, set()
-        for head, suffix, span in anchored:
-            first = firsts.setdefault((suffix, head), span)
-            if first is not span:
-                settled.update((first, span))
-        blocks = defaultdict(list)
-        for suffix, head in sorted(firsts):
-            payload = struct.pack(_PLACE, *firsts[suffix, head][:3]) + head
-            blocks[buckets.of(suffix[: anchoring.shared], payload)].append((suffix, payload))
-        yield from ((bucket, encode_run(block), None) for bucket, block in blocks.items())
-        spans = [value for span in _coalesced(sorted(settled)) for value in span]
-        yield hash((number, *spans[:2])) % buckets.count, None, spans
-        del anchored, firsts, blocks
+    """Per run and bucket: a sorted block, and a flat list of the spans that copies have settled.
+
+    A suffix's bucket depends on its bytes alone. So whatever runs a retried task forms, each
+    bucket gets all that concerns its suffixes.
+    """
+    anchored = _anchored(batches, anchoring)
+    while run := _occurrences(islice(anchored, budget.run_suffixes)):
+        members = defaultdict(list)
+        for suffix, head in sorted(run):
+            members[buckets.of(suffix[: anchoring.shared], head + suffix)].append((suffix, head))
+        while members:
+            bucket, contents = members.popitem()
+            block, settled = [], []
+            for suffix, head in contents:
+                spans = run.pop((suffix, head))
+                block.append((suffix, struct.pack(_PLACE, *spans[0][:3]) + head))
+                settled += spans if len(spans) > 1 else []
+            yield bucket, encode_run(block), list(chain.from_iterable(_coalesced(sorted(settled))))
+
+
+def _occurrences(anchored: Iterable[tuple]) -> dict[tuple[bytes, bytes], list[tuple]]:
+    spans = defaultdict(list)
+    for head, suffix, span in anchored:
+        spans[suffix, head].append(span)
+    return spans
 
 
 def _merge_and_match(
