@@ -16,9 +16,10 @@ from tests.builders import at, fee_message, frame, price_message, record, record
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import crash_in
 from tidemark.definitions import definition
-from tidemark.feeds import PRICE
+from tidemark.feeds import FEES, PRICE
 from tidemark.functions.clock import HOUR
 from tidemark.ingest.backfill import quarantine_table
+from tidemark.maintenance.retention import FeeRetention
 from tidemark.sources import scratch
 from tidemark.sources.datasets import SCHEMAS, load
 from tidemark.sources.tables import Table
@@ -234,6 +235,25 @@ def test_a_running_job_picks_up_new_files(warehouse, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("layout", [Layout(), BY_DAY])
+def test_a_running_job_follows_its_table_through_retention(spark, tmp_path, layout):
+    warehouse = Warehouse.for_trial(spark, layout=layout)
+    feeder = Feeder(warehouse, tmp_path, fanout)
+    query = feeder.job().start(feeder.checkpoint, interval="100 milliseconds")
+    retention = FeeRetention(warehouse.feed_table(FEES), warehouse)
+    try:
+        for fee in (1, 2):
+            arriving = tmp_path / f"{fee}.parquet"
+            write_file(arriving, "topic_records", records(fee_message(at(m), fee) for m in (0, 90)))
+            arriving.rename(feeder.source / arriving.name)
+            query.processAllAvailable()
+            retention.enforce(at(60))
+    finally:
+        query.stop()
+    history = retention.history().select("grain", "fee_sum")
+    assert_same_rows(history, [("hour", 3), ("raw", 1), ("raw", 2)])
+
+
 def test_group_offsets_count_only_at_the_first_start(spark, warehouse, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
 

@@ -91,6 +91,8 @@ def test_an_append_is_completed_but_never_doubled_by_a_retry(request, rows, open
     # The first attempt gets only some of its rows into the table.
     with crash_in(Table, "_insert", after=True):
         open_table().append_once(rows(*batch[2:4]), "first")
+    with pytest.raises(ConcurrentWrite, match="unfinished append"):
+        open_table().replace(open_table().read())
     for _ in range(2):
         open_table().append_once(rows(*batch), "first")
     assert_same_rows(open_table().read(), batch)

@@ -51,8 +51,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._matching(pattern))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def holds(self, pattern: str) -> bool:
-        return len(self._matching(pattern)) > 0
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob. Their names stay in the JVM."""
+        return len(self._matching(pattern))
 
     def mark(self, name: str) -> bool:
         """Leave an empty file in the folder. Returns whether it was not there yet."""

@@ -15,6 +15,7 @@ from tidemark.sources.catalog import describe_table, quote_name, quote_text, tab
 from tidemark.sources.files import Folder, NewFolder
 from tidemark.sources.versions import (
     FILE_FORMATS,
+    ONE_OFF,
     Layout,
     Versions,
     checked_commit,
@@ -173,7 +174,7 @@ class Table:
     def _create(self, schema: StructType, layout: Layout) -> tuple[StructType, Layout]:
         """Register the table. Files that have outlived a catalog decide its layout."""
         home = self.versions.home
-        is_new = not home.exists()
+        is_new = not home.exists() and not self.versions.latest_number
         layout = layout if is_new else self.versions.layout() or layout
         if layout.partition == DAY_COLUMN and DAY_COLUMN not in schema.fieldNames():
             schema = StructType([*schema, *StructType.fromDDL(f"{DAY_COLUMN} date not null")])
@@ -226,6 +227,9 @@ class Table:
             return rows
         raise ValueError(f"cannot tell whether the interrupted append {commit} reached {self.name}")
 
+    def _unfinished(self, commits: str) -> int:
+        return self._receipts.count(f"{commits}.begun") - self._receipts.count(f"{commits}.ended")
+
     def _packed(self, rows: DataFrame) -> DataFrame:
         """Rebalancing packs small partitions into one task and splits a hot one over many."""
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
@@ -243,6 +247,12 @@ class Table:
         is_external = describe_table(self.spark, self.name)["Type"] == "EXTERNAL"
         if table_format not in FILE_FORMATS or not is_external:
             raise ValueError(f"{self.name} is no external file table; use its own MERGE or DELETE")
+        # A retry finds its rows by the names of their files, which a rewrite would change.
+        if self._unfinished("*") > self._unfinished(f"*{ONE_OFF}*"):
+            raise ConcurrentWrite(
+                f"{self.name} has an unfinished append; restart its job, or give it up by adding"
+                f" its missing .ended receipt to {self._receipts.path}"
+            )
         with self.versions.adding(commit, is_whole=emptied is None or not partition) as folder:
             writer = self._packed(self.conform(rows)).write.format(table_format)
             writer.save(folder.path, partitionBy=partition, maxRecordsPerFile=MAX_ROWS_PER_FILE)

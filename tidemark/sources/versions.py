@@ -19,6 +19,9 @@ from tidemark.sources.files import Folder, NewFolder
 # Formats whose tables are plain files. Any other is left to its own connector.
 FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
+# Marks the name of a commit that is never retried.
+ONE_OFF = "--"
+
 
 class Layout(NamedTuple):
     """A table's format, and its partition column: a date or a whole number that is never null."""
@@ -36,7 +39,7 @@ class Version(NamedTuple):
 
 def unique_commit(label: str) -> str:
     """A commit name for a change that is harmless to repeat, and so need not be recognised."""
-    return f"{label}-{uuid4().hex}"
+    return f"{label}{ONE_OFF}{uuid4().hex}"
 
 
 def checked_commit(commit: str) -> str:
@@ -88,7 +91,7 @@ class Versions:
         for folder in self._data_folders():
             column, is_partition, _ = folder.name.partition("=")
             for table_format in FILE_FORMATS:
-                if folder.holds(f"[^._]*.{table_format}"):
+                if folder.count(f"[^._]*.{table_format}"):
                     return Layout(table_format, column if is_partition else None)
         return None
 

@@ -23,7 +23,7 @@ def land_topic(
     on a copy that holds any.
     """
     copy = Folder(records.sparkSession, dataset_path(data_dir, "topic_records"))
-    if copy.holds("[^._]*") and not (Folder(copy.spark, checkpoint) / "offsets").exists():
+    if copy.count("[^._]*") and not (Folder(copy.spark, checkpoint) / "offsets").exists():
         raise ValueError(f"{copy.path} holds records that {checkpoint} did not land")
     return checkpointed(records, checkpoint, interval).format("parquet").start(copy.path)
 
