@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose, with_extras, words_of
+from tests.query_plans import NOTHING_IS_SMALL, plan
 from tidemark.llm import lines
+from tidemark.session import temporary_settings
 
 
 def edit_distance(left, right) -> int:
@@ -67,6 +69,14 @@ def test_an_empty_table_stays_empty(spark):
     assert rows_of(lines.deduplicate_lines(documents(spark, []))) == []
 
 
+def test_rows_are_filtered_before_they_are_shuffled(spark):
+    rows, few = spark.range(9_000), spark.range(0, 9_000, 100)
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        joined = lines._join_few(rows, few, ["id"])
+        assert plan(joined).index("SortMergeJoin") < plan(joined).index("BroadcastHashJoin")
+        assert_same_rows(joined, rows_of(few))
+
+
 def test_verification_rejects_what_a_hash_collision_would_let_through(spark):
     random = Random(2)
     draws = [[random.choices("ab", k=random.randint(1, 5)) for _ in range(2)] for _ in range(300)]

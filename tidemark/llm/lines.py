@@ -18,16 +18,18 @@ result. An empty table gives an empty result.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import DOCUMENT_KEY, WORD_PATTERN, checkpoint, keyed
-from tidemark.operators.layout import attach
+from tidemark.operators.layout import stack
 
 Units = Callable[[Column], Column]
 
 MIN_UNITS = 8
+MAX_FILTER_WORDS = 2**21
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
@@ -64,7 +66,7 @@ def drop_duplicate_lines(
 
 
 def duplicate_lines(docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS) -> DataFrame:
-    """The lines that go: their document's key, ``line_no`` from 0, and whether they are ``exact``."""
+    """The lines that go: their document's key, ``line_no`` from 0, and if they are ``exact``."""
     numbered = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     lines = keyed(docs).select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(WORD_PATTERN))
     as_units = [F.struct(*_PLACE).alias("place"), units(F.col("line")).alias("units")]
@@ -82,9 +84,9 @@ def duplicate_lines(docs: DataFrame, units: Units = words, min_units: int = MIN_
         )
     )
     repeated = distinct.where(F.col("copies") > 1).select("content", "earliest")
-    copies = marks.join(repeated, "content").where(F.col("place") != F.col("earliest"))
+    copies = _join_few(marks, repeated, ["content"]).where(F.col("place") != F.col("earliest"))
 
-    suspects = lines.join(checkpoint(_sharing_a_half(distinct)), _PLACE, "left_semi")
+    suspects = _join_few(lines, checkpoint(_sharing_a_half(distinct)), _PLACE)
     near = _near_copies(checkpoint(suspects.dropDuplicates(_PLACE).select(*as_units)))
     return copies.select("place.*", F.lit(True).alias("exact")).union(
         near.select("place.*", F.lit(False))
@@ -132,7 +134,23 @@ def _half_keys(units: Column) -> Column:
 def _sharing_a_half(distinct: DataFrame) -> DataFrame:
     halves = distinct.select("earliest.*", F.explode("halves").alias("half"))
     shared = checkpoint(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    return halves.join(shared, "half", "left_semi").select(*_PLACE).distinct()
+    return _join_few(halves, shared, ["half"]).select(*_PLACE).distinct()
+
+
+def _join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """A join that most rows miss. A Bloom filter of bounded size drops those before the shuffle.
+
+    It has to be an inner join: Catalyst would move a semi join in front of the filter.
+    """
+    size = min(few.count() // 4 + 1, MAX_FILTER_WORDS)
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(size)).alias("word")
+    shifts = (F.shiftrightunsigned(hashed, low).cast("int") % 64 for low in (40, 46, 52))
+    bits = (F.call_function("shiftleft", one, shift) for shift in shifts)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    bloom = few.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(rows.columns).join(few, on)
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
@@ -141,15 +159,17 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     buckets = variants.groupBy("key", "position").agg(
         F.min("place").alias("other"), F.count("*").alias("members")
     )
-    replaced = attach(variants, buckets.where(F.col("members") > 1), ["key", "position"])
-
     unit_hashes = F.transform("units", lambda unit, position: F.xxhash64(unit, position))
     whole_key = F.aggregate(unit_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    deleted = variants.join(lines.select(whole_key, "place").toDF("key", "other"), "key")
 
+    # A variant meets others with the same gap, which is a replacement, and whole lines.
+    shared_gaps = buckets.where(F.col("members") > 1).withColumnRenamed("position", "gap")
+    partners = stack([shared_gaps, lines.select(whole_key, "place").toDF("key", "other")])
+    matches = variants.join(partners, "key").where(
+        F.isnull("gap") | (F.col("gap") == F.col("position"))
+    )
     ends = [F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier")]
-    pairs = replaced.select(*ends).union(deleted.select(*ends))
-    pairs = pairs.where(F.col("place") != F.col("earlier")).distinct()
+    pairs = matches.where(F.col("place") != F.col("other")).select(*ends).distinct()
     texts = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_units"), "earlier")
     verified = texts.where(_within_one_edit(F.col("units"), F.col("earlier_units")))
     return verified.select("place").distinct()
