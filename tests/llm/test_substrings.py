@@ -73,7 +73,9 @@ def test_passages_at_the_threshold_periodic_texts_and_odd_rows(spark):
     ("window", "budget"),
     [(14, Budget()), (20, Budget(50, 40, 30_000, 3)), (64, Budget(500, 100, 10**6, 20))],
 )
-def test_hot_prefixes_and_tight_budgets_change_nothing(spark, window, budget):
+def test_hot_prefixes_and_tight_budgets_change_nothing(spark, monkeypatch, window, budget):
+    monkeypatch.setattr(substrings, "MAX_RANGES", 4)
+    monkeypatch.setattr(substrings, "MAX_REDUCERS", 3)
     random = Random(window)
 
     def noise(length: int) -> str:
@@ -95,7 +97,7 @@ def test_buckets_may_come_from_attempts_that_formed_different_runs():
     for bucket in range(8):
         random.shuffle(fragments)
         sent = substrings._sorted_runs([pa.RecordBatch.from_pylist(fragments)], *settings)
-        own = [{"run": run, "settled": settled} for to, run, settled in sent if to == bucket]
+        own = [dict(zip(("bucket", "run", "settled"), row)) for row in sent if row[0] == bucket]
         found = substrings._merge_and_match([pa.RecordBatch.from_pylist(own)], *settings)
         covered |= {(n, byte) for n, _, start, end, _ in found for byte in range(start, end)}
     assert len(covered) == sum(map(len, texts))

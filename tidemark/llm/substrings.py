@@ -22,8 +22,9 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain, groupby, islice, pairwise
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ from tidemark.operators.layout import stack, use_all_cores
 
 MIN_LENGTH = 400
 MAX_RANGES = 2**14
+MAX_REDUCERS = 2**17
 SAMPLES_PER_RANGE = 64
 
 _ANCHORING_BYTES = 2**16
@@ -126,8 +128,9 @@ def _sort_and_match(fragments: DataFrame, anchoring: Anchoring, budget: Budget)
     blocks = map_to_rows(
         fragments, partial(_sorted_runs, **settings), "bucket int, run binary, settled array<long>"
     )
+    exchanged = blocks.repartitionById(min(buckets.count, MAX_REDUCERS), "bucket")
     return map_to_rows(
-        blocks.repartitionById(buckets.count, "bucket"),
+        exchanged.sortWithinPartitions("bucket"),
         partial(_merge_and_match, **settings),
         "id long, digest long, start int, end int, data binary",
     )
@@ -201,11 +204,21 @@ def _occurrences(anchored: Iterable[tuple]) -> dict[tuple[bytes, bytes], list[tu
 def _merge_and_match(
     batches: Batches, anchoring: Anchoring, buckets: _Buckets, budget: Budget
 ) -> Iterator[tuple]:
-    runs = []
-    for batch in batches:
-        runs += map(decode_run, batch["run"].drop_null().to_pylist())
-        yield from ((*span, None) for span in batched(batch["settled"].flatten().to_pylist(), 4))
-    for group, is_whole in _groups(merge_runs(runs), anchoring.shared, budget.group_suffixes):
+    """Take a task's buckets one after the other."""
+    blocks = (block for batch in batches for block in zip(*batch.to_pydict().values()))
+    for _, bucket in groupby(blocks, key=itemgetter(0)):
+        runs = []
+        for _, run, settled in bucket:
+            runs.append(decode_run(run))
+            yield from ((*span, None) for span in batched(settled, 4))
+        yield from _match(merge_runs(runs), anchoring, buckets, budget)
+
+
+def _match(
+    entries: Iterable[Entry], anchoring: Anchoring, buckets: _Buckets, budget: Budget
+) -> Iterator[tuple]:
+    """Read the repeats off a range of the suffix array, and hand on its hot groups."""
+    for group, is_whole in _groups(entries, anchoring.shared, budget.group_suffixes):
         is_whole = is_whole and group[0][0][: anchoring.shared] not in buckets.hot_prefixes
         if is_whole and len(group) == 1:
             continue
