@@ -15,7 +15,7 @@ from tidemark.functions.numbers import correlation, floor_div
 from tidemark.functions.samples import all_usable, is_usable
 from tidemark.operators.asof import asof_join
 from tidemark.operators.copies import count_copies, expand_copies
-from tidemark.operators.layout import stack
+from tidemark.operators.layout import attach, stack
 from tidemark.operators.streaks import label_streaks
 from tidemark.plans.blocks import hourly_heights
 from tidemark.plans.fee_levels import tiers_long
@@ -58,7 +58,7 @@ def with_latest_price(
     rows: DataFrame, prices: DataFrame, tolerance: timedelta = 10 * clock.MINUTE
 ) -> DataFrame:
     """Add ``price_time`` and ``usd_price`` as known at each row's time, unless they are stale."""
-    return expand_copies(_priced_groups(rows, prices, tolerance))
+    return expand_copies(_priced(count_copies(rows, *rows.columns), prices, tolerance))
 
 
 def transaction_costs(
@@ -67,8 +67,13 @@ def transaction_costs(
     virtual_bytes: int = TYPICAL_VIRTUAL_BYTES,
     tolerance: timedelta = 10 * clock.MINUTE,
 ) -> DataFrame:
-    """Per day and tier: what a transaction of the given size cost in dollars and cents."""
-    priced = _priced_groups(fees.select("event_time", *FEE_TIERS), prices, tolerance)
+    """Per day and tier: what a transaction of the given size cost in dollars and cents.
+
+    Instants are priced and not curves, so a busy minute costs no more for having many of those.
+    """
+    curves = count_copies(fees, "event_time", *FEE_TIERS)
+    instants = _priced(fees.select("event_time").distinct(), prices, tolerance)
+    priced = attach(curves, instants, ["event_time"])
     tiers = tiers_long(priced, keep=("event_time", "usd_price", "copies")).where(
         all_usable(["fee", "usd_price"])
     )
@@ -184,9 +189,9 @@ def congested_periods(
     return described.drop("streak", "slots")
 
 
-def _priced_groups(rows: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:
+def _priced(rows: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFrame:
     return asof_join(
-        count_copies(rows, *rows.columns),
+        rows,
         prices.where(is_usable("usd_price")),
         value="usd_price",
         quoted_at="price_time",
