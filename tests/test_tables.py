@@ -98,6 +98,16 @@ def test_an_append_is_completed_but_never_doubled_by_a_retry(request, rows, open
     assert_same_rows(open_table().read(), batch)
 
 
+def test_an_append_neither_commits_nor_removes_the_task_files_of_another(open_plain, rows):
+    table = open_plain()
+    # This made-up folder is what a finished task of a killed or a running job leaves behind.
+    pending = local(table.versions.home) / "_temporary" / "0" / "task_202403100000_0001_m_000000"
+    rows((1, 1)).write.parquet(str(pending))
+    table.append(rows((2, 2)))
+    assert_same_rows(table.read(), [(2, 2)])
+    assert list(pending.parents[1].iterdir()) == [pending.parent] and any(pending.iterdir())
+
+
 @BOTH_LAYOUTS
 def test_a_writer_follows_a_rewrite_and_remembers_its_commits(request, rows, opener):
     open_table = request.getfixturevalue(opener)

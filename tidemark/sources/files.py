@@ -1,8 +1,10 @@
 """Folder operations through Hadoop, so that they work on whatever storage Spark writes to."""
 
 import posixpath
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -79,11 +81,29 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder under a name that is made up here. It is the only kind that can be removed."""
+    """A folder under a name that is made up here. It is the only kind that can be removed.
 
-    def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}.{uuid4().hex[:12]}")
+    The name ends in a random number of 31 bits, and without a ``prefix`` is nothing else.
+    """
+
+    def __init__(self, parent: Folder, prefix: str = ""):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{secrets.randbits(31)}")
 
     def remove(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
+
+
+@contextmanager
+def isolated_append(target: Folder) -> Iterator[dict[str, str]]:
+    """Writer options that give an append to ``target`` a work folder of its own.
+
+    By default all jobs share one, so a job would commit the task files that a killed one left
+    there, and clear away those of one that is still running.
+    """
+    work = NewFolder(target / "_temporary")
+    yield {
+        "mapreduce.job.application.attempt.id": work.name,
+        "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    }
+    work.remove()

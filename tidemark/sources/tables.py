@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemark.operators.layout import key_filter
 from tidemark.sources.catalog import describe_table, quote_name, quote_text, table_properties
-from tidemark.sources.files import Folder, NewFolder
+from tidemark.sources.files import Folder, NewFolder, isolated_append
 from tidemark.sources.versions import (
     FILE_FORMATS,
     ONE_OFF,
@@ -197,24 +197,30 @@ class Table:
         return StructType(fields), Layout(entry["Provider"].lower(), entry.get("Partition"))
 
     def _insert(self, rows: DataFrame, commit: str) -> None:
-        # Each format's own way to label a write.
-        labels = {
-            "iceberg": {"snapshot-property.commit": commit},
-            "delta": {"txnAppId": commit, "txnVersion": "0"},
-        }
         if self.layout.table_format in FILE_FORMATS:
-            rows.sparkSession.sql(
-                "INSERT INTO IDENTIFIER(:table)"
-                f" WITH (`mapreduce.output.basename` = '{commit}.part',"
-                f" maxRecordsPerFile = {MAX_ROWS_PER_FILE}) BY NAME SELECT * FROM {{rows}}",
-                args={"table": quote_name(self.name)},
-                rows=self._packed(rows),
-            )
+            self._insert_files(rows, commit)
         else:
+            # Each format's own way to label a write.
+            labels = {
+                "iceberg": {"snapshot-property.commit": commit},
+                "delta": {"txnAppId": commit, "txnVersion": "0"},
+            }
             writer = rows.writeTo(quote_name(self.name))
             writer.options(**labels.get(self.layout.table_format, {})).append()
         self.spark.catalog.refreshTable(quote_name(self.name))
 
+    def _insert_files(self, rows: DataFrame, commit: str) -> None:
+        location = Folder(self.spark, describe_table(self.spark, self.name)["Location"])
+        with isolated_append(location) as options:
+            options["mapreduce.output.basename"] = f"{commit}.part"
+            options["maxRecordsPerFile"] = str(MAX_ROWS_PER_FILE)
+            settings = ", ".join(f"`{key}` = '{value}'" for key, value in options.items())
+            rows.sparkSession.sql(
+                f"INSERT INTO IDENTIFIER(:table) WITH ({settings}) BY NAME SELECT * FROM {{rows}}",
+                args={"table": quote_name(self.name)},
+                rows=self._packed(rows),
+            )
+
     def _still_missing(self, rows: DataFrame, commit: str) -> DataFrame:
         """What an interrupted append has not stored."""
         self.spark.catalog.refreshTable(quote_name(self.name))

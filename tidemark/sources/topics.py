@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions import clock
 from tidemark.operators.layout import stack, use_all_cores
 from tidemark.sources.datasets import SCHEMAS
-from tidemark.sources.files import Folder
+from tidemark.sources.files import Folder, isolated_append
 
 # The topic to which all pollers publish.
 TOPIC_NAME = "mempool"
@@ -81,7 +81,9 @@ class FolderTopic:
                 "poller_id": F.zeroifnull("poller_id"),
             }
         )
-        records.withColumn("record_id", F.col("log_offset")).write.mode("append").parquet(self.path)
+        writer = records.withColumn("record_id", F.col("log_offset")).write.mode("append")
+        with isolated_append(Folder(self.spark, self.path)) as options:
+            writer.options(**options).parquet(self.path)
 
 
 @dataclass(frozen=True)

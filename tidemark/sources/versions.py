@@ -82,7 +82,7 @@ class Versions:
     def adding(self, commit: str, is_whole: bool = True) -> Iterator[NewFolder]:
         """A new folder, which becomes the next version if the ``with`` block ends well."""
         label = f"{'whole' if is_whole else 'partial'}.{checked_commit(commit)}"
-        folder = NewFolder(self._parent, f"{self.latest_number + 1:012d}.{label}")
+        folder = NewFolder(self._parent, f"{self.latest_number + 1:012d}.{label}.")
         yield folder
         folder.mark("_FINISHED")
 
