@@ -20,7 +20,8 @@ def test_ingestion_parses_once_without_shuffle_or_python(spark, awkward_dir):
     rows = typed_rows(load(spark, awkward_dir, "topic_records")).where("usd_price > 0")
     plan = final_plan(rows)
     assert plan.count("parseJson(_other") == plan.count("parseJson(_data") == 1
-    assert plan.count("regexp_replace") == len(FEEDS)
+    # One pattern per feed reads plain messages, and one more keeps the spelling of a numeric hash.
+    assert plan.count("regexp_replace") - len(FEEDS) == plan.count("regexp_replace(data") == 1
     assert "ReadSchema: struct<msg_value:string>" in plan
     assert not re.search("Exchange|Python", plan)
 
