@@ -4,11 +4,17 @@ A table of documents has an integer ``doc_id`` and a string ``text``. Further co
 name: reports leave them out, and operators that return documents pass them through.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import temporary_settings
-from tidemark.sources.scratch import materialize
+from tidemark.sources import scratch
+from tidemark.sources.files import Folder, NewFolder
+
+Checkpoint = Callable[[DataFrame], DataFrame]
 
 LARGEST_LONG = 2**63 - 1
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -46,5 +52,20 @@ def uniform_hash(*columns: Column | str) -> Column:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared folder, free their shuffles, and return a scan of them."""
+    return _written(rows, scratch.new_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[Checkpoint]:
+    """A :func:`checkpoint` whose files are removed at the end of the ``with`` block."""
+    folder = NewFolder(Folder(spark, scratch.new_path(spark, "work")))
+    try:
+        yield lambda rows: _written(rows, NewFolder(folder).path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     with temporary_settings(rows.sparkSession, _CHECKPOINT_SETTINGS):
-        return materialize(rows)
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

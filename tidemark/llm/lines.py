@@ -23,7 +23,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import DOCUMENT_KEY, WORD_PATTERN, checkpoint, keyed
+from tidemark.llm.corpus import (
+    DOCUMENT_KEY,
+    WORD_PATTERN,
+    Checkpoint,
+    checkpoint,
+    keyed,
+    temporary_checkpoints,
+)
 from tidemark.operators.layout import stack
 
 Units = Callable[[Column], Column]
@@ -65,7 +72,7 @@ def drop_duplicate_lines(
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def duplicate_lines(docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS) -> DataFrame:
+def _duplicates(docs: DataFrame, units: Units, min_units: int, store: Checkpoint) -> DataFrame:
     """The lines that go: their document's key, ``line_no`` from 0, and if they are ``exact``."""
     numbered = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     lines = keyed(docs).select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(WORD_PATTERN))
@@ -73,10 +80,10 @@ def duplicate_lines(docs: DataFrame, units: Units = words, min_units: int = MIN_
 
     content = F.unhex(F.substring(F.sha2(F.array_join("units", " "), 256), 1, 32))
     halves = F.when(F.size("units") >= min_units, _half_keys(F.col("units")))
-    marks = checkpoint(
+    marks = store(
         lines.select(*as_units).select("place", content.alias("content"), halves.alias("halves"))
     )
-    distinct = checkpoint(
+    distinct = store(
         marks.groupBy("content").agg(
             F.min("place").alias("earliest"),
             F.any_value("halves").alias("halves"),
@@ -86,24 +93,24 @@ def duplicate_lines(docs: DataFrame, units: Units = words, min_units: int = MIN_
     repeated = distinct.where(F.col("copies") > 1).select("content", "earliest")
     copies = _join_few(marks, repeated, ["content"]).where(F.col("place") != F.col("earliest"))
 
-    suspects = _join_few(lines, checkpoint(_sharing_a_half(distinct)), _PLACE)
-    near = _near_copies(checkpoint(suspects.dropDuplicates(_PLACE).select(*as_units)))
+    suspects = _join_few(lines, store(_sharing_a_half(distinct, store)), _PLACE)
+    near = _near_copies(store(suspects.dropDuplicates(_PLACE).select(*as_units)), store)
     return copies.select("place.*", F.lit(True).alias("exact")).union(
         near.select("place.*", F.lit(False))
     )
 
 
 def _rewrite(docs: DataFrame, units: Units, min_units: int) -> DataFrame:
-    removals = (
-        duplicate_lines(docs, units, min_units)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.collect_set(F.when(F.col("exact"), F.col("line_no"))).alias("exact"),
-            F.collect_set(F.when(~F.col("exact"), F.col("line_no"))).alias("near"),
+    with temporary_checkpoints(docs.sparkSession) as store:
+        by_document = _duplicates(docs, units, min_units, store).groupBy(*DOCUMENT_KEY)
+        removals = checkpoint(
+            by_document.agg(
+                F.collect_set(F.when(F.col("exact"), F.col("line_no"))).alias("exact"),
+                F.collect_set(F.when(~F.col("exact"), F.col("line_no"))).alias("near"),
+            )
         )
-    )
     none = F.array().cast("array<int>")
-    joined = keyed(docs).join(checkpoint(removals), DOCUMENT_KEY, "left")
+    joined = keyed(docs).join(removals, DOCUMENT_KEY, "left")
     split = joined.select(
         "row",
         F.split("row.text", "\n").alias("lines"),
@@ -131,9 +138,9 @@ def _half_keys(units: Column) -> Column:
     return F.array(*keys)
 
 
-def _sharing_a_half(distinct: DataFrame) -> DataFrame:
+def _sharing_a_half(distinct: DataFrame, store: Checkpoint) -> DataFrame:
     halves = distinct.select("earliest.*", F.explode("halves").alias("half"))
-    shared = checkpoint(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    shared = store(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
     return _join_few(halves, shared, ["half"]).select(*_PLACE).distinct()
 
 
@@ -153,9 +160,9 @@ def _join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(rows.columns).join(few, on)
 
 
-def _near_copies(lines: DataFrame) -> DataFrame:
+def _near_copies(lines: DataFrame, store: Checkpoint) -> DataFrame:
     """The ``place`` of each of these distinct lines that is one edit from an earlier one."""
-    variants = checkpoint(_deletion_variants(lines))
+    variants = store(_deletion_variants(lines))
     buckets = variants.groupBy("key", "position").agg(
         F.min("place").alias("other"), F.count("*").alias("members")
     )
