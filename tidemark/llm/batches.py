@@ -1,5 +1,7 @@
 """Helpers that keep the memory of Python tasks bounded, whatever the size of an Arrow batch."""
 
+import ctypes
+import platform
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
@@ -41,10 +43,18 @@ def map_to_rows(
     def apply(batches: Batches) -> Batches:
         for tuples in batched(function(batches), ROWS_AT_A_TIME):
             yield pa.RecordBatch.from_struct_array(pa.array(tuples, row_type))
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle Python workers, which would stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut an array into stretches that hold about ``size`` bytes, or one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import Batches, batched_udf
@@ -67,10 +67,16 @@ def sampling_plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixtur
 
     ``copies`` is the rate, rounded up or down by a hash of the document so as to be unbiased.
     """
-    classified = checkpoint(_classified(docs, classifier).drop("row"))
-    plan = _with_copies(classified, fit_rates(classified, classifier, mixture), mixture.seed)
+    classified = _classified(docs, classifier)
+    rate = _rate(F.struct("n_tokens", "posteriors"), fit_rates(classified, classifier, mixture))
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
-    return plan.withColumn("posteriors", F.map_from_arrays(names, "posteriors")).drop("digest")
+    return classified.withColumn("rate", rate).select(
+        "doc_id",
+        "n_tokens",
+        F.map_from_arrays(names, "posteriors").alias("posteriors"),
+        "rate",
+        _copies(F.col("rate"), mixture.seed).alias("copies"),
+    )
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -78,9 +84,9 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Data
 
     The plan is a function of the row, so it is applied where the texts lie, without a shuffle.
     """
-    rates = fit_rates(checkpoint(_classified(docs, classifier).drop("row")), classifier, mixture)
-    copies = _with_copies(_classified(docs, classifier), rates, mixture.seed)
-    return copies.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    rates = fit_rates(_classified(docs, classifier), classifier, mixture)
+    rated = keyed(docs).withColumn("rate", _rate(_classification(classifier), rates))
+    return rated.select(F.inline(F.array_repeat("row", _copies(F.col("rate"), mixture.seed))))
 
 
 def fit_rates(
@@ -107,22 +113,29 @@ def fit_rates(
     return rates
 
 
-def _classified(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
+def _classification(classifier: DomainClassifier) -> Column:
     classify = batched_udf(
         lambda data: (len(data.split()), classifier.posteriors(data)),
         "n_tokens long, posteriors array<double>",
     )
-    rows = keyed(docs).select("row", "digest", classify(text_bytes("row.text")).alias("found"))
-    return rows.select("row", "row.doc_id", "digest", "found.*")
+    return classify(text_bytes("row.text"))
 
 
-def _with_copies(classified: DataFrame, rates: RateFunction, seed: int) -> DataFrame:
-    def rate_of(posteriors: pa.Array, n_tokens: pa.Array) -> pa.Array:
+def _classified(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    rows = keyed(docs).withColumn("found", _classification(classifier))
+    return checkpoint(rows.select("row.doc_id", "digest", "found.*"))
+
+
+def _rate(classification: Column, rates: RateFunction) -> Column:
+    def rate_of(found: pa.Array) -> pa.Array:
+        n_tokens, posteriors = found.flatten()
         return pa.array(rates.replay(posteriors)[0] * (n_tokens.to_numpy() > 0))
 
-    rated = classified.withColumn("rate", F.arrow_udf(rate_of, "double")("posteriors", "n_tokens"))
-    copies = F.floor(F.col("rate") + uniform_hash("digest", F.lit(seed)))
-    return rated.withColumn("copies", copies.cast("int"))
+    return F.arrow_udf(rate_of, "double")(classification)
+
+
+def _copies(rate: Column, seed: int) -> Column:
+    return F.floor(rate + uniform_hash("digest", F.lit(seed))).cast("int")
 
 
 def _expected_totals(classified: DataFrame, rates: RateFunction, domains: int) -> np.ndarray:
