@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

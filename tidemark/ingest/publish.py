@@ -51,20 +51,22 @@ def build_messages(responses: DataFrame) -> DataFrame:
 
     Height and hash are fetched separately and published as one message, once both are in.
     """
-    cycles = responses.groupBy("cycle_id").agg(*settling_attempts())
+    cycles = by_cycle(responses)
     reached, unbroken = {}, F.lit(True)
     for endpoint in ENDPOINTS:
         unbroken = reached[endpoint] = unbroken & (F.col(f"{endpoint}.status") == STATUS_OK)
     return completed_messages(cycles, reached)
 
 
-def settling_attempts() -> list[Column]:
-    """Aggregates over a cycle's responses: for each endpoint, the attempt that settles it."""
-    return [F.min(F.when(F.col("endpoint") == e, _settling_attempt())).alias(e) for e in ENDPOINTS]
+def by_cycle(responses: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per cycle: the attempt that settles each endpoint, under its name, and the ``aggregates``."""
+    attempts = responses.withColumn("settled", _settling_attempt())
+    settled = (F.min(F.when(F.col("endpoint") == e, F.col("settled"))).alias(e) for e in ENDPOINTS)
+    return attempts.groupBy("cycle_id").agg(*settled, *aggregates)
 
 
 def completed_messages(cycles: DataFrame, reached: Mapping[str, Column]) -> DataFrame:
-    """Each cycle's messages whose last request is ``reached``, from its settling attempts."""
+    """Each cycle's messages whose last request is ``reached``, from rows of :func:`by_cycle`."""
 
     def message(tag: str, payload: Column) -> Column:
         last_request = COMPLETING_ENDPOINTS[tag]

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A streaming batch can need more than the default of 100 classes, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the planning of each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

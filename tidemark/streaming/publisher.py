@@ -15,8 +15,8 @@ from tidemark.ingest.publish import (
     ENDPOINTS,
     MAX_ATTEMPTS,
     STATUS_OK,
+    by_cycle,
     completed_messages,
-    settling_attempts,
     unpublished,
 )
 from tidemark.sources import scratch
@@ -55,14 +55,10 @@ def _newly_final(responses: DataFrame) -> DataFrame:
         ]
         return F.array(*(F.min(F.when(condition, F.col("batch_time"))) for condition in is_own))
 
-    cycles = (
-        responses.withColumn("batch_time", F.current_timestamp())
-        .groupBy("cycle_id")
-        .agg(
-            *settling_attempts(),
-            *(arrivals(endpoint).alias(f"{endpoint}_arrivals") for endpoint in ENDPOINTS),
-            F.max("batch_time").alias("now"),
-        )
+    cycles = by_cycle(
+        responses.withColumn("batch_time", F.current_timestamp()),
+        *(arrivals(endpoint).alias(f"{endpoint}_arrivals") for endpoint in ENDPOINTS),
+        F.max("batch_time").alias("now"),
     )
     is_due, unbroken, is_fresh = {}, F.lit(True), F.lit(False)
     for endpoint in ENDPOINTS:
