@@ -21,7 +21,7 @@ def edit_distance(left, right) -> int:
     return row[-1]
 
 
-def brute_force(rows, units, min_units):
+def brute_force(rows, units, min_units, max_edits=1):
     seen = []
     for doc_id, text in sorted(rows):
         kept, exact, near = [], 0, 0
@@ -33,7 +33,7 @@ def brute_force(rows, units, min_units):
             elif own in seen:
                 exact += 1
             else:
-                is_near = any(edit_distance(own, other) <= 1 for other in others)
+                is_near = any(edit_distance(own, other) <= max_edits for other in others)
                 near += is_near
                 kept += [] if is_near else [line]
                 seen.append(own)
@@ -56,6 +56,30 @@ def test_dense_neighbourhoods_match_brute_force(spark, units, model, gaps):
     assert_same_rows(lines.deduplicate_lines(documents(spark, rows), units, 3), expected)
 
 
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_wider_bounds_match_brute_force(spark, max_edits):
+    random = Random(max_edits)
+
+    def edited(units: list[str]) -> str:
+        units = list(units)
+        for _ in range(random.randint(0, max_edits + 1)):
+            at = random.randint(0, len(units))
+            units[at : at + random.randint(0, 1)] = random.choices("abcdef", k=random.randint(0, 1))
+        return " ".join(units)
+
+    originals = [random.choices("abcdef", k=random.randint(4, 14)) for _ in range(25)]
+    rows = [(n, "\n".join(map(edited, random.choices(originals, k=6)))) for n in range(30)]
+    expected = list(brute_force(rows, words_of, 4, max_edits))
+    assert all(expected != list(brute_force(rows, words_of, 4, max_edits + n)) for n in (-1, 1))
+    found = lines.deduplicate_lines(documents(spark, rows), min_units=4, max_edits=max_edits)
+    assert_same_rows(found, expected)
+
+
+def test_a_bound_that_could_replace_a_whole_line_is_refused(spark):
+    with pytest.raises(ValueError, match="less than min_units"):
+        lines.deduplicate_lines(documents(spark, []), min_units=3, max_edits=3)
+
+
 def test_odd_rows_boilerplate_and_templates(spark):
     odd, own = odd_documents(), prose(Random(1), 12)
     very_long = max((text or "" for _, text in odd), key=len)
@@ -77,10 +101,10 @@ def test_rows_are_filtered_before_they_are_shuffled(spark):
         assert_same_rows(joined, rows_of(few))
 
 
-def test_verification_rejects_what_a_hash_collision_would_let_through(spark):
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_verification_rejects_what_a_hash_collision_would_let_through(spark, max_edits):
     random = Random(2)
-    draws = [[random.choices("ab", k=random.randint(1, 5)) for _ in range(2)] for _ in range(300)]
-    pairs = [(left, right) for left, right in draws if left != right]
+    pairs = [[random.choices("ab", k=random.randint(1, 7)) for _ in range(2)] for _ in range(400)]
     table = spark.createDataFrame(pairs, "left array<string>, right array<string>")
-    verdicts = table.select(lines._within_one_edit(F.col("left"), F.col("right")))
-    assert rows_of(verdicts) == [(edit_distance(*pair) == 1,) for pair in pairs]
+    verdicts = table.select(lines._within_edits(F.col("left"), F.col("right"), max_edits))
+    assert rows_of(verdicts) == [(edit_distance(*pair) <= max_edits,) for pair in pairs]

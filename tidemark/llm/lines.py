@@ -1,24 +1,26 @@
 """Line deduplication by a deletion-neighbourhood join, in DataFrame functions alone.
 
 A line is a sequence of units: its words, or its characters. It goes if an earlier line of the
-corpus, by ``doc_id`` and then by position, is at most one edit away, where an edit inserts, deletes
-or replaces a unit. Lines are judged on the input, whether or not that earlier line stays itself.
+corpus, by ``doc_id`` and then by position, is at most ``max_edits`` away, where an edit inserts,
+deletes or replaces a unit. Lines are judged on the input, whether or not that earlier line stays.
 
 1. Equal lines are collapsed to their earliest occurrence, so boilerplate is no hot key later on.
-2. One edit leaves a line's first or last half intact. A line that shares neither with another line
-   provably has no neighbour, and is spared the next step.
-3. The other lines emit every variant with one unit deleted, as a hashed key. Equal keys are joined,
-   always to the earliest line of a bucket and never pair by pair (Bocek et al., "Fast Similarity
-   Search in Large Dictionaries", 2007).
+2. Of ``max_edits + 1`` segments of a line, the edits leave one intact. A line that shares none with
+   another line provably has no neighbour, and is spared the next step.
+3. The other lines emit every variant with up to ``max_edits`` units deleted, as a hashed key. Equal
+   keys are joined, always to the earliest line of a bucket and never pair by pair (Bocek et al.,
+   "Fast Similarity Search in Large Dictionaries", 2007).
 4. The edit distance of each candidate pair is verified on the units themselves.
 
-Work is linear in the length of a line. Lines without a word always stay, and so do null and empty
-texts. Null ids come last. Rows that are equal in id and text count as one document and all get its
-result. An empty table gives an empty result.
+In step 3 a line of n units has about ``n ** max_edits`` variants, so one edit suits any text and
+more suit short lines. Lines without a word always stay, and so do null and empty texts. Null ids
+come last. Rows that are equal in id and text count as one document and all get its result. An empty
+table gives an empty result.
 """
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +33,12 @@ from tidemark.llm.corpus import (
     keyed,
     temporary_checkpoints,
 )
-from tidemark.operators.layout import stack
+from tidemark.operators.layout import attach, stack
 
 Units = Callable[[Column], Column]
 
 MIN_UNITS = 8
+MAX_EDITS = 1
 MAX_FILTER_WORDS = 2**21
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
@@ -52,57 +55,63 @@ def characters(line: Column) -> Column:
 
 
 def deduplicate_lines(
-    docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS
+    docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_exact`` and ``n_near``.
 
     The last two count the lines that went as copies and as near copies. One edit changes the sense
     of a short line, so a line of fewer than ``min_units`` units matches its exact copies only.
     """
-    rewritten = _rewrite(docs, units, min_units)
+    rewritten = _rewrite(docs, units, min_units, max_edits)
     return rewritten.select("row.doc_id", "text", "n_lines", "n_exact", "n_near")
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS
+    docs: DataFrame, units: Units = words, min_units: int = MIN_UNITS, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """The documents with their remaining text. Those that lose their last word are left out."""
     untouched = F.col("n_exact") + F.col("n_near") == 0
-    kept = _rewrite(docs, units, min_units).where(untouched | F.col("text").rlike(WORD_PATTERN))
+    rewritten = _rewrite(docs, units, min_units, max_edits)
+    kept = rewritten.where(untouched | F.col("text").rlike(WORD_PATTERN))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _duplicates(docs: DataFrame, units: Units, min_units: int, store: Checkpoint) -> DataFrame:
+def _duplicates(
+    docs: DataFrame, units: Units, min_units: int, max_edits: int, store: Checkpoint
+) -> DataFrame:
     """The lines that go: their document's key, ``line_no`` from 0, and if they are ``exact``."""
     numbered = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     lines = keyed(docs).select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(WORD_PATTERN))
     as_units = [F.struct(*_PLACE).alias("place"), units(F.col("line")).alias("units")]
 
     content = F.unhex(F.substring(F.sha2(F.array_join("units", " "), 256), 1, 32))
-    halves = F.when(F.size("units") >= min_units, _half_keys(F.col("units")))
-    marks = store(
-        lines.select(*as_units).select("place", content.alias("content"), halves.alias("halves"))
-    )
+    segments = F.when(F.size("units") >= min_units, _segment_keys(F.col("units"), max_edits))
+    digests = [content.alias("content"), segments.alias("segments")]
+    marks = store(lines.select(*as_units).select("place", *digests))
     distinct = store(
         marks.groupBy("content").agg(
             F.min("place").alias("earliest"),
-            F.any_value("halves").alias("halves"),
+            F.any_value("segments").alias("segments"),
             F.count("*").alias("copies"),
         )
     )
     repeated = distinct.where(F.col("copies") > 1).select("content", "earliest")
     copies = _join_few(marks, repeated, ["content"]).where(F.col("place") != F.col("earliest"))
 
-    suspects = _join_few(lines, store(_sharing_a_half(distinct, store)), _PLACE)
-    near = _near_copies(store(suspects.dropDuplicates(_PLACE).select(*as_units)), store)
+    by_segment = distinct.select("earliest.*", F.explode("segments").alias("key"))
+    sharing = store(_with_a_shared_key(by_segment, store).select(*_PLACE).distinct())
+    suspects = store(_join_few(lines, sharing, _PLACE).dropDuplicates(_PLACE).select(*as_units))
+    near = _near_copies(suspects, max_edits, store)
     return copies.select("place.*", F.lit(True).alias("exact")).union(
         near.select("place.*", F.lit(False))
     )
 
 
-def _rewrite(docs: DataFrame, units: Units, min_units: int) -> DataFrame:
+def _rewrite(docs: DataFrame, units: Units, min_units: int, max_edits: int) -> DataFrame:
+    if not 0 < max_edits < min_units:
+        raise ValueError("max_edits must be at least 1, and less than min_units")
     with temporary_checkpoints(docs.sparkSession) as store:
-        by_document = _duplicates(docs, units, min_units, store).groupBy(*DOCUMENT_KEY)
+        by_document = _duplicates(docs, units, min_units, max_edits, store).groupBy(*DOCUMENT_KEY)
         removals = checkpoint(
             by_document.agg(
                 F.collect_set(F.when(F.col("exact"), F.col("line_no"))).alias("exact"),
@@ -128,20 +137,26 @@ def _rewrite(docs: DataFrame, units: Units, min_units: int) -> DataFrame:
     )
 
 
-def _half_keys(units: Column) -> Column:
-    """Hashes of a line's two ends, as it shares them with a line of its length or one unit less."""
+def _segment_keys(units: Column, max_edits: int) -> Column:
+    """Hashes of the stretches in which a line can hold a segment of one that is no longer.
+
+    Some intact segment has no more edits on either side than there are segments on that side,
+    which limits how far it can have moved (Li et al., "Pass-Join", 2011).
+    """
     keys = []
-    for length in (F.size(units), F.size(units) - 1):
-        half = F.shiftright(length, 1)
-        for side, start in enumerate((F.lit(1), F.size(units) - half + 1)):
-            keys.append(F.xxhash64(length, F.lit(side), F.slice(units, start, half)))
+    for surplus, segment in product(range(max_edits + 1), repeat=2):
+        length, behind = F.size(units) - surplus, max_edits - segment
+        start, end = ((length * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
+        for shift in range(max(-segment, surplus - behind), min(segment, surplus + behind) + 1):
+            stretch = F.slice(units, F.greatest(start + shift, F.lit(0)) + 1, end - start)
+            keys.append(F.xxhash64(length, F.lit(segment), stretch))
     return F.array(*keys)
 
 
-def _sharing_a_half(distinct: DataFrame, store: Checkpoint) -> DataFrame:
-    halves = distinct.select("earliest.*", F.explode("halves").alias("half"))
-    shared = store(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    return _join_few(halves, shared, ["half"]).select(*_PLACE).distinct()
+def _with_a_shared_key(rows: DataFrame, store: Checkpoint) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    shared = store(rows.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    return _join_few(rows, shared, ["key"])
 
 
 def _join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
@@ -160,57 +175,92 @@ def _join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(rows.columns).join(few, on)
 
 
-def _near_copies(lines: DataFrame, store: Checkpoint) -> DataFrame:
-    """The ``place`` of each of these distinct lines that is one edit from an earlier one."""
-    variants = store(_deletion_variants(lines))
-    buckets = variants.groupBy("key", "position").agg(
-        F.min("place").alias("other"), F.count("*").alias("members")
-    )
-    unit_hashes = F.transform("units", lambda unit, position: F.xxhash64(unit, position))
-    whole_key = F.aggregate(unit_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-
-    # A variant meets others with the same gap, which is a replacement, and whole lines.
-    shared_gaps = buckets.where(F.col("members") > 1).withColumnRenamed("position", "gap")
-    partners = stack([shared_gaps, lines.select(whole_key, "place").toDF("key", "other")])
-    matches = variants.join(partners, "key").where(
-        F.isnull("gap") | (F.col("gap") == F.col("position"))
-    )
-    ends = [F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier")]
-    pairs = matches.where(F.col("place") != F.col("other")).select(*ends).distinct()
+def _near_copies(lines: DataFrame, max_edits: int, store: Checkpoint) -> DataFrame:
+    """The ``place`` of each of these distinct lines that is close to an earlier one."""
+    variants = _with_a_shared_key(store(_deletion_variants(lines, max_edits)), store)
+    pairs = _earliest_partners(store(variants), max_edits)
     texts = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_units"), "earlier")
-    verified = texts.where(_within_one_edit(F.col("units"), F.col("earlier_units")))
+    verified = texts.where(_within_edits(F.col("units"), F.col("earlier_units"), max_edits))
     return verified.select("place").distinct()
 
 
-def _deletion_variants(lines: DataFrame) -> DataFrame:
-    """For each ``position`` of each line, the ``key`` of the line without that unit.
+def _deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line with none to ``max_edits`` units deleted: its ``key``, and the ``gaps`` left in it.
 
     A sequence's key is the XOR of its units, each hashed with its position. Units behind a
-    deletion move up by one, so a running XOR gives all keys of a line in one pass.
+    deletion move up by one, so a running XOR gives the keys of all last deletions in one pass.
     """
-    units = lines.repartition("place").select(
-        "place", F.posexplode("units").alias("position", "unit")
-    )
+    gaps = F.array_append("gaps", F.col("position")).alias("gaps")
+    in_order = F.col("position") >= F.zeroifnull(F.array_max("gaps"))
+    numbered = F.posexplode("units").alias("position", "unit")
+    others = F.filter("units", lambda _, position: position != F.col("position")).alias("units")
+    stems = [lines.select("place", F.array().cast("array<int>").alias("gaps"), "units")]
+    while len(stems) < max_edits:
+        stems.append(stems[-1].select("*", numbered).where(in_order).select("place", gaps, others))
+
+    units = stack(stems).repartition("place", "gaps").select("place", "gaps", numbered)
     hashed = units.select(
         "place",
+        "gaps",
         "position",
         F.xxhash64("unit", "position").alias("staying"),
         F.xxhash64("unit", F.col("position") - 1).alias("moved"),
     )
-    line = Window.partitionBy("place").orderBy("position")
-    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stem = Window.partitionBy("place", "gaps").orderBy("position")
+    so_far = stem.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = stem.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor("staying").over(so_far).bitwiseXOR(F.col("staying"))
     behind = F.bit_xor("moved").over(whole).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    return hashed.select("place", "position", before.bitwiseXOR(behind).alias("key"))
+    shortened = hashed.withColumn("key", before.bitwiseXOR(behind)).where(in_order)
+
+    unit_hashes = F.transform("units", lambda unit, position: F.xxhash64(unit, position))
+    whole_key = F.aggregate(unit_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    return shortened.select("place", gaps, "key").union(stems[0].select("place", "gaps", whole_key))
+
+
+def _earliest_partners(variants: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of ``place`` and ``earlier``: for each variant, the first line within its reach.
+
+    Between two equal variants, a gap that both have is one replacement and any other gap is one
+    deletion. So a variant enters a bucket for each choice of its gaps as replacements, and a bucket
+    keeps its earliest line for each number of deletions.
+    """
+    choices = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("gaps")) - 1)
+    replaced = F.filter("gaps", lambda _, number: F.getbit("choice", number) == 1)
+    members = variants.withColumn("choice", F.explode(choices)).select(
+        "place",
+        F.xxhash64("key", replaced).alias("bucket"),
+        (F.size("gaps") - F.bit_count("choice")).alias("deletions"),
+        (max_edits - F.size("gaps")).alias("spare_edits"),
+    )
+    firsts = [F.min(F.when(F.col("deletions") <= n, F.col("place"))) for n in range(max_edits + 1)]
+    buckets = members.groupBy("bucket").agg(F.array(*firsts).alias("firsts"))
+    earlier = F.get("firsts", "spare_edits").alias("earlier")
+    pairs = attach(members, buckets, ["bucket"]).select("place", earlier)
+    return pairs.where(F.col("earlier") < F.col("place")).distinct()
+
+
+def _within_edits(left: Column, right: Column, max_edits: int) -> Column:
+    """Whether two sequences are that close: read on while they agree, then try each edit.
 
+    A state is how many units of ``left`` are ``read``, and by how many ``right`` is ``ahead``.
+    """
+
+    def state(read: Column, ahead: Column) -> Column:
+        return F.struct(read.cast("int").alias("read"), ahead.alias("ahead"))
 
-def _within_one_edit(left: Column, right: Column) -> Column:
-    """Whether the common start and end of two different sequences leave at most one unit over."""
+    def read_on(read: Column, ahead: Column) -> Column:
+        rests = (F.slice(s, n + 1, F.size(s)) for s, n in ((left, read), (right, read + ahead)))
+        agree = F.array_append(F.zip_with(*rests, lambda a, b: a.eqNullSafe(b)), False)
+        return state(read + F.array_position(agree, False) - 1, ahead)
 
-    def common_start(a: Column, b: Column) -> Column:
-        return F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False) - 1
+    def after_an_edit(at: Column) -> Column:
+        edits = ((1, 0), (1, -1), (0, 1))
+        return F.array(*(read_on(at.read + read, at.ahead + ahead) for read, ahead in edits))
 
-    sizes = F.size(left), F.size(right)
-    shared = common_start(left, right) + common_start(F.reverse(left), F.reverse(right))
-    return F.greatest(*sizes) - F.least(shared, *sizes) <= 1
+    reached = F.aggregate(
+        F.sequence(F.lit(1), F.lit(max_edits)),
+        F.array(read_on(F.lit(0), F.lit(0))),
+        lambda states, _: F.array_union(states, F.flatten(F.transform(states, after_an_edit))),
+    )
+    return F.array_contains(reached, state(F.size(left), F.size(right) - F.size(left)))
