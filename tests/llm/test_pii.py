@@ -15,6 +15,7 @@ from tests.llm.samples import documents, odd_documents, with_extras
 from tidemark.llm import pii
 
 SCANNER = pii.Scanner()
+PEM_BLOCK = "-----BEGIN PRIVATE KEY-----{}-----END PRIVATE KEY-----"
 
 
 def digits_of(text: str) -> list[int]:
@@ -67,6 +68,15 @@ def test_the_common_kinds_equal_their_regular_expressions(text):
         ("Account number: 12-345678 now", {"account": ["12-345678"]}),
         ('password=letmein. TOKEN = "0a1b2c3d"', {"secret": ["letmein", "0a1b2c3d"]}),
         ("key AKIA" + "EXAMPLE0" * 2, {"access_key": ["AKIA" + "EXAMPLE0" * 2]}),
+        ("4242 4242 4242 4242 12/31", {"joined_card": ["4242 4242 4242 4242"]}),
+        ("order 1077 4242424242424242 123", {"joined_card": ["4242424242424242"]}),
+        ("+1 (555) 010-0199 10.0.0.1", {"joined_phone": ["+1 (555) 010-0199"], "ip": ["10.0.0.1"]}),
+        ("Tel: (555) 0199, telephone 555 0100", {"local_phone": ["(555) 0199", "555 0100"]}),
+        ("12 Old Mill Road, 7 5th LANE", {"street_address": ["12 Old Mill Road", "7 5th LANE"]}),
+        ("Bearer " + "example0" * 3 + ".", {"bearer_token": ["example0" * 3]}),
+        (PEM_BLOCK.format(f"\n{'Example0' * 8}\n"), {"private_key": [f"\n{'Example0' * 8}\n"]}),
+        ("1 2 3 4242 4242 4242 4242 5 6, hotel 1234567, 3 cars on the road, a 4 Lane Roadway", {}),
+        ("the bearer of news " + PEM_BLOCK.format("..."), {}),
         ("The secret: patience. A token gesture at 12:30:45, std::vector, on account of 1999.", {}),
         ("See https://example.org/a@b or IBAN GB83 WEST 1234 5698 7654 32", {}),
     ],
@@ -76,10 +86,14 @@ def test_boundaries_and_validation(text, found):
     assert spans == [(kind, value) for kind, values in found.items() for value in values]
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", ":", "+1", "token=", "iban A", "://a", "akia"])
-def test_hostile_texts_take_linear_time(unit):
+@pytest.mark.parametrize("opening", ["", "+1"])
+@pytest.mark.parametrize(
+    "unit",
+    ["1", "1.", "1 ", " ", "a@", ":", "+1", "token=", "iban A", "://a", "akia", "tel1", "A Road"],
+)
+def test_hostile_texts_take_linear_time(opening, unit):
     start = time.process_time()
-    SCANNER.spans(unit * 40_000)
+    SCANNER.spans(opening + unit * 40_000 + "1")
     assert time.process_time() - start < 5
 
 

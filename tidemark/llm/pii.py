@@ -6,15 +6,17 @@ boundaries of the identifier and validates it. A parser never returns to text th
 the work is linear in the text. There is no shuffle.
 
 Spans count code points and exclude their end. Spans of one kind never overlap; those of different
-kinds may. A candidate that fails its validation is dropped whole. Every row is scanned on its own,
-so repeated rows and null ids each keep their row. A null text has no spans, and an empty table
-gives an empty result.
+kinds may. A candidate that fails its validation is dropped whole. Where a card or phone number
+fails only because it runs into other numbers, a kind of its own still finds it. Every row is
+scanned on its own, so repeated rows and null ids each keep their row. A null text has no spans, and
+an empty table gives an empty result.
 """
 
 import ipaddress
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
@@ -35,7 +37,17 @@ _SECRET = _ALPHANUMERIC | frozenset("-_+/=.~!@#$%^&*")
 _PHONE = _DIGITS | frozenset(" ().-")
 _IPV6 = frozenset(string.hexdigits + ":.")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
+_TOKEN = _ALPHANUMERIC | frozenset("-._~+/=")
+_KEY_BODY = _ALPHANUMERIC | frozenset("+/=\r\n")
 _LONGEST_IBAN = 34
+_LONGEST_STREET = 64
+
+# How card numbers are grouped in print, and the first digits that the payment networks use.
+_CARD_LAYOUTS = ((16,), (15,), (4, 4, 4, 4), (4, 6, 5))
+_CARD_NETWORKS = "23456"
+
+# English words that end the name of a street.
+_STREET_WORDS = ("avenue", "boulevard", "drive", "lane", "road", "street")
 
 
 class Span(NamedTuple):
@@ -106,11 +118,29 @@ def _ipv4(text: str, digit: Anchor) -> Reading:
     return Reading(digit.start, ends[-1], len(parts) == 4 and in_range)
 
 
+def _is_card(number: str) -> bool:
+    digits = _digits(number)
+    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * value, 10)) for value in digits[-2::-2])
+    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(text: str, digit: Anchor) -> Reading:
     end = _group_ends(text, digit.start, _DIGITS, " -")[-1]
-    digits = _digits(text[digit.start : end])
-    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * value, 10)) for value in digits[-2::-2])
-    return Reading(digit.start, end, 12 <= len(digits) <= 19 and luhn_sum % 10 == 0)
+    return Reading(digit.start, end, _is_card(text[digit.start : end]))
+
+
+def _joined_card(text: str, digit: Anchor) -> Reading:
+    """A card number beside one or two others, such as its expiry date. More make a table."""
+    ends = _group_ends(text, digit.start, _DIGITS, " -")
+    starts = [digit.start, *(end + 1 for end in ends)]
+    sizes = tuple(end - start for start, end in zip(starts, ends))
+    layouts = [layout for layout in _CARD_LAYOUTS if len(sizes) - len(layout) in (1, 2)]
+    for first, layout in product(range(3), layouts):
+        if sizes[first : first + len(layout)] == layout:
+            start, end = starts[first], ends[first + len(layout) - 1]
+            if text[start] in _CARD_NETWORKS and _is_card(text[start:end]):
+                return Reading(start, end, not _card(text, digit).valid)
+    return Reading(digit.start, ends[-1], False)
 
 
 def _phone(text: str, plus: Anchor) -> Reading:
@@ -118,6 +148,41 @@ def _phone(text: str, plus: Anchor) -> Reading:
     return Reading(plus.start, plus.start + len(number), 9 <= len(_digits(number)) <= 15)
 
 
+def _joined_phone(text: str, plus: Anchor) -> Reading:
+    """Of a number that is too long, as many space-separated parts as a phone number can have."""
+    whole, number = _phone(text, plus), ""
+    for part in text[whole.start : whole.end].split(" "):
+        if len(_digits(number + part)) > 15:
+            return Reading(whole.start, whole.start + len(number) - 1, len(_digits(number)) >= 9)
+        if not _digits(part):
+            break
+        number += f"{part} "
+    return whole._replace(valid=False)
+
+
+def _local_phone(text: str, cue: Anchor) -> Reading:
+    """A number without a country code, which only its cue tells from any other number."""
+    start = _skip(text, cue.end, _AFTER_CUE)
+    number = text[start : _skip(text, start, _PHONE)].rstrip(" ().-")
+    long_enough = 7 <= len(_digits(number)) <= 15
+    return Reading(start, start + len(number), _starts_word(text, cue.start) and long_enough)
+
+
+def _street_address(text: str, street: Anchor) -> Reading:
+    """A house number, one to three words of a name, and a capitalised word such as "Road"."""
+    start, floor = street.start, max(street.floor, street.start - _LONGEST_STREET)
+    is_name = text[start + 1].isupper() and not text[street.end : street.end + 1].isalnum()
+    for names in range(4 if is_name else 0):
+        end, start = start, _skip_back(text, start, _ALPHANUMERIC, floor)
+        word = text[start:end]
+        if word.isdigit():
+            return Reading(start, street.end, names > 0 and _starts_word(text, start))
+        if not word or word[0].islower() or start == floor or text[start - 1] != " ":
+            break
+        start -= 1
+    return Reading(street.start, street.end, False)
+
+
 def _ipv6(text: str, colon: Anchor) -> Reading:
     start = _skip_back(text, colon.start, _IPV6, colon.floor)
     end = start + len(text[start : _skip(text, colon.start, _IPV6)].rstrip("."))
@@ -169,6 +234,17 @@ def _access_key(text: str, prefix: Anchor) -> Reading:
     return Reading(prefix.start, end, _starts_word(text, prefix.start) and end - prefix.start == 20)
 
 
+def _bearer_token(text: str, cue: Anchor) -> Reading:
+    token = text[cue.end : _skip(text, cue.end, _TOKEN)].rstrip(".")
+    return Reading(cue.end, cue.end + len(token), len(token) >= 20 and bool(_digits(token)))
+
+
+def _private_key(text: str, header: Anchor) -> Reading:
+    """The Base64 lines of a PEM block, between its two markers."""
+    end = _skip(text, header.end, _KEY_BODY)
+    return Reading(header.end, end, end - header.end >= 64 and text.startswith("-----END", end))
+
+
 class Detector(NamedTuple):
     kind: str
     anchors: Iterable[str]
@@ -181,6 +257,10 @@ DETECTORS = (
     Detector("ip", string.digits, _ipv4),
     Detector("card", string.digits, _card),
     Detector("phone", [f"+{digit}" for digit in string.digits], _phone),
+    Detector("joined_card", string.digits, _joined_card),
+    Detector("joined_phone", [f"+{digit}" for digit in string.digits], _joined_phone),
+    Detector("local_phone", ["fax", "mobile", "phone", "tel", "telephone"], _local_phone),
+    Detector("street_address", [f" {word}" for word in _STREET_WORDS], _street_address),
     Detector("masked_email", ["[at]", " [at] ", "(at)", " (at) "], _email),
     Detector("ipv6", [":"], _ipv6),
     Detector("url_login", ["://"], _url_login),
@@ -188,6 +268,8 @@ DETECTORS = (
     Detector("account", ["account", "account no", "account number", "acct", "ssn"], _account),
     Detector("secret", ["api_key", "apikey", "passwd", "password", "secret", "token"], _secret),
     Detector("access_key", ["akia"], _access_key),
+    Detector("bearer_token", ["bearer "], _bearer_token),
+    Detector("private_key", ["private key-----"], _private_key),
 )
 
 
