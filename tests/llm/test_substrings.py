@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.samples import documents, odd_documents, prose
+from tests.llm.samples import documents, odd_documents, prose, with_extras
 from tidemark.llm import string_sorting, substrings
 from tidemark.llm.anchors import Anchoring
 from tidemark.llm.string_sorting import decode_run, encode_run, merge_runs
@@ -105,3 +105,11 @@ def test_buckets_may_come_from_attempts_that_formed_different_runs():
 
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(substrings.remove_repeats(documents(spark, []))) == []
+
+
+def test_documents_come_back_with_whole_characters_and_all_columns(spark):
+    # Each pair of accented letters has one byte in common, so both cuts fall inside a character.
+    passage, odd = prose(Random(7), 30), odd_documents()[:8]
+    rows = [(1, f"one é{passage}é end"), (2, f"two ©{passage}è stop"), (3, passage), *odd]
+    kept = substrings.drop_repeats(documents(spark, rows), min_length=64)
+    assert_same_rows(kept, with_extras([(1, "one  end"), (2, "two  stop"), (3, ""), *odd]))

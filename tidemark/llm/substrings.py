@@ -79,20 +79,25 @@ def remove_repeats(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes.
 
-    A cut may split a character; ``make_valid_utf8`` turns the kept bytes into a text.
+    A cut may split a character; :func:`drop_repeats` returns texts instead of bytes.
     """
-    spans = repeated_spans(docs, min_length, budget)
-    listed = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     cut = batched_udf(_cut, "removed array<struct<start: long, end: long>>, kept binary")
     data = text_bytes("row.text")
-    results = (
-        keyed(docs)
-        .join(listed, DOCUMENT_KEY, "left")
-        .select("row.doc_id", F.length(data).alias("n_bytes"), cut(data, "spans").alias("cut"))
+    results = _with_spans(docs, min_length, budget).select(
+        "row.doc_id", F.length(data).alias("n_bytes"), cut(data, "spans").alias("cut")
     )
     return results.select("doc_id", F.col("n_bytes").cast("long"), "cut.*")
 
 
+def drop_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, budget: Budget = Budget()
+) -> DataFrame:
+    """All documents with their remaining text. A character that a cut splits goes as a whole."""
+    remaining = batched_udf(_remaining_text, "string")(F.col("row.text").cast("binary"), "spans")
+    rewritten = F.col("row").withField("text", remaining).alias("row")
+    return _with_spans(docs, min_length, budget).select(rewritten).select("row.*")
+
+
 def repeated_spans(
     docs: DataFrame, min_length: int = MIN_LENGTH, budget: Budget = Budget()
 ) -> DataFrame:
@@ -109,6 +114,12 @@ def repeated_spans(
         fragments, anchoring = use_all_cores(fragments), anchoring.narrowed()
 
 
+def _with_spans(docs: DataFrame, min_length: int, budget: Budget) -> DataFrame:
+    spans = repeated_spans(docs, min_length, budget)
+    listed = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    return keyed(docs).join(listed, DOCUMENT_KEY, "left")
+
+
 def _fragments(docs: DataFrame, window: int, size: int) -> DataFrame:
     """Pieces of the texts that overlap just so much that each window lies in exactly one."""
     texts = keyed(docs).select(*DOCUMENT_KEY, text_bytes("row.text").alias("data"))
@@ -296,7 +307,18 @@ def _coalesced(spans: Iterable[Sequence[int]]) -> list[list[int]]:
     return joined
 
 
+def _between(data: bytes, removed: list[list[int]]) -> Iterator[bytes]:
+    edges = [0, *chain.from_iterable(removed), len(data)]
+    return (data[start:end] for start, end in batched(edges, 2))
+
+
 def _cut(data: bytes, spans: list[list[int]] | None) -> tuple[list[tuple], bytes]:
     removed = _coalesced(sorted(spans or []))
-    edges = [0, *(edge for span in removed for edge in span), len(data)]
-    return list(map(tuple, removed)), b"".join(data[start:end] for start, end in batched(edges, 2))
+    return list(map(tuple, removed)), b"".join(_between(data, removed))
+
+
+def _remaining_text(data: bytes | None, spans: list[list[int]] | None) -> str | None:
+    if data is None:
+        return None
+    stretches = _between(data, _coalesced(sorted(spans or [])))
+    return "".join(stretch.decode(errors="ignore") for stretch in stretches)
