@@ -66,7 +66,7 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
-def test_counts_are_exact_for_common_rare_and_unknown_words(spark):
+def test_counts_are_exact_for_all_words_and_a_saved_model_scores_alike(spark, tmp_path):
     random = Random(2)
     rows = [*((n, prose(random, 60, "abC") + " " + "w" * 99) for n in range(40)), *odd_documents()]
     model = language_model.train(documents(spark, rows[5:-3]), SMALL)
@@ -74,6 +74,10 @@ def test_counts_are_exact_for_common_rare_and_unknown_words(spark):
     assert_same_rows([row[:-1] for row in scores], base_scores(rows[5:-3], rows))
     assert all(-np.inf < row[-1] < 0 for row in scores)
 
+    language_model.save(model, str(tmp_path))
+    loaded = language_model.load(spark, str(tmp_path))
+    assert_same_rows(language_model.score(documents(spark, rows), loaded), scores)
+
 
 def test_word_order_is_learnt_and_probabilities_stay_proper(spark):
     random, cycle = Random(3), "one two three four five six seven eight".split() * 9

@@ -23,8 +23,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.llm.batches import Batches, flat_bytes, slices_by_size, sum_over_partitions
 from tidemark.llm.corpus import checkpoint, uniform_hash
@@ -34,6 +36,8 @@ LONGEST_COMMON_WORD = 48
 
 _SLICE_BYTES = 4 * 2**20
 _ENDING_BYTES = 3
+_SAVED_COLUMNS = """totals array<long>, words array<string>, counts array<long>, predicted int,
+    buckets int, frequencies array<double>, units int, parameters array<float>"""
 
 
 class Settings(NamedTuple):
@@ -188,6 +192,34 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save(model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder: its counts as one table, and the rest as a single row."""
+    vocabulary, network = model.vocabulary, model.network
+    fields = {
+        "totals": [model.documents, model.tokens, model.types],
+        **vocabulary._replace(words=vocabulary.words.to_pylist())._asdict(),
+        "frequencies": network.frequencies,
+        "units": network.units,
+        "parameters": model.parameters,
+    }
+    row = pa.Table.from_pylist([fields], to_arrow_schema(StructType.fromDDL(_SAVED_COLUMNS)))
+    model.counts.write.parquet(f"{path}/counts")
+    model.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/network")
+
+
+def load(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save` wrote, to score other documents with."""
+    row = spark.read.schema(_SAVED_COLUMNS).parquet(f"{path}/network").first()
+    words = pa.array(row.words, pa.string())
+    return LanguageModel(
+        spark.read.parquet(f"{path}/counts"),
+        *row.totals,
+        Vocabulary(words, np.array(row.counts, np.int64), row.predicted, row.buckets),
+        Network(np.array(row.frequencies), row.units),
+        np.array(row.parameters, np.float32),
+    )
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and the offsets of the texts among them."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
