@@ -209,7 +209,7 @@ def _typed(text: str) -> object:
         return text
 
 
-_ASSIGNMENTS = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+ASSIGNMENTS = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder under which the tables lie"},
     "--namespace": {"default": NAMESPACE, "help": "catalog namespace (default: %(default)s)"},
@@ -220,7 +220,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of NAME.parquet datasets, or NAMESPACE.db"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "UTC time, ISO 8601"},
     "--follow": {"action": "store_true", "help": f"go on with a batch every {CHECKPOINT_INTERVAL}"},
-    "--option": {**_ASSIGNMENTS, "help": "an option for the topic's connector, passed on as it is"},
+    "--option": {**ASSIGNMENTS, "help": "an option for the topic's connector, passed on as it is"},
     "--group": {"required": True, "help": "name of the consumer group"},
     "--start": {"choices": ["earliest", "latest"], "default": "latest", "help": "if no offset"},
     "--offsets": {"help": "Parquet path of group offsets to take in first"},
@@ -233,7 +233,7 @@ _ARGUMENTS = {
     "--on-bad": {"choices": ["quarantine", "fail"], "default": "quarantine"},
     "--format": {"default": "parquet", "help": "of new feed tables, such as orc or iceberg"},
     "--flat": {"action": "store_true", "help": "do not partition new feed tables by day"},
-    "--param": {**_ASSIGNMENTS, "help": "value of :NAME in the query"},
+    "--param": {**ASSIGNMENTS, "help": "value of :NAME in the query"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print otherwise"},
     "feed": {"choices": [feed.tag for feed in FEEDS]},
@@ -272,7 +272,7 @@ _COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Ingest and analyse coin feeds.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting")
+    parser.add_argument("--conf", **ASSIGNMENTS, help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
