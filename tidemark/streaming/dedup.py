@@ -13,6 +13,8 @@ from tidemark.sources.warehouse import Warehouse, append_all_once
 from tidemark.streaming.job import STATE_ON_DISK, StreamJob
 from tidemark.streaming.rehearsal import rehearse
 
+_IDENTITY = ["source", "event_time", "payload_digest"]
+
 
 def first_copies(
     records: DataFrame,
@@ -29,11 +31,10 @@ def first_copies(
     tables = warehouse.set_up(feeds)
     digest = F.unhex(F.sha2(F.coalesce("data", F.lit("")), 256))
     messages = routed(records, feeds).withColumn("payload_digest", digest)
-    identity = [*columns_of(feeds), "payload_digest"]
     if forget_after is None:
-        new = _never_seen(messages, identity)
+        new = _never_seen(messages, columns_of(feeds))
     else:
-        new = _not_seen_within(messages, identity, forget_after)
+        new = _not_seen_within(messages, forget_after)
 
     def store(batch: DataFrame, commit: str) -> None:
         (tags,) = batch.agg(F.collect_set("source")).first()
@@ -43,21 +44,21 @@ def first_copies(
     return StreamJob(rows, store, tables.read, "update", STATE_ON_DISK)
 
 
-def _never_seen(messages: DataFrame, identity: list[str]) -> DataFrame:
+def _never_seen(messages: DataFrame, columns: list[str]) -> DataFrame:
     """The messages whose earliest and latest batch are one and the same.
 
     ``dropDuplicates`` would send every copy of a message to one task. An aggregate merges the
-    copies before the shuffle.
+    copies before the shuffle, but has to keep in its state the ``columns`` that it returns.
     """
     return (
         messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(identity)
+        .groupBy(*columns, "payload_digest")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
 
 
-def _not_seen_within(messages: DataFrame, identity: list[str], memory: timedelta) -> DataFrame:
+def _not_seen_within(messages: DataFrame, memory: timedelta) -> DataFrame:
     """The watermark follows the broker's clock, so a message that was merely sent late is kept.
 
     Records must be read in the order of the log, give or take ``memory``.
@@ -65,7 +66,7 @@ def _not_seen_within(messages: DataFrame, identity: list[str], memory: timedelta
     return (
         messages.withColumn("taken", F.timestamp_micros(clock.to_micros("append_time")))
         .withWatermark("taken", f"{memory // clock.SECOND} seconds")
-        .dropDuplicatesWithinWatermark(identity)
+        .dropDuplicatesWithinWatermark(_IDENTITY)
     )
 
 
