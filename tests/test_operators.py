@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.comparison import assert_same_rows, duck
 from tidemark.definitions import definition
-from tidemark.functions.clock import EPOCH, MINUTE
+from tidemark.functions.clock import EPOCH, MINUTE, SECOND
 from tidemark.functions.numbers import floor_div
 from tidemark.operators import layout
 from tidemark.operators.asof import asof_join
@@ -103,8 +103,9 @@ def test_sliding_refuses_fractions_of_a_minute(spark):
         sliding(spark.createDataFrame([], TIMED), {"w": (total("value"), timedelta(seconds=90))})
 
 
+@pytest.mark.parametrize("grain", [MINUTE, 2 * SECOND])
 @pytest.mark.parametrize("seconds", [0, 90, 600])
-def test_asof_join_takes_the_latest_quote_within_the_tolerance(spark, seconds):
+def test_asof_join_takes_the_latest_quote_within_the_tolerance(spark, seconds, grain):
     tolerance = timedelta(seconds=seconds)
     rows = [(time, value % 2) for time, value in timed_values(200, seed=3)]
     quotes = [(time, value % 2, value) for time, value in timed_values(60, seed=4)]
@@ -116,6 +117,7 @@ def test_asof_join_takes_the_latest_quote_within_the_tolerance(spark, seconds):
         value="v",
         quoted_at="quoted",
         tolerance=tolerance,
+        grain=grain,
     )
 
     def expected(time, key):
@@ -295,3 +297,14 @@ def test_key_filter_is_the_same_as_a_predicate_and_as_a_join(spark, monkeypatch,
     monkeypatch.setattr(layout, "MAX_PUSHED_VALUES", limit)
     keep = layout.key_filter(spark.range(0, 50, 5).union(spark.range(1)), "id")
     assert_same_rows(keep(spark.range(20)), [(0,), (5,), (10,), (15,)])
+
+
+def test_averages_of_a_series_that_is_far_longer_than_their_memory(spark):
+    dice, alphas = Random(9), {"fast": 0.999, "slow": 0.6}
+    rows = [(place, dice.uniform(1, 99)) for place in sorted(dice.sample(range(60_000), 3_000))]
+    expected, averages = [], [rows[0][1]] * len(alphas)
+    for place, value in rows:
+        averages = [a * value + (1 - a) * last for a, last in zip(alphas.values(), averages)]
+        expected.append((place, value, *averages))
+    series = spark.createDataFrame(rows, "place bigint, value double")
+    assert_same_rows(exponential_averages(series, "place", "value", alphas), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clock
+from tidemark.functions.numbers import floor_div
 from tidemark.operators.layout import stack
 
 
@@ -20,36 +21,40 @@ def asof_join(
     tolerance: timedelta,
     time: str = "event_time",
     keys: Sequence[str] = (),
+    grain: timedelta = clock.MINUTE,
 ) -> DataFrame:
     """Add to each row the latest quote with equal ``keys`` from ``tolerance`` ago up to its time.
 
     The new columns are ``quoted_at`` and ``value``, both null without a quote. Of several quotes
     at one time the greatest value counts.
 
-    Rows and quotes are merged minute by minute, and each minute's last quote is handed on to the
-    following minutes that it can reach. Quotes are reduced to one per instant here. Rows that may
-    repeat heavily should come from ``count_copies``.
+    Rows and quotes are merged in chunks of one ``grain``, and each chunk's last quote is handed on
+    to the following chunks until it is stale or superseded. Quotes are reduced to one per instant
+    here. Rows that may repeat heavily should come from ``count_copies``.
     """
-    minute = clock.period(time, clock.MINUTE).alias("_minute")
+    chunk = clock.period(time, grain).alias("_chunk")
     quotes = quotes.where(F.isnotnull(value))
     instants = quotes.groupBy(*keys, time).agg(F.max(value).alias(value))
-    reach = max(1, ceil(tolerance / clock.MINUTE))
-    following = F.explode(F.sequence(F.col("_minute") + 1, F.col("_minute") + reach))
+    reach = max(1, ceil(tolerance / grain))
+    in_hour = Window.partitionBy(*keys, floor_div("_chunk", ceil(clock.HOUR / grain)))
+    until = F.least(F.lead("_chunk").over(in_hour.orderBy("_chunk")), F.col("_chunk") + reach)
+    following = F.explode(F.sequence(F.col("_chunk") + 1, "_until"))
     handed_on = (
-        quotes.groupBy(*keys, minute)
+        quotes.groupBy(*keys, chunk)
         .agg(F.max(F.struct(time, value)).alias("_last"))
-        .select(*keys, "_last.*", following.alias("_minute"))
+        .withColumn("_until", until)
+        .select(*keys, "_last.*", following.alias("_chunk"))
     )
 
     # The frame includes all rows of the current instant, so a quote also serves its own time.
-    so_far = Window.partitionBy(*keys, "_minute").orderBy(time)
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(time)
     latest = {
         quoted_at: F.max(F.when(F.isnotnull(value), F.col(time))).over(so_far),
         "_quote": F.last(value, ignorenulls=True).over(so_far),
     }
     is_fresh = F.col(quoted_at) >= F.col(time) - tolerance
     return (
-        stack([stack([rows, instants]).select("*", minute), handed_on])
+        stack([stack([rows, instants]).select("*", chunk), handed_on])
         .withColumns(latest)
         .where(F.isnull(value))
         .select(

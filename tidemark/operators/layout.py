@@ -1,11 +1,14 @@
 """Helpers that decide how much is read and where it is processed, never what the result is."""
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import clock
+
 MAX_PUSHED_VALUES = 2_000
 
 
@@ -19,6 +22,16 @@ def use_all_cores(rows: DataFrame, *, scan: DataFrame | None = None) -> DataFram
     return rows.repartition(cores) if 0 < 2 * splits <= cores else rows
 
 
+def time_grain(rows: DataFrame) -> timedelta:
+    """The longest even part of a minute that cuts one busy hour into a chunk per shuffle partition.
+
+    A second is the shortest, as it holds no more than a thousand distinct message times.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grains = (seconds * clock.SECOND for seconds in (60, 30, 15, 5, 2))
+    return next((grain for grain in grains if clock.HOUR // grain >= partitions), clock.SECOND)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -6,9 +6,10 @@ samples. Here a window is put together from three running aggregates instead::
     window of the sample at 12:05:20, five minutes wide
 
     12:00:20 ... 12:01:00 | 12:01 | 12:02 | 12:03 | 12:04 | 12:05:00 ... 12:05:20
-    rest of first minute    whole minutes in between        start of its own minute
+    rest of first chunk     whole chunks in between         start of its own chunk
 
-A task holds one minute of distinct samples, or one window's width of minute totals.
+A chunk is a minute, or less on a large cluster. A task holds one chunk of distinct samples, or one
+window's width of chunk totals.
 """
 
 from collections.abc import Mapping
@@ -21,9 +22,7 @@ from tidemark.functions import clock
 from tidemark.functions.numbers import floor_div
 from tidemark.operators.copies import count_copies
 from tidemark.operators.folds import Fold
-from tidemark.operators.layout import stack
-
-_MICROS_PER_MINUTE = clock.MINUTE // clock.MICROSECOND
+from tidemark.operators.layout import stack, time_grain
 
 
 def sliding(
@@ -42,34 +41,36 @@ def sliding(
     if any(width < clock.MINUTE or width % clock.MINUTE for _, width in windows.values()):
         raise ValueError("window widths must be whole, positive numbers of minutes")
     folds = {name: fold for name, (fold, _) in windows.items()}
-    minutes = {name: width // clock.MINUTE for name, (_, width) in windows.items()}
+    grain = time_grain(samples)
+    chunk_size = grain // clock.MICROSECOND
+    chunks = {name: width // grain for name, (_, width) in windows.items()}
     position = -clock.to_micros(time) if ahead else clock.to_micros(time)
-    minute = floor_div("_position", _MICROS_PER_MINUTE)
+    chunk = floor_div("_position", chunk_size)
 
     values = {"_position": position}
     for name, fold in folds.items():
         values[name] = fold.value if fold.ignores_repeats else fold.value * F.col("copies")
     points = past = count_copies(samples, *samples.columns).withColumns(values)
     if all(fold.ignores_repeats for fold in folds.values()):
-        # Seen from a later minute, only the last occurrence of each value matters.
+        # Seen from a later chunk, only the last occurrence of each value matters.
         last = F.max("_position").alias("_position")
-        past = samples.withColumns(values).groupBy(minute, *folds).agg(last)
+        past = samples.withColumns(values).groupBy(chunk, *folds).agg(last)
 
-    reach = {name: count * _MICROS_PER_MINUTE for name, count in minutes.items()}
+    reach = {name: count * chunk_size for name, count in chunks.items()}
     result = _window_ends(
-        points, past, folds, reach, _MICROS_PER_MINUTE, near_end=include_own_time, far_end=True
+        points, past, folds, reach, chunk_size, near_end=include_own_time, far_end=True
     )
-    for count in sorted(set(minutes.values())):
-        alike = {name: fold for name, fold in folds.items() if minutes[name] == count}
-        result = _add_minutes_between(result, past, alike, count)
+    for count in sorted(set(chunks.values())):
+        alike = {name: fold for name, fold in folds.items() if chunks[name] == count}
+        result = _add_chunks_between(result, past, alike, chunk, count)
     return result.select(*samples.columns, "copies", *folds)
 
 
-def _add_minutes_between(
-    rows: DataFrame, past: DataFrame, folds: Mapping[str, Fold], width: int
+def _add_chunks_between(
+    rows: DataFrame, past: DataFrame, folds: Mapping[str, Fold], chunk: Column, width: int
 ) -> DataFrame:
-    """The whole minutes are the same problem one level up, in chunks as wide as the window."""
-    totals = past.groupBy(floor_div("_position", _MICROS_PER_MINUTE).alias("_position")).agg(
+    """The whole chunks are the same problem one level up, in chunks as wide as the window."""
+    totals = past.groupBy(chunk.alias("_position")).agg(
         *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
     reach = dict.fromkeys(folds, width)

@@ -2,11 +2,11 @@
 
 The recurrence is linear: the average after ``k`` rows of a chunk is what it would be from a start
 of zero, plus the average before the chunk times ``decay ** k``. Chunks are therefore smoothed in
-parallel, and only one summary per chunk is folded in sequence.
+parallel, and each then folds the summaries of the few chunks before it that still carry weight.
 """
 
 from collections.abc import Mapping
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,9 +46,13 @@ def exponential_averages(
         F.max(F.struct("_step", *alphas)).alias("end"), F.min_by(value, "_step").alias("first")
     )
 
-    # The only unpartitioned window. It holds one row per chunk.
+    # The only unpartitioned windows. They hold one row per chunk.
     in_order = Window.orderBy("_chunk")
-    earlier = F.collect_list("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows_before = F.sum("end._step").over(in_order) - F.col("end._step")
+    # Any weight has shrunk far below the precision of a double after this many rows.
+    memory = ceil(_MAX_EXPONENT / -log(max(decays.values())))
+    remembered = Window.orderBy("rows_before").rangeBetween(-memory - chunk_size, -1)
+    earlier = F.collect_list("end").over(remembered)
     seed = F.first("first").over(in_order).cast("double")
 
     def before_chunk(name: str) -> Column:
@@ -57,8 +61,10 @@ def exponential_averages(
 
         return F.aggregate("earlier", "seed", advance).alias(name)
 
-    starts = summaries.select("_chunk", earlier.alias("earlier"), seed.alias("seed")).select(
-        "_chunk", F.struct(*map(before_chunk, alphas)).alias("_start")
+    starts = (
+        summaries.withColumns({"rows_before": rows_before, "seed": seed})
+        .withColumn("earlier", earlier)
+        .select("_chunk", F.struct(*map(before_chunk, alphas)).alias("_start"))
     )
     averages = [
         (F.col(name) + F.col("_start")[name] * F.pow(decay, F.col("_step"))).alias(name)

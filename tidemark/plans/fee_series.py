@@ -11,6 +11,7 @@ from tidemark.functions.samples import is_usable
 from tidemark.operators.copies import count_copies, expand_copies, number_copies
 from tidemark.operators.folds import lowest, total
 from tidemark.operators.histograms import rank_values
+from tidemark.operators.layout import time_grain
 from tidemark.operators.running import running
 from tidemark.operators.sliding import sliding
 from tidemark.plans.fee_levels import daily_fee_counts
@@ -38,7 +39,7 @@ def rank_within_day(fees: DataFrame) -> DataFrame:
     placed = running(
         groups,
         keys=level,
-        chunks=[clock.period("event_time", clock.MINUTE)],
+        chunks=[clock.period("event_time", time_grain(fees))],
         order=["event_time"],
         before={"earlier": total("copies")},
     )

@@ -15,7 +15,7 @@ from tidemark.functions.numbers import correlation, floor_div
 from tidemark.functions.samples import all_usable, is_usable
 from tidemark.operators.asof import asof_join
 from tidemark.operators.copies import count_copies, expand_copies
-from tidemark.operators.layout import attach, stack
+from tidemark.operators.layout import attach, stack, time_grain
 from tidemark.operators.streaks import label_streaks
 from tidemark.plans.blocks import hourly_heights
 from tidemark.plans.fee_levels import tiers_long
@@ -196,6 +196,7 @@ def _priced(rows: DataFrame, prices: DataFrame, tolerance: timedelta) -> DataFra
         value="usd_price",
         quoted_at="price_time",
         tolerance=tolerance,
+        grain=time_grain(rows),
     )
 
 

@@ -10,6 +10,7 @@ from tidemark.functions.numbers import floor_div
 from tidemark.functions.samples import candle, closing, is_usable, month_of_hour
 from tidemark.operators.copies import count_copies, number_copies
 from tidemark.operators.folds import highest, lowest, total
+from tidemark.operators.layout import time_grain
 from tidemark.operators.running import running
 from tidemark.operators.smoothing import exponential_averages
 from tidemark.sources.datasets import load
@@ -61,7 +62,7 @@ def intraday_running(prices: DataFrame, mean_of: int = 12) -> DataFrame:
     placed = running(
         groups.withColumn("event_day", clock.day("event_time")),
         keys=["event_day"],
-        chunks=[clock.period("event_time", clock.MINUTE)],
+        chunks=[clock.period("event_time", time_grain(prices))],
         order=["event_time", "usd_price"],
         before={"rows_before": total("copies"), "earlier_peak": highest("usd_price")},
     )
@@ -79,21 +80,21 @@ def intraday_running(prices: DataFrame, mean_of: int = 12) -> DataFrame:
 def time_weighted_prices(prices: DataFrame, max_hold: timedelta = 10 * clock.MINUTE) -> DataFrame:
     """Each clock hour's mean price, where a price holds until the next one or for ``max_hold``.
 
-    Holding times are settled minute by minute, except that of a minute's last price. Only those
+    Holding times are settled in short chunks, except that of a chunk's last price. Only those
     last prices are then lined up per hour, also in the following hours that they can reach.
     """
     hold = max_hold // clock.MICROSECOND
-    minute, hour = clock.MINUTE // clock.MICROSECOND, clock.HOUR // clock.MICROSECOND
+    chunk, hour = time_grain(prices) // clock.MICROSECOND, clock.HOUR // clock.MICROSECOND
     instants = (
         prices.where(is_usable("usd_price"))
         .groupBy(clock.to_micros("event_time").alias("at"))
         .agg(F.max("usd_price").alias("usd"))
-        .withColumn("minute", floor_div("at", minute))
+        .withColumn("chunk", floor_div("at", chunk))
     )
-    until_next = F.lead("at").over(Window.partitionBy("minute").orderBy("at")) - F.col("at")
-    minutes = (
+    until_next = F.lead("at").over(Window.partitionBy("chunk").orderBy("at")) - F.col("at")
+    chunks = (
         instants.withColumn("held", F.least(F.zeroifnull(until_next), F.lit(hold)))
-        .groupBy("minute")
+        .groupBy("chunk")
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
@@ -105,12 +106,12 @@ def time_weighted_prices(prices: DataFrame, max_hold: timedelta = 10 * clock.MIN
 
     own_hour = floor_div("last_at", hour)
     expiry = F.col("last_at") + hold
-    next_at = F.lead("first_at").over(Window.partitionBy("hour").orderBy("minute"))
+    next_at = F.lead("first_at").over(Window.partitionBy("hour").orderBy("chunk"))
     start = F.greatest("last_at", F.col("hour") * hour)
     end = F.least(next_at, expiry, (F.col("hour") + 1) * hour)
     is_own = (F.col("hour") == own_hour).cast("int")
     return (
-        minutes.withColumn("hour", F.explode(F.sequence(own_hour, floor_div(expiry, hour))))
+        chunks.withColumn("hour", F.explode(F.sequence(own_hour, floor_div(expiry, hour))))
         .withColumn("last_held", F.greatest(end - start, F.lit(0)))
         .groupBy("hour")
         .agg(
