@@ -45,6 +45,27 @@ def test_reading_stops_once_the_rest_is_ruled_out():
     assert len(rows) < 200 and read <= 0.6 * len(shard.postings)
 
 
+def test_good_scores_from_other_shards_shorten_the_reading():
+    vectors = np.rint(np.random.default_rng(2).normal(0, 100, (4_000, 64)))
+    shard, query = Shard.build(np.arange(4_000), vectors), vectors[0]
+    _, alone = shard.possible_members(query, shard.ids != 0, 5)
+    _, helped = shard.possible_members(query, shard.ids != 0, 5, np.full(5, int(query @ query)))
+    assert helped < alone
+
+
+def test_a_later_shard_wins_a_tie_with_a_smaller_id():
+    vectors, query = np.ones((50, 2)), np.ones(2)
+    so_far = Shard.build(np.arange(1, 100, 2), vectors).top(-1, query, 4)
+    ids, scores = Shard.build(np.arange(0, 100, 2), vectors).top(-1, query, 4, so_far)
+    assert (ids.tolist(), scores.tolist()) == ([0, 1, 2, 3], [2] * 4)
+
+
+def test_wide_vectors_are_packed_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_COMPONENTS", 1_000)
+    table = spark.createDataFrame([(number, [0.5] * 40) for number in range(100)], COLUMNS)
+    assert search.build_index(table).count() == 4
+
+
 def test_shards_and_blocks_with_odd_rows_match_brute_force(spark):
     vectors = np.random.default_rng(1).normal(0, 0.2, (300, 8)).astype(np.float32).tolist()
     odd = [None, [], [1.0], [0.5] * 11, [None, 1.0], [float("nan")], [float("-inf")], [2.0**40] * 2]

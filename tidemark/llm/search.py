@@ -6,8 +6,9 @@ impact, the size of what they add to a score (Anh and Moffat, 2006). What is sti
 quantising lost bound every score. Reading stops only when that bound proves that all but a few
 vectors are out of the top k; those few are scored exactly.
 
-Queries travel in blocks, and each task meets one block with one shard at a time, so neither side
-is broadcast. Ties go to the smaller id, and a query never finds its own id.
+Queries are broadcast in blocks of bounded size, one block per scan of the index, so the index is
+never copied. A task carries each query's best vectors from shard to shard, which raises the score
+to beat. Ties go to the smaller id, and a query never finds its own id.
 
 Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter vector
 counts as padded with zeros. Repeated rows count once. Scores beyond 64 bits saturate. Other columns
@@ -16,25 +17,40 @@ are ignored, and an empty table gives an empty result.
 
 import io
 from collections.abc import Callable, Iterable
+from itertools import chain, repeat
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import Batches
 from tidemark.llm.corpus import LARGEST_LONG, checkpoint
+from tidemark.operators.layout import use_all_cores
+from tidemark.session import temporary_settings
+from tidemark.sources import scratch
+from tidemark.sources.files import Folder
+
+Best = tuple[np.ndarray, np.ndarray]
+"""Ids and exact scores, best first."""
 
 SCALE = 1024
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 8_192
 
+# Wide vectors make for shorter shards and blocks, so that either holds about 32 MB at most.
+MAX_COMPONENTS = 2**22
+
 _LEVELS = 31
 _PROOF_POINTS = (0.25, 0.6, 0.8, 0.9, 1.0)
 _RESCORED_SHARE = 1 / 32
-_MOST_TASKS = 2**20
+_NONE = np.zeros(0, np.int64)
+
+# A shard or a block is one row of several MB, and by default a scan unpacks thousands at once.
+_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 
 class Shard(NamedTuple):
@@ -61,19 +77,23 @@ class Shard(NamedTuple):
         rounding = np.abs(vectors - levels * steps).max(axis=0)
         return cls(ids, vectors, postings, sizes, dimensions, values, rounding)
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` vectors."""
+    def top(self, query_id: int, query: np.ndarray, k: int, so_far: Best = (_NONE, _NONE)) -> Best:
+        """The best ``k`` of this shard's vectors and those that other shards gave ``so_far``."""
         width = self.vectors.shape[1]
         query = np.pad(query[:width], (0, max(0, width - len(query))))
-        rows, _ = self.possible_members(query, self.ids != query_id, k)
-        scores = _exact_scores(self.vectors[rows], query)
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[rows[best]], scores[best]
+        rows, _ = self.possible_members(query, self.ids != query_id, k, so_far[1])
+        own = self.ids[rows], _exact_scores(self.vectors[rows], query)
+        ids, scores = map(np.concatenate, zip(so_far, own))
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
 
     def possible_members(
-        self, query: np.ndarray, eligible: np.ndarray, k: int
+        self, query: np.ndarray, eligible: np.ndarray, k: int, rivals: np.ndarray = _NONE
     ) -> tuple[np.ndarray, int]:
-        """The rows that no proof keeps out of the top ``k``, and how many postings were read."""
+        """The rows that no proof keeps out of the top ``k``, and how many postings were read.
+
+        ``rivals`` are the scores of vectors in other shards.
+        """
         impacts = query[self.dimensions] * self.values
         rounding = np.abs(query) * self.rounding
         order = np.argsort(-np.abs(impacts))[: np.count_nonzero(impacts)]
@@ -94,7 +114,7 @@ class Shard(NamedTuple):
             read += len(places)
 
             leaders = np.argpartition(partial, -k)[-k:]
-            to_beat = _exact_scores(self.vectors[leaders], query).min()
+            to_beat = np.sort(np.append(rivals, _exact_scores(self.vectors[leaders], query)))[-k]
             # The last term is far more than floating-point sums of this size can be off by.
             slack = self._slack(impacts, order[done:], rounding) + 1e-9 * largest_score
             possible = np.flatnonzero(partial + slack >= to_beat)
@@ -127,29 +147,32 @@ def search(
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``."""
-
-    def search_cells(batches: Batches) -> Batches:
-        for batch in batches:
-            for shard_data, block_data in zip(batch["shard_data"], batch["block_data"]):
-                shard, (query_ids, block) = Shard(*_load(shard_data)), _load(block_data)
-                ids, scores = zip(*(shard.top(*query, k) for query in zip(query_ids, block)))
-                askers = np.repeat(query_ids, list(map(len, ids)))
-                columns = [askers, np.concatenate(ids), np.concatenate(scores)]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
+    spark, shards = index.sparkSession, use_all_cores(index.select("data"))
     blocks = _packed(queries, scale, block_queries, lambda *arrays: arrays)
-    n_shards, n_blocks = (1 + (side.agg(F.max("part")).first()[0] or 0) for side in (index, blocks))
-
-    def in_cells(side: DataFrame, own_step: int, other_step: int, others: int) -> DataFrame:
-        """A copy of each part for every cell of its row or column in the grid of parts."""
-        first = F.col("part") * own_step
-        cells = F.sequence(first, first + (others - 1) * other_step, F.lit(other_step))
-        copies = side.select(F.explode(cells).alias("cell"), "data")
-        return copies.repartition(min(2 * n_shards * n_blocks, _MOST_TASKS), "cell")
-
-    shards = in_cells(index, n_blocks, 1, n_blocks).toDF("cell", "shard_data")
-    cells = shards.join(in_cells(blocks, 1, n_blocks, n_shards).toDF("cell", "block_data"), "cell")
-    found = cells.mapInArrow(search_cells, "query_id long, vec_id long, score long")
+    results = Folder(spark, scratch.new_path(spark, "neighbours"))
+    results.create()
+    with temporary_settings(spark, _LARGE_ROWS):
+        for (part,) in blocks.select("part").collect():
+            block = spark.sparkContext.broadcast(blocks.where(F.col("part") == part).first().data)
+            _search_block(shards, block, k).write.parquet(results.path, mode="append")
+            block.destroy()
+    schema = "query_id long, rank int, vec_id long, score long"
+    return spark.read.schema(schema).parquet(results.path)
+
+
+def _search_block(shards: DataFrame, block: Broadcast, k: int) -> DataFrame:
+    def search_shards(batches: Batches) -> Batches:
+        query_ids, vectors = _load(block.value)
+        best = [(_NONE, _NONE)] * len(query_ids)
+        for data in chain.from_iterable(batch["data"] for batch in batches):
+            shard = Shard(*_load(data.as_py()))
+            best = list(map(shard.top, query_ids, vectors, repeat(k), best))
+        ids, scores = zip(*best)
+        askers = np.repeat(query_ids, list(map(len, ids)))
+        columns = [askers, np.concatenate(ids), np.concatenate(scores)]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    found = shards.mapInArrow(search_shards, "query_id long, vec_id long, score long")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -170,13 +193,15 @@ def _packed(vectors: DataFrame, scale: int, size: int, arrange: Callable[..., tu
 
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(F.isnotnull("vec_id") & is_finite)
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, ceil(vectors.count() / size))))
+    count, width = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+    parts = ceil(max(1, count / size, count * width / MAX_COMPONENTS))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
     dealt = usable.select(part.alias("part"), F.col("vec_id").cast("long"), "embedding")
     return checkpoint(dealt.groupBy("part").applyInArrow(pack, "part long, data binary"))
 
 
-def _load(data: pa.BinaryScalar) -> Iterable[np.ndarray]:
-    return np.load(io.BytesIO(data.as_py())).values()
+def _load(data: bytes) -> Iterable[np.ndarray]:
+    return np.load(io.BytesIO(data)).values()
 
 
 def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
