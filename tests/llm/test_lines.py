@@ -75,6 +75,32 @@ def test_wider_bounds_match_brute_force(spark, max_edits):
     assert_same_rows(found, expected)
 
 
+def test_near_copies_of_five_to_seven_words_go_by_default(spark):
+    # The lines and their altered copies are made up for the test.
+    pairs = [
+        ("the ferry leaves at nine today", "the ferry leaves at ten today"),
+        ("bring your own warm coat", "bring your own dry coat"),
+        ("no dogs on the upper deck", "no big dogs on the upper deck"),
+        ("tickets are sold on board only", "tickets are sold on board"),
+        ("open on Monday", "open on Friday"),
+    ]
+    first, second = map("\n".join, zip(*pairs))
+    docs = documents(spark, [(1, first), (2, second), (3, "the ferry sails at nine today")])
+    expected = [(1, first, 5, 0, 0), (2, "open on Friday", 5, 0, 4), (3, "", 1, 0, 1)]
+    assert_same_rows(lines.deduplicate_lines(docs), expected)
+    assert_same_rows(lines.drop_duplicate_lines(docs), with_extras(r[:2] for r in expected[:2]))
+
+
+def test_long_lines_of_few_words_are_matched_by_characters(spark):
+    # The lines, the address and their altered copies are made up for the test.
+    unspaced, link = "渡轮今天上午九点从北码头出发😀", "see example.org/timetable/summer"
+    kept = [unspaced, link, unspaced.replace("上午", "夜里"), " ".join(unspaced), "Deck 1", "Deck 2"]
+    near = [unspaced.replace("九", "十"), unspaced[:-1], f"小{unspaced}", f" {link}s"]
+    first, second = "\n".join(kept), "\n".join([*near, link.replace(" ", "\t ")])
+    found = lines.deduplicate_lines(documents(spark, [(1, first), (2, second)]))
+    assert_same_rows(found, [(1, first, 6, 0, 0), (2, "", 5, 1, 4)])
+
+
 def test_a_bound_that_could_replace_a_whole_line_is_refused(spark):
     with pytest.raises(ValueError, match="less than min_units"):
         lines.deduplicate_lines(documents(spark, []), min_units=3, max_edits=3)

@@ -94,7 +94,7 @@ def _search(queries: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 _ARGUMENTS = {
     "--units": {"choices": _UNITS, "default": "words", "help": "what one edit changes"},
-    "--min-units": {"type": int, "default": lines.MIN_UNITS, "help": "shorter lines match exactly"},
+    "--min-units": {"type": int, "default": lines.MIN_UNITS, "help": "to match a line by units"},
     "--max-edits": {"type": int, "default": lines.MAX_EDITS},
     "--min-length": {"type": int, "default": substrings.MIN_LENGTH, "help": "in bytes"},
     "--shingle-words": {"type": int, "default": simhash.SHINGLE_WORDS},

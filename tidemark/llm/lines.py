@@ -3,6 +3,8 @@
 A line is a sequence of units: its words, or its characters. It goes if an earlier line of the
 corpus, by ``doc_id`` and then by position, is at most ``max_edits`` away, where an edit inserts,
 deletes or replaces a unit. Lines are judged on the input, whether or not that earlier line stays.
+A long line with too few words to be matched by them, as in a script without spaces, is matched
+with the other such lines by its characters.
 
 1. Equal lines are collapsed to their earliest occurrence, so boilerplate is no hot key later on.
 2. Of ``max_edits + 1`` segments of a line, the edits leave one intact. A line that shares none with
@@ -37,10 +39,13 @@ from tidemark.operators.layout import attach, stack
 
 Units = Callable[[Column], Column]
 
-MIN_UNITS = 8
+MIN_UNITS = 5
 MAX_EDITS = 1
 MAX_FILTER_WORDS = 2**21
 
+# About five short words, spaced or not: twenty Latin letters, or seven Chinese characters.
+LONG_LINE_BYTES = 20
+
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
 
@@ -60,7 +65,8 @@ def deduplicate_lines(
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_exact`` and ``n_near``.
 
     The last two count the lines that went as copies and as near copies. One edit changes the sense
-    of a short line, so a line of fewer than ``min_units`` units matches its exact copies only.
+    of a short line, so a line of fewer than ``min_units`` units is matched by its characters if it
+    has ``LONG_LINE_BYTES``, and otherwise matches its exact copies only.
     """
     rewritten = _rewrite(docs, units, min_units, max_edits)
     return rewritten.select("row.doc_id", "text", "n_lines", "n_exact", "n_near")
@@ -76,13 +82,28 @@ def drop_duplicate_lines(
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _compared_units(line: Column, units: Units, min_units: int) -> Column:
+    """The line's units, or the characters of a long line that has too few of them.
+
+    Those characters are marked with a line break, so that none equals a word of one letter.
+    """
+    found = units(line)
+    if units is characters:
+        return found
+    joined = F.array_join(found, " ")
+    is_unspaced = (F.size(found) < min_units) & (F.octet_length(joined) >= LONG_LINE_BYTES)
+    marked = F.regexp_replace(joined, "(?s).", "$0\n")
+    return F.when(is_unspaced, F.regexp_extract_all(marked, F.lit("(?s).\n"), 0)).otherwise(found)
+
+
 def _duplicates(
     docs: DataFrame, units: Units, min_units: int, max_edits: int, store: Checkpoint
 ) -> DataFrame:
     """The lines that go: their document's key, ``line_no`` from 0, and if they are ``exact``."""
     numbered = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     lines = keyed(docs).select(*DOCUMENT_KEY, numbered).where(F.col("line").rlike(WORD_PATTERN))
-    as_units = [F.struct(*_PLACE).alias("place"), units(F.col("line")).alias("units")]
+    compared = _compared_units(F.col("line"), units, min_units)
+    as_units = [F.struct(*_PLACE).alias("place"), compared.alias("units")]
 
     content = F.unhex(F.substring(F.sha2(F.array_join("units", " "), 256), 1, 32))
     segments = F.when(F.size("units") >= min_units, _segment_keys(F.col("units"), max_edits))
