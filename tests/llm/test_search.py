@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.query_plans import plan
 from tidemark.llm import search
+from tidemark.llm.corpus import checkpoint
 from tidemark.llm.search import Shard
 
 COLUMNS = "vec_id long, embedding array<float>"
@@ -76,6 +78,21 @@ def test_shards_and_blocks_with_odd_rows_match_brute_force(spark):
     assert_same_rows(found, brute_force(rows, range(-3, 30), 10))
 
 
+def test_query_blocks_stay_on_the_cluster_and_share_their_jobs(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(60, 4)).astype("f4").tolist()))
+    table, context = spark.createDataFrame(rows, COLUMNS), spark.sparkContext
+    index, plans, jobs = search.build_index(table, shard_vectors=5), [], []
+    monkeypatch.setattr(context, "broadcast", lambda _: pytest.fail("a block was broadcast"))
+    monkeypatch.setattr(search, "checkpoint", lambda df: plans.append(plan(df)) or checkpoint(df))
+    for size in (60, 6):
+        before = max(context.statusTracker().getJobIdsForGroup())
+        found = search.search(index, table, 3, block_queries=size)
+        jobs.append(max(context.statusTracker().getJobIdsForGroup()) - before)
+        assert_same_rows(found, brute_force(rows, range(60), 3))
+    assert jobs[1] < 2 * jobs[0]
+    assert "CartesianProduct" in plans[-1] and "Broadcast" not in "".join(plans)
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_tables_with_fewer_rows_than_wanted(spark, size):
     rows = [(number, [-1.0 * number, 0.5]) for number in range(size)]

@@ -6,9 +6,9 @@ impact, the size of what they add to a score (Anh and Moffat, 2006). What is sti
 quantising lost bound every score. Reading stops only when that bound proves that all but a few
 vectors are out of the top k; those few are scored exactly.
 
-Queries are broadcast in blocks of bounded size, one block per scan of the index, so the index is
-never copied. A task carries each query's best vectors from shard to shard, which raises the score
-to beat. Ties go to the smaller id, and a query never finds its own id.
+Queries are stored in blocks of bounded size, which the tasks read from the shared folder, all in
+one job. A task carries each query's best vectors from shard to shard, which raises the score to
+beat. Ties go to the smaller id, and a query never finds its own id.
 
 Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter vector
 counts as padded with zeros. Repeated rows count once. Scores beyond 64 bits saturate. Other columns
@@ -17,13 +17,12 @@ are ignored, and an empty table gives an empty result.
 
 import io
 from collections.abc import Callable, Iterable
-from itertools import chain, repeat
+from itertools import chain, groupby, repeat
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +30,6 @@ from tidemark.llm.batches import Batches
 from tidemark.llm.corpus import LARGEST_LONG, checkpoint
 from tidemark.operators.layout import use_all_cores
 from tidemark.session import temporary_settings
-from tidemark.sources import scratch
-from tidemark.sources.files import Folder
 
 Best = tuple[np.ndarray, np.ndarray]
 """Ids and exact scores, best first."""
@@ -49,8 +46,12 @@ _PROOF_POINTS = (0.25, 0.6, 0.8, 0.9, 1.0)
 _RESCORED_SHARE = 1 / 32
 _NONE = np.zeros(0, np.int64)
 
-# A shard or a block is one row of several MB, and by default a scan unpacks thousands at once.
-_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
+# A shard or a block is one row of several MB, and by default Spark holds thousands at once.
+_LARGE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
 
 
 class Shard(NamedTuple):
@@ -147,32 +148,31 @@ def search(
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``."""
-    spark, shards = index.sparkSession, use_all_cores(index.select("data"))
+    shards = use_all_cores(index.select(F.col("data").alias("shard")))
     blocks = _packed(queries, scale, block_queries, lambda *arrays: arrays)
-    results = Folder(spark, scratch.new_path(spark, "neighbours"))
-    results.create()
-    with temporary_settings(spark, _LARGE_ROWS):
-        for (part,) in blocks.select("part").collect():
-            block = spark.sparkContext.broadcast(blocks.where(F.col("part") == part).first().data)
-            _search_block(shards, block, k).write.parquet(results.path, mode="append")
-            block.destroy()
-    schema = "query_id long, rank int, vec_id long, score long"
-    return spark.read.schema(schema).parquet(results.path)
-
-
-def _search_block(shards: DataFrame, block: Broadcast, k: int) -> DataFrame:
+    with temporary_settings(index.sparkSession, _LARGE_ROWS):
+        return checkpoint(_search_blocks(shards, blocks, k))
+
+
+def _search_blocks(shards: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     def search_shards(batches: Batches) -> Batches:
-        query_ids, vectors = _load(block.value)
-        best = [(_NONE, _NONE)] * len(query_ids)
-        for data in chain.from_iterable(batch["data"] for batch in batches):
-            shard = Shard(*_load(data.as_py()))
-            best = list(map(shard.top, query_ids, vectors, repeat(k), best))
-        ids, scores = zip(*best)
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        columns = [askers, np.concatenate(ids), np.concatenate(scores)]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    found = shards.mapInArrow(search_shards, "query_id long, vec_id long, score long")
+        rows = chain.from_iterable(zip(*batch.columns) for batch in batches)
+        for _, of_block in groupby(rows, key=lambda row: row[0].as_py()):
+            best = None
+            for _, block, data in of_block:
+                if best is None:
+                    query_ids, vectors = _load(block.as_py())
+                    best = [(_NONE, _NONE)] * len(query_ids)
+                shard = Shard(*_load(data.as_py()))
+                best = list(map(shard.top, query_ids, vectors, repeat(k), best))
+            ids, scores = zip(*best)
+            askers = np.repeat(query_ids, list(map(len, ids)))
+            columns = [askers, np.concatenate(ids), np.concatenate(scores)]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    # With this hint nothing is broadcast: a task reads a split of each side and pairs them itself.
+    pairs = blocks.hint("shuffle_replicate_nl").crossJoin(shards).select("part", "data", "shard")
+    found = pairs.mapInArrow(search_shards, "query_id long, vec_id long, score long")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
