@@ -11,9 +11,9 @@ from tidemark.llm import lines, mixing, packing, quality, queries, simhash
 from tidemark.llm.corpus import checkpoint
 from tidemark.operators.layout import use_all_cores
 
-# Copies have just been removed, so the mix repeats nothing. It is smaller than the corpus instead,
-# which leaves room to balance the domains.
-MIXTURE = queries.MIXTURE._replace(size=0.6, max_rate=1.0)
+# Copies have just been removed, so the mix repeats nothing. It is as large as its scarcest domain
+# allows, so documents go only to balance the domains.
+MIXTURE = queries.MIXTURE._replace(size=None, max_rate=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose, with_extras, words_of
 from tidemark.llm import domains, mixing
@@ -79,6 +80,31 @@ def test_without_labels_every_document_with_words_is_kept(spark):
     assert_same_rows(mixing.mix(docs, blind, Mixture({"news": 1})), expected)
 
 
+@pytest.mark.parametrize(
+    ("counts", "taken"),
+    [
+        ((60, 20, 20, 0), (60, 20, 20, 0)),
+        ((60, 20, 5, 15), (15, 5, 5, 0)),
+        ((60, 30, 0, 10), (60, 20, 0, 0)),
+    ],
+    ids=["balanced", "scarce", "absent"],
+)
+def test_the_pipeline_takes_the_largest_balanced_mix(spark, counts, taken):
+    members = np.repeat(np.eye(4), counts, axis=0)
+    posteriors = pa.array(list(0.9996 * members + 0.0001))
+    table = spark.createDataFrame(pa.table({"n_tokens": [10] * 100, "posteriors": posteriors}))
+    known = DomainClassifier(("en", "de", "es", "junk"), None)
+    fitted = mixing.fit_rates(table.coalesce(1), known, corpus_pipeline.MIXTURE)
+    rates, _ = fitted.replay(posteriors)
+    assert rates @ members == pytest.approx(taken, abs=0.1)
+
+
+def test_the_pipeline_keeps_everything_with_no_domain_to_balance(spark):
+    docs = documents(spark, ROWS)
+    blind = domains.fit_classifier(docs, spark.createDataFrame([], LABEL_COLUMNS))
+    assert_same_rows(mixing.mix(docs, blind, corpus_pipeline.MIXTURE), with_extras(ROWS))
+
+
 def test_an_empty_table_stays_empty(spark, classifier):
     plan = mixing.sampling_plan(documents(spark, []), classifier, Mixture({"news": 1}))
     assert rows_of(plan) == []

@@ -36,11 +36,15 @@ class Mixture(NamedTuple):
     """What is wanted. ``size`` is the mix's tokens as a multiple of those of the corpus.
 
     Weights are scaled to add up to one over the domains that the classifier knows.
+
+    A ``size`` of None asks for the largest mix in which no domain's target exceeds ``max_rate``
+    times its tokens. A domain that is no document's likeliest then has no weight, as it would leave
+    the mix empty. With no domain to balance, the size is that of the corpus.
     """
 
     weights: Mapping[str, float]
     other_weight: float = 0.0
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
     seed: int = 0
 
@@ -96,13 +100,16 @@ def fit_rates(
     max_iterations: int = MAX_ITERATIONS,
 ) -> RateFunction:
     """Descend until no domain's expected total moves by more than ``TOLERANCE`` of the mix."""
-    rates = RateFunction(float(min(mixture.size, mixture.max_rate)), mixture.max_rate)
     weights = np.array([mixture.weights.get(d, mixture.other_weight) for d in classifier.domains])
+    size = mixture.size
+    if size is None:
+        size, weights = _largest_mix(classified, weights, mixture.max_rate)
+    rates = RateFunction(float(min(size, mixture.max_rate)), mixture.max_rate)
     if not weights.sum() * rates.start > 0:
         return rates
     totals, ahead = _expected_totals(classified, rates, len(weights))
     available = np.maximum(totals / rates.start, 1e-9)
-    targets = mixture.size * available.sum() * weights / weights.sum()
+    targets = size * available.sum() * weights / weights.sum()
     for _ in range(max_iterations):
         rates = rates._replace(residuals=(*rates.residuals, (ahead - targets) / available))
         before = np.array([totals, ahead])
@@ -113,6 +120,29 @@ def fit_rates(
     return rates
 
 
+def _largest_mix(
+    classified: DataFrame, weights: np.ndarray, max_rate: float
+) -> tuple[float, np.ndarray]:
+    """The size that uses up the scarcest domain, and the weights without those of absent ones."""
+    posterior = F.col("posterior")
+    likeliest = (posterior == F.array_max("posteriors")) & (posterior > F.array_min("posteriors"))
+    memberships = classified.where(F.col("n_tokens") > 0).select(
+        "n_tokens", "posteriors", F.posexplode("posteriors").alias("domain", "posterior")
+    )
+    by_domain = memberships.groupBy("domain").agg(
+        F.sum(F.col("n_tokens") * posterior), F.bool_or(likeliest)
+    )
+    tokens, present = np.zeros((2, len(weights)))
+    for domain, total, is_present in by_domain.collect():
+        tokens[domain], present[domain] = total, is_present
+    weights = weights * present
+    wanted = weights > 0
+    if not wanted.any():
+        return 1.0, weights
+    largest = max_rate * weights.sum() * (tokens[wanted] / weights[wanted]).min()
+    return largest / tokens.sum(), weights
+
+
 def _classification(classifier: DomainClassifier) -> Column:
     classify = batched_udf(
         lambda data: (len(data.split()), classifier.posteriors(data)),
