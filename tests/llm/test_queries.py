@@ -77,13 +77,26 @@ def test_deduplicated_lines(spark, data_dir, texts):
 
 
 def test_repeated_substrings(spark, data_dir, texts):
-    expected = [
+    cuts = [
         (doc_id, size, size - len(kept), len(removed), sha256(kept))
         for doc_id, size, removed, kept in test_substrings.brute_force(texts, 400)
     ]
+    expected = [
+        (*cut, len(spans), sum(span["end"] - span["start"] for span in spans))
+        for cut, (_, spans) in zip(cuts, test_substrings.brute_force_passages(texts, 51))
+    ]
     assert_same_rows(queries.repeated_substrings(spark, data_dir), expected)
 
 
+def test_a_repeat_of_over_50_words_shows_though_it_is_too_short_to_be_removed(spark, tmp_path):
+    long, short = (" ".join(f"{tag}{n}" for n in range(k)) for tag, k in (("a", 51), ("b", 50)))
+    rows = [(n, f"before{n} {body} after{n}") for n, body in enumerate([long, long, short, short])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(1, len(long)), (1, len(long)), (0, 0), (0, 0)]
+    expected = [(n, len(text), 0, 0, sha256(text.encode()), *found[n]) for n, text in rows]
+    assert_same_rows(queries.repeated_substrings(spark, str(tmp_path)), expected)
+
+
 def test_simhash_groups(spark, data_dir, texts):
     expected = [(i, f"{value:016x}", least) for i, value, least in test_simhash.brute_force(texts)]
     assert_same_rows(queries.simhash_groups(spark, data_dir), expected)

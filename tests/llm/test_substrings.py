@@ -1,6 +1,7 @@
 """The merge sort sorts, and the repeats that it finds are those of a count of all windows."""
 
 import os
+import re
 from collections import Counter
 from itertools import compress, groupby, pairwise
 from random import Random
@@ -31,6 +32,19 @@ def brute_force(rows, window: int):
         yield doc_id, len(data), removed, bytes(compress(data, stays))
 
 
+def brute_force_passages(rows, window: int):
+    texts = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for _, text in rows]
+    plain = [tuple(word[0] for word in words) for words in texts]
+    counts = Counter(t[i : i + window] for t in plain for i in range(len(t) - window + 1))
+    for (doc_id, _), words, own in zip(rows, texts, plain):
+        covered = [False] * len(words)
+        for start in range(len(words) - window + 1):
+            if counts[own[start : start + window]] > 1:
+                covered[start : start + window] = [True] * window
+        runs = [list(run) for hit, run in groupby(range(len(words)), covered.__getitem__) if hit]
+        yield doc_id, [{"start": words[r[0]].start(), "end": words[r[-1]].end()} for r in runs]
+
+
 def encoded(runs) -> list[bytes]:
     return [encode_run([(string, string[::-1]) for string in sorted(run)]) for run in runs]
 
@@ -113,3 +127,51 @@ def test_documents_come_back_with_whole_characters_and_all_columns(spark):
     rows = [(1, f"one é{passage}é end"), (2, f"two ©{passage}è stop"), (3, passage), *odd]
     kept = substrings.drop_repeats(documents(spark, rows), min_length=64)
     assert_same_rows(kept, with_extras([(1, "one  end"), (2, "two  stop"), (3, ""), *odd]))
+
+
+def test_passages_are_whole_words_under_any_white_space(spark):
+    random = Random(11)
+    words, long = prose(random, 400).split(), prose(random, 15_000)
+    texts = [f"{n} {' '.join(words[:50])} {n}" for n in range(3)]
+    texts += [f"{n} {gap.join(words[60:111])} {n}" for n, gap in enumerate([" ", "\r\n", "\x0b "])]
+    texts += [gap.join(words[60:111]) for gap in ("\xa0", "\x1c", "\x85")]
+    texts += [f"{n}{' '.join(words[120:171])}" for n in ("", "x")]
+    texts += [f"{' '.join(words[180:231])}{n}" for n in ("", "x", "\0")]
+    texts += [" ".join([*words[240:300], "and", *words[240:300]]), " ".join(words[310:370] * 2)]
+    texts += [" ".join("z" * 51), "y " * 52, " ".join("y" * 51), "ab cd ef " * 900, " " * 500]
+    texts += [long, f"{'w' * 40_000} {long[20_000:70_000]}", long[:500] + " " * 70_000 + long[500:]]
+    rows = [*enumerate(texts), *odd_documents()]
+    result = substrings.remove_repeats(documents(spark, rows), passage_words=51)
+    assert_same_rows(result.select("doc_id", "passages"), brute_force_passages(rows, 51))
+    assert_same_rows(result.drop("passages"), brute_force(rows, 400))
+
+
+@pytest.mark.parametrize(
+    ("window", "budget"),
+    [(8, Budget()), (20, Budget(50, 40, 30_000, 3)), (51, Budget(500, 100, 10**6, 20, 5_000))],
+)
+def test_hot_prefixes_and_tight_budgets_change_no_passage(spark, monkeypatch, window, budget):
+    monkeypatch.setattr(substrings, "MAX_RANGES", 4)
+    monkeypatch.setattr(substrings, "MAX_REDUCERS", 3)
+    random = Random(window)
+
+    def noise(length: int) -> str:
+        return "".join(random.choices(["a ", "ab ", "ba\n"], k=length))
+
+    shared, copied = noise(window - 4), noise(3 * window)
+    texts = [noise(random.randrange(60)) + shared + noise(random.randrange(60)) for _ in range(150)]
+    rows = list(enumerate([*texts, *[copied] * 80]))
+    result = substrings.remove_repeats(documents(spark, rows, 4), 1_000, budget, window)
+    assert_same_rows(result.select("doc_id", "passages"), brute_force_passages(rows, window))
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert rows_of(substrings.remove_repeats(documents(spark, []), passage_words=51)) == []
+
+
+def test_documents_can_lose_their_passages_too(spark):
+    passage, word, odd = prose(Random(3), 51, "abc"), "w" * 400, odd_documents()[:8]
+    rows = [(1, f"é {passage} end"), (2, f"two {passage} or,{word}."), (3, word), *odd]
+    kept = substrings.drop_repeats(documents(spark, rows), passage_words=51)
+    assert len(passage) < 400
+    assert_same_rows(kept, with_extras([(1, "é  end"), (2, "two  or,."), (3, ""), *odd]))

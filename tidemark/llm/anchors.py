@@ -6,22 +6,39 @@ anchors at the same offset, and the suffixes at those anchors agree on ``shared`
 Neighbouring windows mostly choose the same anchor: about two in every ``reach`` bytes are anchors.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from tidemark.llm.batches import flat_bytes
+from tidemark.llm.string_sorting import common_prefix
+
+Suffixes = Iterator[tuple[int, bytes, bytes, int, int]]
+"""Per anchor: its text's row, what its windows have before it and from it on, and their span."""
 
 GRAM = 8
 
 _LONGEST_PERIOD = 24
 _NARROWING = 8
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
+_WHOLE_WORDS = re.compile(rb".{1,32768}\S*", re.DOTALL)
+_TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+_SPACES = re.compile(rb"   *")
+_PIECES_AT_A_TIME = 64
 
 
 class Anchoring(NamedTuple):
+    """Windows of so many units, which here are bytes."""
+
     window: int
     reach: int
 
+    typical_unit_bytes = 1
+
     @classmethod
     def widest(cls, window: int) -> "Anchoring":
         if window < GRAM:
@@ -34,7 +51,27 @@ class Anchoring(NamedTuple):
 
     def narrowed(self) -> "Anchoring":
         """More anchors with longer shared prefixes. At a reach of one every suffix is an anchor."""
-        return Anchoring(self.window, max(1, self.reach // _NARROWING))
+        return self._replace(reach=max(1, self.reach // _NARROWING))
+
+    def prefix(self, suffix: bytes) -> bytes:
+        """The first ``shared`` units."""
+        return suffix[: self.shared]
+
+    def units(self, data: bytes) -> Sequence:
+        return data
+
+    def units_before(self, data: bytes, end: int) -> int:
+        """How many whole units lie in the first ``end`` bytes."""
+        return end
+
+    def common_units(self, left: Sequence, right: Sequence, known: int) -> int:
+        return common_prefix(left, right, known)
+
+    def suffixes(self, texts: pa.Array) -> Suffixes:
+        stretches = self.stretches(*flat_bytes(texts))
+        for row, (data, anchors) in enumerate(zip(texts.to_pylist(), stretches)):
+            for start, anchor, end in anchors:
+                yield row, data[start:anchor], data[anchor:end], start, end
 
     def stretches(
         self, data: np.ndarray, offsets: np.ndarray
@@ -77,3 +114,57 @@ class Anchoring(NamedTuple):
         priorities = hashes[:count] >> np.uint64(1)
         priorities[recurs] |= np.uint64(1 << 63)
         return priorities
+
+
+class WordAnchoring(Anchoring):
+    """Windows of whole words, whatever white space parts them. All offsets count words.
+
+    A one-byte checksum of each word serves to choose the anchors. The suffixes hold the words
+    themselves, each closed by one space, so a common prefix has as many words as spaces.
+    """
+
+    typical_unit_bytes = 6
+
+    @classmethod
+    def widest(cls, window: int) -> "WordAnchoring":
+        if window < GRAM:
+            raise ValueError(f"windows must be at least {GRAM} words long")
+        return cls(window, window - max(GRAM, window // 4) + 1)
+
+    def prefix(self, suffix: bytes) -> bytes:
+        return suffix.removesuffix(suffix.split(b" ", self.shared)[-1])
+
+    def units(self, data: bytes) -> Sequence:
+        return data.split()
+
+    def units_before(self, data: bytes, end: int) -> int:
+        return data.count(b" ", 0, end)
+
+    def common_units(self, left: Sequence, right: Sequence, known: int) -> int:
+        end = min(len(left), len(right))
+        return next((place for place in range(known, end) if left[place] != right[place]), end)
+
+    def suffixes(self, texts: pa.Array) -> Suffixes:
+        for some in batched(self._pieces(texts), _PIECES_AT_A_TIME):
+            rows, offsets, counts, pieces = zip(*some)
+            data, firsts = b"".join(pieces), np.cumsum([0, *counts])
+            flat = np.frombuffer(data, np.uint8)
+            edges = np.concatenate([[0], np.flatnonzero(flat == ord(" ")) + 1])
+            stretches = self.stretches(np.add.reduceat(flat, edges[:-1], dtype=np.uint8), firsts)
+            for row, offset, first, anchors in zip(rows, offsets, firsts, stretches):
+                at = memoryview(edges[first:])
+                for start, anchor, end in anchors:
+                    head, suffix = data[at[start] : at[anchor]], data[at[anchor] : at[end]]
+                    yield row, head, suffix, offset + start, offset + end
+
+    def _pieces(self, texts: pa.Array) -> Iterator[tuple[int, int, int, bytes]]:
+        """``(row, offset, count, words)`` of pieces that overlap so that each window is in one."""
+        for row, text in enumerate(texts.to_pylist()):
+            offset, words = 0, b""
+            for more in _WHOLE_WORDS.finditer(text):
+                words = _SPACES.sub(b" ", words + more[0].translate(_TO_SPACES) + b" ").lstrip()
+                count = words.count(b" ")
+                if count >= self.window:
+                    yield row, offset, count, words
+                    offset += count - self.window + 1
+                    words = b" ".join(words.rsplit(b" ", self.window)[1:])

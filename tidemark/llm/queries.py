@@ -24,6 +24,7 @@ from tidemark.sources.datasets import dataset_path
 
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 FOLDS, HELD_OUT_FOLD = 7, 2
+PASSAGE_WORDS = 51
 QUERY_EVERY, NEIGHBOURS = 100, 10
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
@@ -97,13 +98,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return substrings.remove_repeats(read_documents(spark, data_dir)).select(
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    The last two columns measure its repeated passages of over 50 words, removed or not.
+    """
+    docs = read_documents(spark, data_dir)
+    sizes = F.transform("passages", lambda span: span.end - span.start)
+    return substrings.remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_passage_bytes"),
     )
 
 

@@ -12,10 +12,14 @@ compared, never hashes, so the result is exact.
 4. A prefix that too many different suffixes share is hot. Its windows are sorted again with denser
    anchors, whose longer shared prefixes split the group, down to single windows if need be.
 
+A long passage of short words can stay under ``min_length``. With ``passage_words``, the same sort
+runs once more on windows of that many whole words, and finds such passages just as exactly.
+
 A null text is empty. Repeated rows are copies of each other and each keep their row, as do null
 ids. Long texts are sorted in overlapping fragments. An empty table gives an empty result.
 """
 
+import re
 import struct
 import zlib
 from bisect import bisect_right
@@ -30,10 +34,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.anchors import Anchoring
-from tidemark.llm.batches import Batches, batched_udf, flat_bytes, map_to_rows, slices_by_size
+from tidemark.llm.anchors import Anchoring, WordAnchoring
+from tidemark.llm.batches import Batches, batched_udf, map_to_rows, slices_by_size
 from tidemark.llm.corpus import DOCUMENT_KEY, checkpoint, keyed, text_bytes, uniform_hash
-from tidemark.llm.string_sorting import Entry, common_prefix, decode_run, encode_run, merge_runs
+from tidemark.llm.string_sorting import Entry, decode_run, encode_run, merge_runs
 from tidemark.operators.layout import stack, use_all_cores
 
 MIN_LENGTH = 400
@@ -42,6 +46,8 @@ MAX_REDUCERS = 2**17
 SAMPLES_PER_RANGE = 64
 
 _ANCHORING_BYTES = 2**16
+_SPANS = "array<struct<start: long, end: long>>"
+_WORD = re.compile(rb"\S+")
 
 # A suffix travels with its document key and the start of its span, followed by its head.
 _PLACE = "<qqI"
@@ -55,6 +61,7 @@ class Budget(NamedTuple):
     run_suffixes: int = 80_000
     bucket_bytes: int = 24 * 2**20
     group_suffixes: int = 20_000
+    run_bytes: int = 64 * 2**20
 
 
 class _Buckets(NamedTuple):
@@ -75,27 +82,40 @@ class _Buckets(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, budget: Budget = Budget()
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    budget: Budget = Budget(),
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes.
 
-    A cut may split a character; :func:`drop_repeats` returns texts instead of bytes.
+    A cut may split a character; :func:`drop_repeats` returns texts instead of bytes. With
+    ``passage_words``, the column ``passages`` follows: the maximal byte spans of the input that lie
+    in repeats of that many words. They have no bearing on ``removed`` and ``kept``.
     """
-    cut = batched_udf(_cut, "removed array<struct<start: long, end: long>>, kept binary")
+    cut = batched_udf(_cut, f"removed {_SPANS}, kept binary, passages {_SPANS}")
     data = text_bytes("row.text")
-    results = _with_spans(docs, min_length, budget).select(
-        "row.doc_id", F.length(data).alias("n_bytes"), cut(data, "spans").alias("cut")
+    results = _with_spans(docs, min_length, budget, passage_words).select(
+        "row.doc_id", F.length(data).alias("n_bytes"), cut(data, "spans", "word_spans").alias("cut")
     )
-    return results.select("doc_id", F.col("n_bytes").cast("long"), "cut.*")
+    results = results.select("doc_id", F.col("n_bytes").cast("long"), "cut.*")
+    return results.drop("passages") if passage_words is None else results
 
 
 def drop_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, budget: Budget = Budget()
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    budget: Budget = Budget(),
+    passage_words: int | None = None,
 ) -> DataFrame:
-    """All documents with their remaining text. A character that a cut splits goes as a whole."""
-    remaining = batched_udf(_remaining_text, "string")(F.col("row.text").cast("binary"), "spans")
+    """All documents with their remaining text. A character that a cut splits goes as a whole.
+
+    With ``passage_words``, repeats of that many words go too, however few bytes they have.
+    """
+    data = F.col("row.text").cast("binary")
+    remaining = batched_udf(_remaining_text, "string")(data, "spans", "word_spans")
     rewritten = F.col("row").withField("text", remaining).alias("row")
-    return _with_spans(docs, min_length, budget).select(rewritten).select("row.*")
+    return _with_spans(docs, min_length, budget, passage_words).select(rewritten).select("row.*")
 
 
 def repeated_spans(
@@ -103,7 +123,18 @@ def repeated_spans(
 ) -> DataFrame:
     """Overlapping byte spans ``(start, end)``, by document key, that cover exactly the repeats."""
     anchoring = Anchoring.widest(min_length)
-    fragments = _fragments(docs, min_length, budget.fragment_bytes)
+    return _repeats(_fragments(docs, min_length, budget.fragment_bytes), anchoring, budget)
+
+
+def repeated_word_spans(docs: DataFrame, min_words: int, budget: Budget = Budget()) -> DataFrame:
+    """As :func:`repeated_spans`, with windows and offsets that count words."""
+    anchoring = WordAnchoring.widest(min_words)
+    data = text_bytes("row.text").alias("data")
+    texts = keyed(docs).select(*DOCUMENT_KEY, F.lit(0).alias("start"), data)
+    return _repeats(texts.where(F.length("data") >= 2 * min_words - 1), anchoring, budget)
+
+
+def _repeats(fragments: DataFrame, anchoring: Anchoring, budget: Budget) -> DataFrame:
     spans = []
     while True:
         findings = checkpoint(_sort_and_match(fragments, anchoring, budget))
@@ -114,10 +145,17 @@ def repeated_spans(
         fragments, anchoring = use_all_cores(fragments), anchoring.narrowed()
 
 
-def _with_spans(docs: DataFrame, min_length: int, budget: Budget) -> DataFrame:
-    spans = repeated_spans(docs, min_length, budget)
-    listed = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return keyed(docs).join(listed, DOCUMENT_KEY, "left")
+def _with_spans(
+    docs: DataFrame, min_length: int, budget: Budget, passage_words: int | None
+) -> DataFrame:
+    def joined(rows: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+        listed = F.collect_set(F.array("start", "end")).alias(name)
+        return rows.join(spans.groupBy(*DOCUMENT_KEY).agg(listed), DOCUMENT_KEY, "left")
+
+    rows = joined(keyed(docs), repeated_spans(docs, min_length, budget), "spans")
+    if passage_words is None:
+        return rows.withColumn("word_spans", F.lit(None).cast("array<array<int>>"))
+    return joined(rows, repeated_word_spans(docs, passage_words, budget), "word_spans")
 
 
 def _fragments(docs: DataFrame, window: int, size: int) -> DataFrame:
@@ -149,10 +187,12 @@ def _sort_and_match(fragments: DataFrame, anchoring: Anchoring, budget: Budget)
 
 def _choose_buckets(fragments: DataFrame, anchoring: Anchoring, budget: Budget) -> _Buckets:
     """Splitters from a sample of at most ``MAX_RANGES * SAMPLES_PER_RANGE`` prefixes."""
-    size, count = fragments.agg(F.sum(F.length("data")), F.count("*")).first()
+    unit = anchoring.typical_unit_bytes
+    length = F.greatest(F.length("data") / unit, F.lit(anchoring.window))
+    size, count = fragments.agg(F.sum(length), F.count("*")).first()
     windows = (size or 0) - count * (anchoring.window - 1)
     suffixes = count + 2 * windows / (anchoring.reach + 1)
-    needed = ceil((windows + suffixes * anchoring.window) / budget.bucket_bytes)
+    needed = ceil((windows + suffixes * anchoring.window) * unit / budget.bucket_bytes)
     ranges = min(max(needed, fragments.sparkSession.sparkContext.defaultParallelism), MAX_RANGES)
 
     def prefixes(batches: Batches) -> Iterator[tuple[bytes]]:
@@ -160,7 +200,7 @@ def _choose_buckets(fragments: DataFrame, anchoring: Anchoring, budget: Budget)
         for head, suffix, _ in _anchored(batches, anchoring):
             if (head, suffix) not in seen:
                 seen.add((head, suffix))
-                yield (suffix[: anchoring.shared],)
+                yield (anchoring.prefix(suffix),)
 
     wanted = ranges * SAMPLES_PER_RANGE
     drawn = fragments.where(uniform_hash(*DOCUMENT_KEY, "start") * suffixes < wanted)
@@ -175,11 +215,10 @@ def _anchored(batches: Batches, anchoring: Anchoring) -> Iterator[tuple[bytes, b
     """Per anchor: the bytes that its windows have before it and from it on, and their span."""
     for batch in batches:
         for rows in slices_by_size(batch["data"], _ANCHORING_BYTES):
-            fragments = zip(*batch[rows].to_pydict().values())
-            stretches = anchoring.stretches(*flat_bytes(batch["data"][rows]))
-            for (*key, offset, data), anchors in zip(fragments, stretches):
-                for start, anchor, end in anchors:
-                    yield data[start:anchor], data[anchor:end], (*key, offset + start, offset + end)
+            places = list(zip(*batch[rows].drop_columns("data").to_pydict().values()))
+            for row, head, suffix, start, end in anchoring.suffixes(batch["data"][rows]):
+                number, digest, offset = places[row]
+                yield head, suffix, (number, digest, offset + start, offset + end)
 
 
 def _sorted_runs(
@@ -191,10 +230,10 @@ def _sorted_runs(
     bucket gets all that concerns its suffixes.
     """
     anchored = _anchored(batches, anchoring)
-    while run := _occurrences(islice(anchored, budget.run_suffixes)):
+    while run := _occurrences(islice(anchored, budget.run_suffixes), budget.run_bytes):
         members = defaultdict(list)
         for suffix, head in sorted(run):
-            members[buckets.of(suffix[: anchoring.shared], head + suffix)].append((suffix, head))
+            members[buckets.of(anchoring.prefix(suffix), head + suffix)].append((suffix, head))
         while members:
             bucket, contents = members.popitem()
             block, settled = [], []
@@ -205,10 +244,13 @@ def _sorted_runs(
             yield bucket, encode_run(block), list(chain.from_iterable(_coalesced(sorted(settled))))
 
 
-def _occurrences(anchored: Iterable[tuple]) -> dict[tuple[bytes, bytes], list[tuple]]:
+def _occurrences(anchored: Iterable[tuple], room: int) -> dict[tuple[bytes, bytes], list[tuple]]:
     spans = defaultdict(list)
     for head, suffix, span in anchored:
         spans[suffix, head].append(span)
+        room -= len(head) + len(suffix)
+        if room <= 0:
+            break
     return spans
 
 
@@ -229,14 +271,16 @@ def _match(
     entries: Iterable[Entry], anchoring: Anchoring, buckets: _Buckets, budget: Budget
 ) -> Iterator[tuple]:
     """Read the repeats off a range of the suffix array, and hand on its hot groups."""
+    entries = ((suffix, anchoring.units_before(suffix, lcp), rest) for suffix, lcp, rest in entries)
     for group, is_whole in _groups(entries, anchoring.shared, budget.group_suffixes):
-        is_whole = is_whole and group[0][0][: anchoring.shared] not in buckets.hot_prefixes
+        is_whole = is_whole and anchoring.prefix(group[0][0]) not in buckets.hot_prefixes
         if is_whole and len(group) == 1:
             continue
         suffixes, lcps, payloads = zip(*group)
         heads = [payload[_PLACE_BYTES:] for payload in payloads]
         if is_whole:
-            for member, (left, right) in _longest_matches(heads, lcps, anchoring.window).items():
+            heads = list(map(anchoring.units, heads))
+            for member, (left, right) in _longest_matches(heads, lcps, anchoring).items():
                 *key, start = struct.unpack_from(_PLACE, payloads[member])
                 anchor = start + len(heads[member])
                 yield *key, anchor - left, anchor + right, None
@@ -245,7 +289,8 @@ def _match(
             *key, start = struct.unpack_from(_PLACE, payload)
             # At a reach of one the shared prefix is the whole window, so all members are repeats.
             data = head + suffix
-            yield *key, start, start + len(data), data if anchoring.reach > 1 else None
+            end = start + anchoring.units_before(data, len(data))
+            yield *key, start, end, data if anchoring.reach > 1 else None
 
 
 def _groups(entries: Iterable[Entry], shared: int, most: int) -> Iterator[tuple[list[Entry], bool]]:
@@ -262,7 +307,7 @@ def _groups(entries: Iterable[Entry], shared: int, most: int) -> Iterator[tuple[
 
 
 def _longest_matches(
-    heads: Sequence[bytes], lcps: Sequence[int], window: int
+    heads: Sequence[Sequence], lcps: Sequence[int], anchoring: Anchoring
 ) -> dict[int, tuple[int, int]]:
     """How far repeats of a window's length reach to the left and right of each member's anchor.
 
@@ -272,12 +317,12 @@ def _longest_matches(
     backwards = [head[::-1] for head in heads]
     extents = {}
     for depth, members in _lcp_intervals(lcps):
-        missing = window - depth
+        missing = anchoring.window - depth
         able = sorted((m for m in members if len(heads[m]) >= missing), key=backwards.__getitem__)
         for pair in pairwise(able):
             one, other = backwards[pair[0]], backwards[pair[1]]
             if one[:missing] == other[:missing]:
-                left = len(one) if one == other else common_prefix(one, other, missing)
+                left = len(one) if one == other else anchoring.common_units(one, other, missing)
                 for member in pair:
                     known_left, right = extents.get(member, (0, depth))
                     extents[member] = max(known_left, left), right
@@ -312,13 +357,27 @@ def _between(data: bytes, removed: list[list[int]]) -> Iterator[bytes]:
     return (data[start:end] for start, end in batched(edges, 2))
 
 
-def _cut(data: bytes, spans: list[list[int]] | None) -> tuple[list[tuple], bytes]:
-    removed = _coalesced(sorted(spans or []))
-    return list(map(tuple, removed)), b"".join(_between(data, removed))
+def _passages(data: bytes, word_spans: list[list[int]] | None) -> Iterator[tuple[int, int]]:
+    """The bytes of each maximal row of covered words, from its first word to its last."""
+    words, passed = _WORD.finditer(data), 0
+    for start, end in _coalesced(sorted(word_spans or [])):
+        first, last = islice(words, start - passed, end - passed, end - start - 1)
+        yield first.start(), last.end()
+        passed = end
+
+
+def _cut(
+    data: bytes, spans: list[list[int]] | None, word_spans: list[list[int]] | None
+) -> tuple[list[tuple], bytes, list[tuple]]:
+    removed, passages = _coalesced(sorted(spans or [])), list(_passages(data, word_spans))
+    return list(map(tuple, removed)), b"".join(_between(data, removed)), passages
 
 
-def _remaining_text(data: bytes | None, spans: list[list[int]] | None) -> str | None:
+def _remaining_text(
+    data: bytes | None, spans: list[list[int]] | None, word_spans: list[list[int]] | None
+) -> str | None:
     if data is None:
         return None
-    stretches = _between(data, _coalesced(sorted(spans or [])))
+    spans = [*(spans or []), *map(list, _passages(data, word_spans))]
+    stretches = _between(data, _coalesced(sorted(spans)))
     return "".join(stretch.decode(errors="ignore") for stretch in stretches)
